@@ -1,6 +1,6 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def in_period(instant: Column, start: datetime | str, end: datetime | str) -> Co
     return (instant >= utc(start)) & (instant < utc(end))
 
 
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    """Move an instant by an exact duration."""
+    return F.timestamp_micros(F.unix_micros(instant) + by // timedelta.resolution)
+
+
 def period_number(instant: Column | str, seconds: int) -> Column:
     """Number the period of that many seconds that holds the instant, counting from 1970."""
     return F.floor(F.unix_seconds(instant) / seconds)
@@ -37,6 +42,16 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(period_number(instant, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
+def hour_end(instant: Column | str) -> Column:
+    """Return the end of the instant's UTC hour, which is the start of the next."""
+    return F.timestamp_seconds((period_number(instant, SECONDS_PER_HOUR) + 1) * SECONDS_PER_HOUR)
+
+
+def next_full_hour(instant: Column | str) -> Column:
+    """Return the first full UTC hour at or after the instant."""
+    return hour_end(shifted(instant, -timedelta.resolution))
+
+
 def utc_date(instant: Column | str) -> Column:
     """Return the instant's UTC date."""
     return F.date_from_unix_date(period_number(instant, SECONDS_PER_DAY).cast("int"))

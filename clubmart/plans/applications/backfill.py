@@ -21,7 +21,7 @@ from clubmart.plans.applications.cleaning import (
 )
 from clubmart.session import materialize
 from clubmart.sources import filesystem
-from clubmart.sources.tables import read_stored, replace_partitions
+from clubmart.sources.tables import partitions_of, read_stored, replace_partitions
 
 STORE_SCHEMA = """
     application_id long, membership_id string, first_name string, last_name string, email string,
@@ -60,8 +60,7 @@ def backfill_hours(
     replace_partitions(outputs, store_dir, "run_stamp", "outcome")
 
     # An outcome that has no rows any more is not among the partitions just written.
-    folder = F.format_string("run_stamp=%s/outcome=%s", "run_stamp", "outcome")
-    written = {name for (name,) in outputs.select(folder).distinct().collect()}
+    written = partitions_of(outputs, "run_stamp", "outcome")
     no_rows = outputs.drop("run_stamp", "outcome").limit(0)
     for name in _stored_folders(spark, store_dir, utc(start), utc(end)):
         if name not in written:

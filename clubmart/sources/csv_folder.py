@@ -13,7 +13,6 @@ A folder's files are those directly in it whose name ends in ``.csv`` and has no
 import posixpath
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from clubmart.operators.joins import lookup, sized
 from clubmart.session import materialize
 from clubmart.sources import filesystem
 from clubmart.sources.objects import path_below, read_object_lines
-from clubmart.sources.tables import ANY_FILE_AGE
+from clubmart.sources.tables import ANY_FILE_AGE, literal_table
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
@@ -81,11 +80,11 @@ class CsvFolder:
     def files(self) -> DataFrame:
         """List the file_path of every file, empty ones included."""
         uris = self.spark.read.options(**_LISTING).text(self.folder).inputFiles()
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+        listed = literal_table(self.spark, zip(uris), "uri string")
         name = path_below(self.spark, self.folder, F.col("uri"))
         names = listed.where(_is_scanned(name)).select(name.alias("name"))
         if hidden := self.underscore_names():
-            names = names.union(self.spark.createDataFrame(pa.table({"name": hidden})))
+            names = names.union(literal_table(self.spark, zip(hidden), "name string"))
         return names.select(self._file_path(F.col("name")))
 
     def landing_times(self, arrivals: DataFrame | None = None) -> DataFrame:
@@ -112,7 +111,7 @@ class CsvFolder:
             (path, filesystem.modified_millis(self.spark, f"{parent}/{path}"))
             for (path,) in self.files().join(scanned, "file_path", "left_anti").collect()
         ]
-        times = scanned.union(self.spark.createDataFrame(passed_over, scanned.schema))
+        times = scanned.union(literal_table(self.spark, passed_over, scanned.schema))
         return times.select("file_path", F.timestamp_millis("millis").alias("landed_at"))
 
     def _file_path(self, name: Column) -> Column:

@@ -1,8 +1,6 @@
 """Listings and small control files, on any file system that the Spark session can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,13 +73,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new folder in the shared scratch space, and remove it when the block ends."""
-    path = scratch_folder(spark, "staging")
-    store, location = _locate(spark, path)
-    store.mkdirs(location)
-    try:
-        yield path
-    finally:
-        store.delete(location, True)
+class OwnFolder:
+    """A new folder in the shared scratch space. The library deletes nothing outside such folders."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self.path = qualified(spark, scratch_folder(spark, purpose))
+        make_folder(spark, self.path)
+
+    def remove(self, path: str) -> None:
+        """Delete this folder, or something that the run has put into it."""
+        if not f"{qualified(self._spark, path)}/".startswith(f"{self.path}/"):
+            raise ValueError(f"{path} was not made by this run")
+        store, location = _locate(self._spark, path)
+        if not store.delete(location, True) and store.exists(location):
+            raise OSError(f"Could not delete {path}")

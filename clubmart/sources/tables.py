@@ -1,10 +1,12 @@
 """Parquet tables, read with declared schemas so that nothing is inferred."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clubmart.schemas import SCHEMAS
@@ -40,10 +42,18 @@ def stream_table(
     return reader.options(**ANY_FILE_AGE).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """Make a table of a few rows that lives in the plan, so Spark knows its exact size."""
+    fields = _as_struct(schema).toNullable()
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return no rows in the given schema, in a form that the optimiser prunes from joins."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
     return spark.range(0).where(F.lit(False)).select(*columns)
 
 
@@ -51,10 +61,21 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType | str) -> D
     """Read a job's Parquet output, which has no rows until the job first writes some."""
     if not filesystem.exists(spark, folder):
         return empty_table(spark, schema)
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = _as_struct(schema)
     return spark.read.schema(fields).parquet(folder).select(*fields.names)
 
 
+def partition_folder(*columns: str) -> Column:
+    """Name the ``column=value`` subfolder of a row, for dates, stamps and other plain values."""
+    levels = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns)
+    return F.concat_ws("/", *levels)
+
+
+def partitions_of(rows: DataFrame, *columns: str) -> set[str]:
+    """Name the subfolders that rows fall into. The calendar bounds their number."""
+    return {name for (name,) in rows.select(partition_folder(*columns)).distinct().collect()}
+
+
 def read_partitions(
     spark: SparkSession, folder: str, partitions: Sequence[str], schema: StructType
 ) -> DataFrame:
@@ -65,18 +86,26 @@ def read_partitions(
     return reader.parquet(*(f"{folder}/{name}" for name in partitions)).select(*schema.names)
 
 
-def replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
+def replace_partitions(rows: DataFrame, folder: str, *columns: str, rebalance: bool = True) -> None:
     """Write ``rows`` in place of the partitions they fall into, leaving all others alone.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. It costs
+    a shuffle, which is not worth it for rows that hold whole files.
     """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    writer = (rows.hint("rebalance", *columns) if rebalance else rows).write.partitionBy(*columns)
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once into a scratch table that is dropped when the block ends."""
-    with filesystem.temporary_folder(rows.sparkSession) as folder:
-        rows.write.parquet(folder, mode="append")
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = filesystem.OwnFolder(rows.sparkSession, "staging")
+    try:
+        rows.write.parquet(folder.path, mode="append")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove(folder.path)
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from clubmart.schemas import SCHEMAS
 from clubmart.session import build_session
+from tests.awkward_tables import AwkwardRows, write_tables
 from tests.support import LARGE_SCALE_PLANS, settings
 
 
@@ -39,6 +41,18 @@ def large_data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    rows = AwkwardRows(seed=1)
+    tables = {name: getattr(rows, name)() for name in SCHEMAS if name != "drop_files"}
+    return write_tables(tmp_path_factory.mktemp("awkward"), tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+
+
 @pytest.fixture
 def large_scale_plans(spark):
     with settings(spark, LARGE_SCALE_PLANS):
