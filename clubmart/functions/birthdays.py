@@ -15,16 +15,25 @@ MINIMUM_AGE = 18
 AGE_CUTOFF = date(2022, 1, 1)
 
 _PART_PATTERNS = {
-    "Y": "(?<year>(?!0000)[0-9]{4})",
-    "M": "(?<month>[0-9]{1,2})",
-    "D": "(?<day>[0-9]{1,2})",
+    "Y": "(?!0000)[0-9]{4}",
+    "M": "(?:1[0-2]|0?[1-9])",
+    "D": "(?:[12][0-9]|3[01]|0?[1-9])",
 }
 
 
 def _as_iso_text(text: Column, date_format: str) -> Column:
-    parts = "".join(_PART_PATTERNS.get(symbol, re.escape(symbol)) for symbol in date_format)
-    pattern = rf"\A{parts}\z"
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
+    separator = date_format[1]
+    symbols = date_format.split(separator)
+    if sorted(symbols) != sorted(_PART_PATTERNS):
+        raise ValueError(f"Expected Y, M and D around one kind of separator: {date_format!r}")
+    shape = re.escape(separator).join(_PART_PATTERNS[symbol] for symbol in symbols)
+    parts = (
+        F.substring_index(text, separator, 1),
+        F.substring_index(F.substring_index(text, separator, 2), separator, -1),
+        F.substring_index(text, separator, -1),
+    )
+    in_iso_order = (parts[symbols.index(symbol)] for symbol in "YMD")
+    return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", *in_iso_order))
 
 
 def parse_birthday(text: Column, formats: Sequence[str] = BIRTHDAY_FORMATS) -> Column:
@@ -37,7 +46,8 @@ def parse_birthday(text: Column, formats: Sequence[str] = BIRTHDAY_FORMATS) -> C
 
 def parse_compact_date(text: Column) -> Column:
     """Read a date written as exactly eight digits, YYYYMMDD; null for anything else."""
-    return F.when(F.length(text) == 8, parse_birthday(text, ["YMD"]))
+    parts = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), F.concat_ws("-", *parts)).try_cast("date")
 
 
 def is_of_age(birthday: Column, on: date = AGE_CUTOFF, years: int = MINIMUM_AGE) -> Column:

@@ -5,12 +5,13 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode White_Space characters, and the separators U+001C to U+001F.
+# The Unicode White_Space characters and the separators U+001C to U+001F, listed and as a pattern.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def normalize_text(text: Column | str) -> Column:
@@ -20,12 +21,15 @@ def normalize_text(text: Column | str) -> Column:
 
 def single_spaced(text: Column | str) -> Column:
     """Strip the text and reduce each inner run of white space to one space."""
-    return F.regexp_replace(normalize_text(text), f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(normalize_text(text), f"{_SPACE}+", " ")
 
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z only, so that letters of other scripts never merge."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII the two branches agree, and the first is several times faster.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
 
 
 def is_digits(text: Column | str, count: int) -> Column:

@@ -1,7 +1,7 @@
 """Table constraints as data-quality jobs: required values, value rules, keys and foreign keys.
 
 Each check comes as a summary that counts violations and as a listing of the violations themselves.
-``judge`` applies all rules of a table at once and gives every refused row its reason.
+``judge`` and ``refuse_orphans`` apply all rules of a table and give every refused row its reason.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from clubmart.functions.amounts import or_zero
 from clubmart.functions.times import utc
-from clubmart.operators.joins import flag_matches, lookup, sized
+from clubmart.operators.joins import flag_matches, lookup
+from clubmart.operators.skew import sized
 
 # As a default value, this stands for the time of the load.
 LOAD_TIME = object()
@@ -123,56 +124,54 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _rows_per_key(rows, key).where(F.col("row_count") > 1)
 
 
-def missing_parents(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """List the non-null key values that ``parent`` lacks, with their ``row_count``."""
-    return _rows_per_key(rows, [key]).join(parent.select(key).distinct(), key, "left_anti")
+def missing_parents(rows: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """List the non-null values that the distinct ``parent_keys`` lack, with their ``row_count``."""
+    key = parent_keys.columns
+    return _rows_per_key(rows, key).join(parent_keys, key, "left_anti")
 
 
-def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """List the rows whose non-null key ``parent`` lacks."""
-    return lookup(rows.dropna(subset=key), parent.select(key).distinct(), key, "left_anti")
-
-
-def row_refusal(rules: TableRules) -> Column:
+def row_refusal(rows: DataFrame, rules: TableRules) -> Column:
     """Name the first required value, type or value rule that a row breaks by itself."""
     reasons = {}
     for column in rules.schema:
-        value = F.col(column.name)
-        typed = value.try_cast(column.dataType)
+        name = column.name
+        typed = F.col(name).try_cast(column.dataType)
         if not column.nullable:
-            reasons[f"missing {column.name}"] = value.isNull()
-        reasons[f"{column.name} does not fit its type"] = value.isNotNull() & typed.isNull()
-        if rule := rules.values.get(column.name):
-            reasons[f"{column.name} is not {rule.name}"] = ~rule.holds(typed)
+            reasons[f"missing {name}"] = F.isnull(name)
+        if rows.schema[name].dataType != column.dataType:
+            reasons[f"{name} does not fit its type"] = F.isnotnull(name) & F.isnull(typed)
+        if rule := rules.values.get(name):
+            reasons[f"{name} is not {rule.name}"] = ~rule.holds(typed)
     return first_reason(reasons)
 
 
-def judge(
-    rows: DataFrame,
-    rules: TableRules,
-    parents: Mapping[str, DataFrame] | None = None,
-    now: datetime | str | None = None,
-) -> DataFrame:
+def judge(rows: DataFrame, rules: TableRules, now: datetime | str | None = None) -> DataFrame:
     """Bring rows into the table's schema and add ``refusal``: the first broken rule, or null.
 
-    All holders of a repeated key are refused, as nothing says which of them is right.
+    All holders of a repeated key are refused, as nothing says which of them is right. Foreign keys
+    are left to ``refuse_orphans``, because they can be judged only once the parents are loaded.
     """
-    judged = apply_defaults(rows, rules, now).select(
+    complete = apply_defaults(rows, rules, now)
+    judged = complete.select(
         *(F.col(column.name).try_cast(column.dataType) for column in rules.schema),
-        row_refusal(rules).alias("refusal"),
+        row_refusal(complete, rules).alias("refusal"),
     )
-    sound = judged.where(F.col("refusal").isNull())
-
-    def refuse(flagged: DataFrame, condition: Column, reason: str) -> DataFrame:
-        refusal = F.coalesce("refusal", F.when(condition, reason))
-        return flagged.withColumn("refusal", refusal).drop("_found")
-
+    sound = judged.where("refusal IS NULL")
     for key in rules.unique:
         flagged = flag_matches(judged, sized(repeated_keys(sound, key)), key, "_found")
-        judged = refuse(flagged, F.col("_found"), f"repeated {' and '.join(key)}")
+        judged = _refuse(flagged, "_found", f"repeated {' and '.join(key)}")
+    return judged
+
+
+def refuse_orphans(
+    judged: DataFrame, rules: TableRules, read_parent: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Also refuse the judged rows that point at a row which their parent table lacks."""
     for key, parent in rules.parents.items():
-        flagged = flag_matches(judged, parents[parent], key, "_found")
-        judged = refuse(flagged, ~F.col("_found"), f"unknown {key}")
+        # A parent's key is unique, so it needs no pass to make it so.
+        known = read_parent(parent).select(key, F.lit(True).alias("_found"))
+        flagged = lookup(judged, known, key, "left").select(*judged.columns, "_found")
+        judged = _refuse(flagged, "_found IS NULL", f"unknown {key}")
     return judged
 
 
@@ -182,6 +181,11 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise ConstraintError(f"{problem}, for example {examples}")
 
 
+def _refuse(flagged: DataFrame, condition: str, reason: str) -> DataFrame:
+    refusal = F.coalesce("refusal", F.when(F.expr(condition), reason))
+    return flagged.withColumn("refusal", refusal).drop("_found")
+
+
 def _rows_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
 

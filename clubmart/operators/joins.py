@@ -1,4 +1,8 @@
-"""Many-to-one joins that a hot key cannot stall."""
+"""Many-to-one joins that a hot key cannot stall.
+
+Hot keys are found by a probe of the rows. Where these are costly to compute, ``probe`` can name a
+table that they come from and in which the same keys are frequent.
+"""
 
 from collections.abc import Sequence
 
@@ -6,78 +10,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.operators.ordered import OrderedRows
-from clubmart.session import scratch_folder, shuffle_partitions
-
-# The share of rows inspected to spot hot keys. It shapes the plan, never the result.
-PROBE_FRACTION = 0.01
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Check Spark's size estimate of ``table`` against the session's broadcast threshold."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def sized(table: DataFrame) -> DataFrame:
-    """Store a derived table in scratch space, so that joins are planned on its real size.
+from clubmart.operators.skew import fits_broadcast, hot_keys
+from clubmart.session import shuffle_partitions
 
-    Spark estimates a filter or an aggregate to be as large as its input. For a table that is
-    usually small, this spares the other side of the join a shuffle.
-    """
-    folder = scratch_folder(table.sparkSession, "sized")
-    table.hint("rebalance").write.parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
-    """Hash the keys that fill over half a task each. There are fewer than ``2 * tasks``."""
-    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    counts = probe.groupBy("key").count()
-    total = counts.agg(F.sum("count")).scalar()
-    hot = counts.where((F.col("count") > 1) & (F.col("count") * 2 * tasks > total))
-    return [row.key for row in hot.collect()]
+LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, where any one key may hold a large share of ``rows``.
 
     A table under the broadcast threshold is broadcast. Otherwise the rows of each hot key are
-    salted over all tasks, and only the table rows with those keys are replicated. ``how`` is
-    'inner', 'left', 'left_semi' or 'left_anti'.
+    salted over all tasks, and only the table rows with those keys are replicated.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in LOOKUP_JOINS:
         raise ValueError(f"A lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-
-    tasks = shuffle_partitions(rows.sparkSession)
-    hot_hashes = _hot_key_hashes(rows, keys, tasks)
-    if not hot_hashes:
+    is_hot = hot_keys(rows if probe is None else probe, keys)
+    if is_hot is None:
         return rows.join(table, keys, how)
 
     # A row's input partition is the salt: it is the same when a lost task is run again and,
     # unlike a hash of the row, it also spreads identical copies.
-    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), tasks).otherwise(1)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def flag_matches(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    flag: str,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add a boolean column that tells whether ``table`` holds the row's key; false for null."""
     keys = [on] if isinstance(on, str) else list(on)
-    known = table.select(*keys).distinct().withColumn(flag, F.lit(True))
-    matched = lookup(rows, known, keys, "left")
-    return matched.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    known = table.groupBy(*keys).agg(F.lit(True).alias(flag))
+    matched = lookup(rows, known, keys, "left", probe)
+    return matched.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
 def as_of_join(
-    rows: DataFrame, changes: DataFrame, by: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    changes: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the values that its key's changes had set at or before its place in ``order``.
 
@@ -86,11 +73,10 @@ def as_of_join(
     into one timeline, so the work is linear even for a key with many rows and many changes.
     """
     values = [name for name in changes.columns if name not in (*by, *order)]
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        changes.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
-    )
     # The input partition breaks ties, so that many rows at one instant can be cut into slices.
-    timeline = timeline.withColumn("_origin", F.spark_partition_id())
-    ordered = OrderedRows.of(timeline, [*order, "_is_row", "_origin"], by)
+    timeline = rows.withColumn("_turn", F.spark_partition_id()).unionByName(
+        changes.withColumn("_turn", F.lit(-1)), allowMissingColumns=True
+    )
+    ordered = OrderedRows.of(timeline, [*order, "_turn"], by, probe)
     filled = ordered.with_last_before({name: F.col(name) for name in values}).result()
-    return filled.where("_is_row").select(*rows.columns, *values)
+    return filled.where("_turn >= 0").select(*rows.columns, *values)

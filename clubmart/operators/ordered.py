@@ -1,105 +1,147 @@
 """Running sums, previous values and gapless keys over groups of any size.
 
-A plain window sends a whole group through one task. Here the rows are cut into contiguous slices
-by range partitioning, each slice is windowed alone, and a summary of the earlier slices is carried
-into it. At most one group continues into any slice, so there are fewer carried rows than shuffle
-partitions, whatever the size of the data.
+A plain window sends a whole group through one task, and that is how ordinary groups are handled.
+The rows of hot groups are cut into contiguous slices by range partitioning instead. Each slice is
+windowed alone, and a summary of the earlier slices is carried into it. At most one group continues
+into any slice, so there are fewer carried rows than shuffle partitions at any size of data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clubmart.functions.amounts import or_zero
-from clubmart.session import materialize
+from clubmart.operators.frames import union_all
+from clubmart.operators.skew import hot_keys
+from clubmart.scratch import materialize
 
 _SLICE = "_slice"
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _sum_before(amount: Column | str, window: WindowSpec) -> Column:
+    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _sum_so_far(amount: Column, window: WindowSpec) -> Column:
+    return or_zero(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _last_before(value: Column | str, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows cut into slices along ``order``, ascending, within the groups ``by``."""
+    """Rows in ascending ``order`` within the groups ``by``, the hot groups among them in slices."""
 
-    rows: DataFrame
     order: Sequence[str]
     by: Sequence[str]
+    ordinary: DataFrame | None
+    sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> OrderedRows:
-        """Slice the rows, and checkpoint them because Spark picks new ranges on every run."""
+    def of(
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        by: Sequence[str] = (),
+        probe: DataFrame | None = None,
+    ) -> OrderedRows:
+        """Slice the groups that are hot in ``probe``, by default in ``rows`` themselves.
+
+        Without ``by``, all rows are one hot group.
+        """
+        ordinary = None
+        if by:
+            is_hot = hot_keys(rows if probe is None else probe, by)
+            if is_hot is None:
+                return cls(order, by, rows, None)
+            ordinary, rows = rows.where(~is_hot), rows.where(is_hot)
+        # Spark picks new ranges whenever it computes the slices, so they are computed just once.
         sliced = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), order, by)
+        return cls(order, by, ordinary, materialize(sliced))
 
     def with_running_sums(self, amounts: Mapping[str, Column]) -> OrderedRows:
         """Add, under each name, the sum of its amount over the row and the group's earlier rows."""
-        rows = self._with_carried(
-            {name: F.sum(amount) for name, amount in amounts.items()}, combine=F.sum
+        return self._with(
+            amounts,
+            in_window=_sum_so_far,
+            per_slice=F.sum,
+            across_slices=_sum_before,
+            merge=lambda own, carried: own + or_zero(carried),
         )
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {
-            name: or_zero(F.sum(amount).over(so_far)) + or_zero(F.col("_carried")[name])
-            for name, amount in amounts.items()
-        }
-        return replace(self, rows=rows.withColumns(sums).drop("_carried"))
 
     def with_last_before(self, values: Mapping[str, Column]) -> OrderedRows:
         """Add, under each name, its last non-null value among the group's earlier rows."""
         position = F.struct(*self.order)
-        rows = self._with_carried(
-            {
-                name: F.max_by(value, F.when(value.isNotNull(), position))
-                for name, value in values.items()
-            },
-            combine=lambda summary: F.last(summary, ignorenulls=True),
+        return self._with(
+            values,
+            in_window=_last_before,
+            per_slice=lambda value: F.max_by(value, F.when(value.isNotNull(), position)),
+            across_slices=_last_before,
+            merge=F.coalesce,
         )
-        earlier = _before(self._within_slice())
-        latest = {
-            name: F.coalesce(F.last(value, ignorenulls=True).over(earlier), F.col("_carried")[name])
-            for name, value in values.items()
-        }
-        return replace(self, rows=rows.withColumns(latest).drop("_carried"))
 
     def result(self) -> DataFrame:
         """Return the rows with the columns added so far."""
-        return self.rows.drop(_SLICE)
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.by).orderBy(*self.order)
+        parts = [part for part in (self.ordinary, self.sliced) if part is not None]
+        return union_all(parts).drop(_SLICE)
+
+    def _with(
+        self,
+        inputs: Mapping[str, Column],
+        in_window: Callable[[Column, WindowSpec], Column],
+        per_slice: Callable[[Column], Column],
+        across_slices: Callable[[str, WindowSpec], Column],
+        merge: Callable[[Column, Column], Column],
+    ) -> OrderedRows:
+        def windowed(*group: str) -> dict[str, Column]:
+            window = Window.partitionBy(*group).orderBy(*self.order)
+            return {name: in_window(value, window) for name, value in inputs.items()}
+
+        ordinary, sliced = self.ordinary, self.sliced
+        if ordinary is not None:
+            ordinary = ordinary.withColumns(windowed(*self.by))
+        if sliced is not None:
+            summaries = {name: per_slice(value) for name, value in inputs.items()}
+            own, carried = windowed(_SLICE, *self.by), F.col("_carried")
+            sliced = (
+                self._with_carried(summaries, across_slices)
+                .withColumns({name: merge(own[name], carried[name]) for name in inputs})
+                .drop("_carried")
+            )
+        return replace(self, ordinary=ordinary, sliced=sliced)
 
-    def _with_carried(self, summaries: Mapping[str, Column], combine) -> DataFrame:
+    def _with_carried(
+        self, summaries: Mapping[str, Column], across_slices: Callable[[str, WindowSpec], Column]
+    ) -> DataFrame:
         """Add the struct ``_carried``: each summary, combined over the group's earlier slices."""
         place = F.struct(_SLICE, *self.by)
         slices = Window.partitionBy(*self.by).orderBy(_SLICE)
-        combined = [combine(name).over(_before(slices)).alias(name) for name in summaries]
+        combined = [across_slices(name, slices).alias(name) for name in summaries]
         continued = (
-            self.rows.groupBy(_SLICE, *self.by)
+            self.sliced.groupBy(_SLICE, *self.by)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(
                 place.alias("_place"),
                 F.struct(*combined).alias("_carried"),
                 F.row_number().over(slices).alias("_slice_no"),
             )
-            .where(F.col("_slice_no") > 1)
+            .where("_slice_no > 1")
             .drop("_slice_no")
         )
-        joined = self.rows.join(F.broadcast(continued), place == F.col("_place"), "left")
+        joined = self.sliced.join(F.broadcast(continued), place == F.col("_place"), "left")
         return joined.drop("_place")
 
 
 def greatest_key(column: str, *tables: DataFrame) -> int:
     """Return the greatest value of a key column in any of the tables, or 0 if all are empty."""
-    keys = tables[0].select(column)
-    for table in tables[1:]:
-        keys = keys.union(table.select(column))
-    return keys.agg(or_zero(F.max(column))).first()[0]
+    keys = union_all(table.select(column) for table in tables)
+    return keys.agg(F.max(column)).first()[0] or 0
 
 
 def assign_surrogate_keys(
@@ -108,21 +150,17 @@ def assign_surrogate_keys(
     """Number all rows without gaps along ``order``, starting just above ``after``.
 
     The rows are shuffled once. They are checkpointed with their place in their slice, so a row
-    keeps its key however often the result is read.
+    keeps its key however often the result is read. Only the size of each slice is collected.
     """
     placed = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    rows_before = or_zero(F.sum("size").over(_before(Window.orderBy(_SLICE))))
-    shift_per_slice = (
-        placed.groupBy(_SLICE)
-        .agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
-        .select(_SLICE, (rows_before - F.col("first_place")).alias("_shift"))
-    )
-    return (
-        placed.join(F.broadcast(shift_per_slice), _SLICE)
-        .withColumn(name, F.col("_place") + F.col("_shift") + (after + 1))
-        .drop(_SLICE, "_place", "_shift")
-    )
+    slices = placed.groupBy(_SLICE).agg(F.count("*"), F.min("_place")).collect()
+    shifts, next_key = [0] * (max(slices, default=[0])[0] + 1), after + 1
+    for number, size, first_place in sorted(slices):
+        shifts[number] = next_key - first_place
+        next_key += size
+    key = f"_place + array({', '.join(f'{shift}L' for shift in shifts)})[{_SLICE}]"
+    return placed.withColumn(name, F.expr(key)).drop(_SLICE, "_place")

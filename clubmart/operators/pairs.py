@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.functions.amounts import or_zero
-from clubmart.operators.joins import lookup, sized
+from clubmart.operators.joins import lookup
 from clubmart.operators.ranking import top_per_group
-from clubmart.session import materialize, shuffle_partitions
+from clubmart.operators.skew import sized
+from clubmart.scratch import materialize, scratch_table
+from clubmart.session import shuffle_partitions
 
 # No array of items grows much beyond this. Larger baskets are pruned, then cut into blocks.
 BLOCK_ITEMS = 256
@@ -24,13 +26,13 @@ def pair_counts(lines: DataFrame, min_baskets: int, block_items: int = BLOCK_ITE
     ``lines`` has the columns basket and item, and no row twice.
     """
     sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
-    oversized = sized(sizes.where(F.col("size") > block_items))
-    ordinary = lookup(lines, oversized, "basket", "left_anti")
-    pairs = _pairs_within(ordinary.groupBy("basket").agg(_sorted_items()))
-    if oversized.isEmpty():
-        counts = _count(pairs)
+    oversized = materialize(sizes.where(F.col("size") > block_items))
+    if oversized.count() == 0:
+        counts = _count(_pairs_of_baskets(lines))
     else:
-        large = materialize(lookup(lines, oversized, "basket"))
+        oversized = sized(oversized)
+        pairs = _pairs_of_baskets(lookup(lines, oversized, "basket", "left_anti"))
+        large = scratch_table(lookup(lines, oversized, "basket"))
         counts = _count_with_large_baskets(pairs, large, min_baskets, block_items)
     return counts.where(F.col("baskets_both") >= min_baskets)
 
@@ -43,6 +45,10 @@ def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets_both"))
 
 
+def _pairs_of_baskets(lines: DataFrame) -> DataFrame:
+    return _pairs_within(lines.groupBy("basket").agg(_sorted_items()))
+
+
 def _pairs_within(blocks: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
     return blocks.select("items", F.posexplode("items").alias("index", "item_a")).select(
@@ -74,7 +80,7 @@ def _count_with_large_baskets(
 ) -> DataFrame:
     largest_first = [F.desc("size"), "basket"]
     set_aside = top_per_group(large, ["item"], largest_first, min_baskets - 1, "rank")
-    set_aside = sized(set_aside.select("basket", "item"))
+    set_aside = scratch_table(set_aside.select("basket", "item"))
     remaining = large.join(set_aside, ["basket", "item"], "left_anti")
     needed = remaining.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
     blocks = materialize(

@@ -25,37 +25,49 @@ class ObjectCode:
 def process_objects(objects: DataFrame, code: ObjectCode, max_attempts: int = 1) -> DataFrame:
     """Replace the ``content`` column by what ``code`` makes of it, plus attempts and error.
 
-    A call that raises, or returns something that does not fit the schema, is tried again up to
-    ``max_attempts`` times. After that the row has null values and the last ``error``; one bad
-    object never fails the job. Objects reach Python in Arrow batches of bounded size.
+    A call that raises is tried again, up to ``max_attempts`` times in all. If it never succeeds, or
+    returns something that does not fit the schema, the row has null values and an ``error``. One
+    bad object never fails the job. Objects reach Python in Arrow batches of bounded size.
     """
     if max_attempts < 1:
         raise ValueError("max_attempts must be at least 1")
     kept = [name for name in objects.columns if name != "content"]
     values = StructType.fromDDL(code.schema).toNullable()
     outcome = values.add("attempts", "integer").add("error", "string")
+    names = [*kept, *outcome.names]
+    if len(set(names)) < len(names):
+        raise ValueError(f"The code's columns must differ from all others: {names}")
     function, outcome_type = code.function, to_arrow_type(outcome)
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = pa.concat_arrays(
-                [
-                    _attempt(function, content.as_py(), outcome_type, max_attempts)
-                    for content in batch["content"]
-                ]
-            )
-            columns = [*batch.select(kept).columns, *outcomes.flatten()]
-            yield pa.record_batch(columns, names=[*kept, *outcome_type.names])
+            outcomes = [_attempt(function, one.as_py(), max_attempts) for one in batch["content"]]
+            columns = [*batch.select(kept).columns, *_typed(outcomes, outcome_type).flatten()]
+            yield pa.record_batch(columns, names=names)
 
     return objects.mapInArrow(process, StructType([*objects.select(*kept).schema, *outcome]))
 
 
-def _attempt(
-    function: Callable, content: bytes | None, outcome_type: pa.StructType, max_attempts: int
-) -> pa.StructArray:
+def _attempt(function: Callable, content: bytes | None, max_attempts: int) -> dict:
     for attempt in range(1, max_attempts + 1):
         try:
-            return pa.array([{**function(content), "attempts": attempt}], outcome_type)
-        except Exception as failure:
-            error = f"{type(failure).__name__}: {failure}".encode(errors="replace")
-    return pa.array([{"attempts": max_attempts, "error": error}], outcome_type)
+            return {**function(content), "attempts": attempt}
+        except Exception as error:
+            failure = _failure(error, attempt)
+    return failure
+
+
+def _failure(error: Exception, attempts: int) -> dict:
+    message = f"{type(error).__name__}: {error}"
+    return {"attempts": attempts, "error": message.encode(errors="replace")}
+
+
+def _typed(outcomes: list[dict], outcome_type: pa.StructType) -> pa.StructArray:
+    """Convert all outcomes at once, and halve the batch to single out those that do not fit."""
+    try:
+        return pa.array(outcomes, outcome_type)
+    except (ValueError, TypeError, OverflowError) as error:
+        if len(outcomes) == 1:
+            return pa.array([_failure(error, outcomes[0]["attempts"])], outcome_type)
+        halves = outcomes[: len(outcomes) // 2], outcomes[len(outcomes) // 2 :]
+        return pa.concat_arrays([_typed(half, outcome_type) for half in halves])

@@ -32,6 +32,18 @@ def publish_team_datasets(
     run_together(warehouse.spark, copies)
 
 
+def forbidden_copies(
+    spark: SparkSession, output_dir: str, policy: Policy = TEAM_POLICY
+) -> list[str]:
+    """List the tables that lie in a team's folder although it may not, or no longer, read them."""
+    found = (path.split("/") for path in filesystem.matching(spark, output_dir, "*/*"))
+    return [
+        f"{output_dir}/{team}/{name}"
+        for team, name in found
+        if not policy.readable_tables(team, [name])
+    ]
+
+
 def dataset_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
     """Report the rows and columns of every table that is found in the teams' folders."""
 

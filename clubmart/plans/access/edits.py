@@ -51,8 +51,9 @@ def audit_table_changes(
     verb = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     differing = F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in compared))
     column_name = F.explode_outer(F.when(verb == "update", F.array_compact(differing)))
+    allowed = policy.allows(role, F.col("verb"), F.lit(table), F.col("column_name"))
     return (
         versions.where(~old.eqNullSafe(new))
         .select(*key, verb.alias("verb"), column_name.alias("column_name"))
-        .withColumn("allowed", policy.allows(role, F.col("verb"), F.lit(table), F.col("column_name")))
+        .withColumn("allowed", allowed)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clubmart.plans.access import datasets, edits, requests
 from clubmart.plans.fulfilment.queries import complete_purchases
 from clubmart.schemas import WAREHOUSE_TABLES
-from clubmart.session import scratch_folder
+from clubmart.scratch import scratch_folder
 from clubmart.sources.tables import read_table, read_tables
 from clubmart.sources.warehouse import sandbox_warehouse
 
@@ -41,6 +41,6 @@ def audit_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_fulfilment_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that merging the fulfilment updates changed, checked against logistics' rights."""
+    """Every value that the fulfilment updates changed, checked against logistics' rights."""
     before, after = read_table(spark, data_dir, "purchases"), complete_purchases(spark, data_dir)
     return edits.audit_table_changes(before, after, "purchases", "logistics")

@@ -40,7 +40,7 @@ def audit_access(log: DataFrame, changes: DataFrame, policy: Policy = TEAM_POLIC
 
     needs = F.array_distinct(F.transform("targets", covering_roles)).alias("needs")
     requests = log.where(~F.col("verb").isin(*TEAM_CHANGE_VERBS))
-    requests = requests.select(*LOG_ORDER, "user_name", "verb", needs).distinct()
+    requests = requests.select(*LOG_ORDER, "user_name", "verb", needs)
 
     holds = {
         f"holds_{index}": F.when(F.col("role_name") == role, F.col("is_grant"))
@@ -52,8 +52,10 @@ def audit_access(log: DataFrame, changes: DataFrame, policy: Policy = TEAM_POLIC
     held = _role_set([F.col(name) for name in holds])
     covered = F.forall("needs", lambda roles: roles.bitwiseAND(held) != 0)
     allowed = F.coalesce((F.array_size("needs") > 0) & covered, F.lit(False))
-    return as_of_join(requests, holdings, by=["user_name"], order=LOG_ORDER).select(
-        "log_id", "logged_at", "user_name", "verb", allowed.alias("allowed")
+    return (
+        as_of_join(requests, holdings, by=["user_name"], order=LOG_ORDER)
+        .select("log_id", "logged_at", "user_name", "verb", allowed.alias("allowed"))
+        .distinct()
     )
 
 
@@ -64,13 +66,14 @@ def role_membership_periods(log: DataFrame) -> DataFrame:
     """
     is_grant, was_held = F.col("is_grant"), F.col("was_held").eqNullSafe(True)
     opening_id = F.when(is_grant & ~was_held, F.col("log_id"))
+    grant_log_id = F.coalesce(opening_id, "opened_by").alias("grant_log_id")
     return (
         OrderedRows.of(team_changes(log), LOG_ORDER, by=["user_name", "role_name"])
         .with_last_before({"was_held": is_grant})
         .with_last_before({"opened_by": opening_id})
         .result()
         .where(is_grant != was_held)
-        .groupBy(F.coalesce(opening_id, "opened_by").alias("grant_log_id"), "user_name", "role_name")
+        .groupBy(grant_log_id, "user_name", "role_name")
         .agg(
             F.min("logged_at").alias("valid_from"),
             F.max(F.when(~is_grant, F.col("logged_at"))).alias("valid_to"),

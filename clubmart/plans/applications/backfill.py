@@ -19,7 +19,7 @@ from clubmart.plans.applications.cleaning import (
     ApplicationRules,
     clean_applications,
 )
-from clubmart.session import materialize
+from clubmart.scratch import materialize
 from clubmart.sources import filesystem
 from clubmart.sources.tables import partitions_of, read_stored, replace_partitions
 

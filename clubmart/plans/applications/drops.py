@@ -1,6 +1,7 @@
 """The batch job from a folder of application files to the two outcome folders."""
 
 import re
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -21,8 +22,9 @@ from clubmart.plans.applications.cleaning import (
     unsuccessful_applications,
 )
 from clubmart.plans.applications.quality import outcome_counts
-from clubmart.session import materialize, run_together
-from clubmart.sources.csv_folder import CsvFolder, data_records, field_named, write_csv
+from clubmart.scratch import materialize
+from clubmart.session import run_together
+from clubmart.sources.csv_folder import CsvFolder, data_records, field_named, read_csv, write_csv
 
 OUTCOMES = {"successful": successful_applications, "unsuccessful": unsuccessful_applications}
 
@@ -53,25 +55,21 @@ def outcome_folder(output_dir: str, outcome: str, stamp: str) -> str:
     return f"{output_dir}/{outcome}/applications_{outcome}_{stamp}"
 
 
-def write_outcome(cleaned: DataFrame, output_dir: str, outcome: str, stamp: str) -> None:
-    """Write the rows of one outcome as CSV, in place of what that stamp held before."""
-    rows = OUTCOMES[outcome](cleaned)
-    spelled = rows.withColumn("above_18", F.initcap(F.col("above_18").cast("string")))
-    write_csv(spelled, outcome_folder(output_dir, outcome, stamp))
+def as_written(cleaned: DataFrame, outcome: str, *keys: str) -> DataFrame:
+    """Select the rows and columns of one outcome, with the flag spelled as in the files."""
+    flag = F.expr("IF(above_18, 'True', 'False')")
+    return OUTCOMES[outcome](cleaned, *keys).withColumn("above_18", flag)
 
 
 def read_outcomes(spark: SparkSession, output_dir: str, stamp: str) -> DataFrame:
     """Read both outputs of a run into one table with an ``outcome`` column."""
 
-    def read(outcome: str) -> DataFrame:
-        records = data_records(CsvFolder(spark, outcome_folder(output_dir, outcome, stamp)).rows())
-        return records.select(
-            F.lit(outcome).alias("outcome"),
-            field_named("membership_id").alias("membership_id"),
-            *(F.coalesce(field_named(name), F.lit("")).alias(name) for name in UNSUCCESSFUL_FIELDS),
-        )
+    def read(outcome: str, columns: Sequence[str]) -> DataFrame:
+        written = read_csv(spark, outcome_folder(output_dir, outcome, stamp), columns)
+        return written.select(F.lit(outcome).alias("outcome"), *columns)
 
-    return union_all(map(read, OUTCOMES)).withColumn("above_18", F.col("above_18").cast("boolean"))
+    both = [read("successful", SUCCESSFUL_FIELDS), read("unsuccessful", UNSUCCESSFUL_FIELDS)]
+    return union_all(both).withColumn("above_18", F.col("above_18").cast("boolean"))
 
 
 def process_drop(
@@ -87,9 +85,10 @@ def process_drop(
     written, so the two outputs and the counts always agree.
     """
     stamp = stamp or stamp_of()
+    folders = {outcome: outcome_folder(output_dir, outcome, stamp) for outcome in OUTCOMES}
     cleaned = clean_applications(consolidate_drops(spark, input_dir), rules)
     cleaned = materialize(cleaned.select(*SUCCESSFUL_FIELDS, "success"))
-    writes = [partial(write_outcome, cleaned, output_dir, outcome, stamp) for outcome in OUTCOMES]
+    writes = [partial(write_csv, as_written(cleaned, name), folders[name]) for name in OUTCOMES]
     counts, *_ = run_together(spark, [outcome_counts(cleaned).first, *writes])
     return RunSummary(stamp, *counts)
 

@@ -28,7 +28,8 @@ WITH tokenised AS (
         list_max([i FOR i IN range(1, len(words) + 1) IF words[i] NOT IN
                   ('md', 'dds', 'dvm', 'phd', 'jr', 'sr', 'ii', 'iii', 'iv', 'v')]) AS last_at,
         CASE WHEN regexp_full_match(typed, '\d{{4}}(-\d\d?-|/\d\d?/)\d\d?') THEN parts
-             WHEN regexp_full_match(typed, '\d\d?/\d\d?/\d{{4}}') THEN [parts[3], parts[1], parts[2]]
+             WHEN regexp_full_match(typed, '\d\d?/\d\d?/\d{{4}}')
+                 THEN [parts[3], parts[1], parts[2]]
              WHEN regexp_full_match(typed, '\d\d?-\d\d?-\d{{4}}') THEN list_reverse(parts)
         END AS ymd
     FROM tokenised

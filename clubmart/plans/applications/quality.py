@@ -111,7 +111,7 @@ def reapplication_funnel(cleaned: DataFrame, members: DataFrame) -> DataFrame:
     The first successful try is numbered by counting the tries up to it. That needs no sort, so a
     placeholder address with millions of tries costs no more than any others.
     """
-    email_key = ascii_lower(normalize_text("email")).alias("email_key")
+    email_key = ascii_lower("email").alias("email_key")
     tries = cleaned.where(F.col("email") != "").select(
         email_key, F.struct("drop_hour", "application_id").alias("turn"), "success"
     )
@@ -130,5 +130,6 @@ def reapplication_funnel(cleaned: DataFrame, members: DataFrame) -> DataFrame:
             F.when(tries_to_success > 0, tries_to_success).alias("first_success_try"),
         )
     )
-    known = members.select(email_key).distinct().withColumn("already_member", F.lit(True))
+    addresses = members.withColumn("email", normalize_text("email"))
+    known = addresses.groupBy(email_key).agg(F.lit(True).alias("already_member"))
     return applicants.join(known, "email_key", "left").fillna(False, "already_member")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clubmart.plans.applications import backfill, cleaning, quality
-from clubmart.session import scratch_folder
+from clubmart.scratch import scratch_folder
 from clubmart.sources.tables import read_table
 
 BACKFILL_START, BACKFILL_END = "2026-07-03", "2026-07-04"

@@ -54,7 +54,7 @@ def upload_states(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 def dead_letter_split(
     attempts: DataFrame, output_dir: str, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:
-    """Write the upload states in one pass, and return them as stored.
+    """Write the upload states to a new folder in one pass, and return them as stored.
 
     Processed and recovered uploads go to ``store=done``, and the others to ``store=dead_letter``
     and ``store=retrying``.
@@ -62,7 +62,7 @@ def dead_letter_split(
     states = upload_states(attempts, max_attempts)
     store = F.when(F.col("state").isin("processed", "recovered"), "done").otherwise(F.col("state"))
     routed = states.withColumn("store", store)
-    routed.write.partitionBy("store").parquet(output_dir, mode="overwrite")
+    routed.write.partitionBy("store").parquet(output_dir)
     return attempts.sparkSession.read.schema(routed.schema).parquet(output_dir).drop("store")
 
 
@@ -144,19 +144,19 @@ def _backlog_per_hour(spans: DataFrame) -> DataFrame:
 
 
 def broker_consumer_lag(uploads: DataFrame) -> DataFrame:
-    """Say, per broker partition and day, how late messages landed and how many offsets never did."""
+    """Say, per partition and day, how late messages landed and how many offsets never did."""
     partition = ["topic", "partition_no"]
     messages = uploads.select(
         "upload_id",
         "broker.*",
         utc_date("received_at").alias("received_date"),
         seconds_between("uploaded_at", "received_at").alias("lag"),
-    )
+    ).dropna()
     offset = F.col("offset_no")
     # Messages that share an offset all count the gap that the first of them sees.
     new_gap = F.when(offset > F.col("previous"), offset - F.col("previous") - 1)
     return (
-        OrderedRows.of(messages.dropna().distinct(), ["offset_no", "upload_id"], by=partition)
+        OrderedRows.of(messages.distinct(), ["offset_no", "upload_id"], partition, probe=messages)
         .with_last_before({"previous": offset})
         .with_last_before({"last_gap": new_gap})
         .result()

@@ -1,64 +1,60 @@
-"""Hosting the company's image-processing code, and storing what it makes."""
+"""From uploads to the raw store, and from there through the company's image-processing code."""
 
-from functools import partial
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.operators.frames import union_all
 from clubmart.operators.per_object import ObjectCode, process_objects
 from clubmart.plans.images.attempts import MAX_ATTEMPTS
 from clubmart.plans.images.formats import PREPARE_FOR_SHARING
-from clubmart.plans.images.stores import ImageStore
-from clubmart.plans.images.uploads import size_bytes
-from clubmart.session import run_together
+from clubmart.plans.images.stores import ImageStores
+from clubmart.plans.images.uploads import MAX_UPLOAD_BYTES, VALID, upload_records
+from clubmart.sources.tables import partitions_of
 
-# The store that lists the uploads of each outcome.
-OUTCOME_STORES = {
-    "processed": "processed_metadata",
-    "dead_letter": "dead_letters",
-    "rejected": "rejected",
-}
+# Each of these stores holds the uploads whose outcome it is named after.
+PROCESSING_OUTCOMES = ("processed", "dead_letter")
+OUTCOMES = (*PROCESSING_OUTCOMES, "rejected")
+
+
+def land_valid_uploads(
+    uploads: DataFrame, stores: ImageStores, max_bytes: int = MAX_UPLOAD_BYTES
+) -> None:
+    """Add new uploads to the store 'raw' if valid, and else without content to 'rejected'."""
+    is_valid = F.col("verdict") == VALID
+    new = stores.unseen(upload_records(uploads, max_bytes), "raw", "rejected")
+    records = new.withColumn("content", F.when(is_valid, F.col("content")))
+    stores.write(records, {"raw": is_valid, "rejected": ~is_valid})
 
 
 def transform_images(
-    images: DataFrame,
-    root: str,
-    code: ObjectCode = PREPARE_FOR_SHARING,
-    max_attempts: int = MAX_ATTEMPTS,
+    stores: ImageStores, code: ObjectCode = PREPARE_FOR_SHARING, max_attempts: int = MAX_ATTEMPTS
 ) -> None:
-    """Run ``code`` on those of the ``retained_uploads`` that have no result yet.
+    """Run ``code`` on every image in the store 'raw' that has no outcome yet.
 
-    The store 'results' takes what the code returned, with the processed image in ``content``. The
-    metadata and the dead letters are then derived from the stored results. So an image's fate is
-    decided once, even if the code is flaky or the job stops halfway.
+    The store 'processed' takes what the code returned: the new image in ``content``, next to its
+    metadata. Images on which every try fails go to 'dead_letter' with their error. Both are written
+    in one pass, so an image's fate is decided once, even if the code is flaky or the job stops.
     """
-    store = partial(ImageStore, images.sparkSession, root)
-    results = store("results")
-    pending = results.unseen(images).select(
-        "upload_id",
-        "object_key",
-        "channel",
-        "retained_from",
-        size_bytes().alias("uploaded_bytes"),
-        "content",
-    )
-    results.write(process_objects(pending, code, max_attempts))
-
-    stored, failed = results.find(images).drop("content"), F.isnotnull("error")
-    run_together(
-        images.sparkSession,
-        [
-            partial(store(OUTCOME_STORES["processed"]).add, stored.where(~failed)),
-            partial(store(OUTCOME_STORES["dead_letter"]).add, stored.where(failed)),
-        ],
+    images = _waiting_images(stores).select(
+        "upload_id", "object_key", "channel", "retained_from", "uploaded_bytes", "content"
     )
+    failed = F.isnotnull("error")
+    results = process_objects(images, code, max_attempts)
+    stores.write(results, {"processed": ~failed, "dead_letter": failed})
 
 
-def read_outcomes(spark: SparkSession, root: str, *outcomes: str) -> DataFrame:
+def read_outcomes(stores: ImageStores, outcomes: Collection[str] = OUTCOMES) -> DataFrame:
     """Read the uploads with the given outcomes, with their ``outcome`` and ``upload_date``."""
-    stored = union_all(
-        ImageStore(spark, root, OUTCOME_STORES[name]).read().withColumn("outcome", F.lit(name))
-        for name in outcomes
-    )
+    stored = union_all(stores.read(name).withColumn("outcome", F.lit(name)) for name in outcomes)
     return stored.withColumnRenamed("retained_date", "upload_date").drop("write")
+
+
+def _waiting_images(stores: ImageStores) -> DataFrame:
+    """Find the folders with work left by their keys alone, and read the images of these only."""
+    folders = stores.days("raw")
+    if any(stores.days(name) for name in PROCESSING_OUTCOMES):
+        waiting = stores.unseen(stores.read("raw", folders), *PROCESSING_OUTCOMES)
+        folders = sorted(partitions_of(waiting, "retained_date", "write"))
+    return stores.unseen(stores.read("raw", folders), *PROCESSING_OUTCOMES)

@@ -5,9 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from clubmart.plans.images import attempts, processing, retention, uploads
-from clubmart.plans.images.stores import retained_uploads
-from clubmart.session import scratch_folder
-from clubmart.sources.filesystem import OwnFolder
+from clubmart.plans.images.stores import ImageStores
+from clubmart.scratch import own_scratch_folder, scratch_folder
 from clubmart.sources.tables import read_table, read_tables
 
 AS_OF = "2026-07-07 12:00"
@@ -31,9 +30,10 @@ def process_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_images_with_user_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored outcome of stripping comments and camera data from every upload."""
-    root = scratch_folder(spark, "images")
-    processing.transform_images(retained_uploads(_uploads(spark, data_dir)), root)
-    return processing.read_outcomes(spark, root, "processed", "dead_letter").select(
+    stores = ImageStores(spark, scratch_folder(spark, "images"))
+    stores.add("raw", uploads.upload_records(_uploads(spark, data_dir)))
+    processing.transform_images(stores)
+    return processing.read_outcomes(stores, processing.PROCESSING_OUTCOMES).select(
         "upload_id",
         "upload_date",
         "outcome",
@@ -53,12 +53,12 @@ def rolling_image_analytics(spark: SparkSession, data_dir: str, as_of: str = AS_
 
 def image_retention_purge(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """All that is left in the image stores after filling and purging them."""
-    stores = OwnFolder(spark, "images")
-    tables = read_tables(spark, data_dir, "image_uploads", "image_attempts")
-    retention.store_images(*tables, stores.path)
-    for count in retention.purge(spark, stores.path, as_of, delete=stores.remove):
+    folder = own_scratch_folder(spark, "images")
+    stores = ImageStores(spark, folder.path)
+    retention.store_images(*read_tables(spark, data_dir, "image_uploads", "image_attempts"), stores)
+    for count in retention.purge(stores, as_of, delete=folder.remove):
         log.info("Purged %s: removed %d records and kept %d", *count)
-    return retention.retained_records(spark, stores.path)
+    return retention.retained_records(stores)
 
 
 def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:

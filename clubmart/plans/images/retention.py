@@ -5,18 +5,20 @@ from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.functions.times import utc
+from clubmart.operators.copies import without_copies
 from clubmart.operators.frames import union_all
 from clubmart.operators.joins import lookup
-from clubmart.plans.images.stores import ImageStore, retained_attempts, retained_uploads
+from clubmart.plans.images.stores import RETENTION_DAYS, ImageStores
+from clubmart.plans.images.uploads import upload_records
 from clubmart.session import run_together
 from clubmart.sources import filesystem
 from clubmart.sources.tables import partition_folder
 
-RETENTION_DAYS = 7
+Delete = Callable[[str], None]
 
 
 class PurgeCount(NamedTuple):
@@ -27,66 +29,79 @@ class PurgeCount(NamedTuple):
     kept: int
 
 
-def store_images(uploads: DataFrame, attempts: DataFrame, root: str) -> None:
+def attempt_records(attempts: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Take each attempt once, retained as long as its upload, or from its start without one."""
+    upload_times = uploads.select("upload_id", "uploaded_at").distinct()
+    return (
+        lookup(attempts.distinct(), upload_times, "upload_id", "left", probe=attempts)
+        .withColumn("retained_from", F.coalesce("uploaded_at", "started_at"))
+        .drop("uploaded_at")
+    )
+
+
+def store_images(uploads: DataFrame, attempts: DataFrame, stores: ImageStores) -> None:
     """Add uploads to the stores 'raw' and 'metadata', and the workers' log to 'attempts'."""
-    spark = uploads.sparkSession
-    contents = {
-        ImageStore(spark, root, "raw"): retained_uploads(uploads),
-        ImageStore(spark, root, "metadata"): retained_uploads(uploads.drop("content")),
-        ImageStore(spark, root, "attempts", "attempt_id"): retained_attempts(attempts, uploads),
-    }
-    run_together(spark, [partial(store.add, records) for store, records in contents.items()])
+    images = upload_records(uploads)
+    run_together(
+        stores.spark,
+        [
+            partial(stores.add, "raw", images),
+            partial(stores.add, "metadata", images.drop("content")),
+            partial(stores.add, "attempts", attempt_records(attempts, uploads), "attempt_id"),
+        ],
+    )
 
 
-def retained_records(spark: SparkSession, root: str) -> DataFrame:
-    """List, without any filter, every record that the stores below ``root`` hold."""
+def retained_records(stores: ImageStores) -> DataFrame:
+    """List, without any filter, every record that the stores hold."""
     return union_all(
-        store.read().select(
-            F.lit(store.name).alias("store_name"),
-            F.col(store.key).alias("record_id"),
+        stores.read(name).select(
+            F.lit(name).alias("store_name"),
+            F.col(stores.key(name)).alias("record_id"),
             "upload_id",
             "retained_from",
         )
-        for store in ImageStore.all_under(spark, root)
+        for name in stores.names()
     )
 
 
 def purge(
-    spark: SparkSession,
-    root: str,
-    as_of: datetime | str,
-    days: int = RETENTION_DAYS,
-    *,
-    delete: Callable[[str], None],
+    stores: ImageStores, as_of: datetime | str, days: int = RETENTION_DAYS, *, delete: Delete
 ) -> list[PurgeCount]:
-    """Purge every store below ``root`` of the records that are ``days`` old or older.
+    """Purge every store of the records that are ``days`` old or older.
 
     The right to delete stays with the owner of the stores: ``delete`` is called with each folder
     that must go, and only after the live records in it have been written elsewhere. An interrupted
     purge therefore loses nothing, and running it again finishes it. No job may write meanwhile.
     """
+    if days < 1:
+        raise ValueError("Records are kept for at least one day")
     cutoff = utc(as_of) - timedelta(days)
-    stores = ImageStore.all_under(spark, root)
-    return run_together(spark, [partial(_purge_store, store, cutoff, delete) for store in stores])
+    purges = [partial(_purge_store, stores, name, cutoff, delete) for name in stores.names()]
+    counts = run_together(stores.spark, purges)
+    if counts:
+        for abandoned_write in filesystem.matching(stores.spark, stores.root, ".spark-staging-*"):
+            delete(f"{stores.root}/{abandoned_write}")
+    return counts
 
 
-def _purge_store(store: ImageStore, cutoff: datetime, delete: Callable[[str], None]) -> PurgeCount:
-    expired = F.col("retained_from") <= cutoff
+def _purge_store(stores: ImageStores, name: str, cutoff: datetime, delete: Delete) -> PurgeCount:
+    key, expired = stores.key(name), F.col("retained_from") <= cutoff
     boundary_day = f"retained_date={cutoff.date()}"
-    old_days = [day for day in store.days() if day <= boundary_day]
-    folder = partition_folder("retained_date", "write")
-    expired_per_folder = dict(store.read(old_days).where(expired).groupBy(folder).count().collect())
+    old_days = [day for day in stores.days(name) if day <= boundary_day]
+    in_folder = partition_folder("retained_date", "write")
+    removed = dict(stores.read(name, old_days).where(expired).groupBy(in_folder).count().collect())
 
-    boundary = filesystem.matching(store.spark, store.folder, f"{boundary_day}/write=*")
-    mixed = [name for name in boundary if name in expired_per_folder]
+    boundary = filesystem.matching(stores.spark, stores.folder(name), f"{boundary_day}/write=*")
+    mixed = [folder for folder in boundary if folder in removed]
     if mixed:
         # An interrupted purge may have saved some of the survivors already.
-        saved = store.read([name for name in boundary if name not in mixed]).select(store.key)
-        survivors = store.read(mixed).where(~expired).dropDuplicates([store.key])
-        store.write(lookup(survivors, saved, store.key, "left_anti"))
-
-    abandoned_writes = filesystem.matching(store.spark, store.folder, ".spark-staging-*")
-    for name in (*(day for day in old_days if day != boundary_day), *mixed, *abandoned_writes):
-        delete(f"{store.folder}/{name}")
-    kept = store.read().where(~expired).select(store.key).distinct().count()
-    return PurgeCount(store.name, sum(expired_per_folder.values()), kept)
+        saved = stores.read(name, [folder for folder in boundary if folder not in mixed])
+        survivors = without_copies(stores.read(name, mixed).where(~expired), key)
+        unsaved = lookup(survivors, saved.select(key), key, "left_anti").select(*saved.columns)
+        stores.write(unsaved, {name: F.lit(True)}, key)
+
+    for folder in (*(day for day in old_days if day != boundary_day), *mixed):
+        delete(f"{stores.folder(name)}/{folder}")
+    kept = stores.read(name).where(~expired).select(key).distinct().count()
+    return PurgeCount(name, sum(removed.values()), kept)

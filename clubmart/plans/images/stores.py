@@ -1,94 +1,103 @@
 """The dated Parquet stores that hold everything known about single images.
 
 Every record has a ``retained_from`` time, from which its retention is counted. It lies under
-``<store>/retained_date=<day>/write=<id>``, so whole days expire without being read or rewritten.
+``store=<name>/retained_date=<day>/write=<id>``, so whole days expire without being rewritten.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clubmart.functions.times import utc_date
-from clubmart.operators.joins import lookup, sized
+from clubmart.operators.constraints import first_reason
+from clubmart.operators.frames import union_all
+from clubmart.operators.joins import lookup
+from clubmart.operators.skew import sized
+from clubmart.scratch import scratch_table
 from clubmart.sources import filesystem
 from clubmart.sources.tables import partitions_of, read_partitions, replace_partitions
 
+RETENTION_DAYS = 7
+
 _LAYOUT_FILE = "_layout.json"
 
 
-class ImageStore:
-    """One store, in which each value of the column ``key`` occurs once."""
+class ImageStores:
+    """The stores below one folder. In each, a value of its key column occurs once."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, key: str = "upload_id"):
-        self.spark, self.name, self.key = spark, name, key
-        self.folder = filesystem.qualified(spark, f"{root}/{name}")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = filesystem.qualified(spark, root)
 
-    @classmethod
-    def all_under(cls, spark: SparkSession, root: str) -> list["ImageStore"]:
-        """Open every store below ``root``. Folders that this class did not lay out are ignored."""
-        layouts = filesystem.matching(spark, root, f"*/{_LAYOUT_FILE}")
-        stores = [cls(spark, root, layout.split("/")[0]) for layout in layouts]
-        for store in stores:
-            store.key = store._layout()["key"]
-        return stores
+    def names(self) -> list[str]:
+        """Name all stores. Folders that this class did not lay out are ignored."""
+        layouts = filesystem.matching(self.spark, self.root, f"store=*/{_LAYOUT_FILE}")
+        return [layout.split("/")[0].removeprefix("store=") for layout in layouts]
 
-    def days(self) -> list[str]:
-        """Name the day folders, oldest first."""
-        return filesystem.matching(self.spark, self.folder, "retained_date=*")
+    def folder(self, name: str) -> str:
+        """Return where a store lies."""
+        return f"{self.root}/store={name}"
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """Read the whole store, or some of its day or write folders."""
-        schema = StructType.fromJson(self._layout()["schema"])
-        folders = self.days() if folders is None else folders
-        return read_partitions(self.spark, self.folder, folders, schema)
+    def key(self, name: str) -> str:
+        """Name a store's key column."""
+        return self._layout(name)["key"]
 
-    def find(self, records: DataFrame) -> DataFrame:
-        """Read the stored records with the keys of ``records``, looking only at their days."""
-        wanted = sized(records.select(self.key, utc_date("retained_from").alias("retained_date")))
-        days = partitions_of(wanted, "retained_date")
-        stored = self.read([day for day in self.days() if day in days])
-        return lookup(stored, wanted.select(self.key), self.key, "left_semi")
+    def days(self, name: str) -> list[str]:
+        """Name a store's day folders, oldest first."""
+        return filesystem.matching(self.spark, self.folder(name), "retained_date=*")
+
+    def read(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """Read a whole store, or some of its day or write folders."""
+        schema = StructType.fromDDL(self._layout(name)["columns"])
+        folders = self.days(name) if folders is None else folders
+        return read_partitions(self.spark, self.folder(name), folders, schema)
 
-    def unseen(self, records: DataFrame) -> DataFrame:
-        """Leave out the records whose key the store already has."""
-        if not self.days():
+    def unseen(self, records: DataFrame, *names: str) -> DataFrame:
+        """Leave out the records that any of these stores holds, looking only at their days."""
+        stored_days = {name: days for name in names if (days := self.days(name))}
+        if not stored_days:
             return records
-        return lookup(records, sized(self.find(records).select(self.key)), self.key, "left_anti")
+        (key,) = {self.key(name) for name in stored_days}
+        day = utc_date("retained_from").alias("retained_date")
+        wanted = scratch_table(records.select(key, day))
+        days = partitions_of(wanted, "retained_date")
+        stored = union_all(
+            self.read(name, sorted(days.intersection(held))).select(key)
+            for name, held in stored_days.items()
+        )
+        seen = sized(stored.join(wanted.select(key), key, "left_semi"))
+        return lookup(records, seen, key, "left_anti", probe=wanted).select(*records.columns)
 
-    def add(self, records: DataFrame) -> None:
+    def add(self, name: str, records: DataFrame, key: str = "upload_id") -> None:
         """Store those of the distinct ``records`` that are new, so adding twice does no harm."""
-        self.write(self.unseen(records))
+        self.write(self.unseen(records, name), {name: F.lit(True)}, key)
 
-    def write(self, records: DataFrame) -> None:
-        """Store records that are known to be new. Each day's share appears whole or not at all."""
+    def write(
+        self, records: DataFrame, routes: Mapping[str, Column], key: str = "upload_id"
+    ) -> None:
+        """Put each record, known to be new, in the first store whose condition it meets.
+
+        All stores are filled in one pass. Each day's share appears whole or not at all.
+        """
         placed = records.withColumns(
             {"retained_date": utc_date("retained_from"), "write": F.lit(uuid.uuid4().hex)}
         )
-        layout_file = f"{self.folder}/{_LAYOUT_FILE}"
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in placed.dtypes)
+        for name in routes:
+            self._lay_out(name, {"key": key, "columns": columns})
+        routed = placed.withColumn("store", first_reason(routes))
+        replace_partitions(routed, self.root, "store", "retained_date", "write")
+
+    def _lay_out(self, name: str, layout: dict[str, str]) -> None:
+        layout_file = f"{self.folder(name)}/{_LAYOUT_FILE}"
         if not filesystem.exists(self.spark, layout_file):
-            layout = {"key": self.key, "schema": placed.schema.jsonValue()}
             filesystem.create_text(self.spark, layout_file, json.dumps(layout))
-        has_bytes = "content" in placed.columns
-        replace_partitions(placed, self.folder, "retained_date", "write", rebalance=not has_bytes)
-
-    def _layout(self) -> dict:
-        return json.loads(filesystem.read_text(self.spark, f"{self.folder}/{_LAYOUT_FILE}"))
-
-
-def retained_uploads(uploads: DataFrame) -> DataFrame:
-    """Take each upload once. Every version of an object is retained from its own upload time."""
-    return uploads.dropDuplicates(["upload_id"]).withColumn("retained_from", F.col("uploaded_at"))
-
+        elif (stored := self._layout(name)) != layout:
+            raise ValueError(f"The store {name} has the layout {stored}, not {layout}")
 
-def retained_attempts(attempts: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Take each attempt once, retained as long as its upload, or from its start if that is unknown."""
-    upload_times = uploads.select("upload_id", "uploaded_at").distinct()
-    return (
-        lookup(attempts.distinct(), upload_times, "upload_id", "left")
-        .withColumn("retained_from", F.coalesce("uploaded_at", "started_at"))
-        .drop("uploaded_at")
-    )
+    def _layout(self, name: str) -> dict[str, str]:
+        return json.loads(filesystem.read_text(self.spark, f"{self.folder(name)}/{_LAYOUT_FILE}"))

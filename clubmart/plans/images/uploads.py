@@ -13,9 +13,10 @@ from clubmart.functions.amounts import or_zero
 from clubmart.functions.text import ascii_lower
 from clubmart.functions.times import utc, utc_date
 from clubmart.operators.constraints import first_reason
+from clubmart.operators.copies import without_copies
 from clubmart.operators.per_object import ObjectCode, process_objects
 from clubmart.plans.images.formats import READ_METADATA, SIGNATURES
-from clubmart.plans.images.retention import RETENTION_DAYS
+from clubmart.plans.images.stores import RETENTION_DAYS
 from clubmart.sources.objects import read_objects, write_objects
 
 MAX_UPLOAD_BYTES = 65_536
@@ -53,6 +54,12 @@ def validate_uploads(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> D
     return judged.select("upload_id", "size_bytes", "detected_type", "verdict").distinct()
 
 
+def upload_records(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """Make one judged record of each upload. Every version is retained from its own upload time."""
+    judged = with_verdict(uploads, max_bytes).withColumnRenamed("size_bytes", "uploaded_bytes")
+    return without_copies(judged, "upload_id").withColumn("retained_from", F.col("uploaded_at"))
+
+
 def process_images(
     uploads: DataFrame, code: ObjectCode = READ_METADATA, max_attempts: int = 1
 ) -> DataFrame:
@@ -88,8 +95,8 @@ def rolling_image_analytics(
 def export_image_objects(uploads: DataFrame, root: str) -> int:
     """Write each non-empty upload to ``<upload date>/<upload_id>.bin`` and count the files."""
     path = F.format_string("%s/%d.bin", utc_date("uploaded_at").cast("string"), "upload_id")
-    objects = uploads.where(size_bytes() > 0).select(path.alias("object_path"), "content")
-    return write_objects(objects.dropDuplicates(["object_path"]), root)
+    images = without_copies(uploads, "upload_id").where(size_bytes() > 0)
+    return write_objects(images.withColumn("object_path", path), root)
 
 
 def scan_image_objects(spark: SparkSession, root: str) -> DataFrame:

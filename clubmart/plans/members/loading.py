@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from clubmart.functions.text import ascii_lower
 from clubmart.functions.times import utc
 from clubmart.operators.constraints import first_reason, require_none, row_refusal
 from clubmart.operators.frames import fill_zeros
-from clubmart.operators.joins import lookup, sized
+from clubmart.operators.joins import lookup
 from clubmart.operators.ordered import assign_surrogate_keys, greatest_key
 from clubmart.plans.applications.cleaning import SUCCESSFUL_FIELDS
 from clubmart.plans.warehouse.rules import RULES
 from clubmart.schemas import MEMBERS
-from clubmart.session import materialize
+from clubmart.scratch import materialize, scratch_table
+from clubmart.session import run_together
 from clubmart.sources.csv_folder import CsvFolder, data_records, field_at
 from clubmart.sources.warehouse import Release, Warehouse
 
@@ -28,13 +30,18 @@ def append_members(release: Release, people: DataFrame, order: Sequence[str]) ->
     """Append people under fresh keys that rise along ``order``, and return them with their keys.
 
     This is no upsert: every row becomes a member. ``people`` holds the table's other columns. If
-    any row breaks a rule of the table, nothing is added.
+    any row breaks a rule of the table, ``ConstraintError`` stops the release.
     """
     last_key = greatest_key("member_id", release.read("members"))
     keyed = assign_surrogate_keys(people, "member_id", order, after=last_key)
-    refusals = keyed.select(*order, row_refusal(RULES["members"]).alias("refusal"))
-    require_none(refusals.dropna(subset="refusal"), "New members break the table's rules")
-    release.append("members", keyed.select(*MEMBERS.names))
+    refusals = keyed.select(*order, row_refusal(keyed, RULES["members"]).alias("refusal"))
+    run_together(
+        release.spark,
+        [
+            partial(require_none, refusals.dropna(subset="refusal"), "New members break a rule"),
+            partial(release.append, "members", keyed.select(*MEMBERS.names)),
+        ],
+    )
     return keyed
 
 
@@ -72,7 +79,7 @@ def load_member_files(
     load. Keys rise by loaded_at, file_path and position in the file. The loaded files are recorded
     in the same release as their members, so no file is ever added twice or in part.
     """
-    folder = CsvFolder(warehouse.spark, input_dir)
+    folder = CsvFolder(warehouse.spark, input_dir, dot_files=True)
     if arrivals is None:
         load_time = F.lit(utc(now or datetime.now(timezone.utc)))
         offered = folder.files().withColumn("loaded_at", load_time)
@@ -81,19 +88,23 @@ def load_member_files(
 
     with warehouse.release() as release:
         ledger = release.read(LOADED_FILES, _LOADED_FILES_SCHEMA)
-        records = materialize(member_records(lookup(folder.rows(), ledger, "file_path", "left_anti")))
-        files = sized(_judge_files(offered.join(ledger, "file_path", "left_anti"), records))
+        new_rows = lookup(folder.rows(), ledger, "file_path", "left_anti")
+        records = materialize(member_records(new_rows))
+        files = scratch_table(_judge_files(offered.join(ledger, "file_path", "left_anti"), records))
 
-        sound_files = files.where(F.col("status") == "loaded").select("file_path", "loaded_at")
+        sound_files = files.where("status = 'loaded'").select("file_path", "loaded_at")
         people = lookup(records.drop("fields", "problem"), sound_files, "file_path")
         added = append_members(release, people, ["loaded_at", "file_path", "position"])
         added_per_file = added.groupBy("file_path").agg(
             F.count("*").alias("loaded_rows"), F.min("member_id").alias("first_member_id")
         )
-        loaded = release.append(LOADED_FILES, added_per_file)
-        bad_records = records.dropna(subset="problem")
-        release.quarantine(
-            "member_files", bad_records.select("file_path", "position", "fields", "problem")
+        bad = records.dropna(subset="problem").select("file_path", "position", "fields", "problem")
+        loaded, _ = run_together(
+            warehouse.spark,
+            [
+                partial(release.append, LOADED_FILES, added_per_file),
+                partial(release.quarantine, "member_files", bad),
+            ],
         )
 
     report = fill_zeros(files.join(loaded, "file_path", "left"), "loaded_rows")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clubmart.functions.amounts import or_zero
 from clubmart.functions.times import in_period, seconds_between, utc
 from clubmart.plans.sales.items import with_purchase
-from clubmart.session import materialize
+from clubmart.scratch import materialize
 
 PERIOD = timedelta(days=28)
 SMOOTHED_PERIODS = 12
@@ -40,7 +40,7 @@ def forecast_item_demand(
     start: datetime | str,
     period: timedelta = PERIOD,
 ) -> DataFrame:
-    """Forecast each item's units in the period from ``start``, beside the previous and actual units."""
+    """Forecast each item's units in the period from ``start``, beside previous and actual ones."""
     series = materialize(_units_per_period(catalog, purchases, lines, utc(start), period))
     known = range(1, BACKTEST_PERIODS + SMOOTHED_PERIODS + 1)
     totals = dict(zip(known, series.agg(*(or_zero(F.sum(_units(ago))) for ago in known)).first()))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.functions.times import SECONDS_PER_DAY, seconds_between, utc
-from clubmart.session import materialize
+from clubmart.scratch import materialize
 
 RECENT_DAYS = (90, 180)
 REGULARISATION = 0.001
@@ -40,7 +40,8 @@ def predict_member_lapse(
     examples, lapses = training.agg(F.count("*"), F.count_if("lapsed")).first()
     if 0 < lapses < examples:
         labelled = training.withColumn("label", F.col("lapsed").cast("double"))
-        current = LogisticRegression(regParam=REGULARISATION).fit(labelled).transform(current)
+        model = LogisticRegression(regParam=REGULARISATION, tol=1e-3).fit(labelled)
+        current = model.transform(current)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         # One outcome alone teaches nothing but its smoothed rate.
@@ -51,19 +52,23 @@ def predict_member_lapse(
 def lapse_quality(predictions: DataFrame) -> LapseQuality:
     """Measure the calibration and ranking quality of predictions on their held-out period."""
     scored = predictions.withColumn("label", F.col("lapsed").cast("double"))
-    members, share, mean = scored.agg(F.count("*"), F.avg("label"), F.avg("lapse_probability")).first()
+    summary = scored.agg(F.count("*"), F.avg("label"), F.avg("lapse_probability"))
+    members, share, mean = summary.first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="lapse_probability")
     area = evaluator.evaluate(scored) if members and 0 < share < 1 else None
     return LapseQuality(members, share, mean, area)
 
 
-def _examples(purchases: DataFrame, members: DataFrame, cutoff: datetime, end: datetime) -> DataFrame:
+def _examples(
+    purchases: DataFrame, members: DataFrame, cutoff: datetime, end: datetime
+) -> DataFrame:
     """Describe each member's buying before ``cutoff``, and tell if it paused until ``end``."""
     sold_at = F.col("transaction_ts")
     age = F.when(sold_at < cutoff, seconds_between(sold_at, F.lit(cutoff)) / SECONDS_PER_DAY)
     recency, tenure, count = F.min(age), F.max(age), F.count(age)
     purchases_missed = recency * count / (tenure + 30)
-    signals = [recency, tenure, count, purchases_missed, *(F.count_if(age < d) for d in RECENT_DAYS)]
+    recent_counts = [F.count_if(age < days) for days in RECENT_DAYS]
+    signals = [recency, tenure, count, purchases_missed, *recent_counts]
     return (
         purchases.where(sold_at < end)
         .groupBy("member_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubmart.plans.models import demand, lapse, recommendations, segments
 from clubmart.schemas import WAREHOUSE_TABLES
-from clubmart.session import materialize
+from clubmart.scratch import materialize
 from clubmart.sources.tables import read_tables
 
 QUARTER_START, QUARTER_END = "2026-04-01", "2026-07-01"
@@ -19,8 +19,8 @@ def recommend_items(spark: SparkSession, data_dir: str, cutoff: str = QUARTER_ST
     """Ten new items for every member who bought something before the cutoff."""
     tables = read_tables(spark, data_dir, *WAREHOUSE_TABLES)
     history, later = recommendations.split_history(*tables, cutoff)
-    suggestions = materialize(recommendations.recommend_items(history))
-    log.info("Recommendations: %s", recommendations.hit_rates(suggestions, history, later))
+    suggestions, hit_rates = recommendations.recommend_and_score(history, later)
+    log.info("Recommendations: %s", hit_rates)
     return suggestions
 
 

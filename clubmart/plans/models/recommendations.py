@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from clubmart.functions.amounts import or_zero
 from clubmart.functions.times import utc
-from clubmart.operators.joins import lookup, sized
+from clubmart.operators.joins import lookup
 from clubmart.operators.ordered import OrderedRows
-from clubmart.operators.ranking import top_per_group
 from clubmart.plans.sales.items import with_purchase
-from clubmart.session import materialize, run_together
+from clubmart.scratch import materialize, scratch_table
+from clubmart.session import run_together
 
 SUGGESTIONS = 10
 
@@ -33,7 +33,7 @@ MAX_FEATURES = 1 << 16
 # A member with more items than this, such as a reseller, weighs no more than one with this many.
 FULL_WEIGHT_ITEMS = 30
 
-_RANKS_PER_ARRAY = 10_000
+_RANKS_PER_BLOCK = 10_000
 
 
 class HitRates(NamedTuple):
@@ -51,14 +51,14 @@ def split_history(
     lines: DataFrame,
     cutoff: datetime | str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Split the known (member_id, item_id) pairs into those first bought before and after a time."""
-    first_bought = (
-        with_purchase(lines, purchases, "member_id", "transaction_ts")
+    """Split the known (member_id, item_id) pairs by whether they were bought before a time."""
+    of_members = lookup(purchases, members.select("member_id"), "member_id", "left_semi")
+    listed = lookup(lines, catalog.select("item_id"), "item_id", "left_semi")
+    known = scratch_table(
+        with_purchase(listed, of_members, "member_id", "transaction_ts")
         .groupBy("member_id", "item_id")
         .agg((F.min("transaction_ts") < utc(cutoff)).alias("in_history"))
     )
-    known = lookup(first_bought, members.select("member_id"), "member_id")
-    known = sized(lookup(known, catalog.select("item_id"), "item_id"))
     history, later = known.where("in_history"), known.where("NOT in_history")
     return history.drop("in_history"), later.drop("in_history")
 
@@ -69,7 +69,7 @@ def recommend_items(history: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     The score is the item's number of buyers in the group. Its buyers overall add a fraction that
     breaks ties, and ranks the items that nobody in the group has bought.
     """
-    popularity = sized(_buyers(history, "item_id"))
+    popularity = scratch_table(_buyers(history, "item_id"))
     groups = learn_taste_groups(history, popularity.count())
     in_group = _buyers(lookup(history, groups, "member_id"), "taste_group", "item_id")
     live_groups = groups.agg(F.collect_set("taste_group")).scalar()
@@ -122,25 +122,33 @@ def learn_taste_groups(history: DataFrame, item_count: int) -> DataFrame:
     for _ in range(LEARNING_STEPS):
         moved = learner.fit(grouped).transform(vectors)
         grouped = moved.withColumnRenamed("prediction", "taste_group")
-    return sized(grouped.select("member_id", F.col("taste_group").cast("int"), "owned"))
+    return scratch_table(grouped.select("member_id", F.col("taste_group").cast("int"), "owned"))
 
 
-def hit_rates(suggestions: DataFrame, history: DataFrame, later: DataFrame) -> HitRates:
-    """Score suggestions, and the popularity baseline, on the items first bought after the cutoff."""
+def recommend_and_score(
+    history: DataFrame, later: DataFrame, k: int = SUGGESTIONS
+) -> tuple[DataFrame, HitRates]:
+    """Make suggestions from the history, and score them and the baseline on later purchases."""
 
-    def members_in(pairs: DataFrame) -> int:
-        return pairs.select("member_id").distinct().count()
+    def members_in(pairs: DataFrame) -> DataFrame:
+        return pairs.select("member_id").distinct()
 
-    def hits(offered: DataFrame) -> int:
-        return members_in(offered.join(later, ["member_id", "item_id"], "left_semi"))
+    def count_hits(offered: DataFrame) -> int:
+        return members_in(offered.join(later, ["member_id", "item_id"], "left_semi")).count()
 
-    judged = lookup(later, history.select("member_id").distinct(), "member_id")
-    counts = [
-        lambda: members_in(judged),
-        lambda: hits(suggestions),
-        lambda: hits(recommend_popular_items(history)),
-    ]
-    return HitRates(*run_together(history.sparkSession, counts))
+    def learn() -> tuple[DataFrame, int]:
+        offered = scratch_table(recommend_items(history, k))
+        return offered, count_hits(offered)
+
+    (suggestions, hits), baseline_hits, members = run_together(
+        history.sparkSession,
+        [
+            learn,
+            lambda: count_hits(recommend_popular_items(history, k)),
+            members_in(later).join(members_in(history), "member_id").count,
+        ],
+    )
+    return suggestions, HitRates(members, hits, baseline_hits)
 
 
 def _buyers(pairs: DataFrame, *by: str) -> DataFrame:
@@ -148,21 +156,37 @@ def _buyers(pairs: DataFrame, *by: str) -> DataFrame:
 
 
 def _best_new_items(history: DataFrame, groups: DataFrame, scores: DataFrame, k: int) -> DataFrame:
-    """Pick each member's best new items, which must be among their group's first owned + k."""
+    """Offer each member the items at the first ``k`` ranks of their group that they do not own."""
     by_score = OrderedRows.of(
-        scores.withColumn("place", -F.col("score")), ["place", "item_id"], by=["taste_group"]
+        materialize(scores.withColumn("place", -F.col("score"))),
+        order=["place", "item_id"],
+        by=["taste_group"],
     )
-    ranking = sized(by_score.with_running_sums({"rank": F.lit(1)}).result().drop("place"))
-
-    depth, first = F.col("owned") + k, F.col("first_rank")
-    wanted = groups.withColumn(
-        "first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ARRAY)))
-    ).select(
-        "member_id",
-        "taste_group",
-        F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_ARRAY - 1))).alias("rank"),
+    ranking = scratch_table(by_score.with_running_sums({"rank": F.lit(1)}).result().drop("place"))
+    owned = lookup(lookup(history, groups, "member_id"), ranking, ["taste_group", "item_id"])
+    free = _first_free_ranks(groups, owned, k)
+    offers = free.select("member_id", "taste_group", F.posexplode("free").alias("index", "rank"))
+
+    # The first ranks of a large group are the hot keys of the last join.
+    likely = groups.selectExpr("taste_group", f"explode(sequence(1L, {k})) AS rank")
+    return lookup(offers, ranking, ["taste_group", "rank"], probe=likely).selectExpr(
+        "member_id", "index + 1 AS item_rank", "item_id", "score"
+    )
+
+
+def _first_free_ranks(groups: DataFrame, owned: DataFrame, k: int) -> DataFrame:
+    """List, in ``free``, each member's ``k`` lowest ranks that ``owned`` does not hold for them.
+
+    These lie among the first owned + k ranks, which are searched in blocks of bounded size.
+    """
+    member, depth, size = ["member_id", "taste_group", "owned"], f"owned + {k}", _RANKS_PER_BLOCK
+    blocks = groups.selectExpr(*member, f"explode(sequence(0, ({depth}) div {size})) AS block")
+    taken = owned.where(f"rank <= {depth}").selectExpr(*member, f"rank div {size} AS block", "rank")
+    ranks = f"sequence(greatest(1, block * {size}), least({depth}, (block + 1) * {size} - 1))"
+    return (
+        blocks.unionByName(taken, allowMissingColumns=True)
+        .groupBy(*member, "block")
+        .agg(F.slice(F.array_except(F.expr(ranks), F.collect_list("rank")), 1, k).alias("free"))
+        .groupBy(*member)
+        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("free"))), 1, k).alias("free"))
     )
-    candidates = lookup(wanted, ranking, ["taste_group", "rank"])
-    new = candidates.join(history, ["member_id", "item_id"], "left_anti")
-    best = top_per_group(new, ["member_id"], ["rank"], k, "item_rank")
-    return best.select("member_id", "item_rank", "item_id", "score")

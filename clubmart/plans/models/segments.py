@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.plans.sales.spending import buying_activity
-from clubmart.session import materialize, run_together
+from clubmart.scratch import materialize
+from clubmart.session import run_together
 
 MEASURES = ("recency_days", "purchase_count", "total_spent")
 

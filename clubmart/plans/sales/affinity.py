@@ -7,27 +7,35 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubmart.operators.joins import lookup, sized
+from clubmart.operators.joins import lookup
 from clubmart.operators.pairs import pair_counts
-from clubmart.session import materialize, shuffle_partitions
-from clubmart.sources.tables import empty_table
+from clubmart.operators.skew import sized
+from clubmart.scratch import materialize, scratch_table
+from clubmart.session import run_together, shuffle_partitions
 
 
-def _common_items(lines: DataFrame, min_baskets: int) -> DataFrame:
-    """Count the baskets of each item that is in enough of them. No rarer item can matter."""
-    counts = lines.groupBy("item_id").agg(F.count("*").alias("baskets"))
-    return sized(counts.where(F.col("baskets") >= min_baskets))
+def _count_baskets(lines: DataFrame, min_baskets: int) -> tuple[int, DataFrame]:
+    """Count all baskets, and those of each item in enough of them. No rarer item can matter."""
+    per_item = lines.groupBy("item_id").agg(F.count("*").alias("baskets"))
+    all_baskets, items = run_together(
+        lines.sparkSession,
+        [
+            lines.select("transaction_id").distinct().count,
+            lambda: scratch_table(per_item.where(F.col("baskets") >= min_baskets)),
+        ],
+    )
+    return all_baskets, items
 
 
 def items_bought_together(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """List the item pairs that share at least ``min_baskets`` baskets, with their lift."""
-    items = _common_items(lines, min_baskets)
+    all_baskets, items = _count_baskets(lines, min_baskets)
     contents = lookup(lines, items, "item_id", "left_semi").select("transaction_id", "item_id")
     pairs = pair_counts(contents.toDF("basket", "item"), min_baskets)
-    pairs = lookup(materialize(pairs), items.toDF("item_a", "baskets_a"), "item_a")
-    pairs = lookup(pairs, items.toDF("item_b", "baskets_b"), "item_b")
+    for item, baskets in (("item_a", "baskets_a"), ("item_b", "baskets_b")):
+        sales = lines.withColumnRenamed("item_id", item)
+        pairs = lookup(pairs, items.toDF(item, baskets), item, probe=sales)
 
-    all_baskets = lines.agg(F.count_distinct("transaction_id")).scalar()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = F.col("baskets_both").cast("double") * all_baskets / by_chance
     return pairs.select(
@@ -41,26 +49,26 @@ def frequent_itemsets(
     """List the item sets of any size that both ``min_share`` and ``min_baskets`` of baskets hold.
 
     Baskets are reduced to their frequent items first. That bounds a basket's length by the mean
-    length over ``min_share``, however large the data is.
+    length over ``min_share``, however large the data is. Only those with two or more are mined.
     """
-    spark = lines.sparkSession
-    all_baskets = lines.select("transaction_id").distinct().count()
+    all_baskets, items = _count_baskets(lines, min_baskets)
     needed = max(min_baskets, math.ceil(min_share * all_baskets))
+    frequent = sized(items.where(F.col("baskets") >= needed))
     baskets = materialize(
-        lookup(lines, _common_items(lines, needed), "item_id", "left_semi")
+        lookup(lines, frequent, "item_id", "left_semi")
         .groupBy("transaction_id")
         .agg(F.collect_list("item_id").alias("items"))
+        .where("size(items) > 1")
         .select("items")
     )
-    if (reduced_baskets := baskets.count()) == 0:
-        return empty_table(spark, "item_ids string, set_size int, baskets long")
-
-    # The miner takes the ceiling of share times baskets; half a basket less absorbs float error.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / reduced_baskets, numPartitions=shuffle_partitions(spark)
-    )
-    return miner.fit(baskets).freqItemsets.select(
+    sets = frequent.select(F.array("item_id").alias("items"), "baskets")
+    if (mined_baskets := baskets.count()) >= needed:
+        # The miner takes the ceiling of share times baskets; half a basket absorbs float error.
+        share, tasks = (needed - 0.5) / mined_baskets, shuffle_partitions(lines.sparkSession)
+        mined = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
+        sets = sets.union(mined.where("size(items) > 1"))
+    return sets.select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
+        "baskets",
     )

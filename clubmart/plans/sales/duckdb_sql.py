@@ -10,7 +10,8 @@ FROM purchases JOIN members USING (member_id) GROUP BY ALL
 """
 
 TOP_MEMBERS_BY_SPENDING = f"""
-SELECT * EXCLUDE (purchase_count) FROM ({MEMBER_SPEND}) ORDER BY total_spent DESC, member_id LIMIT 10
+SELECT * EXCLUDE (purchase_count) FROM ({MEMBER_SPEND})
+ORDER BY total_spent DESC, member_id LIMIT 10
 """
 
 TOP_MEMBERS_WITH_TIES = f"""
@@ -93,7 +94,8 @@ WHERE ever_sold ORDER BY units_sold DESC, item_id LIMIT 3
 """
 
 TOP_ITEMS_BY_BASKETS = f"""
-SELECT item_id, item_name, manufacturer_name, transactions_containing_item FROM ({ITEM_SALES_SUMMARY})
+SELECT item_id, item_name, manufacturer_name, transactions_containing_item
+FROM ({ITEM_SALES_SUMMARY})
 WHERE ever_sold ORDER BY transactions_containing_item DESC, item_id LIMIT 3
 """
 

@@ -118,8 +118,9 @@ def manufacturer_sales_rollup(
         )
         .agg(F.sum("quantity").alias("units_sold"), F.sum(line_price()).alias("revenue"))
     )
+    months = purchases.select("transaction_id", utc_month("transaction_ts").alias("sales_month"))
     monthly = (
-        with_purchase(shares, purchases, utc_month("transaction_ts").alias("sales_month"))
+        lookup(shares, months, "transaction_id", probe=lines)
         .groupBy("manufacturer_name", "sales_month")
         .agg(
             F.sum("units_sold").alias("units_sold"),
@@ -165,7 +166,7 @@ def item_price_history(lines: DataFrame, purchases: DataFrame) -> DataFrame:
     sales = with_purchase(lines.drop("unit_weight_kg"), purchases, "transaction_ts")
     price_changed = ~F.col("unit_price").eqNullSafe(F.col("previous_price"))
     return (
-        OrderedRows.of(sales, ["transaction_ts", "transaction_id"], by=["item_id"])
+        OrderedRows.of(sales, ["transaction_ts", "transaction_id"], by=["item_id"], probe=lines)
         .with_last_before({"previous_price": F.col("unit_price")})
         .with_running_sums({"period_no": price_changed.cast("int")})
         .result()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubmart.plans.sales import affinity, items, sketches, spending
 from clubmart.schemas import WAREHOUSE_TABLES
-from clubmart.session import scratch_folder
+from clubmart.scratch import scratch_folder
 from clubmart.sources.tables import read_table, read_tables
 
 REPORT_DATE = "2026-07-01"

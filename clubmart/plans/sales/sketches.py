@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clubmart.functions.times import utc_month
 from clubmart.operators.joins import lookup
 from clubmart.plans.sales.items import with_purchase
-from clubmart.session import materialize
+from clubmart.scratch import materialize
 
 # A sketch has 2 ** 14 registers, takes at most 16 kB and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -17,7 +17,7 @@ SKETCH_BITS = 14
 def store_buyer_sketches(
     lines: DataFrame, purchases: DataFrame, catalog: DataFrame, folder: str
 ) -> DataFrame:
-    """Store a HyperLogLog sketch of the buyers of each manufacturer and month, and return them."""
+    """Write a HyperLogLog sketch of each manufacturer's monthly buyers to a new folder."""
     month = utc_month("transaction_ts").alias("sales_month")
     sales = lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id")
     sketches = (
@@ -28,14 +28,14 @@ def store_buyer_sketches(
             F.hll_sketch_agg("member_id", SKETCH_BITS).alias("sketch"),
         )
     )
-    sketches.sortWithinPartitions("sales_month").write.parquet(folder, mode="overwrite")
+    sketches.sortWithinPartitions("sales_month").write.parquet(folder)
     return lines.sparkSession.read.schema(sketches.schema).parquet(folder)
 
 
 def distinct_buyers(
     sketches: DataFrame, first_month: date = date.min, last_month: date = date.max
 ) -> DataFrame:
-    """Estimate buyers per manufacturer for each month in a range and, with a null month, for all."""
+    """Estimate each manufacturer's buyers per month of a range and, as a null month, over it."""
     key = ["manufacturer_name", "sales_month"]
     return (
         sketches.where(F.col("sales_month").between(str(first_month), str(last_month)))

@@ -35,8 +35,8 @@ def sales_in_period(
 
 def preview_member_sales(purchases: DataFrame, members: DataFrame, rows: int = 20) -> DataFrame:
     """Show the most recently recorded purchases of known members."""
-    sales = member_sales(purchases, members).select("transaction_id", "membership_id", "total_price")
-    return sales.orderBy(F.desc("transaction_id")).limit(rows)
+    newest = member_sales(purchases, members).orderBy(F.desc("transaction_id")).limit(rows)
+    return newest.select("transaction_id", "membership_id", "total_price")
 
 
 def member_spend(purchases: DataFrame, members: DataFrame) -> DataFrame:

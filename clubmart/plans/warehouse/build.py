@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubmart.operators.constraints import judge
+from clubmart.operators.constraints import judge, refuse_orphans
 from clubmart.operators.frames import union_all
 from clubmart.plans.warehouse.analyst import open_to_sql
 from clubmart.plans.warehouse.rules import RULES
@@ -34,15 +34,17 @@ def build_warehouse(
     A row that breaks a rule, or points at a row that was not loaded, goes to the table's quarantine
     with its reason. A table that the warehouse already has is left as it is.
     """
+    spark = warehouse.spark
     with warehouse.release() as release:
+        new = [name for name in RULES if name not in release]
+        checks = [partial(judge, inputs[name], RULES[name], now) for name in new]
+        judged = dict(zip(new, run_together(spark, checks)))
 
         def load(name: str) -> None:
-            if name not in release:
-                parents = {parent: release.read(parent) for parent in RULES[name].parents.values()}
-                release.append_judged(name, judge(inputs[name], RULES[name], parents, now))
+            release.append_judged(name, refuse_orphans(judged[name], RULES[name], release.read))
 
         for step in LOAD_STEPS:
-            run_together(warehouse.spark, [partial(load, name) for name in step])
+            run_together(spark, [partial(load, name) for name in step if name in new])
 
     published = warehouse.snapshot().tables()
     open_to_sql(published)

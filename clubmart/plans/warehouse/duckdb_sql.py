@@ -83,7 +83,8 @@ GROUP BY membership_id, basket_ts
 
 _ACCEPTED_BASKETS = f"""
 SELECT *, row_number() OVER (ORDER BY basket_ts, membership_id) + coalesce(greatest(
-        (SELECT max(transaction_id) FROM purchases), (SELECT max(transaction_id) FROM purchase_lines)
+        (SELECT max(transaction_id) FROM purchases),
+        (SELECT max(transaction_id) FROM purchase_lines)
     ), 0) AS transaction_id
 FROM ({BUILD_TRANSACTIONS}) WHERE refusal IS NULL
 """
@@ -142,7 +143,8 @@ CHECK_VALUE_DOMAINS = " UNION ALL ".join(
 
 _ITEM_NAMES = """(
     SELECT item_name, manufacturer_name FROM catalog_items UNION ALL
-    SELECT item_name, manufacturer_name FROM (SELECT DISTINCT * FROM item_changes) WHERE op = 'insert'
+    SELECT item_name, manufacturer_name
+    FROM (SELECT DISTINCT * FROM item_changes) WHERE op = 'insert'
 )"""
 
 CHECK_UNIQUE_KEYS = " UNION ALL ".join(

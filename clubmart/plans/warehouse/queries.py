@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubmart.plans.warehouse import analyst, baskets, build, integrity
 from clubmart.schemas import WAREHOUSE_TABLES
-from clubmart.session import scratch_folder
+from clubmart.scratch import scratch_folder
 from clubmart.sources.tables import read_table, read_tables
 from clubmart.sources.warehouse import Warehouse, sandbox_warehouse
 

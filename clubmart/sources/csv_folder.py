@@ -7,21 +7,24 @@ column expressions instead:
 * a small file is read whole, together with its header, and needs no shuffle;
 * a large file is read as lines by many tasks, and lines inside quotes are joined up again.
 
-A folder's files are those directly in it whose name ends in ``.csv`` and has no leading dot.
+A folder's files are those directly in it whose name ends in ``.csv``. They must appear whole, for
+example by a rename, and stay unchanged afterwards.
 """
 
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from clubmart.functions.amounts import or_zero
-from clubmart.operators.joins import lookup, sized
-from clubmart.session import materialize
+from clubmart.operators.joins import lookup
+from clubmart.operators.skew import compacted, sized
+from clubmart.scratch import scratch_table
 from clubmart.sources import filesystem
 from clubmart.sources.objects import path_below, read_object_lines
-from clubmart.sources.tables import ANY_FILE_AGE, literal_table
+from clubmart.sources.tables import literal_table
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
@@ -42,48 +45,61 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+Reader = DataFrameReader | DataStreamReader
+
 
 class CsvFolder:
-    """The CSV files of one folder. Each is known by its file_path, ``<folder name>/<file name>``."""
+    """The CSV files of one folder, each known by its file_path: ``<folder name>/<file name>``.
+
+    Files whose name starts with a dot count only with ``dot_files``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        dot_files: bool = False,
+    ):
         self.spark = spark
         self.folder = filesystem.qualified(spark, folder)
-        self.whole_file_bytes = whole_file_bytes
+        self._hidden_pattern = "[_.]*.csv" if dot_files else "_*.csv"
+        self._is_small = F.col("_metadata.file_size") <= whole_file_bytes
+        self._scanned_name = path_below(spark, self.folder, F.col("_metadata.file_path"))
 
     def rows(self) -> DataFrame:
-        """Read every header and data record, in the layout of ``parse_pieces``."""
-        pieces = self._pieces(lambda: self.spark.read)
-        hidden = self.underscore_pieces()
-        return parse_pieces(pieces if hidden is None else pieces.unionByName(hidden))
-
-    def stream_pieces(self, files_per_batch: int | None = None) -> DataFrame:
-        """Stream each file's text once. Every micro-batch is an input for ``parse_pieces``."""
-        options = {**ANY_FILE_AGE, "maxFilesPerTrigger": files_per_batch}
-        given = {name: value for name, value in options.items() if value}
-        return self._pieces(lambda: self.spark.readStream.options(**given))
-
-    def underscore_names(self) -> list[str]:
-        """Name the files that start with an underscore, which Spark's sources never deliver."""
-        names = filesystem.matching(self.spark, self.folder, "_*.csv")
+        """Read every header and data record, in the layout of ``parse_files``."""
+        rows = parse_files(self.small_files(self.spark.read))
+        lines = self.large_file_lines(self.spark.read)
+        if hidden := self.hidden_names():
+            lines = lines.union(self.hidden_file_lines(hidden))
+        return rows if lines.isEmpty() else rows.union(parse_lines(lines))
+
+    def small_files(self, reader: Reader) -> DataFrame:
+        """Read or stream the small files, as input for ``parse_files``."""
+        return self._scan(reader, whole=True).drop("block")
+
+    def large_file_lines(self, reader: Reader) -> DataFrame:
+        """Read or stream the large files, as input for ``parse_lines``."""
+        return self._scan(reader, whole=False)
+
+    def hidden_names(self) -> list[str]:
+        """Name the files that Spark's sources never deliver, because of their first character."""
+        names = filesystem.matching(self.spark, self.folder, self._hidden_pattern)
         return [name for name in names if filesystem.is_file(self.spark, f"{self.folder}/{name}")]
 
-    def underscore_pieces(self, names: Sequence[str] | None = None) -> DataFrame | None:
-        """Read some or all of ``underscore_names`` for ``parse_pieces``; None if there are none."""
-        names = self.underscore_names() if names is None else names
-        if not names:
-            return None
-        return read_object_lines(self.spark, self.folder, names).select(
-            self._file_path(F.col("object_path")), F.lit(False).alias("is_whole"), "block", "text"
-        )
+    def hidden_file_lines(self, names: Sequence[str]) -> DataFrame:
+        """Read some of the ``hidden_names``, as input for ``parse_lines``."""
+        lines = read_object_lines(self.spark, self.folder, names)
+        return lines.select(self._file_path(F.col("object_path")), "block", "text")
 
     def files(self) -> DataFrame:
         """List the file_path of every file, empty ones included."""
-        uris = self.spark.read.options(**_LISTING).text(self.folder).inputFiles()
+        uris = filesystem.input_files(self.spark.read.options(**_LISTING).text(self.folder))
         listed = literal_table(self.spark, zip(uris), "uri string")
         name = path_below(self.spark, self.folder, F.col("uri"))
-        names = listed.where(_is_scanned(name)).select(name.alias("name"))
-        if hidden := self.underscore_names():
+        names = listed.select(name.alias("name")).where(_is_scanned(F.col("name")))
+        if hidden := self.hidden_names():
             names = names.union(literal_table(self.spark, zip(hidden), "name string"))
         return names.select(self._file_path(F.col("name")))
 
@@ -101,11 +117,10 @@ class CsvFolder:
 
     def _modification_times(self) -> DataFrame:
         objects = self.spark.read.format("binaryFile").options(**_LISTING).load(self.folder)
-        name = path_below(self.spark, self.folder, F.col("_metadata.file_path"))
-        scanned = objects.where(_is_scanned(name)).select(
-            self._file_path(name), F.unix_millis("modificationTime").alias("millis")
+        scanned = objects.where(_is_scanned(self._scanned_name)).select(
+            self._file_path(self._scanned_name), F.unix_millis("modificationTime").alias("millis")
         )
-        # A scan passes over empty and underscore files, so these few are asked for one by one.
+        # A scan passes over empty and hidden files, so these few are asked for one by one.
         parent = posixpath.dirname(self.folder)
         passed_over = [
             (path, filesystem.modified_millis(self.spark, f"{parent}/{path}"))
@@ -117,40 +132,55 @@ class CsvFolder:
     def _file_path(self, name: Column) -> Column:
         return F.concat(F.lit(f"{posixpath.basename(self.folder)}/"), name).alias("file_path")
 
-    def _pieces(self, new_reader) -> DataFrame:
-        name = path_below(self.spark, self.folder, F.col("_metadata.file_path"))
-        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
-
-        def scan(whole: bool) -> DataFrame:
-            text = new_reader().options(**_LISTING).text(self.folder, wholetext=whole, lineSep="\n")
-            return text.where((is_small == whole) & _is_scanned(name)).select(
-                self._file_path(name),
-                F.lit(whole).alias("is_whole"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.col("value").alias("text"),
-            )
-
-        return scan(True).union(scan(False))
+    def _scan(self, reader: Reader, whole: bool) -> DataFrame:
+        text = reader.options(**_LISTING).text(self.folder, wholetext=whole, lineSep="\n")
+        return text.where((self._is_small == whole) & _is_scanned(self._scanned_name)).select(
+            self._file_path(self._scanned_name),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("text"),
+        )
 
 
-def parse_pieces(pieces: DataFrame) -> DataFrame:
-    """Turn the text of whole files into file_path, position, header and fields.
+def parse_files(files: DataFrame) -> DataFrame:
+    """Turn the whole text of each file into rows of file_path, position, header and fields.
 
     A file's header is its row at position 0, and positions rise through the file. ``header`` and
     ``fields`` are arrays of unchanged text without the CSV quoting. Empty lines give no row.
     """
-    records = _records_of_small_files(pieces.where("is_whole"))
-    lines = pieces.where("NOT is_whole")
-    if not lines.isEmpty():
-        records = records.unionByName(_records_of_large_files(lines))
-    return records.where((F.col("position") == 0) | (F.col("record") != "")).select(
-        "file_path", "position", "header", _split_fields(F.col("record")).alias("fields")
+    return _with_fields(
+        compacted(files)
+        .select("file_path", F.regexp_extract_all("text", F.lit(_RECORD)).alias("records"))
+        .withColumn("header", _split_fields(F.get("records", 0)))
+        .select("file_path", "header", F.posexplode_outer("records").alias("position", "record"))
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Turn all the lines of each file into the rows of ``parse_files``.
+
+    A toggle is a line that opens or closes a quoted line break, so the lines from each odd toggle
+    to the next one form a record. This relies on quotes occurring in quoted fields only.
+    """
+    lines = _with_running_toggles(lines)
+    stands_alone = F.expr("toggle = 0 AND toggles % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+    joined_up = (
+        lines.where(~stands_alone)
+        .groupBy("file_path", F.expr("ceil(toggles / 2)"))
+        .agg(F.min("position").alias("position"), F.array_join(in_order, "\n").alias("text"))
+    )
+    columns = ("file_path", "position", F.regexp_replace("text", r"\r\z", "").alias("record"))
+    records = lines.where(stands_alone).select(*columns)
+    records = records.union(scratch_table(joined_up.select(*columns)))
+    headers = records.where("position = 0").select(
+        "file_path", _split_fields(F.col("record")).alias("header")
+    )
+    return _with_fields(lookup(records, sized(headers), "file_path", probe=lines))
+
+
 def data_records(rows: DataFrame) -> DataFrame:
-    """Leave out the header rows of ``parse_pieces``."""
-    return rows.where(F.col("position") > 0)
+    """Leave out the header rows of ``parse_files``."""
+    return rows.where("position > 0")
 
 
 def field_at(index: Column | int) -> Column:
@@ -169,9 +199,15 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
 
 
+def read_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Read what ``write_csv`` wrote, as text. A file with other columns fails the read."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(folder, ", ".join(f"{name} string" for name in columns)).fillna("")
+
+
 def _is_scanned(name: Column) -> Column:
-    """Leave out files in subfolders, and the underscore files that are read separately."""
-    return ~name.contains("/") & ~name.startswith("_")
+    """Leave out files in subfolders, and the hidden files that are read separately."""
+    return ~name.rlike(r"\A_|/")
 
 
 def _split_fields(record: Column) -> Column:
@@ -187,39 +223,24 @@ def _split_fields(record: Column) -> Column:
     )
 
 
-def _records_of_small_files(files: DataFrame) -> DataFrame:
-    return (
-        files.select("file_path", F.regexp_extract_all("text", F.lit(_RECORD)).alias("records"))
-        .withColumn("header", _split_fields(F.get("records", 0)))
-        .select("file_path", "header", F.posexplode_outer("records").alias("position", "record"))
-        .withColumn("position", F.col("position").cast("long"))
-    )
-
-
-def _records_of_large_files(lines: DataFrame) -> DataFrame:
-    """Join up lines by counting toggles: lines that open or close a quoted line break."""
-    lines = _with_running_toggles(lines)
-    stands_alone = (F.col("toggle") == 0) & (F.col("toggles") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
-    joined_up = (
-        lines.where(~stands_alone)
-        .groupBy("file_path", F.ceil(F.col("toggles") / 2))
-        .agg(F.min("position").alias("position"), F.array_join(in_order["text"], "\n").alias("text"))
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.where("position = 0 OR record != ''").select(
+        "file_path",
+        F.col("position").cast("long"),
+        "header",
+        _split_fields(F.col("record")).alias("fields"),
     )
-    columns = ("file_path", "position", F.regexp_replace("text", r"\r\z", "").alias("record"))
-    records = materialize(
-        lines.where(stands_alone).select(*columns).union(joined_up.select(*columns))
-    )
-    headers = records.where(F.col("position") == 0).select(
-        "file_path", _split_fields(F.col("record")).alias("header")
-    )
-    return lookup(records, sized(headers), "file_path")
 
 
 def _with_running_toggles(lines: DataFrame) -> DataFrame:
     """Number a file's lines and count its toggles so far, with one window per input block."""
-    lines = lines.withColumns(
-        {"line": F.monotonically_increasing_id(), "toggle": F.regexp_count("text", F.lit('"')) % 2}
+    in_block = Window.partitionBy("file_path", "block").orderBy("line")
+    toggle = F.regexp_count("text", F.lit('"')) % 2
+    # The files are scanned just once, as another scan might cut them into other blocks.
+    lines = scratch_table(
+        lines.withColumns({"line": F.monotonically_increasing_id(), "toggle": toggle}).withColumns(
+            {"line": F.row_number().over(in_block), "toggles": F.sum("toggle").over(in_block)}
+        )
     )
     blocks = Window.partitionBy("file_path").orderBy("block")
     earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
@@ -233,10 +254,10 @@ def _with_running_toggles(lines: DataFrame) -> DataFrame:
             or_zero(F.sum("toggles").over(earlier_blocks)).alias("toggles_before"),
         )
     )
-    in_block = Window.partitionBy("file_path", "block").orderBy("line")
-    return lookup(lines, sized(block_starts), ["file_path", "block"]).withColumns(
-        {
-            "position": F.col("lines_before") + F.row_number().over(in_block) - 1,
-            "toggles": F.col("toggles_before") + F.sum("toggle").over(in_block),
-        }
+    return lookup(lines, sized(block_starts), ["file_path", "block"]).selectExpr(
+        "file_path",
+        "text",
+        "toggle",
+        "lines_before + line - 1 AS position",
+        "toggles_before + toggles AS toggles",
     )

@@ -2,9 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
-
-from clubmart.session import scratch_folder
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,6 +48,13 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """Return the URIs of ``rows.inputFiles()``, in one call to the JVM instead of two per file."""
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    uris = strings.join("\r\n", rows._jdf.inputFiles())
+    return uris.split("\r\n") if uris else []
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     store, location = _locate(spark, path)
@@ -74,11 +79,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OwnFolder:
-    """A new folder in the shared scratch space. The library deletes nothing outside such folders."""
+    """A new folder with a name of its own. The library deletes nothing outside such folders."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self._spark = spark
-        self.path = qualified(spark, scratch_folder(spark, purpose))
+        self.path = qualified(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
         make_folder(spark, self.path)
 
     def remove(self, path: str) -> None:

@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubmart.sources import filesystem
+from clubmart.sources.tables import file_stream
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINE_BLOCK_BYTES = 8 * 1024 * 1024
 
+_BINARY_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length long, content binary",
+    "recursiveFileLookup": True,
+}
+
 
 def _open_folder(folder: str) -> fs.FileSystem:
     """Open a qualified Spark folder from inside a task, as the root of an Arrow file system."""
@@ -38,9 +45,17 @@ def path_below(spark: SparkSession, folder: str, file_uri: Column) -> Column:
 
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
     """Read every non-empty file under ``root``: object_path, modified_at, size_bytes, content."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return _as_objects(spark.read.load(root, **_BINARY_FILES), root)
+
+
+def stream_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Stream each file that appears under ``root`` once, in the layout of ``read_objects``."""
+    return _as_objects(file_stream(spark).load(root, **_BINARY_FILES), root)
+
+
+def _as_objects(files: DataFrame, root: str) -> DataFrame:
     return files.select(
-        path_below(spark, root, F.col("_metadata.file_path")).alias("object_path"),
+        path_below(files.sparkSession, root, F.col("_metadata.file_path")).alias("object_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         "content",

@@ -1,19 +1,20 @@
 """Parquet tables, read with declared schemas so that nothing is inferred."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from clubmart.operators.skew import clustered
 from clubmart.schemas import SCHEMAS
 from clubmart.sources import filesystem
 
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A backlog is worked off in micro-batches of this many files, so a failure repeats little.
+FILES_PER_BATCH = 100_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,15 +32,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """Start defining a stream that delivers each file once, however old it is."""
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Read an input table as a stream that delivers each of its files once."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read an input table as a stream."""
     # The braces make the path a glob, which a stream accepts for a single file too.
-    return reader.options(**ANY_FILE_AGE).parquet(table_path(data_dir, f"{{{name}}}"))
+    path = table_path(data_dir, f"{{{name}}}")
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
 def literal_table(
@@ -53,8 +57,8 @@ def literal_table(
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return no rows in the given schema, in a form that the optimiser prunes from joins."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
-    return spark.range(0).where(F.lit(False)).select(*columns)
+    no_row = F.lit(None).cast(_as_struct(schema)).alias("no_row")
+    return spark.range(0).where("false").select(no_row).select("no_row.*")
 
 
 def read_stored(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -86,26 +90,12 @@ def read_partitions(
     return reader.parquet(*(f"{folder}/{name}" for name in partitions)).select(*schema.names)
 
 
-def replace_partitions(rows: DataFrame, folder: str, *columns: str, rebalance: bool = True) -> None:
-    """Write ``rows`` in place of the partitions they fall into, leaving all others alone.
-
-    Rebalancing gives a small partition one file and spreads a large one over many tasks. It costs
-    a shuffle, which is not worth it for rows that hold whole files.
-    """
-    writer = (rows.hint("rebalance", *columns) if rebalance else rows).write.partitionBy(*columns)
+def replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
+    """Write ``rows`` in place of the partitions they fall into, leaving all others alone."""
+    holds_files = "binary" in dict(rows.dtypes).values()
+    writer = clustered(rows, columns, shuffle_large=not holds_files).write.partitionBy(*columns)
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once into a scratch table that is dropped when the block ends."""
-    folder = filesystem.OwnFolder(rows.sparkSession, "staging")
-    try:
-        rows.write.parquet(folder.path, mode="append")
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-    finally:
-        folder.remove(folder.path)
-
-
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

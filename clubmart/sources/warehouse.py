@@ -1,29 +1,32 @@
 """A folder of Parquet tables that change together or not at all.
 
 Jobs only ever write new folders. A release is one small JSON file that lists the folders of every
-table, and readers follow the newest. So a job that stops midway changes nothing, and an append
-does not rewrite the rows that are already there. One job may write at a time.
+table, and readers follow the newest. So a job that stops midway changes nothing, an append rewrites
+nothing, and an update rewrites only the folders that it touches. One job may write at a time.
 
 A name with a slash, such as ``ledger/member_files`` or ``quarantine/purchases``, is a job's own
 bookkeeping. Such tables are neither opened to SQL nor published to teams.
 """
 
-from __future__ import annotations
-
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from clubmart.schemas import SCHEMAS
-from clubmart.session import scratch_folder
+from clubmart.functions.times import utc_month
+from clubmart.operators.skew import clustered
+from clubmart.schemas import SCHEMAS, WAREHOUSE_TABLES
+from clubmart.scratch import scratch_folder
 from clubmart.sources import filesystem
 from clubmart.sources.tables import empty_table, table_path
 
+# A write to these tables makes a folder for each month of the column, as updates favour new rows.
+MONTHLY_TABLES = {"purchases": "transaction_ts"}
+
 
 class Snapshot:
     """The tables of one release."""
@@ -39,19 +42,26 @@ class Snapshot:
         """Read a table. One that was never written is empty, provided that its schema is known."""
         if name not in self:
             return empty_table(self.spark, schema_if_new or SCHEMAS[name])
-        schema, folders = self._schema(name), self._tables[name]["folders"]
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*folders)
+        return self._read_folders(name, self.folders(name))
 
     def tables(self) -> dict[str, DataFrame]:
         """Read all business tables, by name."""
-        return {name: self.read(name) for name in self._tables if "/" not in name}
+        names = dict.fromkeys([*WAREHOUSE_TABLES, *self._tables])
+        return {name: self.read(name) for name in names if "/" not in name}
+
+    def folders(self, name: str) -> list[str]:
+        """List the folders that make up a table."""
+        return list(self._tables[name]["folders"])
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
+    def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self._schema(name))
+        reader = self.spark.read.schema(self._schema(name)).option("recursiveFileLookup", True)
+        return reader.parquet(*folders)
+
 
 class Release(Snapshot):
     """The next release while a job assembles it. Its reads see its own writes."""
@@ -68,27 +78,31 @@ class Release(Snapshot):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
         rows = self._in_table_layout(name, rows)
-        folder = self._new_folder(name)
-        rows.write.parquet(folder)
-        self._extend(name, rows.schema, [folder])
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        folders = self._write(name, rows, _month_of(name))
+        self._extend(name, rows.schema, folders)
+        return self._read_folders(name, folders)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         self._tables.pop(name, None)
         return self.append(name, rows)
 
+    def update(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of the folders that hold any of ``keys`` through ``change``."""
+        touched = self._folders_holding(name, keys)
+        if touched:
+            changed = change(self._read_folders(name, sorted(touched)))
+            self._tables[name]["folders"] = [f for f in self.folders(name) if f not in touched]
+            self.append(name, changed)
+
     def append_judged(self, name: str, judged: DataFrame) -> None:
         """In one pass, add rows with a null ``refusal`` to the table and quarantine the rest."""
-        folder = self._new_folder(name)
-        tagged = judged.withColumn("refused", F.col("refusal").isNotNull())
-        tagged.write.partitionBy("refused").parquet(folder)
-        for table, schema, part in (
-            (name, self._in_table_layout(name, judged.drop("refusal")).schema, "refused=false"),
-            (f"quarantine/{name}", judged.schema, "refused=true"),
-        ):
-            written = filesystem.matching(self.spark, folder, part)
-            self._extend(table, schema, [f"{folder}/{part}"] if written else [])
+        schema, month = self._in_table_layout(name, judged.drop("refusal")).schema, _month_of(name)
+        part = F.when(F.isnull("refusal"), "sound" if month is None else month).otherwise("refused")
+        folders = self._write(name, judged, part)
+        refused = [folder for folder in folders if folder.endswith("=refused")]
+        self._extend(name, schema, [folder for folder in folders if folder not in refused])
+        self._extend(f"quarantine/{name}", judged.schema, refused)
 
     def quarantine(self, name: str, refused: DataFrame) -> None:
         """Add refused rows to ``quarantine/<name>``, except those that a past run put there."""
@@ -104,8 +118,26 @@ class Release(Snapshot):
             schema.add(column.name, column.dataType, metadata=metadata)
             self._tables[name]["schema"] = schema.jsonValue()
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self._root}/{name}/{uuid.uuid4().hex}"
+    def _write(self, name: str, rows: DataFrame, part: Column | None) -> list[str]:
+        folder = f"{self._root}/{name}/{uuid.uuid4().hex}"
+        if part is None:
+            rows.write.parquet(folder)
+            return [folder]
+        parted = clustered(rows.withColumn("part", part), ["part"], shuffle_large=False)
+        parted.write.partitionBy("part").parquet(folder)
+        return [f"{folder}/{made}" for made in filesystem.matching(self.spark, folder, "part=*")]
+
+    def _folders_holding(self, name: str, keys: DataFrame) -> set[str]:
+        """Find the table's own folders that hold any of the keys. Attached data always counts."""
+        folders = set(self.folders(name)) if name in self else set()
+        own = sorted(folder for folder in folders if folder.startswith(f"{self._root}/{name}/"))
+        if not own:
+            return folders
+        last_two_levels = F.regexp_extract("_metadata.file_path", r"(/[^/]+/[^/]+)/[^/]+\z", 1)
+        stored = self._read_folders(name, own).select(*keys.columns, last_two_levels.alias("_in"))
+        found = stored.join(keys, keys.columns, "left_semi").select("_in").distinct().collect()
+        endings = tuple(ending for (ending,) in found)
+        return folders - {folder for folder in own if not folder.endswith(endings)}
 
     def _in_table_layout(self, name: str, rows: DataFrame) -> DataFrame:
         if name not in self:
@@ -138,7 +170,10 @@ class Warehouse:
 
     @contextmanager
     def release(self) -> Iterator[Release]:
-        """Collect writes, and publish them all at once if the block ends without an error."""
+        """Collect writes, and publish them all at once if the block ends without an error.
+
+        Raises ``FileExistsError``, and publishes nothing, if another job has published meanwhile.
+        """
         number, listing = self._newest()
         tables = json.loads(listing)
         yield Release(self.spark, tables, self.root)
@@ -161,3 +196,7 @@ def sandbox_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Wareho
         for name in names:
             release.attach(name, table_path(data_dir, name), SCHEMAS[name])
     return warehouse
+
+
+def _month_of(name: str) -> Column | None:
+    return utc_month(MONTHLY_TABLES[name]).cast("string") if name in MONTHLY_TABLES else None

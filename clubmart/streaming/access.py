@@ -9,7 +9,7 @@ from clubmart.functions.times import period_number, shifted, utc_date
 from clubmart.plans.access.policy import TEAM_POLICY, Policy
 from clubmart.plans.access.requests import audit_access
 from clubmart.sources.tables import read_stored
-from clubmart.streaming.incremental import IncrementalTable, run_stream
+from clubmart.streaming.incremental import IncrementalTable, each_row_once, run_stream
 
 MAX_PAUSE = timedelta(minutes=10)
 MIN_REQUESTS = 5
@@ -54,9 +54,7 @@ def keep_burst_alerts(
 
     def daily_bursts(denied: DataFrame) -> DataFrame:
         at, user_day = F.col("logged_at"), ["log_date", "user_name"]
-        requests = denied.distinct().withColumns(
-            {"first_at": at, "last_at": at, "denied_requests": F.lit(1)}
-        )
+        requests = denied.withColumns({"first_at": at, "last_at": at, "denied_requests": F.lit(1)})
         slots = _merged(requests, *user_day, period_number(at, int(max_pause.total_seconds())))
         # A short burst matters only if it may continue across midnight.
         reach = utc_date(shifted("first_at", -max_pause)), utc_date(shifted("last_at", max_pause))
@@ -66,7 +64,7 @@ def keep_burst_alerts(
         denied = audit_access(batch, team_changes, policy).where("NOT allowed")
         log_date = utc_date("logged_at").alias("log_date")
         dated = denied.select(log_date, "user_name", "log_id", "logged_at")
-        _DAILY_BURSTS.upsert(job_dir, dated, batch_id, daily_bursts)
+        _DAILY_BURSTS.upsert(job_dir, dated, batch_id, each_row_once, daily_bursts)
         bursts = _chain(_DAILY_BURSTS.read(batch.sparkSession, job_dir), ["user_name"], max_pause)
         bursts.where(is_alert).write.parquet(f"{job_dir}/alerts", mode="overwrite")
 

@@ -1,7 +1,8 @@
 """The hourly run: from files in the landing folder to stamped outputs, verdicts and new members."""
 
 import hashlib
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -12,18 +13,37 @@ from pyspark.sql.types import StructType
 
 from clubmart.functions.birthdays import parse_compact_date
 from clubmart.functions.times import hour_end, moment_of, run_stamp, stamp_of, utc, utc_hour
-from clubmart.operators.frames import fill_zeros
-from clubmart.operators.joins import lookup, sized
+from clubmart.operators.joins import lookup
 from clubmart.operators.periods import HOUR
+from clubmart.operators.skew import sized
 from clubmart.plans.applications import quality
 from clubmart.plans.applications.cleaning import DEFAULT_RULES, ApplicationRules, clean_applications
-from clubmart.plans.applications.drops import OUTCOMES, bind_applications, write_outcome
+from clubmart.plans.applications.drops import (
+    OUTCOMES,
+    as_written,
+    bind_applications,
+    outcome_folder,
+)
 from clubmart.plans.members.loading import append_members
-from clubmart.session import materialize, run_together
-from clubmart.sources.csv_folder import CsvFolder, parse_pieces
-from clubmart.sources.tables import literal_table, read_stored
+from clubmart.session import run_together
+from clubmart.sources import filesystem
+from clubmart.sources.csv_folder import (
+    WHOLE_FILE_BYTES,
+    CsvFolder,
+    parse_files,
+    parse_lines,
+    write_csv,
+)
+from clubmart.sources.tables import (
+    FILES_PER_BATCH,
+    file_stream,
+    literal_table,
+    read_partitions,
+    read_stored,
+    replace_partitions,
+)
 from clubmart.sources.warehouse import Warehouse
-from clubmart.streaming.incremental import BatchLog, run_stream
+from clubmart.streaming.incremental import Step, few_listing_tasks, run_stream
 
 ONBOARDED_FILES = "ledger/application_files"
 _ONBOARDED_FILES_SCHEMA = "run_stamp string, file_path string, members long"
@@ -33,14 +53,15 @@ _JUDGED_SCHEMA = """
     membership_id string, first_name string, last_name string, email string, date_of_birth string,
     mobile_no string, above_18 boolean
 """
-_VERDICT_SCHEMA = "run_stamp string, batches int, successful long, unsuccessful long, verdict string"
+_COUNTS_SCHEMA = "run_stamp string, batches int, successful long, unsuccessful long"
+_VERDICT_SCHEMA = f"{_COUNTS_SCHEMA}, verdict string"
 
 
 @dataclass(frozen=True)
 class HourlyApplications:
     """Processes application files by the UTC hour in which they landed.
 
-    A stream reads each file once and logs its judged records under that hour. Then every hour whose
+    Streams read each file once and log its judged records under that hour. Then every hour whose
     log has grown since its last verdict is written out and gated. A stop at any point leaves such
     hours still due, so the next run finishes them. ``arrivals`` is as in ``landing_times``.
     """
@@ -51,38 +72,41 @@ class HourlyApplications:
     arrivals: DataFrame | None = None
     rules: ApplicationRules = DEFAULT_RULES
     min_ratio: float = quality.MIN_SUCCESS_RATIO
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
+    whole_file_bytes: int = WHOLE_FILE_BYTES
 
-    def run_scheduled(self, hour: datetime | str) -> None:
-        """Do the run for ``hour``. Raise ``QualityGateError`` if it or another new hour failed.
+    def run_scheduled(self, hour: datetime | str, warehouse: Warehouse | None = None) -> None:
+        """Do the run for ``hour`` and, given a warehouse, make members of the passed hours.
 
-        The error comes after all outputs and verdicts are written, so it holds no hour back.
+        Raises ``QualityGateError`` if that hour or another newly written one failed. The error
+        comes after everything is written, so it holds no other hour back.
         """
-        self.enforce_gate([*self.catch_up(through=hour), _hour_stamp(hour)])
+        written = onboard_members(self, warehouse, hour) if warehouse else self.catch_up(hour)
+        checked = F.col("run_stamp").isin(*written, _hour_stamp(hour))
+        quality.enforce_gate(self.verdicts().where(checked))
 
     def catch_up(self, through: datetime | str | None = None) -> list[str]:
         """Process all new files, and return the stamps of the hours that were written.
 
         Hours without files, up to the last file or to ``through``, get header-only outputs.
         """
-        folder = CsvFolder(self.spark, self.input_dir)
-        pieces = folder.stream_pieces(self.files_per_batch)
-        run_stream(pieces, partial(self._judge, folder), self.output_dir)
-        self._judge_underscore_files(folder)
-
-        logged = self._log.batches(self.spark)
-        batches = {stamp: 0 for stamp in self._expected_hours(folder, through)}
-        batches |= {name.removeprefix("run_stamp="): len(ids) for name, ids in logged.items()}
-        gated = dict(self._latest_verdicts().select("run_stamp", "batches").collect())
-        due = {stamp: count for stamp, count in batches.items() if gated.get(stamp) != count}
+        folder = CsvFolder(self.spark, self.input_dir, self.whole_file_bytes)
+        with few_listing_tasks(self.spark):
+            hours, gated, *_ = run_together(
+                self.spark,
+                [
+                    partial(self._expected_hours, folder, through),
+                    self._latest_verdicts().select("run_stamp", "batches").collect,
+                    partial(self._follow, folder, "small", folder.small_files, parse_files),
+                    partial(self._follow, folder, "large", folder.large_file_lines, parse_lines),
+                    partial(self._log_hidden_files, folder),
+                ],
+            )
+        batches = dict.fromkeys(hours, 0) | self._batches_per_hour()
+        due = dict(sorted(batches.items() - set(gated)))
         if due:
-            self._write_outputs(due)
-            self._record_verdicts(due)
-        return sorted(due)
-
-    def enforce_gate(self, stamps: Sequence[str]) -> None:
-        """Raise ``QualityGateError`` if any of these hours failed."""
-        quality.enforce_gate(self.verdicts().where(F.col("run_stamp").isin(list(stamps))))
+            self._publish(due)
+        return list(due)
 
     def verdicts(self) -> DataFrame:
         """Read every hour's counts and verdict."""
@@ -90,49 +114,69 @@ class HourlyApplications:
 
     def judged_records(self, stamps: Sequence[str]) -> DataFrame:
         """Read the judged records of hours that have some."""
-        partitions = [f"run_stamp={stamp}" for stamp in stamps]
-        return self._log.read(self.spark, partitions, StructType.fromDDL(_JUDGED_SCHEMA))
+        hours = [f"run_stamp={stamp}" for stamp in stamps]
+        return read_partitions(self.spark, self._log, hours, StructType.fromDDL(_JUDGED_SCHEMA))
 
     @property
-    def _log(self) -> BatchLog:
-        return BatchLog(f"{self.output_dir}/_judged", "run_stamp")
-
-    def _judge(self, folder: CsvFolder, pieces: DataFrame, batch_id: int | str) -> None:
-        raw = bind_applications(parse_pieces(materialize(pieces)), "file_path", "position")
-        landed = lookup(raw, sized(folder.landing_times(self.arrivals)), "file_path")
-        judged = clean_applications(landed, self.rules)
-        stamped = judged.withColumn("run_stamp", run_stamp(utc_hour("landed_at")))
-        self._log.write(stamped.select(StructType.fromDDL(_JUDGED_SCHEMA).names), batch_id)
-
-    def _judge_underscore_files(self, folder: CsvFolder) -> None:
-        """Log each file that the stream cannot deliver as a batch of its own, named after it."""
-        for name in folder.underscore_names():
-            batch_id = hashlib.sha256(name.encode()).hexdigest()
-            if not self._log.batches(self.spark, batch_id):
-                self._judge(folder, folder.underscore_pieces([name]), batch_id)
+    def _log(self) -> str:
+        return f"{self.output_dir}/_judged"
+
+    def _follow(self, folder: CsvFolder, name: str, open_files: Callable, parse: Step) -> None:
+        def handle(text: DataFrame, batch_id: int) -> None:
+            if not text.isEmpty():
+                self._log_batch(folder, parse(text), f"{name}-{batch_id}")
+
+        text = open_files(file_stream(self.spark, self.files_per_batch))
+        run_stream(text, handle, f"{self.output_dir}/_{name}_files")
+
+    def _log_hidden_files(self, folder: CsvFolder) -> None:
+        """Log each file that no stream can deliver as a batch of its own, named after it."""
+        for name in folder.hidden_names():
+            batch = hashlib.sha256(name.encode()).hexdigest()
+            if not self._batches_per_hour(batch):
+                self._log_batch(folder, parse_lines(folder.hidden_file_lines([name])), batch)
+
+    def _log_batch(self, folder: CsvFolder, csv_rows: DataFrame, batch: str) -> None:
+        """Log a batch's judged records in place of any earlier try at that batch."""
+        raw = bind_applications(csv_rows, "file_path", "position")
+        landed = lookup(raw, sized(self._stamped_files(folder)), "file_path")
+        columns = StructType.fromDDL(_JUDGED_SCHEMA).names
+        judged = clean_applications(landed, self.rules).select(*columns)
+        tagged = judged.withColumn("batch", F.lit(batch))
+        replace_partitions(tagged, self._log, "run_stamp", "batch")
+
+    def _batches_per_hour(self, batch: str = "*") -> Counter[str]:
+        logged = filesystem.matching(self.spark, self._log, f"run_stamp=*/batch={batch}")
+        return Counter(path.split("/")[0].removeprefix("run_stamp=") for path in logged)
+
+    def _stamped_files(self, folder: CsvFolder) -> DataFrame:
+        hour = run_stamp(utc_hour("landed_at"))
+        return folder.landing_times(self.arrivals).withColumn("run_stamp", hour)
 
     def _expected_hours(self, folder: CsvFolder, through: datetime | str | None) -> list[str]:
-        hour = run_stamp(utc_hour("landed_at"))
-        ends = folder.landing_times(self.arrivals).agg(F.min(hour), F.max(hour)).first()
+        ends = self._stamped_files(folder).agg(F.min("run_stamp"), F.max("run_stamp")).first()
         known = [moment_of(stamp) for stamp in (*ends, through and _hour_stamp(through)) if stamp]
         if not known:
             return []
         count = (max(known) - min(known)) // HOUR + 1
         return [stamp_of(min(known) + step * HOUR) for step in range(count)]
 
-    def _write_outputs(self, batches: dict[str, int]) -> None:
-        def write_hour(stamp: str) -> None:
-            records = self.judged_records([stamp] if batches[stamp] else [])
-            for outcome in OUTCOMES:
-                write_outcome(records, self.output_dir, outcome, stamp)
-
-        run_together(self.spark, [partial(write_hour, stamp) for stamp in batches])
-
-    def _record_verdicts(self, batches: dict[str, int]) -> None:
+    def _publish(self, batches: Mapping[str, int]) -> None:
+        """Write both outputs of each hour, and only then record its verdict."""
         records = self.judged_records([stamp for stamp, count in batches.items() if count])
-        hours = literal_table(self.spark, batches.items(), "run_stamp string, batches int")
-        counts = hours.join(quality.outcome_counts(records, "run_stamp"), "run_stamp", "left")
-        gated = quality.quality_gate(fill_zeros(counts, *OUTCOMES), self.min_ratio)
+        outputs = {outcome: as_written(records, outcome, "run_stamp") for outcome in OUTCOMES}
+
+        def write(stamp: str, outcome: str) -> None:
+            rows = outputs[outcome].where(f"run_stamp = '{stamp}'").drop("run_stamp")
+            write_csv(rows, outcome_folder(self.output_dir, outcome, stamp))
+
+        writes = [partial(write, stamp, outcome) for stamp in batches for outcome in OUTCOMES]
+        per_hour = quality.outcome_counts(records, "run_stamp")
+        counted, *_ = run_together(self.spark, [per_hour.collect, *writes])
+        counts = {stamp: both for stamp, *both in counted}
+        rows = [(stamp, count, *counts.get(stamp, (0, 0))) for stamp, count in batches.items()]
+        hours = literal_table(self.spark, rows, _COUNTS_SCHEMA)
+        gated = quality.quality_gate(hours, self.min_ratio)
         gated.hint("rebalance").write.parquet(f"{self.output_dir}/verdicts", mode="append")
 
     def _latest_verdicts(self) -> DataFrame:

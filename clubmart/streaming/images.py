@@ -1,7 +1,7 @@
 """The image service's streams: landing and processing uploads, daily totals and latency."""
 
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,11 @@ from clubmart.functions.times import seconds_between, shifted, utc_date
 from clubmart.operators.joins import lookup
 from clubmart.operators.per_object import ObjectCode
 from clubmart.plans.images.formats import PREPARE_FOR_SHARING
-from clubmart.plans.images.processing import OUTCOME_STORES, transform_images
-from clubmart.plans.images.stores import ImageStore, retained_uploads
-from clubmart.plans.images.uploads import MAX_UPLOAD_BYTES, VALID, with_verdict
-from clubmart.session import materialize, run_together
+from clubmart.plans.images.processing import land_valid_uploads, transform_images
+from clubmart.plans.images.stores import ImageStores
+from clubmart.plans.images.uploads import MAX_UPLOAD_BYTES, VALID, upload_records, with_verdict
 from clubmart.sources.tables import empty_table
-from clubmart.streaming.incremental import BatchLog, IncrementalTable, run_stream
+from clubmart.streaming.incremental import IncrementalTable, each_row_once, run_stream
 
 PROCESSING_DEADLINE = timedelta(minutes=15)
 
@@ -58,20 +57,31 @@ def uploads_from_broker(messages: DataFrame) -> DataFrame:
     )
 
 
-def _run_into_stores(uploads: DataFrame, handle, root: str, every: str | None) -> None:
-    spark = uploads.sparkSession
-    run_stream(uploads, lambda batch, _: handle(retained_uploads(batch)), root, every)
-    if not ImageStore.all_under(spark, root):
+def _run_into_stores(
+    uploads: DataFrame,
+    handle: Callable[[DataFrame, ImageStores], None],
+    root: str,
+    every: str | None,
+) -> None:
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        handle(batch, ImageStores(batch.sparkSession, root))
+
+    run_stream(uploads, handle_batch, root, every)
+    stores = ImageStores(uploads.sparkSession, root)
+    if not stores.names():
         # Nothing has arrived yet. Laying the stores out lets readers find them empty.
-        handle(retained_uploads(empty_table(spark, uploads.schema)))
+        handle(empty_table(stores.spark, uploads.schema), stores)
 
 
 def merge_upload_streams(
     api: DataFrame, broker: DataFrame, root: str, every: str | None = None
 ) -> None:
-    """Land both upload paths in the store 'raw': each upload once, and every version of an object."""
-    raw = ImageStore(api.sparkSession, root, "raw")
-    _run_into_stores(api.unionByName(broker), raw.add, root, every)
+    """Land both upload paths in the store 'raw': each upload once, valid or not."""
+
+    def handle(uploads: DataFrame, stores: ImageStores) -> None:
+        stores.add("raw", upload_records(uploads))
+
+    _run_into_stores(api.unionByName(broker), handle, root, every)
 
 
 def ingest_images(
@@ -84,28 +94,13 @@ def ingest_images(
 ) -> None:
     """Validate the uploads of both paths, land the valid ones in 'raw' and run ``code`` on them.
 
-    Each upload ends up in exactly one of the ``OUTCOME_STORES``. Every store skips what it already
-    holds, which is what makes redeliveries and replayed batches harmless.
+    Each upload ends up in exactly one of 'rejected', 'processed' and 'dead_letter'. Every step
+    skips what its stores already hold, which makes redeliveries and replayed batches harmless.
     """
-    store = partial(ImageStore, api.sparkSession, root)
-
-    def handle(uploads: DataFrame) -> None:
-        judged = with_verdict(uploads, max_bytes).persist()
-        try:
-            is_valid = F.col("verdict") == VALID
-            valid = judged.where(is_valid).select(*uploads.columns)
-            rejected = judged.where(~is_valid).drop("content")
-            rejected = rejected.withColumnRenamed("size_bytes", "uploaded_bytes")
-            run_together(
-                uploads.sparkSession,
-                [
-                    partial(store("raw").add, valid),
-                    partial(store(OUTCOME_STORES["rejected"]).add, rejected),
-                    partial(transform_images, valid, root, code),
-                ],
-            )
-        finally:
-            judged.unpersist()
+
+    def handle(uploads: DataFrame, stores: ImageStores) -> None:
+        land_valid_uploads(uploads, stores, max_bytes)
+        transform_images(stores, code)
 
     _run_into_stores(api.unionByName(broker), handle, root, every)
 
@@ -119,31 +114,27 @@ def keep_daily_uploads(
 ) -> None:
     """Keep ``DAILY_UPLOADS`` in ``report_dir``, which holds sums only and so outlives the purge.
 
-    To recognise redeliveries, ``job_dir`` remembers the bare ids of the uploads counted so far.
+    To recognise redeliveries, the state in ``job_dir`` has the id and size of each counted upload.
     """
-    counted = BatchLog(f"{job_dir}/_counted", "upload_date")
 
-    def add_up(amounts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("uploads", "valid_uploads", "total_bytes"))
-        return amounts.groupBy("upload_date", "channel").agg(*sums)
+    def add_up(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("upload_date", "channel").agg(
+            F.count("*").alias("uploads"),
+            F.count_if("is_valid").alias("valid_uploads"),
+            F.sum("size_bytes").alias("total_bytes"),
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct())
-        ids = arrived.select("upload_date", "upload_id")
-        same_days = counted.read(batch.sparkSession, counted.write(ids, batch_id), ids.schema)
-        seen_before = same_days.where(F.col("batch") != str(batch_id))
-        new = arrived.join(seen_before, "upload_id", "left_anti")
-        DAILY_UPLOADS.upsert(report_dir, add_up(new), batch_id, add_up)
-
-    amounts = with_verdict(uploads, max_bytes).select(
+        DAILY_UPLOADS.upsert(job_dir, batch, batch_id, each_row_once, add_up, report_dir)
+
+    measured = with_verdict(uploads, max_bytes).select(
         "upload_id",
         utc_date("uploaded_at").alias("upload_date"),
         "channel",
-        F.lit(1).alias("uploads"),
-        (F.col("verdict") == VALID).cast("int").alias("valid_uploads"),
-        F.col("size_bytes").alias("total_bytes"),
+        (F.col("verdict") == VALID).alias("is_valid"),
+        "size_bytes",
     )
-    run_stream(amounts, handle, job_dir, every)
+    run_stream(measured, handle, job_dir, every)
 
 
 def keep_upload_latency(
@@ -166,8 +157,9 @@ def keep_upload_latency(
     )
 
     def match(events: DataFrame) -> DataFrame:
-        arrived = events.select(*arrivals.columns).dropna().distinct()
-        in_time = F.col("finished_at").between(F.col("received_at"), shifted("received_at", deadline))
+        arrived = events.select(*arrivals.columns).dropna()
+        received_at = F.col("received_at")
+        in_time = F.col("finished_at").between(received_at, shifted(received_at, deadline))
         processed = (
             lookup(events.select(*successes.columns).dropna(), arrived, key)
             .where(in_time)
@@ -182,6 +174,6 @@ def keep_upload_latency(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        UPLOAD_LATENCY.upsert(job_dir, batch.distinct(), batch_id, match)
+        UPLOAD_LATENCY.upsert(job_dir, batch, batch_id, each_row_once, match)
 
     run_stream(arrivals.unionByName(successes, allowMissingColumns=True), handle, job_dir, every)

@@ -1,21 +1,30 @@
 """Exactly-once results on plain Parquet, for streams whose rows may be late without limit.
 
-A watermark would drop late rows, and Spark's keyed state would grow for ever without one. So the
-state lives in dated folders instead. Each micro-batch logs its partial results under its batch
-number, and only the dates that it touched are then recomputed from the log. Both steps overwrite
-their own output, so a batch that is replayed after a failure counts once.
+A watermark would drop late rows, and without one Spark's state store would hold every key there
+ever was on the executors. So the state lives in dated folders instead. A micro-batch reads and
+rewrites only the dates that it touches, with the adaptive, skew-aware plans of a batch job.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from clubmart.scratch import materialize, temporary_scratch
+from clubmart.session import default_setting, run_together, shuffle_partitions
 from clubmart.sources import filesystem
-from clubmart.sources.tables import read_partitions, read_stored, replace_partitions
+from clubmart.sources.tables import partitions_of, read_partitions, read_stored, replace_partitions
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Stop Spark from starting a task for every single file of a micro-batch just to look it up."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_setting(spark, setting, shuffle_partitions(spark))
 
 
 def run_stream(
@@ -25,45 +34,29 @@ def run_stream(
     every: str | None = None,
 ) -> None:
     """Feed a stream to ``handle_batch``, and keep the progress in ``job_dir``."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(handle_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{job_dir}/_checkpoint").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
 
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            handle_batch(batch, batch_id)
 
-@dataclass(frozen=True)
-class BatchLog:
-    """The rows that each micro-batch contributed, under ``<partition>=<value>/batch=<id>``."""
-
-    folder: str
-    partition: str
-
-    def write(self, rows: DataFrame, batch_id: int | str) -> list[str]:
-        """Record a batch in place of any earlier try at it, and name the partitions it touched."""
-        tagged = rows.withColumn("batch", F.lit(str(batch_id)))
-        replace_partitions(tagged, self.folder, self.partition, "batch")
-        return list(self.batches(rows.sparkSession, batch_id))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(handle_and_tidy_up).trigger(**trigger)
+    with few_listing_tasks(rows.sparkSession):
+        query = writer.option("checkpointLocation", f"{job_dir}/_checkpoint").start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
-    def batches(self, spark: SparkSession, batch_id: int | str = "*") -> dict[str, list[str]]:
-        """Map each partition to the batches that it holds, or to one batch if it holds that."""
-        found = defaultdict(list)
-        for path in filesystem.matching(spark, self.folder, f"{self.partition}=*/batch={batch_id}"):
-            partition, batch = path.split("/batch=")
-            found[partition].append(batch)
-        return dict(found)
 
-    def read(self, spark: SparkSession, partitions: Sequence[str], schema: StructType) -> DataFrame:
-        """Read all batches of some partitions, with each row's ``batch``."""
-        with_batch = StructType(list(schema)).add("batch", "string")
-        return read_partitions(spark, self.folder, partitions, with_batch)
+def each_row_once(rows: DataFrame) -> DataFrame:
+    """Merge the rows of a stream in which a repeated row is a redelivery."""
+    return rows.distinct()
 
 
 @dataclass(frozen=True)
 class IncrementalTable:
-    """A stored result, partitioned by date, in which each partition depends on its own log alone."""
+    """A stream's stored result, in which each date of the column ``partition`` stands alone."""
 
     name: str
     schema: str
@@ -72,16 +65,52 @@ class IncrementalTable:
     def upsert(
         self,
         job_dir: str,
-        partials: DataFrame,
+        batch: DataFrame,
         batch_id: int,
-        combine: Callable[[DataFrame], DataFrame],
+        merge: Step,
+        report: Step | None = None,
+        report_dir: str | None = None,
     ) -> None:
-        """Log a batch's partial results, and rebuild the partitions they touch by ``combine``."""
-        log = BatchLog(f"{job_dir}/_partials", self.partition)
-        if touched := log.write(partials, batch_id):
-            logged = log.read(partials.sparkSession, touched, partials.schema).drop("batch")
-            replace_partitions(combine(logged), f"{job_dir}/{self.name}", self.partition)
-
-    def read(self, spark: SparkSession, job_dir: str) -> DataFrame:
-        """Read the result as it stands."""
-        return read_stored(spark, f"{job_dir}/{self.name}", self.schema)
+        """Fold a micro-batch into the state of the dates it touches, and publish those dates.
+
+        ``merge`` reduces rows, its own earlier output among them, to the state. ``report`` turns
+        state into the table's rows; without it the state is the table. The table lies in
+        ``report_dir``, by default ``job_dir``. A batch that is replayed counts once.
+        """
+        table = f"{report_dir or job_dir}/{self.name}"
+        state_folder = f"{job_dir}/_state" if report else table
+        state = self._next_state(state_folder, f"{job_dir}/_next_state", batch, batch_id, merge)
+        outputs = {state_folder: state, table: report(state) if report else state}
+        run_together(
+            batch.sparkSession,
+            [partial(replace_partitions, rows, to, self.partition) for to, rows in outputs.items()],
+        )
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Read the table as it stands in a job's or a report's folder."""
+        return read_stored(spark, f"{folder}/{self.name}", self.schema)
+
+    def _next_state(
+        self, state_folder: str, draft_folder: str, batch: DataFrame, batch_id: int, merge: Step
+    ) -> DataFrame:
+        """Write the touched dates' new state aside, unless an earlier try at this batch has.
+
+        The old state is replaced only after this draft is complete. So a replay finds either the
+        old state untouched or the whole draft.
+        """
+        spark, state = batch.sparkSession, merge(batch)
+        draft = f"{draft_folder}/batch={batch_id}"
+        if not all(filesystem.exists(spark, part) for part in (draft, f"{draft_folder}/_SUCCESS")):
+            if dates := filesystem.matching(spark, state_folder, f"{self.partition}=*"):
+                news = materialize(state)
+                touched = sorted(partitions_of(news, self.partition).intersection(dates))
+                before = read_partitions(spark, state_folder, touched, news.schema)
+                state = merge(before.union(news))
+            (
+                state.withColumn("batch", F.lit(batch_id))
+                .write.partitionBy("batch")
+                .option("partitionOverwriteMode", "static")
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+                .parquet(draft_folder, mode="overwrite")
+            )
+        return read_stored(spark, draft, state.schema)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubmart.plans.access.requests import team_changes
-from clubmart.plans.images.processing import OUTCOME_STORES, read_outcomes
-from clubmart.plans.images.stores import ImageStore
-from clubmart.session import scratch_folder
+from clubmart.plans.images.processing import read_outcomes
+from clubmart.plans.images.stores import ImageStores
+from clubmart.scratch import scratch_folder
 from clubmart.sources.tables import read_table, stream_table
 from clubmart.streaming import access, images, sales
 
@@ -25,7 +25,9 @@ def _upload_paths(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     )
 
 
-def member_spend_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def member_spend_stream(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
     """Each month's ten top spenders."""
     job_dir, members = _job_dir(spark, job_dir), read_table(spark, data_dir, "members")
     sales.keep_leaderboard(stream_table(spark, data_dir, "purchases"), members, job_dir)
@@ -75,7 +77,7 @@ def merge_upload_streams(
     """Every upload in the raw store, with its broker position and the checksum of its content."""
     job_dir = _job_dir(spark, job_dir)
     images.merge_upload_streams(*_upload_paths(spark, data_dir), job_dir)
-    stored = ImageStore(spark, job_dir, "raw").read()
+    stored = ImageStores(spark, job_dir).read("raw")
     return stored.select(
         "upload_id",
         "object_key",
@@ -87,11 +89,13 @@ def merge_upload_streams(
     )
 
 
-def image_ingest_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def image_ingest_stream(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
     """Every upload as processed, parked as a dead letter, or rejected."""
     job_dir = _job_dir(spark, job_dir)
     images.ingest_images(*_upload_paths(spark, data_dir), job_dir)
-    return read_outcomes(spark, job_dir, *OUTCOME_STORES).select(
+    return read_outcomes(ImageStores(spark, job_dir)).select(
         "upload_id",
         "channel",
         "upload_date",

@@ -1,19 +1,21 @@
 """Live sales results: the monthly leaderboard, trending items, basket totals and order status."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clubmart.functions.amounts import line_price, line_weight, or_zero
 from clubmart.functions.times import utc_date, utc_hour, utc_month
-from clubmart.operators.joins import lookup
 from clubmart.operators.ranking import top_per_group
-from clubmart.plans.fulfilment.updates import completion_time, update_refusal, winning_updates
+from clubmart.plans.fulfilment.updates import completion_time, judge_updates, winning_updates
 from clubmart.plans.warehouse.baskets import BASKET_KEY, match_items
 from clubmart.schemas import PURCHASE_UPDATES
-from clubmart.session import materialize
+from clubmart.scratch import materialize
+from clubmart.session import run_together
 from clubmart.sources.tables import read_stored
-from clubmart.streaming.incremental import IncrementalTable, run_stream
+from clubmart.streaming.incremental import IncrementalTable, each_row_once, run_stream
 
 LEADERBOARD = IncrementalTable(
     "leaderboard",
@@ -45,31 +47,37 @@ def keep_leaderboard(
 ) -> None:
     """Keep each month's ``k`` top spenders in ``LEADERBOARD`` as purchases stream in."""
 
-    def rank(partials: DataFrame) -> DataFrame:
-        totals = partials.groupBy("sales_month", "member_id").agg(
-            F.sum("spent").cast("decimal(24,2)").alias("total_spent")
+    def add_up(spending: DataFrame) -> DataFrame:
+        return spending.groupBy("sales_month", "member_id").agg(
+            F.sum("total_spent").cast("decimal(24,2)").alias("total_spent")
         )
+
+    def rank(totals: DataFrame) -> DataFrame:
         known = totals.join(members.select("member_id", "membership_id"), "member_id")
         order = [F.desc("total_spent"), "member_id"]
         return top_per_group(known, ["sales_month"], order, k, "spend_rank")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        month = utc_month("transaction_ts").alias("sales_month")
-        partials = batch.groupBy(month, "member_id").agg(F.sum("total_price").alias("spent"))
-        LEADERBOARD.upsert(job_dir, partials, batch_id, rank)
+        LEADERBOARD.upsert(job_dir, batch, batch_id, add_up, rank)
 
-    needed = purchases.select("member_id", "transaction_ts", "total_price")
-    run_stream(needed, handle, job_dir, every)
+    spending = purchases.select(
+        utc_month("transaction_ts").alias("sales_month"),
+        "member_id",
+        F.col("total_price").alias("total_spent"),
+    )
+    run_stream(spending, handle, job_dir, every)
 
 
 def keep_trending_items(
     basket_lines: DataFrame, job_dir: str, hours: int = 6, k: int = 3, every: str | None = None
 ) -> None:
     """Keep in ``TRENDING_ITEMS`` the ``k`` most-ordered names of windows that start every hour."""
+    window = ["window_date", "window_start"]
 
-    def rank(partials: DataFrame) -> DataFrame:
-        window = ["window_date", "window_start"]
-        totals = partials.groupBy(*window, "item_name").agg(F.sum("units").alias("units"))
+    def add_up(orders: DataFrame) -> DataFrame:
+        return orders.groupBy(*window, "item_name").agg(F.sum("units").alias("units"))
+
+    def rank(totals: DataFrame) -> DataFrame:
         return top_per_group(totals, window, [F.desc("units"), "item_name"], k, "item_rank")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -78,9 +86,9 @@ def keep_trending_items(
             F.sum("quantity").alias("units")
         )
         start = F.window("hour", f"{hours} hours", "1 hour")["start"].alias("window_start")
-        partials = hourly.select(start, "item_name", "units")
-        dated = partials.withColumn("window_date", utc_date("window_start"))
-        TRENDING_ITEMS.upsert(job_dir, dated, batch_id, rank)
+        windowed = hourly.select(start, "item_name", "units")
+        dated = windowed.withColumn("window_date", utc_date("window_start"))
+        TRENDING_ITEMS.upsert(job_dir, dated, batch_id, add_up, rank)
 
     orders = basket_lines.select("basket_ts", "item_name", "quantity").dropna()
     run_stream(orders.where(F.col("quantity") > 0), handle, job_dir, every)
@@ -112,7 +120,7 @@ def keep_basket_totals(
             or_zero(F.when(priced, line_price())).alias("total_price"),
             or_zero(F.when(priced, line_weight())).alias("total_weight_kg"),
         )
-        BASKET_TOTALS.upsert(job_dir, add_up(amounts), batch_id, add_up)
+        BASKET_TOTALS.upsert(job_dir, amounts, batch_id, add_up)
 
     lines = basket_lines.dropna(subset=BASKET_KEY).withColumn("basket_date", utc_date("basket_ts"))
     run_stream(lines.select(*key, "item_name", "quantity"), handle, job_dir, every)
@@ -125,10 +133,9 @@ def keep_fulfilment_status(
 
     The table is partitioned by the month of the sale, as updates mostly concern recent purchases.
     """
-    months = purchases.select("transaction_id", utc_month("transaction_ts").alias("sales_month"))
 
     def latest(accepted: DataFrame) -> DataFrame:
-        return winning_updates(accepted.distinct(), "sales_month").select(
+        return winning_updates(accepted, "sales_month").select(
             "sales_month",
             "transaction_id",
             F.col("new_status").alias("status"),
@@ -138,14 +145,21 @@ def keep_fulfilment_status(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = lookup(batch.distinct(), months, "transaction_id", "left")
-        judged = materialize(dated.withColumn("refusal", update_refusal(F.isnotnull("sales_month"))))
-        refused = judged.dropna(subset="refusal").drop("sales_month")
-        refused.write.parquet(f"{job_dir}/quarantine/batch={batch_id}", mode="overwrite")
-        accepted = judged.where(F.isnull("refusal")).select(
-            "sales_month", "transaction_id", "updated_at", "update_id", "new_status"
+        judged = materialize(judge_updates(batch, purchases))
+        refused = judged.dropna(subset="refusal").drop("transaction_ts")
+        accepted = judged.where("refusal IS NULL").select(
+            utc_month("transaction_ts").alias("sales_month"),
+            "transaction_id",
+            "updated_at",
+            "update_id",
+            "new_status",
         )
-        FULFILMENT_STATUS.upsert(job_dir, accepted, batch_id, latest)
+        quarantine = f"{job_dir}/quarantine/batch={batch_id}"
+        writes = [
+            partial(FULFILMENT_STATUS.upsert, job_dir, accepted, batch_id, each_row_once, latest),
+            partial(refused.write.parquet, quarantine, mode="overwrite"),
+        ]
+        run_together(batch.sparkSession, writes)
 
     run_stream(updates, handle, job_dir, every)
 

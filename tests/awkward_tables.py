@@ -4,6 +4,8 @@ Only the declared keys and required columns hold. All people, contacts and broke
 made up for the tests.
 """
 
+import csv
+import io
 import random
 import struct
 from datetime import timedelta
@@ -17,8 +19,10 @@ from tests.support import arrow_table
 BIG_ID = 2**62
 
 NAMES = [
-    *["Ada Tan", " Ada\tTan\n", "Dr. Ben Lim", "MR dr.. Bo de Li, jr PhD", "Ms\xa0Zoë\x1cÅs III"] * 4,
-    *["Mrs", "Dr. Who", "Malcolm V", "Md Jr", "Md Ali Dr", "Mr.Bo Li", ". ..", "😀 漢", "", " ", None],
+    *["Ada Tan", " Ada\tTan\n", "Dr. Ben Lim", "MR dr.. Bo de Li, jr PhD"] * 4,
+    *["Ms\xa0Zoë\x1cÅs III"] * 4,
+    *["Mrs", "Dr. Who", "Malcolm V", "Md Jr", "Md Ali Dr", "Mr.Bo Li", ". ..", "😀 漢"],
+    *["", " ", None],
     "Bo " + "jr " * 500 + "Li",
 ]
 BIRTHDAYS = [
@@ -36,6 +40,9 @@ PRICES = ["0.00", "0.01", "1.50", "1.50", "20.00", "20.00", "-3.00", "9999999999
 WEIGHTS = ["0.001", "0.350", "0.350", "2.000", "2.000", "0.000", "-1.000", "99999.999"]
 QUANTITIES = [1, 1, 1, 1, 2, 2, 3, 0, -2, 2**31 - 1]
 STATUSES = [*["pending", "completed"] * 4, "Completed", "pending ", ""]
+OPS = ["insert", "insert", "update", "update", "delete", "discontinue", "INSERT"]
+VERBS = ["grant", "grant", "revoke", *["select", "update"] * 2, "insert", "delete", "SELECT"]
+CONTENT_TYPES = ["image/png", "image/jpeg", "IMAGE/PNG", "image/jpeg", "image/png ", None]
 TABLES = ["purchases", "purchase_lines", "catalog_items", "members", "later_table", None]
 
 
@@ -94,6 +101,41 @@ class AwkwardRows:
         rows = rows + self.chance.choices(rows, k=len(rows) // 4) + [rows[0]] * (len(rows) // 3)
         return self.chance.sample(rows, len(rows))
 
+    def csv_text(self, records):
+        text = io.StringIO()
+        quoting, line_end = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), self.pick(["\n", "\r\n"])
+        csv.writer(text, quoting=quoting, lineterminator=line_end).writerows(records)
+        return text.getvalue()
+
+    def application_file(self):
+        values = {"name": NAMES, "email": EMAILS, "date_of_birth": BIRTHDAYS, "mobile_no": MOBILES}
+        header = self.chance.sample(list(values), self.pick([4, 4, 4, 3]))
+        header += self.pick([[], [], ["name"], ["Name"], ["a,b"]])
+        lengths = [*[len(header)] * 9, 0, 2, 9]
+        records = [
+            [*(self.pick(values.get(name, NAMES)) for name in header), "surplus"][:length]
+            for length in self.chance.choices(lengths, k=self.pick([0, 9, 40]))
+        ]
+        return self.csv_text([header, *records])
+
+    def member_file(self):
+        sound = ["Tan_1", ' "Ada",\n', "Tan", "a@x.com", "00010101", "00000001", "tRUE"]
+        faults = [(4, "19900230"), (4, "00000101"), (4, "199011"), (5, "123"), (6, "1"), (1, "")]
+        bad = [[*sound[:at], value, *sound[at + 1 :]] for at, value in faults]
+        kinds = [*[sound] * 60, [], sound[:6], [*sound, ""], *bad]
+        records = [list(kind) for kind in self.chance.choices(kinds, k=self.pick([0, 3, 8]))]
+        for record in filter(None, records):
+            record[0] = f"Tan_{self.some_id(12)}"
+        return self.csv_text([["any", "header"], *records])
+
+    def drop_files(self):
+        names = [*(f"{stem}.csv" for stem in (*range(24), "é 1", "_a", ".b", "c/d")), "e.CSV"]
+        for folder, make in (("input", self.application_file), ("successful", self.member_file)):
+            yield f"{folder}/empty.csv", utc("2026-07-05 09:30"), ""
+            for name in names:
+                delay = timedelta(hours=self.pick([0, 0, 1, 3]), microseconds=self.nudge())
+                yield f"{folder}/{name}", utc("2026-07-05 12:00") + delay, make()
+
     def applications(self):
         for key in self.ids(900):
             hour = self.near("2026-07-03", "2026-07-04")
@@ -150,7 +192,7 @@ class AwkwardRows:
                 key,
                 self.some_id(80),
                 self.near("2026-07-02", "2026-07-03 05:00"),
-                self.pick(["insert", "insert", "update", "update", "delete", "discontinue", "INSERT"]),
+                self.pick(OPS),
                 self.maybe(self.some_id(31)),
                 self.maybe(self.pick(ITEM_NAMES[:9])),
                 self.maybe(self.pick(["Acme", "New"])),
@@ -181,13 +223,12 @@ class AwkwardRows:
             column = self.pick(["status", "completed_at", "total_price", None])
             return self.maybe({"table_name": self.pick(TABLES), "column_name": column})
 
-        verbs = ["grant", "grant", "revoke", *["select", "update"] * 2, "insert", "delete", "SELECT"]
         rows = [
             (
                 key,
                 self.near("2026-06-02", "2026-06-03", "2026-06-03 12:07"),
                 f"user {self.some_id(8)}",
-                self.pick(verbs),
+                self.pick(VERBS),
                 self.pick(["logistics", "analytics", "sales", "Sales", None]),
                 self.maybe([target() for _ in range(self.pick([0, 1, 1, 1, 2, 3]))]),
             )
@@ -211,7 +252,7 @@ class AwkwardRows:
                 self.pick(["api", "broker", "API"]),
                 self.near("2026-06-28", "2026-06-30 12:00", "2026-07-03", "2026-07-07 12:00"),
                 self.near("2026-07-03", "2026-07-04"),
-                self.pick(["image/png", "image/jpeg", "IMAGE/PNG", "image/jpeg", "image/png ", None]),
+                self.pick(CONTENT_TYPES),
                 self.pick(CONTENTS),
                 self.maybe(position()),
             )

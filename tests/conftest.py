@@ -1,22 +1,29 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from clubmart.schemas import SCHEMAS
 from clubmart.session import build_session
+from clubmart.sources import filesystem
+from clubmart.sources.warehouse import Warehouse
 from tests.awkward_tables import AwkwardRows, write_tables
-from tests.support import LARGE_SCALE_PLANS, settings
+from tests.support import LARGE_SCALE_PLANS, Stopped, settings, stop
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "clubmart-tests",
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "4g",
+            # On tiny data, the JVM's quick compiler alone makes for the shortest run.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # A half-hour offset with daylight saving exposes code that leans on the session zone.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -44,7 +51,7 @@ def large_data_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     rows = AwkwardRows(seed=1)
-    tables = {name: getattr(rows, name)() for name in SCHEMAS if name != "drop_files"}
+    tables = {name: getattr(rows, name)() for name in SCHEMAS}
     return write_tables(tmp_path_factory.mktemp("awkward"), tables)
 
 
@@ -57,3 +64,21 @@ def empty_dir(tmp_path_factory):
 def large_scale_plans(spark):
     with settings(spark, LARGE_SCALE_PLANS):
         yield
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "my warehouse"))
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Offer a block in which a job stops after all its writes, just short of its release."""
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(filesystem, "create_text", stop)
+            yield
+
+    return block

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,10 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampType
 
 from clubmart.functions.times import utc
+from clubmart.operators.skew import HOT_KEY_ROWS_SETTING
 from clubmart.schemas import SCHEMAS
 
-# Makes small data take the plans of large data: no broadcasts, and many slices per ordering.
+# Makes small data take the plans of large data: no broadcasts, salted keys and many slices.
 LARGE_SCALE_PLANS = {
+    HOT_KEY_ROWS_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -23,17 +26,28 @@ LARGE_SCALE_PLANS = {
 _FROM_TEXT = {TimestampType: utc, DateType: date.fromisoformat, DecimalType: Decimal}
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*_arguments, **_options):
+    """Stop the job that calls this."""
+    raise Stopped("stopped on purpose")
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 def arrow_table(schema, rows):
@@ -59,6 +73,42 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def fill(warehouse, **tables):
+    """Publish tuples as the given tables of a warehouse."""
+    with warehouse.release() as release:
+        for name, rows in tables.items():
+            release.replace(name, frame(warehouse.spark, name, rows).coalesce(1))
+
+
+def member(member_id, membership_id="Tan_1", first_name="Ada", email="", mobile_no="12345678"):
+    """Build the row of a made-up member."""
+    born, loaded_at = "1990-01-05", "2026-01-01"
+    return member_id, membership_id, first_name, "Tan", email, born, mobile_no, True, loaded_at
+
+
+def purchase(transaction_id, member_id=1, at="2026-01-01", price="1.00", status="pending"):
+    """Build the row of a purchase that weighs one kilogram."""
+    return transaction_id, member_id, at, price, "1.000", status, None
+
+
+def upload(upload_id, content, at="2026-07-01", channel="api", content_type="image/png"):
+    """Build the row of an upload that arrives at once."""
+    return upload_id, f"photo {upload_id}", 1, channel, at, at, content_type, content, None
+
+
+def files_under(folder):
+    """Map the files below a folder to the time of their last change."""
+    paths = Path(str(folder).removeprefix("file:")).rglob("*")
+    return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
+
+
+def plan_of(result):
+    """Return the physical plan of a DataFrame as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return utc(value)
@@ -108,7 +158,8 @@ def assert_matches_sql(result, data_dir, sql):
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.column_names
     found, wanted = bag_of(result), Counter(_tuples(expected))
-    assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
+    surplus, missing = list(found - wanted)[:3], list(wanted - found)[:3]
+    assert not (surplus or missing), f"Rows too many: {surplus}. Rows missing: {missing}"
 
 
 def write_files(folder, files):

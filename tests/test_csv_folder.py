@@ -14,10 +14,12 @@ from clubmart.sources.csv_folder import (
     CsvFolder,
     data_records,
     field_named,
+    read_csv,
     write_csv,
 )
 from tests.support import assert_rows, frame, rows_of, settings, write_files
 
+# Pieces of deliberately garbled text, made up for these tests.
 AWKWARD_TEXT = ["a", "é", "漢", " ", "\t", ",", '"', '""', "\n", "\r\n", "\r", "\\", "#", "\x00"]
 
 
@@ -64,6 +66,12 @@ def test_takes_only_visible_csv_files_directly_in_the_folder(spark, tmp_path):
     assert_rows(folder.files(), [*paths, ("my input/empty.csv",)])
 
 
+def test_dot_files_are_read_on_request(spark, tmp_path):
+    files = write_files(tmp_path / "in", {".a.csv": "n\n1\n", "b.csv": "n\n2\n"})
+    records = data_records(CsvFolder(spark, files, dot_files=True).rows())
+    assert_rows(records.select("file_path", "fields"), [("in/.a.csv", ["1"]), ("in/b.csv", ["2"])])
+
+
 def test_an_empty_folder_has_no_rows(spark, tmp_path):
     folder = CsvFolder(spark, str(tmp_path))
     assert folder.rows().count() == folder.files().count() == folder.landing_times().count() == 0
@@ -80,7 +88,8 @@ def test_binds_fields_by_the_last_column_of_that_name(spark, tmp_path):
 
 def test_a_stray_quote_inside_a_field_is_ordinary_text(spark, tmp_path):
     folder = CsvFolder(spark, write_files(tmp_path, {"a.csv": 'x,y\n5" disk,1\nplain,2\n'}))
-    assert_rows(data_records(folder.rows()).select("fields"), [(['5" disk', "1"],), (["plain", "2"],)])
+    fields = data_records(folder.rows()).select("fields")
+    assert_rows(fields, [(['5" disk', "1"],), (["plain", "2"],)])
 
 
 def test_landing_times_default_to_modification_times(spark, tmp_path):
@@ -108,6 +117,7 @@ def test_written_values_survive_any_reader(spark, tmp_path):
 
     ours = rows_of(data_records(CsvFolder(spark, str(tmp_path)).rows()), "fields")
     assert sorted(fields for (fields,) in ours) == sorted(rows)
+    assert_rows(read_csv(spark, str(tmp_path), "abc"), rows)
     standard = []
     for path in tmp_path.glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
