@@ -201,7 +201,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """Read what ``write_csv`` wrote, as text. A file with other columns fails the read."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    # Without the last option, the parser would take a NUL inside quotes for an escape and drop it.
+    options = {"multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
+    reader = spark.read.options(**_DIALECT, **options)
     return reader.csv(folder, ", ".join(f"{name} string" for name in columns)).fillna("")
 
 

@@ -51,8 +51,8 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def input_files(rows: DataFrame) -> list[str]:
     """Return the URIs of ``rows.inputFiles()``, in one call to the JVM instead of two per file."""
     strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    uris = strings.join("\r\n", rows._jdf.inputFiles())
-    return uris.split("\r\n") if uris else []
+    uris = strings.join("\n", rows._jdf.inputFiles())
+    return uris.split("\n") if uris else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:

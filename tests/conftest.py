@@ -22,8 +22,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            # On tiny data, the JVM's quick compiler alone makes for the shortest run.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # A half-hour offset with daylight saving exposes code that leans on the session zone.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -31,7 +31,7 @@ def test_names_lose_their_titles_and_split_after_the_first_word(spark):
         "Ada Tan": ("Ada", "Tan"),
         "Miss Ada Tan III": ("Ada", "Tan"),
         "MR dr.. Bo Li jr PhD": ("Bo", "Li"),
-        "　Ana\tde\xa0 la\x1cCruz\n": ("Ana", "de la Cruz"),
+        "\u3000Ana\tde\xa0 la\x1cCruz\n": ("Ana", "de la Cruz"),
         "Bo Li, Jr.": ("Bo", "Li,"),
         "Prof. Bo Li": ("Prof.", "Bo Li"),
         "Mr.Bo Li": ("Mr.Bo", "Li"),
@@ -51,7 +51,7 @@ def test_title_lists_can_be_replaced(spark):
 
 
 def test_white_space_is_what_unicode_and_python_call_so(spark):
-    characters = [chr(point) for point in range(0x3100)] + ["﻿", chr(sys.maxunicode)]
+    characters = [chr(point) for point in range(0x3100)] + ["\ufeff", chr(sys.maxunicode)]
     samples = [f"{one}a{one}{one}b{one}" for one in characters]
     assert evaluate(spark, text.normalize_text, samples) == {s: s.strip() for s in samples}
     assert evaluate(spark, text.single_spaced, samples) == {s: " ".join(s.split()) for s in samples}
@@ -147,7 +147,8 @@ def test_calendar_arithmetic_is_in_utc_whatever_the_session_zone(spark):
         parts = times.utc_hour, times.utc_date, times.utc_month, times.run_stamp
         return F.struct(*(part(instant) for part in parts))
 
-    for moment, (hour, day, month, stamp) in evaluate(spark, calendar, moments, "timestamp").items():
+    results = evaluate(spark, calendar, moments, "timestamp")
+    for moment, (hour, day, month, stamp) in results.items():
         assert hour == moment.replace(minute=0, second=0, microsecond=0)
         assert (day, month) == (moment.date(), moment.date().replace(day=1))
         assert stamp == times.stamp_of(moment)

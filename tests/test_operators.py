@@ -71,7 +71,8 @@ class TestWithHotKeys:
 
     def test_an_as_of_join_takes_the_last_change_at_or_before_each_row(self, spark):
         chance = random.Random(1)
-        rows = [(chance.choice("aaabc"), chance.choice([9, chance.randrange(30)])) for _ in range(600)]
+        instants = [*range(30), *[9] * 30]
+        rows = [(chance.choice("aaabc"), chance.choice(instants)) for _ in range(600)]
         changes = [(key, at, f"{key}{at}") for key in "abd" for at in (4, 9, 10, 25)]
         found = as_of_join(
             frame(spark, "key string, at int", rows),

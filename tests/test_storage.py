@@ -19,7 +19,6 @@ from tests.support import (
     member,
     purchase,
     rows_of,
-    settings,
     stop,
     write_files,
 )
@@ -63,7 +62,7 @@ def test_an_update_rewrites_only_the_months_that_it_touches(spark, warehouse):
     january, february, march = warehouse.snapshot().folders("purchases")
     with warehouse.release() as release:
         keys = frame(spark, "transaction_id long", [(2,), (99,)])
-        release.update("purchases", keys, lambda rows: rows.withColumn("status", F.lit("completed")))
+        release.update("purchases", keys, lambda rows: rows.replace("pending", "completed"))
 
     folders = warehouse.snapshot().folders("purchases")
     assert {january, february, march}.intersection(folders) == {january, march}
@@ -71,10 +70,9 @@ def test_an_update_rewrites_only_the_months_that_it_touches(spark, warehouse):
     assert_rows(statuses, [(1, "pending"), (2, "completed"), (3, "pending")])
 
 
-def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        files = scratch.scratch_table(spark.range(3)).inputFiles()
-    assert files and all(str(tmp_path) in file for file in files)
+def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
+    files = scratch.scratch_table(spark.range(3)).inputFiles()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
@@ -85,12 +83,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch.shared_folder(cluster)
 
 
-def test_temporary_scratch_removes_what_its_threads_made_and_nothing_else(spark, tmp_path):
-    write_files(tmp_path, {"kept.txt": "not ours"})
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), scratch.temporary_scratch(spark):
-        run_together(spark, [lambda: scratch.scratch_table(spark.range(3))])
-        assert list(tmp_path.rglob("*.parquet"))
-    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+def test_temporary_scratch_removes_what_its_threads_made_and_nothing_else(spark):
+    earlier = scratch.scratch_table(spark.range(3))
+    with scratch.temporary_scratch(spark):
+        (inside,) = run_together(spark, [lambda: scratch.scratch_table(spark.range(3))])
+        assert inside.count() == 3
+    assert not any(filesystem.exists(spark, file) for file in inside.inputFiles())
+    assert earlier.count() == 3
 
 
 def test_an_own_folder_refuses_to_remove_other_paths(spark, tmp_path):
