@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clubmart.functions.text import SPACE
+
 # Accepted formats. With the year last, slashes mean month first and dashes mean day first.
 BIRTHDAY_FORMATS = ("Y-M-D", "Y/M/D", "M/D/Y", "D-M-Y")
 
@@ -15,33 +17,27 @@ MINIMUM_AGE = 18
 AGE_CUTOFF = date(2022, 1, 1)
 
 _PART_PATTERNS = {
-    "Y": "(?!0000)[0-9]{4}",
-    "M": "(?:1[0-2]|0?[1-9])",
-    "D": "(?:[12][0-9]|3[01]|0?[1-9])",
+    "Y": "((?!0000)[0-9]{4})",
+    "M": "(1[0-2]|0?[1-9])",
+    "D": "([12][0-9]|3[01]|0?[1-9])",
 }
 
 
-def _as_iso_text(text: Column, date_format: str) -> Column:
-    separator = date_format[1]
-    symbols = date_format.split(separator)
-    if sorted(symbols) != sorted(_PART_PATTERNS):
-        raise ValueError(f"Expected Y, M and D around one kind of separator: {date_format!r}")
-    shape = re.escape(separator).join(_PART_PATTERNS[symbol] for symbol in symbols)
-    parts = (
-        F.substring_index(text, separator, 1),
-        F.substring_index(F.substring_index(text, separator, 2), separator, -1),
-        F.substring_index(text, separator, -1),
-    )
-    in_iso_order = (parts[symbols.index(symbol)] for symbol in "YMD")
-    return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", *in_iso_order))
-
-
-def parse_birthday(text: Column, formats: Sequence[str] = BIRTHDAY_FORMATS) -> Column:
+def parse_birthday(text: Column | str, formats: Sequence[str] = BIRTHDAY_FORMATS) -> Column:
     """Read a date in the first format whose shape fits; null if none does or no such day exists.
 
-    In a format, Y stands for four ASCII digits, and M and D for one or two.
+    In a format, Y stands for four ASCII digits, and M and D for one or two. White space around
+    the date is ignored.
     """
-    return F.coalesce(*(_as_iso_text(text, shape) for shape in formats)).try_cast("date")
+    if any(shape.count(part) != 1 for shape in formats for part in _PART_PATTERNS):
+        raise ValueError(f"Every format needs one Y, one M and one D: {formats}")
+    shapes = ("".join(_PART_PATTERNS.get(s, re.escape(s)) for s in shape) for shape in formats)
+    pattern = rf"(?s)\A{SPACE}*+(?:{'|'.join(shapes)}|.*+){SPACE}*+\z"
+
+    # The groups of the formats that did not match are empty, so one pass rewrites any of them.
+    groups = list(enumerate((s for shape in formats for s in shape if s in _PART_PATTERNS), 1))
+    iso = "-".join("".join(f"${n}" for n, symbol in groups if symbol == part) for part in "YMD")
+    return F.nullif(F.regexp_replace(text, pattern, iso), F.lit("--")).try_cast("date")
 
 
 def parse_compact_date(text: Column) -> Column:

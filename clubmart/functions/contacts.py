@@ -1,7 +1,8 @@
 """Validation and masking of email addresses and mobile numbers."""
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,12 +20,12 @@ def valid_mobile(mobile_no: Column | str, digits: int = MOBILE_DIGITS) -> Column
 
 
 def valid_email(email: Column | str, endings: Sequence[str] = EMAIL_ENDINGS) -> Column:
-    """Tell whether something precedes the first '@' and the rest has an accepted ending.
+    """Tell whether something precedes the first '@' and the ending is an accepted one.
 
     The address is judged as typed, so case and trailing white space matter. Null is false.
     """
-    pattern = rf"(?s)\A[^@]++@.*(?:{'|'.join(map(re.escape, endings))})\z"
-    return F.coalesce(F.regexp_like(email, F.lit(pattern)), F.lit(False))
+    ends_well = reduce(or_, (F.endswith(email, F.lit(ending)) for ending in endings))
+    return F.coalesce(ends_well & (F.instr(email, "@") > 1), F.lit(False))
 
 
 def mask_email(email: Column) -> Column:

@@ -28,7 +28,7 @@ def strip_name_titles(
 ) -> Column:
     """Return the single-spaced name without leading honorifics and trailing suffixes.
 
-    Words match in any ASCII case and with any trailing dots. The result is '' if nothing is left.
+    Words match in any ASCII case and with any trailing dots. A name of titles alone becomes ''.
     """
     # Skips the honorifics, then captures up to the last word that is no suffix. The possessive
     # quantifiers keep the match linear, however long the name is.

@@ -5,31 +5,26 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode White_Space characters and the separators U+001C to U+001F, listed and as a pattern.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# A pattern for one of the Unicode White_Space characters or the separators U+001C to U+001F.
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def normalize_text(text: Column | str) -> Column:
     """Strip outer white space of every kind; null becomes the empty string."""
-    return F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.coalesce(F.regexp_extract(text, rf"(?s)\A{SPACE}*+(.*(?!{SPACE}).)", 1), F.lit(""))
 
 
 def single_spaced(text: Column | str) -> Column:
-    """Strip the text and reduce each inner run of white space to one space."""
-    return F.regexp_replace(normalize_text(text), f"{_SPACE}+", " ")
+    """Strip the text and reduce each inner run of white space to one space; null stays null."""
+    return F.trim(F.regexp_replace(text, f"{SPACE}++", " "))
 
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z only, so that letters of other scripts never merge."""
-    # On pure ASCII the two branches agree, and the first is several times faster.
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    text = F.col(text) if isinstance(text, str) else text
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, and most addresses need none of it.
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def is_digits(text: Column | str, count: int) -> Column:

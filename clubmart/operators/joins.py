@@ -60,11 +60,7 @@ def flag_matches(
 
 
 def as_of_join(
-    rows: DataFrame,
-    changes: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    probe: DataFrame | None = None,
+    rows: DataFrame, changes: DataFrame, by: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Give each row the values that its key's changes had set at or before its place in ``order``.
 
@@ -73,10 +69,9 @@ def as_of_join(
     into one timeline, so the work is linear even for a key with many rows and many changes.
     """
     values = [name for name in changes.columns if name not in (*by, *order)]
-    # The input partition breaks ties, so that many rows at one instant can be cut into slices.
-    timeline = rows.withColumn("_turn", F.spark_partition_id()).unionByName(
-        changes.withColumn("_turn", F.lit(-1)), allowMissingColumns=True
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
+        changes.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
-    ordered = OrderedRows.of(timeline, [*order, "_turn"], by, probe)
+    ordered = OrderedRows.of(timeline, [*order, "_is_row"], by)
     filled = ordered.with_last_before({name: F.col(name) for name in values}).result()
-    return filled.where("_turn >= 0").select(*rows.columns, *values)
+    return filled.where("_is_row").select(*rows.columns, *values)

@@ -61,9 +61,11 @@ class OrderedRows:
             if is_hot is None:
                 return cls(order, by, rows, None)
             ordinary, rows = rows.where(~is_hot), rows.where(is_hot)
+        # The input partition breaks ties, so that even rows equal in order can be cut apart.
+        task = F.spark_partition_id()
+        cut = rows.withColumn(_SLICE, task).repartitionByRange(*by, *order, _SLICE)
         # Spark picks new ranges whenever it computes the slices, so they are computed just once.
-        sliced = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(order, by, ordinary, materialize(sliced))
+        return cls(order, by, ordinary, materialize(cut.withColumn(_SLICE, task)))
 
     def with_running_sums(self, amounts: Mapping[str, Column]) -> OrderedRows:
         """Add, under each name, the sum of its amount over the row and the group's earlier rows."""

@@ -16,6 +16,7 @@ HOT_KEY_ROWS = 100_000
 _PROBED_ROWS_PER_HOT_KEY = 200
 
 _MIN_TASK_BYTES = 8 * 1024 * 1024
+_SMALL_WRITE_TASKS = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -66,14 +67,21 @@ def compacted(files: DataFrame) -> DataFrame:
     return files.hint("rebalance") if is_scattered else files
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a small input, which few tasks would read, out for slow per-row work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _input_bytes(rows) < _MIN_TASK_BYTES * cores else rows
+
+
 def clustered(rows: DataFrame, columns: Sequence[str], shuffle_large: bool = True) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small partition, many for a large one.
 
     Turn ``shuffle_large`` off for rows that are bulky or already come roughly in partition order.
     """
     if reads_little(rows):
-        # Opening files takes longer than filling them here, so all tasks take a share.
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+        # Opening the files takes longer than filling them, so several tasks share that work.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(min(cores, _SMALL_WRITE_TASKS), *columns)
     return rows.hint("rebalance", *columns) if shuffle_large else rows
 
 

@@ -11,7 +11,10 @@ from clubmart.sources.warehouse import sandbox_warehouse
 
 
 def publish_team_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables that each team finds in its dataset after publishing."""
+    """The tables that each team finds in its dataset after publishing.
+
+    One row per team and table, as read back. Member data goes to analytics alone.
+    """
     output_dir = scratch_folder(spark, "team-datasets")
     warehouse = sandbox_warehouse(spark, data_dir, *WAREHOUSE_TABLES)
     datasets.publish_team_datasets(warehouse, output_dir)
@@ -19,28 +22,46 @@ def publish_team_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged request, labelled allowed or denied."""
+    """Every logged request, labelled allowed or denied.
+
+    The log does not say what the database answered. A request is allowed if the roles that its user
+    held just then cover all of its targets.
+    """
     log = read_table(spark, data_dir, "access_log")
     return requests.audit_access(log, requests.team_changes(log)).drop("logged_at")
 
 
 def role_membership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which each user belonged to each team."""
+    """The periods during which each user belonged to each team.
+
+    One row per period, with a null end while it is open. It answers who could do what on a given
+    day.
+    """
     return requests.role_membership_periods(read_table(spark, data_dir, "access_log"))
 
 
 def unused_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The use that current team members make of their rights."""
+    """The use that current team members make of their rights.
+
+    One row per user and verb. A right that was never used is a candidate for removal.
+    """
     return requests.unused_privileges(read_table(spark, data_dir, "access_log"))
 
 
 def audit_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistics updates that would alter protected purchase columns."""
+    """The logistics updates that would alter protected purchase columns.
+
+    One row per update and column, with the stored and the wanted value. Such attempts point to a
+    faulty or compromised client.
+    """
     tables = read_tables(spark, data_dir, "purchases", "purchase_updates")
     return edits.audit_column_changes(*tables)
 
 
 def audit_fulfilment_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that the fulfilment updates changed, checked against logistics' rights."""
+    """Every value that the fulfilment updates changed, checked against logistics' rights.
+
+    It compares the table before and after the merge, so it does not rely on the job's own checks.
+    """
     before, after = read_table(spark, data_dir, "purchases"), complete_purchases(spark, data_dir)
     return edits.audit_table_changes(before, after, "purchases", "logistics")

@@ -51,8 +51,7 @@ def with_birthday(raw: DataFrame, rules: ApplicationRules = DEFAULT_RULES) -> Da
     """Add birthday as YYYYMMDD, null if ``date_of_birth`` does not parse, and above_18."""
     born = F.col("_born")
     return (
-        raw.withColumn("_born", normalize_text("date_of_birth"))
-        .withColumn("_born", birthdays.parse_birthday(born, rules.birthday_formats))
+        raw.withColumn("_born", birthdays.parse_birthday("date_of_birth", rules.birthday_formats))
         .withColumns(
             {
                 "birthday": compact_date(born),

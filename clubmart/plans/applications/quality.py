@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubmart.functions.amounts import or_zero
 from clubmart.functions.text import ascii_lower, normalize_text
 from clubmart.functions.times import utc_date, utc_hour
 from clubmart.operators.frames import fill_zeros
-from clubmart.operators.joins import lookup
+from clubmart.operators.ordered import OrderedRows
 from clubmart.operators.periods import HOUR, fill_gaps
 from clubmart.plans.applications.cleaning import REASONS
 
@@ -106,28 +105,18 @@ def rejection_reason_mix(cleaned: DataFrame) -> DataFrame:
 
 
 def reapplication_funnel(cleaned: DataFrame, members: DataFrame) -> DataFrame:
-    """Follow each email address over its tries, and tell whether it already belongs to a member.
-
-    The first successful try is numbered by counting the tries up to it. That needs no sort, so a
-    placeholder address with millions of tries costs no more than any others.
-    """
+    """Follow each email address over its tries, and tell whether it belongs to a member."""
     email_key = ascii_lower("email").alias("email_key")
-    tries = cleaned.where(F.col("email") != "").select(
-        email_key, F.struct("drop_hour", "application_id").alias("turn"), "success"
-    )
-    accepted = (
-        tries.where("success")
-        .groupBy("email_key")
-        .agg(F.count("*").alias("successes"), F.min("turn").alias("first_success"))
-    )
-    tries_to_success = F.count_if(F.col("turn") <= F.col("first_success"))
+    tries = cleaned.where("email != ''").select(email_key, "drop_hour", "application_id", "success")
     applicants = (
-        lookup(tries.drop("success"), accepted, "email_key", "left")
+        OrderedRows.of(tries, ["drop_hour", "application_id"], by=["email_key"])
+        .with_running_sums({"try_no": F.lit(1)})
+        .result()
         .groupBy("email_key")
         .agg(
             F.count("*").alias("tries"),
-            or_zero(F.max("successes")).alias("successes"),
-            F.when(tries_to_success > 0, tries_to_success).alias("first_success_try"),
+            F.count_if("success").alias("successes"),
+            F.min(F.when(F.col("success"), F.col("try_no"))).alias("first_success_try"),
         )
     )
     addresses = members.withColumn("email", normalize_text("email"))

@@ -18,67 +18,113 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_applicant_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First and last name of every applicant, without titles."""
+    """First and last name of every applicant, without titles.
+
+    The membership ID is built from the last name, so honorifics before a name and degrees after it
+    must go. One row per application; both parts are null unless two words remain.
+    """
     named = cleaning.with_name_parts(_raw(spark, data_dir))
     return named.select("application_id", "first_name", "last_name")
 
 
 def parse_birthdays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every birthday as YYYYMMDD, and whether the applicant is of age."""
+    """Every birthday as YYYYMMDD, and whether the applicant is of age.
+
+    Applicants type dates in four formats, and the ID hashes one spelling. One row per application;
+    a date that fits no format or does not exist is null and never of age.
+    """
     dated = cleaning.with_birthday(_raw(spark, data_dir))
     return dated.select("application_id", "birthday", "above_18")
 
 
 def validate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stripped email address and mobile number, and whether they are valid."""
+    """Every stripped email address and mobile number, and whether they are valid.
+
+    One row per application. A number needs eight digits after stripping, while an address is judged
+    as it was typed.
+    """
     checked = cleaning.with_contact_checks(_raw(spark, data_dir))
     return checked.select("application_id", "email", "mobile_no", "valid_email", "valid_mobile")
 
 
 def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every application cleaned and judged, with a membership ID for each success."""
+    """Every application cleaned and judged, with a membership ID for each success.
+
+    A success needs a usable name, an adult's birthday and valid contacts. Nothing is deduplicated.
+    A failed row keeps what could be cleaned, with '' for the rest.
+    """
     return _cleaned(spark, data_dir).select(
         "application_id", *cleaning.UNSUCCESSFUL_FIELDS, "success", "membership_id"
     )
 
 
 def successful_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted applications with their membership IDs."""
+    """The accepted applications with their membership IDs.
+
+    This is the layout that the member load picks up. Equal last names and birthdays give equal IDs.
+    """
     return cleaning.successful_applications(_cleaned(spark, data_dir), "application_id")
 
 
 def unsuccessful_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All other applications, in the layout of the unsuccessful output."""
+    """All other applications, in the layout of the unsuccessful output.
+
+    Together with the successful ones, these cover each application exactly once.
+    """
     return cleaning.unsuccessful_applications(_cleaned(spark, data_dir), "application_id")
 
 
 def rejected_applications_with_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unsuccessful applications with every rule they failed."""
+    """The unsuccessful applications with every rule they failed.
+
+    Support can tell an applicant what to fix from the comma-separated reasons. The name as typed is
+    kept, because cleaning blanks an unusable one.
+    """
     return cleaning.rejection_reasons(_cleaned(spark, data_dir), "application_id")
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome counts and the gate's verdict for all applications as one batch."""
+    """Outcome counts and the gate's verdict for all applications as one batch.
+
+    A single row. The gate catches input that is missing or broken as a whole, which the job would
+    otherwise process without any error.
+    """
     return quality.quality_gate(quality.outcome_counts(_cleaned(spark, data_dir)))
 
 
 def hourly_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome counts and the gate's verdict for every hour."""
+    """Outcome counts and the gate's verdict for every hour.
+
+    Applications count in the hour of their drop, however late they landed. Hours without any get a
+    row too, since silence is one of the failures to catch.
+    """
     return quality.hourly_quality_gate(_cleaned(spark, data_dir))
 
 
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evidence on whether year-last birthdays are day-first or month-first."""
+    """Evidence on whether year-last birthdays are day-first or month-first.
+
+    One row for slashes and one for dashes. Run it on a new source before trusting the configured
+    formats.
+    """
     return quality.date_format_profile(_raw(spark, data_dir))
 
 
 def rejection_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily failures of each rule."""
+    """Daily failures of each rule.
+
+    Five rows per day. The applications that fail on one rule alone are those that relaxing it, or
+    fixing the form, would win.
+    """
     return quality.rejection_reason_mix(_cleaned(spark, data_dir))
 
 
 def reapplication_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tries and successes of every applicant's email address."""
+    """Tries and successes of every applicant's email address.
+
+    One row per address, compared without ASCII case. It shows how many tries people need, who is
+    accepted twice and who was a member already.
+    """
     members = read_table(spark, data_dir, "members")
     return quality.reapplication_funnel(_cleaned(spark, data_dir), members)
 
@@ -86,7 +132,11 @@ def reapplication_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_application_hours(
     spark: SparkSession, data_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END
 ) -> DataFrame:
-    """The hourly store after the scheduled runs and a backfill of one range of hours."""
+    """The hourly store after the scheduled runs and a backfill of one range of hours.
+
+    A scheduled run misses what lands after its hour. The backfill picks that up from start up to
+    end, and leaves the other hours as they were. One row per stored application.
+    """
     applications, store_dir = _raw(spark, data_dir), scratch_folder(spark, "application-hours")
     backfill.store_punctual_hours(applications, store_dir)
     backfill.backfill_hours(applications, store_dir, start, end)

@@ -16,36 +16,58 @@ def _maintain(spark: SparkSession, data_dir: str, *only_ops: str) -> tuple[DataF
 
 
 def maintain_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue after all of the sales team's changes."""
+    """The catalogue after all of the sales team's changes.
+
+    Inserts, corrections, discontinuations and removals are all judged against the catalogue as it
+    was, so their order of arrival does not matter.
+    """
     catalog, _ = _maintain(spark, data_dir)
     return catalog
 
 
 def insert_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict and new key of every insert, after adding the accepted items."""
+    """The verdict and new key of every insert, after adding the accepted items.
+
+    An insert needs all its values in range, and a name that its manufacturer does not use yet. New
+    keys follow the order of issue.
+    """
     _, judged = _maintain(spark, data_dir, "insert")
     return changes.insert_verdicts(judged)
 
 
 def update_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue after the corrections of cost and weight."""
+    """The catalogue after the corrections of cost and weight.
+
+    Each of the two ends with the last value that an accepted change set. One row per item, with its
+    number of accepted corrections.
+    """
     catalog, judged = _maintain(spark, data_dir, "update")
     return changes.with_correction_counts(catalog.drop("discontinued_at"), judged)
 
 
 def delete_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict of every delete statement, after removing the targets of the applied ones."""
+    """The verdict of every delete statement, after removing the targets of the applied ones.
+
+    Removing a sold item would orphan its purchase lines, so one such target blocks its whole
+    statement.
+    """
     _, judged = _maintain(spark, data_dir, "delete")
     return changes.delete_verdicts(judged)
 
 
 def delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sold items that block each delete statement."""
+    """The sold items that block each delete statement.
+
+    These are the items to discontinue instead.
+    """
     tables = read_tables(spark, data_dir, "catalog_items", "item_changes", "purchase_lines")
     return changes.blocking_items(changes.judge_deletes(*tables))
 
 
 def discontinue_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue after the discontinuations, with a flag for the items still on offer."""
+    """The catalogue after the discontinuations, with a flag for the items still on offer.
+
+    This hides an item without losing its sales history. The earliest mark sets its time.
+    """
     catalog, _ = _maintain(spark, data_dir, "discontinue")
     return changes.with_active_flag(catalog)

@@ -8,28 +8,47 @@ from clubmart.sources.warehouse import sandbox_warehouse
 
 
 def complete_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases table after merging the logistics team's updates."""
+    """The purchases table after merging the logistics team's updates.
+
+    Logistics may set the status and nothing else. A purchase's latest valid update wins, and its
+    time becomes completed_at if it completes the purchase.
+    """
     warehouse = sandbox_warehouse(spark, data_dir, "purchases")
     return updates.complete_purchases(warehouse, read_table(spark, data_dir, "purchase_updates"))
 
 
 def shipment_weight_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight of every purchase that logistics has sent an update for."""
+    """The weight of every purchase that logistics has sent an update for.
+
+    One row per known purchase, with its stored weight and no member data.
+    """
     tables = read_tables(spark, data_dir, "purchases", "purchase_updates")
     return shipments.shipment_weight_lookup(*tables)
 
 
 def pending_shipment_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is still to be shipped."""
+    """What is still to be shipped.
+
+    One row per pending purchase, with its weight, lines, units and heaviest line for choosing the
+    packaging.
+    """
     tables = read_tables(spark, data_dir, "purchases", "purchase_lines", "catalog_items")
     return shipments.pending_shipment_manifest(*tables)
 
 
 def fulfilment_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and weight of waiting purchases at the end of every day."""
+    """The number and weight of waiting purchases at the end of every day.
+
+    One row per day, quiet ones included. A rising backlog means that purchases open faster than
+    logistics closes them.
+    """
     return shipments.fulfilment_backlog_daily(read_table(spark, data_dir, "purchases"))
 
 
 def approx_shipment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly percentiles of shipment weight and time to completion."""
+    """Monthly percentiles of shipment weight and time to completion.
+
+    One row per month of sale, for planning capacity. Only completed purchases with a plausible time
+    count towards the hours.
+    """
     return shipments.approx_shipment_quantiles(read_table(spark, data_dir, "purchases"))

@@ -19,17 +19,28 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on the size and type of every upload."""
+    """The verdict on the size and type of every upload.
+
+    The type is told from the leading bytes and must match the declared one. This keeps junk and
+    oversized files from the workers.
+    """
     return uploads.validate_uploads(_uploads(spark, data_dir))
 
 
 def process_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The format and pixel size of every upload, as the default per-image code reads them."""
+    """The format and pixel size of every upload, as the default per-image code reads them.
+
+    One row per upload. A broken file is marked unreadable and never fails the job.
+    """
     return uploads.process_images(_uploads(spark, data_dir)).drop("attempts", "error")
 
 
 def transform_images_with_user_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored outcome of stripping comments and camera data from every upload."""
+    """The stored outcome of stripping comments and camera data from every upload.
+
+    The images are stored first and then run through the default per-image code. One row per upload,
+    processed or parked with its error.
+    """
     stores = ImageStores(spark, scratch_folder(spark, "images"))
     stores.add("raw", uploads.upload_records(_uploads(spark, data_dir)))
     processing.transform_images(stores)
@@ -47,12 +58,19 @@ def transform_images_with_user_code(spark: SparkSession, data_dir: str) -> DataF
 
 
 def rolling_image_analytics(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Upload volume, uploaders and image size of the live seven days."""
+    """Upload volume, uploaders and image size of the live seven days.
+
+    One row per day, channel and format. Older uploads are out of reach because they are purged.
+    """
     return uploads.rolling_image_analytics(_uploads(spark, data_dir), as_of)
 
 
 def image_retention_purge(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """All that is left in the image stores after filling and purging them."""
+    """All that is left in the image stores after filling and purging them.
+
+    Images, metadata and processing records all expire seven days after the upload. The stores are
+    read back without any filter, so this shows what is really on disk.
+    """
     folder = own_scratch_folder(spark, "images")
     stores = ImageStores(spark, folder.path)
     retention.store_images(*read_tables(spark, data_dir, "image_uploads", "image_attempts"), stores)
@@ -62,22 +80,37 @@ def image_retention_purge(spark: SparkSession, data_dir: str, as_of: str = AS_OF
 
 
 def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tried upload as done, still retrying or parked."""
+    """Every tried upload as done, still retrying or parked.
+
+    Three failures park an upload so that it cannot clog the queue. A success after that marks it as
+    recovered.
+    """
     log_rows = read_table(spark, data_dir, "image_attempts")
     return attempts.dead_letter_split(log_rows, scratch_folder(spark, "upload-states"))
 
 
 def image_processing_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly error rate and dead-letter arrivals."""
+    """Hourly error rate and dead-letter arrivals.
+
+    One row per hour with attempts, for dashboards and alarms. An attempt that never reported back
+    counts as failed.
+    """
     return attempts.image_processing_health(read_table(spark, data_dir, "image_attempts"))
 
 
 def image_queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly depth of the processing queue and age of its oldest image."""
+    """Hourly depth of the processing queue and age of its oldest image.
+
+    An image waits from its arrival until its first attempt starts. Growth in either number calls
+    for more workers.
+    """
     tables = read_tables(spark, data_dir, "image_uploads", "image_attempts")
     return attempts.image_queue_backlog(*tables)
 
 
 def broker_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily lag and skipped offsets of every broker partition."""
+    """Daily lag and skipped offsets of every broker partition.
+
+    Lag shows a slow consumer. Gaps in the offsets show messages that never reached the store.
+    """
     return attempts.broker_consumer_lag(_uploads(spark, data_dir))

@@ -7,25 +7,44 @@ from clubmart.sources.tables import read_table, read_tables
 
 
 def member_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members behind all membership IDs on staged baskets."""
+    """The members behind all membership IDs on staged baskets.
+
+    An ID can belong to several people, and all of them are returned, each once. Unknown IDs find
+    nothing.
+    """
     return identity.member_lookup(*read_tables(spark, data_dir, "members", "basket_lines"))
 
 
 def membership_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The membership IDs that several members hold."""
+    """The membership IDs that several members hold.
+
+    Baskets under such an ID are all booked to its lowest member_id. The count of different emails
+    hints at whether the holders are different people.
+    """
     return identity.membership_id_collisions(read_table(spark, data_dir, "members"))
 
 
 def duplicate_member_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evidence on whether later holders of an ID are its first holder again."""
+    """Evidence on whether later holders of an ID are its first holder again.
+
+    One row per later holder, for a person to decide on: equal birthday, mobile and email, and the
+    edit distance of the first names.
+    """
     return identity.duplicate_member_review(read_table(spark, data_dir, "members"))
 
 
 def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member's cluster of records that shared contacts tie together."""
+    """Every member's cluster of records that shared contacts tie together.
+
+    A shared email or mobile number links two records, and links chain without limit. A cluster is
+    named after its lowest member_id and is a candidate for merging.
+    """
     return identity.member_identity_clusters(read_table(spark, data_dir, "members"))
 
 
 def masked_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members without their personal data."""
+    """The members without their personal data.
+
+    Analysts can still join this to sales and group by birth year or email domain.
+    """
     return identity.masked_members(read_table(spark, data_dir, "members"))

@@ -1,6 +1,7 @@
 """Predicting which buying members will buy nothing in the coming period."""
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clubmart.functions.times import SECONDS_PER_DAY, seconds_between, utc
 from clubmart.scratch import materialize
+from clubmart.session import run_together
 
 RECENT_DAYS = (90, 180)
 REGULARISATION = 0.001
@@ -34,8 +36,11 @@ def predict_member_lapse(
     cutoff. Nothing from the cutoff on reaches the features or the labels that it learns from.
     """
     cutoff, period_end = utc(cutoff), utc(period_end)
-    training = materialize(_examples(purchases, members, cutoff - (period_end - cutoff), cutoff))
-    current = _examples(purchases, members, cutoff, period_end)
+    periods = (cutoff - (period_end - cutoff), cutoff), (cutoff, period_end)
+    training, current = run_together(
+        purchases.sparkSession,
+        [partial(materialize, _examples(purchases, members, *period)) for period in periods],
+    )
 
     examples, lapses = training.agg(F.count("*"), F.count_if("lapsed")).first()
     if 0 < lapses < examples:

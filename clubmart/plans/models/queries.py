@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubmart.plans.models import demand, lapse, recommendations, segments
 from clubmart.schemas import WAREHOUSE_TABLES
-from clubmart.scratch import materialize
 from clubmart.sources.tables import read_tables
 
 QUARTER_START, QUARTER_END = "2026-04-01", "2026-07-01"
@@ -16,7 +15,11 @@ log = logging.getLogger(__name__)
 
 
 def recommend_items(spark: SparkSession, data_dir: str, cutoff: str = QUARTER_START) -> DataFrame:
-    """Ten new items for every member who bought something before the cutoff."""
+    """Ten new items for every member who bought something before the cutoff.
+
+    They come from what members of similar taste bought. The hit rate on later purchases is logged
+    beside that of offering best sellers.
+    """
     tables = read_tables(spark, data_dir, *WAREHOUSE_TABLES)
     history, later = recommendations.split_history(*tables, cutoff)
     suggestions, hit_rates = recommendations.recommend_and_score(history, later)
@@ -27,22 +30,33 @@ def recommend_items(spark: SparkSession, data_dir: str, cutoff: str = QUARTER_ST
 def predict_member_lapse(
     spark: SparkSession, data_dir: str, cutoff: str = QUARTER_START, end: str = QUARTER_END
 ) -> DataFrame:
-    """Every buyer's chance of buying nothing in the quarter, and whether that came true."""
+    """Every buyer's chance of buying nothing in the quarter, and whether that came true.
+
+    It tells whom to win back before they are gone. The model sees nothing from the cutoff on.
+    """
     tables = read_tables(spark, data_dir, "purchases", "members")
-    predictions = materialize(lapse.predict_member_lapse(*tables, cutoff, end))
+    predictions = lapse.predict_member_lapse(*tables, cutoff, end)
     log.info("Lapse model: %s", lapse.lapse_quality(predictions))
     return predictions
 
 
 def segment_members(spark: SparkSession, data_dir: str, as_of: str = QUARTER_END) -> DataFrame:
-    """Every buyer in one of five segments."""
+    """Every buyer in one of five segments.
+
+    Segments group members by how recently, how often and how much they buy, for campaigns. Their
+    numbers mean nothing.
+    """
     return segments.segment_members(*read_tables(spark, data_dir, "purchases", "members"), as_of)
 
 
 def forecast_item_demand(
     spark: SparkSession, data_dir: str, start: str = FORECAST_START
 ) -> DataFrame:
-    """Every item's forecast for four weeks, beside its previous and actual sales."""
+    """Every item's forecast for four weeks, beside its previous and actual sales.
+
+    It guides stocking. The model sees only earlier sales, and its error is logged beside that of
+    repeating the last four weeks.
+    """
     tables = read_tables(spark, data_dir, "catalog_items", "purchases", "purchase_lines")
     forecasts = demand.forecast_item_demand(*tables, start)
     log.info("Demand forecast: %s", demand.forecast_error(forecasts))

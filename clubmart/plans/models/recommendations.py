@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clubmart.functions.amounts import or_zero
 from clubmart.functions.times import utc
 from clubmart.operators.joins import lookup
-from clubmart.operators.ordered import OrderedRows
+from clubmart.operators.ordered import OrderedRows, assign_surrogate_keys
 from clubmart.plans.sales.items import with_purchase
 from clubmart.scratch import materialize, scratch_table
 from clubmart.session import run_together
@@ -25,10 +25,10 @@ SUGGESTIONS = 10
 
 # Learning starts from this many arbitrary groups. Those that explain nobody best die out.
 TASTE_GROUPS = 32
-LEARNING_STEPS = 5
+LEARNING_STEPS = 4
 
-# Items are hashed into at most this many features, which bounds the size of the model.
-MAX_FEATURES = 1 << 16
+# Tastes are learned from this many of the most popular items, which bounds the size of the model.
+TELLING_ITEMS = 4096
 
 # A member with more items than this, such as a reseller, weighs no more than one with this many.
 FULL_WEIGHT_ITEMS = 30
@@ -63,65 +63,61 @@ def split_history(
     return history.drop("in_history"), later.drop("in_history")
 
 
-def recommend_items(history: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
+def item_popularity(history: DataFrame) -> DataFrame:
+    """Give each item its ``buyers`` and its ``overall_rank`` by them. Ties go to the lower id."""
+    counts, order = _buyers(history, "item_id"), [F.desc("buyers"), "item_id"]
+    return scratch_table(assign_surrogate_keys(counts, "overall_rank", order))
+
+
+def recommend_items(history: DataFrame, popularity: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """Suggest to each member the ``k`` items that are new to them and best liked in their group.
 
     The score is the item's number of buyers in the group. Its buyers overall add a fraction that
     breaks ties, and ranks the items that nobody in the group has bought.
     """
-    popularity = scratch_table(_buyers(history, "item_id"))
-    groups = learn_taste_groups(history, popularity.count())
-    in_group = _buyers(lookup(history, groups, "member_id"), "taste_group", "item_id")
+    groups = learn_taste_groups(history, popularity)
+    owned = lookup(history, groups, "member_id")
+    in_group = _buyers(owned, "taste_group", "item_id").withColumnRenamed("buyers", "in_group")
     live_groups = groups.agg(F.collect_set("taste_group")).scalar()
     score = or_zero("in_group") + F.col("buyers") / (F.col("buyers") + 1)
     scores = (
         popularity.withColumn("groups", live_groups)
         .select(F.explode("groups").alias("taste_group"), "item_id", "buyers")
-        .join(in_group.withColumnRenamed("buyers", "in_group"), ["taste_group", "item_id"], "left")
+        .join(in_group, ["taste_group", "item_id"], "left")
         .select("taste_group", "item_id", score.alias("score"))
     )
-    return _best_new_items(history, groups, scores, k)
-
-
-def recommend_popular_items(history: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
-    """Suggest to each member the ``k`` new items with most buyers: the baseline to beat."""
-    everyone = F.lit(0).alias("taste_group")
-    groups = history.groupBy("member_id").agg(everyone, F.count("*").alias("owned"))
-    scores = _buyers(history, "item_id").select(
-        everyone, "item_id", F.col("buyers").cast("double").alias("score")
-    )
-    return _best_new_items(history, groups, scores, k)
+    return _best_new_items(groups, owned, scores, k)
 
 
-def learn_taste_groups(history: DataFrame, item_count: int) -> DataFrame:
+def learn_taste_groups(history: DataFrame, popularity: DataFrame) -> DataFrame:
     """Give each member a taste_group, and count the items they have ``owned``.
 
     Each step fits a naive Bayes model to the present groups and moves every member to the group
     that makes their items most likely. The start is a hash of the member, so runs repeat exactly.
     """
-    owners = history.groupBy("member_id").agg(
-        F.count("*").alias("owned"),
-        F.collect_set(F.pmod(F.xxhash64("item_id"), F.lit(4 * MAX_FEATURES))).alias("terms"),
+    telling = popularity.where(F.col("overall_rank") <= TELLING_ITEMS)
+    owners = (
+        history.join(F.broadcast(telling), "item_id", "left")
+        .groupBy("member_id")
+        .agg(F.count("*").alias("owned"), F.collect_list("overall_rank").alias("terms"))
     )
-    start = F.pmod(F.xxhash64("member_id"), F.lit(TASTE_GROUPS))
-    if item_count == 0:
-        return owners.select("member_id", start.alias("taste_group"), "owned")
-
-    features = min(4 * item_count, MAX_FEATURES)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2 * TELLING_ITEMS)
     weight = F.least(F.lit(1.0), FULL_WEIGHT_ITEMS / F.col("owned"))
     vectors = materialize(hashing.transform(owners).drop("terms").withColumn("weight", weight))
-    learner = NaiveBayes(
-        labelCol="taste_group",
-        weightCol="weight",
-        smoothing=min(1.0, item_count / features),
-        probabilityCol="",
-        rawPredictionCol="",
-    )
+
+    start = F.pmod(F.xxhash64("member_id"), F.lit(TASTE_GROUPS))
     grouped = vectors.withColumn("taste_group", start)
-    for _ in range(LEARNING_STEPS):
-        moved = learner.fit(grouped).transform(vectors)
-        grouped = moved.withColumnRenamed("prediction", "taste_group")
+    if terms := telling.count():
+        learner = NaiveBayes(
+            labelCol="taste_group",
+            weightCol="weight",
+            smoothing=terms / hashing.getNumFeatures(),
+            probabilityCol="",
+            rawPredictionCol="",
+        )
+        for _ in range(LEARNING_STEPS):
+            moved = learner.fit(grouped).transform(vectors)
+            grouped = moved.withColumnRenamed("prediction", "taste_group")
     return scratch_table(grouped.select("member_id", F.col("taste_group").cast("int"), "owned"))
 
 
@@ -129,33 +125,43 @@ def recommend_and_score(
     history: DataFrame, later: DataFrame, k: int = SUGGESTIONS
 ) -> tuple[DataFrame, HitRates]:
     """Make suggestions from the history, and score them and the baseline on later purchases."""
-
-    def members_in(pairs: DataFrame) -> DataFrame:
-        return pairs.select("member_id").distinct()
-
-    def count_hits(offered: DataFrame) -> int:
-        return members_in(offered.join(later, ["member_id", "item_id"], "left_semi")).count()
+    popularity = item_popularity(history)
 
     def learn() -> tuple[DataFrame, int]:
-        offered = scratch_table(recommend_items(history, k))
-        return offered, count_hits(offered)
-
-    (suggestions, hits), baseline_hits, members = run_together(
-        history.sparkSession,
-        [
-            learn,
-            lambda: count_hits(recommend_popular_items(history, k)),
-            members_in(later).join(members_in(history), "member_id").count,
-        ],
+        offered = scratch_table(recommend_items(history, popularity, k))
+        bought = offered.join(later, ["member_id", "item_id"], "left_semi")
+        return offered, bought.select("member_id").distinct().count()
+
+    (suggestions, hits), (members, baseline_hits) = run_together(
+        history.sparkSession, [learn, lambda: _baseline(history, later, popularity, k)]
     )
     return suggestions, HitRates(members, hits, baseline_hits)
 
 
+def _baseline(history: DataFrame, later: DataFrame, popularity: DataFrame, k: int) -> Row:
+    """Count the members who can be scored, and the hits of offering the most popular new items.
+
+    That is a hit if a member's most popular later item is within ``k`` ranks, owned ones aside.
+    """
+    best_later = (
+        lookup(later, popularity, "item_id", "left")
+        .groupBy("member_id")
+        .agg(F.min("overall_rank").alias("best"))
+    )
+    return (
+        lookup(lookup(history, popularity, "item_id"), best_later, "member_id", probe=history)
+        .groupBy("member_id", "best")
+        .agg(F.expr("count_if(overall_rank < best)").alias("owned_above"))
+        .selectExpr("count(*)", f"count_if(best - owned_above <= {k})")
+        .first()
+    )
+
+
 def _buyers(pairs: DataFrame, *by: str) -> DataFrame:
     return pairs.groupBy(*by).agg(F.count("*").alias("buyers"))
 
 
-def _best_new_items(history: DataFrame, groups: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+def _best_new_items(groups: DataFrame, owned: DataFrame, scores: DataFrame, k: int) -> DataFrame:
     """Offer each member the items at the first ``k`` ranks of their group that they do not own."""
     by_score = OrderedRows.of(
         materialize(scores.withColumn("place", -F.col("score"))),
@@ -163,8 +169,7 @@ def _best_new_items(history: DataFrame, groups: DataFrame, scores: DataFrame, k:
         by=["taste_group"],
     )
     ranking = scratch_table(by_score.with_running_sums({"rank": F.lit(1)}).result().drop("place"))
-    owned = lookup(lookup(history, groups, "member_id"), ranking, ["taste_group", "item_id"])
-    free = _first_free_ranks(groups, owned, k)
+    free = _first_free_ranks(groups, lookup(owned, ranking, ["taste_group", "item_id"]), k)
     offers = free.select("member_id", "taste_group", F.posexplode("free").alias("index", "rank"))
 
     # The first ranks of a large group are the hot keys of the last join.

@@ -22,116 +22,192 @@ def _lines_and_catalog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def top_members_by_spending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten members who spent most."""
+    """The ten members who spent most.
+
+    Spending is the sum of stored totals, whatever their status. Namesakes who share a membership ID
+    stay apart, and ties go to the lower member_id.
+    """
     return spending.top_members_by_spending(*_purchases_and_members(spark, data_dir))
 
 
 def top_members_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All members who hold one of the ten highest totals."""
+    """All members who hold one of the ten highest totals.
+
+    Use this where cutting a tie would be unfair, such as for a prize. Equal totals share a rank.
+    """
     return spending.top_members_with_ties(*_purchases_and_members(spark, data_dir))
 
 
 def member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase count and total spending of every buying member."""
+    """Purchase count and total spending of every buying member.
+
+    Purchases of unknown members, and members without purchases, are left out.
+    """
     return spending.member_spend(*_purchases_and_members(spark, data_dir))
 
 
 def member_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase with the member who made it."""
+    """Every purchase with the member who made it.
+
+    The join is on member_id, so a shared membership ID never repeats a purchase.
+    """
     return spending.member_sales(*_purchases_and_members(spark, data_dir))
 
 
 def sales_in_period(
     spark: SparkSession, data_dir: str, start: str = PERIOD_START, end: str = PERIOD_END
 ) -> DataFrame:
-    """The purchases of one period with the member who made each."""
+    """The purchases of one period with the member who made each.
+
+    The start belongs to the period and the end does not, so adjacent periods add up.
+    """
     return spending.sales_in_period(*_purchases_and_members(spark, data_dir), start, end)
 
 
 def preview_member_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most recently recorded purchases."""
+    """The twenty most recently recorded purchases.
+
+    A quick look at the data before writing a query. Recent means the greatest transaction_id.
+    """
     return spending.preview_member_sales(*_purchases_and_members(spark, data_dir))
 
 
 def membership_status(spark: SparkSession, data_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
-    """Every member as active, lapsed or never having bought."""
+    """Every member as active, lapsed or never having bought.
+
+    Active members bought within 90 days before the given day. Recency, purchase count and spending
+    come along.
+    """
     return spending.membership_status(*_purchases_and_members(spark, data_dir), as_of)
 
 
 def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyers and revenue of each sign-up month in the months that follow."""
+    """Buyers and revenue of each sign-up month in the months that follow.
+
+    One row per cohort and months since sign-up with any sale. Retention is the share of the whole
+    cohort that bought then.
+    """
     return spending.member_cohort_retention(*_purchases_and_members(spark, data_dir))
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sales with seven-day and running revenue."""
+    """Daily sales with seven-day and running revenue.
+
+    One row per day from the first sale to the last, so a day without sales shows as zeros.
+    """
     return spending.daily_sales_trend(read_table(spark, data_dir, "purchases"))
 
 
 def top_items_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three items with the most units sold."""
+    """The three items with the most units sold.
+
+    Only catalogue items rank. Items that share a name stay apart, and ties go to the lower item_id.
+    """
     return items.top_items_by_units(*_lines_and_catalog(spark, data_dir))
 
 
 def top_items_by_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three items that are in the most purchases."""
+    """The three items that are in the most purchases.
+
+    Unlike the ranking by units, one bulk order cannot lift an item here.
+    """
     return items.top_items_by_baskets(*_lines_and_catalog(spark, data_dir))
 
 
 def line_item_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase line with its catalogue entry and amounts."""
+    """Every purchase line with its catalogue entry and amounts.
+
+    Amounts use the line's own sale-time values. Today's cost stands beside them for comparison.
+    """
     return items.line_item_details(*_lines_and_catalog(spark, data_dir))
 
 
 def sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue items that have sales history and so cannot be removed."""
+    """The catalogue items that have sales history and so cannot be removed.
+
+    One row per item, with its catalogue columns.
+    """
     return items.sold_items(*_lines_and_catalog(spark, data_dir))
 
 
 def item_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units, purchases and revenue of every catalogue item."""
+    """Units, purchases and revenue of every catalogue item.
+
+    Items that never sold have zeros. They are the ones that can be deleted.
+    """
     return items.item_sales_summary(*_lines_and_catalog(spark, data_dir))
 
 
 def item_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue ranked by revenue into classes A, B and C."""
+    """The catalogue ranked by revenue into classes A, B and C.
+
+    Class A makes the first 80% of revenue and class B the next 15%. Class C shows the sales team
+    what matters least.
+    """
     return items.item_revenue_classes(*_lines_and_catalog(spark, data_dir))
 
 
 def top_items_by_age_band(spark: SparkSession, data_dir: str, on: str = REPORT_DATE) -> DataFrame:
-    """The three best sellers of each ten-year age band."""
+    """The three best sellers of each ten-year age band.
+
+    Ages are completed years on the given day. Items rank by units, and their distinct buyers come
+    along.
+    """
     tables = read_tables(spark, data_dir, *WAREHOUSE_TABLES)
     return items.top_items_by_age_band(*tables, date.fromisoformat(on))
 
 
 def manufacturer_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by manufacturer and month, with subtotals and a grand total."""
+    """Sales by manufacturer and month, with subtotals and a grand total.
+
+    A null month marks a subtotal, and a null manufacturer too the grand total. Each level counts a
+    purchase once.
+    """
     tables = read_tables(spark, data_dir, "purchase_lines", "purchases", "catalog_items")
     return items.manufacturer_sales_rollup(*tables)
 
 
 def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price periods of every item, rebuilt from its sales."""
+    """The price periods of every item, rebuilt from its sales.
+
+    The catalogue holds only today's cost. A period is a run of sales at one price, and a price that
+    comes back starts a new one.
+    """
     return items.item_price_history(*read_tables(spark, data_dir, "purchase_lines", "purchases"))
 
 
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item pairs that share at least three purchases."""
+    """The item pairs that share at least three purchases.
+
+    A lift above 1 means that the two meet more often than chance would have it, which suggests a
+    bundle.
+    """
     return affinity.items_bought_together(read_table(spark, data_dir, "purchase_lines"))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All item sets that are frequently bought in one purchase."""
+    """All item sets that are frequently bought in one purchase.
+
+    A set is frequent if a thousandth of all baskets, and at least ten, hold all of it. Counts are
+    exact, and sets may have any size.
+    """
     return affinity.frequent_itemsets(read_table(spark, data_dir, "purchase_lines"))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated buyers per manufacturer and month, from stored sketches."""
+    """Estimated buyers per manufacturer and month, from stored sketches.
+
+    Distinct counts do not add up over months, but sketches do. The row with a null month covers all
+    months.
+    """
     tables = read_tables(spark, data_dir, "purchase_lines", "purchases", "catalog_items")
     stored = sketches.store_buyer_sketches(*tables, scratch_folder(spark, "buyer-sketches"))
     return sketches.distinct_buyers(stored)
 
 
 def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items that make up about half a percent or more of all units sold."""
+    """The items that make up about half a percent or more of all units sold.
+
+    One row per such item, with its units and the overall total.
+    """
     return sketches.heavy_items(read_table(spark, data_dir, "purchase_lines"))

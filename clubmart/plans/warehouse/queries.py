@@ -25,18 +25,28 @@ def _load_baskets(spark: SparkSession, data_dir: str) -> baskets.BasketLoad:
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded and refused rows per table, after building a new warehouse."""
+    """Loaded and refused rows per table, after building a new warehouse.
+
+    Four rows. A row is refused if it breaks a rule or points at a row that was not loaded, so a
+    refused purchase takes its lines with it.
+    """
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     return build.build_warehouse(warehouse, _by_name(spark, data_dir, WAREHOUSE_TABLES))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each warehouse table."""
+    """The size of each warehouse table.
+
+    One row per table, as a quick check after a load.
+    """
     return build.table_row_counts(_by_name(spark, data_dir, WAREHOUSE_TABLES))
 
 
 def run_analyst_sql(spark: SparkSession, data_dir: str, sql_file: str | None = None) -> DataFrame:
-    """The written result of an analyst's SQL file, by default the example beside this module."""
+    """The written result of an analyst's SQL file, by default the example beside this module.
+
+    The file holds one query that only reads. It sees the four warehouse tables by name.
+    """
     return analyst.run_analyst_sql(
         sandbox_warehouse(spark, data_dir, *WAREHOUSE_TABLES),
         sql_file or f"file:{EXAMPLE_SQL}",
@@ -45,72 +55,124 @@ def run_analyst_sql(spark: SparkSession, data_dir: str, sql_file: str | None = N
 
 
 def price_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged lines at today's catalogue cost and weight."""
+    """Staged lines at today's catalogue cost and weight.
+
+    A name that several manufacturers use gives a row for each, and an unknown name gives none.
+    Quantities are not judged here.
+    """
     return baskets.price_baskets(*read_tables(spark, data_dir, "basket_lines", "catalog_items"))
 
 
 def price_baskets_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged lines at the cost in force at their own moment."""
+    """Staged lines at the cost in force at their own moment.
+
+    That is the last valid correction up to the basket's time, named in change_id, or else the
+    catalogue's cost. It shows what the buyer saw when prices have moved since.
+    """
     tables = read_tables(spark, data_dir, "basket_lines", "catalog_items", "item_changes")
     return baskets.price_baskets_at_sale_time(*tables)
 
 
 def resolve_basket_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member that each staged basket is booked to."""
+    """The member that each staged basket is booked to.
+
+    One row per basket. Its candidates are the members who hold its ID: none means that it cannot be
+    loaded, and several that it may go to the wrong person.
+    """
     return baskets.resolve_basket_members(*read_tables(spark, data_dir, "basket_lines", "members"))
 
 
 def build_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the basket load: every basket's totals, and why it would be refused."""
+    """A dry run of the basket load: every basket's totals, and why it would be refused.
+
+    One row per basket with a known item. Nothing is written.
+    """
     matched = baskets.match_items(*read_tables(spark, data_dir, "basket_lines", "catalog_items"))
-    return baskets.build_transactions(matched, read_table(spark, data_dir, "members"))
+    totalled = baskets.build_transactions(matched, read_table(spark, data_dir, "members"))
+    return totalled.drop("checksum")
 
 
 def load_basket_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases that loading the staged baskets appends."""
+    """The purchases that loading the staged baskets appends.
+
+    Lines of unknown items are dropped first. Any other fault refuses the whole basket, so no
+    purchase is booked in part. New purchases are pending.
+    """
     return _load_baskets(spark, data_dir).purchases
 
 
 def snapshot_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase lines that loading the staged baskets appends."""
+    """The purchase lines that loading the staged baskets appends.
+
+    Each line copies the catalogue's price and weight, so later corrections cannot change what was
+    sold.
+    """
     return _load_baskets(spark, data_dir).lines
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing required values per column of the incoming writes."""
+    """Missing required values per column of the incoming writes.
+
+    One row per checked column. Which values an item change needs depends on its kind.
+    """
     return integrity.check_required_fields(_by_name(spark, data_dir))
 
 
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incoming rows that lack a required value."""
+    """The incoming rows that lack a required value.
+
+    One row per missing value, with the offending row as JSON, for the sender to fix.
+    """
     return integrity.missing_required_values(_by_name(spark, data_dir))
 
 
 def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broken value rules per column, stored and incoming."""
+    """Broken value rules per column, stored and incoming.
+
+    One row per checked column. The rules cover signs, the mobile format and statuses. A null breaks
+    none of them.
+    """
     return integrity.check_value_domains(_by_name(spark, data_dir))
 
 
 def out_of_domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored and incoming rows that break a value rule."""
+    """The stored and incoming rows that break a value rule.
+
+    One row per broken rule, with the offending row as JSON.
+    """
     return integrity.out_of_domain_values(_by_name(spark, data_dir))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats per primary and business key."""
+    """Repeats per primary and business key.
+
+    One row per key. Item names are checked over the catalogue and the waiting inserts together.
+    Rows with a null in the key are passed over.
+    """
     return integrity.check_unique_keys(_by_name(spark, data_dir))
 
 
 def repeated_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key values that several rows hold."""
+    """The key values that several rows hold.
+
+    One row per value, as JSON, with the number of its holders.
+    """
     return integrity.repeated_key_values(_by_name(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members, purchases and items that are pointed at but missing."""
+    """The members, purchases and items that are pointed at but missing.
+
+    One row per column and missing value, with the number of rows that point at it. The tables are
+    exported one by one, so such gaps do occur.
+    """
     return integrity.check_foreign_keys(_by_name(spark, data_dir))
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases whose stored totals disagree with their lines."""
+    """The purchases whose stored totals disagree with their lines.
+
+    Totals are stored for cheap reads and can drift. Any difference in price or weight counts.
+    Purchases without lines are not seen.
+    """
     return integrity.reconcile_totals(*read_tables(spark, data_dir, "purchases", "purchase_lines"))

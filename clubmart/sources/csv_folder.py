@@ -13,23 +13,24 @@ example by a rename, and stay unchanged afterwards.
 
 import posixpath
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from clubmart.functions.amounts import or_zero
+from clubmart.operators.frames import union_all
 from clubmart.operators.joins import lookup
 from clubmart.operators.skew import compacted, sized
 from clubmart.scratch import scratch_table
 from clubmart.sources import filesystem
-from clubmart.sources.objects import path_below, read_object_lines
-from clubmart.sources.tables import literal_table
+from clubmart.sources.objects import path_below, read_object_lines, read_objects, stream_objects
+from clubmart.sources.tables import file_stream, literal_table
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
-# Recursive lookup stops Spark from mistaking a subfolder for a partition of the data.
-_LISTING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+_NAMES = "*.csv"
+_LINES = {"format": "text", "pathGlobFilter": _NAMES, "recursiveFileLookup": True, "lineSep": "\n"}
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
@@ -45,13 +46,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-Reader = DataFrameReader | DataStreamReader
-
 
 class CsvFolder:
     """The CSV files of one folder, each known by its file_path: ``<folder name>/<file name>``.
 
-    Files whose name starts with a dot count only with ``dot_files``.
+    Files whose name starts with a dot count only with ``dot_files``. The folder is listed when it
+    is first read, so open it anew to see files that land later.
     """
 
     def __init__(
@@ -63,25 +63,28 @@ class CsvFolder:
     ):
         self.spark = spark
         self.folder = filesystem.qualified(spark, folder)
-        self._hidden_pattern = "[_.]*.csv" if dot_files else "_*.csv"
-        self._is_small = F.col("_metadata.file_size") <= whole_file_bytes
-        self._scanned_name = path_below(spark, self.folder, F.col("_metadata.file_path"))
+        self._hidden_pattern = f"[_.]{_NAMES}" if dot_files else f"_{_NAMES}"
+        self._is_small = F.col("size_bytes") <= whole_file_bytes
 
     def rows(self) -> DataFrame:
         """Read every header and data record, in the layout of ``parse_files``."""
-        rows = parse_files(self.small_files(self.spark.read))
-        lines = self.large_file_lines(self.spark.read)
+        parts = [parse_files(self._small_files(self._listed))]
+        if not self._listed.where(~self._is_small).isEmpty():
+            text = self.spark.read.load(self.folder, **_LINES)
+            parts.append(parse_lines(self._large_files(text)))
         if hidden := self.hidden_names():
-            lines = lines.union(self.hidden_file_lines(hidden))
-        return rows if lines.isEmpty() else rows.union(parse_lines(lines))
+            parts.append(parse_lines(self.hidden_file_lines(hidden)))
+        return union_all(parts)
 
-    def small_files(self, reader: Reader) -> DataFrame:
-        """Read or stream the small files, as input for ``parse_files``."""
-        return self._scan(reader, whole=True).drop("block")
+    def stream_small_files(self, files_per_batch: int) -> DataFrame:
+        """Stream the small files, each batch as input for ``parse_files``."""
+        files = stream_objects(self.spark, self.folder, _NAMES, files_per_batch)
+        return self._small_files(self._with_file_path(_visible(files)))
 
-    def large_file_lines(self, reader: Reader) -> DataFrame:
-        """Read or stream the large files, as input for ``parse_lines``."""
-        return self._scan(reader, whole=False)
+    def stream_large_files(self, files_per_batch: int) -> DataFrame:
+        """Stream the large files, each batch as input for ``parse_lines``."""
+        text = file_stream(self.spark, files_per_batch).load(self.folder, **_LINES)
+        return self._large_files(text)
 
     def hidden_names(self) -> list[str]:
         """Name the files that Spark's sources never deliver, because of their first character."""
@@ -90,18 +93,15 @@ class CsvFolder:
 
     def hidden_file_lines(self, names: Sequence[str]) -> DataFrame:
         """Read some of the ``hidden_names``, as input for ``parse_lines``."""
-        lines = read_object_lines(self.spark, self.folder, names)
-        return lines.select(self._file_path(F.col("object_path")), "block", "text")
+        lines = self._with_file_path(read_object_lines(self.spark, self.folder, names))
+        return lines.select("file_path", "block", "text")
 
     def files(self) -> DataFrame:
         """List the file_path of every file, empty ones included."""
-        uris = filesystem.input_files(self.spark.read.options(**_LISTING).text(self.folder))
-        listed = literal_table(self.spark, zip(uris), "uri string")
-        name = path_below(self.spark, self.folder, F.col("uri"))
-        names = listed.select(name.alias("name")).where(_is_scanned(F.col("name")))
-        if hidden := self.hidden_names():
-            names = names.union(literal_table(self.spark, zip(hidden), "name string"))
-        return names.select(self._file_path(F.col("name")))
+        uris = literal_table(self.spark, zip(filesystem.input_files(self._listed)), "uri string")
+        names = uris.select(path_below(self.spark, self.folder, F.col("uri")).alias("object_path"))
+        hidden = literal_table(self.spark, zip(self.hidden_names()), names.schema)
+        return self._with_file_path(_visible(names).union(hidden))
 
     def landing_times(self, arrivals: DataFrame | None = None) -> DataFrame:
         """List file_path and landed_at of every file.
@@ -116,10 +116,7 @@ class CsvFolder:
         return logged.withColumn("landed_at", F.coalesce("landed_at", unlogged))
 
     def _modification_times(self) -> DataFrame:
-        objects = self.spark.read.format("binaryFile").options(**_LISTING).load(self.folder)
-        scanned = objects.where(_is_scanned(self._scanned_name)).select(
-            self._file_path(self._scanned_name), F.unix_millis("modificationTime").alias("millis")
-        )
+        scanned = self._listed.select("file_path", F.unix_millis("modified_at").alias("millis"))
         # A scan passes over empty and hidden files, so these few are asked for one by one.
         parent = posixpath.dirname(self.folder)
         passed_over = [
@@ -129,16 +126,26 @@ class CsvFolder:
         times = scanned.union(literal_table(self.spark, passed_over, scanned.schema))
         return times.select("file_path", F.timestamp_millis("millis").alias("landed_at"))
 
-    def _file_path(self, name: Column) -> Column:
-        return F.concat(F.lit(f"{posixpath.basename(self.folder)}/"), name).alias("file_path")
+    @cached_property
+    def _listed(self) -> DataFrame:
+        return self._with_file_path(_visible(read_objects(self.spark, self.folder, _NAMES)))
+
+    def _with_file_path(self, files: DataFrame) -> DataFrame:
+        file_path = F.concat(F.lit(f"{posixpath.basename(self.folder)}/"), "object_path")
+        return files.withColumn("file_path", file_path).drop("object_path")
 
-    def _scan(self, reader: Reader, whole: bool) -> DataFrame:
-        text = reader.options(**_LISTING).text(self.folder, wholetext=whole, lineSep="\n")
-        return text.where((self._is_small == whole) & _is_scanned(self._scanned_name)).select(
-            self._file_path(self._scanned_name),
+    def _small_files(self, files: DataFrame) -> DataFrame:
+        return files.where(self._is_small).selectExpr("file_path", "string(content) AS text")
+
+    def _large_files(self, text: DataFrame) -> DataFrame:
+        lines = text.select(
+            path_below(self.spark, self.folder, F.col("_metadata.file_path")).alias("object_path"),
+            F.col("_metadata.file_size").alias("size_bytes"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("text"),
         )
+        large = self._with_file_path(_visible(lines).where(~self._is_small))
+        return large.select("file_path", "block", "text")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -149,7 +156,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     return _with_fields(
         compacted(files)
-        .select("file_path", F.regexp_extract_all("text", F.lit(_RECORD)).alias("records"))
+        .select("file_path", _records_in_text().alias("records"))
         .withColumn("header", _split_fields(F.get("records", 0)))
         .select("file_path", "header", F.posexplode_outer("records").alias("position", "record"))
     )
@@ -159,7 +166,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Turn all the lines of each file into the rows of ``parse_files``.
 
     A toggle is a line that opens or closes a quoted line break, so the lines from each odd toggle
-    to the next one form a record. This relies on quotes occurring in quoted fields only.
+    to the next one are joined up. A stray quote in an unquoted field is harmless by itself, but a
+    quoted line break after it would be taken for the end of a record.
     """
     lines = _with_running_toggles(lines)
     stands_alone = F.expr("toggle = 0 AND toggles % 2 = 0")
@@ -167,11 +175,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     joined_up = (
         lines.where(~stands_alone)
         .groupBy("file_path", F.expr("ceil(toggles / 2)"))
-        .agg(F.min("position").alias("position"), F.array_join(in_order, "\n").alias("text"))
+        .agg(F.min("position").alias("start"), F.array_join(in_order, "\n").alias("text"))
+        .select("file_path", "start", F.posexplode(_records_in_text()).alias("index", "record"))
+        .selectExpr("file_path", "start + index AS position", "record")
     )
-    columns = ("file_path", "position", F.regexp_replace("text", r"\r\z", "").alias("record"))
-    records = lines.where(stands_alone).select(*columns)
-    records = records.union(scratch_table(joined_up.select(*columns)))
+    without_line_end = F.regexp_replace("text", r"\r\z", "").alias("record")
+    records = lines.where(stands_alone).select("file_path", "position", without_line_end)
+    records = records.union(scratch_table(joined_up))
     headers = records.where("position = 0").select(
         "file_path", _split_fields(F.col("record")).alias("header")
     )
@@ -207,9 +217,13 @@ def read_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFr
     return reader.csv(folder, ", ".join(f"{name} string" for name in columns)).fillna("")
 
 
-def _is_scanned(name: Column) -> Column:
+def _visible(files: DataFrame) -> DataFrame:
     """Leave out files in subfolders, and the hidden files that are read separately."""
-    return ~name.rlike(r"\A_|/")
+    return files.where("NOT contains(object_path, '/') AND NOT startswith(object_path, '_')")
+
+
+def _records_in_text() -> Column:
+    return F.regexp_extract_all("text", F.lit(_RECORD))
 
 
 def _split_fields(record: Column) -> Column:

@@ -9,17 +9,20 @@ from io import BufferedReader
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from clubmart.operators.skew import spread
 from clubmart.sources import filesystem
-from clubmart.sources.tables import file_stream
+from clubmart.sources.tables import FILES_PER_BATCH, file_stream
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINE_BLOCK_BYTES = 8 * 1024 * 1024
 
+# Recursive lookup also stops Spark from mistaking a subfolder for a partition of the data.
 _BINARY_FILES = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length long, content binary",
@@ -43,21 +46,27 @@ def path_below(spark: SparkSession, folder: str, file_uri: Column) -> Column:
     return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Read every non-empty file under ``root``: object_path, modified_at, size_bytes, content."""
-    return _as_objects(spark.read.load(root, **_BINARY_FILES), root)
+def read_objects(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
+    """Read every non-empty file under ``root``: object_path, modified_at, size_bytes, content.
+
+    A file is opened only if it passes the filters on path and size and its content is asked for.
+    """
+    return _load_objects(spark.read, root, name_pattern)
 
 
-def stream_objects(spark: SparkSession, root: str) -> DataFrame:
+def stream_objects(
+    spark: SparkSession, root: str, name_pattern: str = "*", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream each file that appears under ``root`` once, in the layout of ``read_objects``."""
-    return _as_objects(file_stream(spark).load(root, **_BINARY_FILES), root)
+    return _load_objects(file_stream(spark, files_per_batch), root, name_pattern)
 
 
-def _as_objects(files: DataFrame, root: str) -> DataFrame:
+def _load_objects(reader: DataFrameReader | DataStreamReader, root: str, pattern: str) -> DataFrame:
+    files = reader.load(root, **_BINARY_FILES, pathGlobFilter=pattern)
     return files.select(
         path_below(files.sparkSession, root, F.col("_metadata.file_path")).alias("object_path"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
+        F.col("_metadata.file_size").alias("size_bytes"),
         "content",
     )
 
@@ -83,7 +92,7 @@ def write_objects(objects: DataFrame, root: str) -> int:
                     file.write(content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = objects.select("object_path", "content").mapInArrow(write, "files long")
+    written = spread(objects.select("object_path", "content")).mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0
 
 

@@ -41,6 +41,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read an input table as a stream."""
+    if not filesystem.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     # The braces make the path a glob, which a stream accepts for a single file too.
     path = table_path(data_dir, f"{{{name}}}")
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)

@@ -36,7 +36,6 @@ from clubmart.sources.csv_folder import (
 )
 from clubmart.sources.tables import (
     FILES_PER_BATCH,
-    file_stream,
     literal_table,
     read_partitions,
     read_stored,
@@ -95,10 +94,10 @@ class HourlyApplications:
             hours, gated, *_ = run_together(
                 self.spark,
                 [
-                    partial(self._expected_hours, folder, through),
+                    partial(self._expected_hours, through),
                     self._latest_verdicts().select("run_stamp", "batches").collect,
-                    partial(self._follow, folder, "small", folder.small_files, parse_files),
-                    partial(self._follow, folder, "large", folder.large_file_lines, parse_lines),
+                    partial(self._follow, "small", folder.stream_small_files, parse_files),
+                    partial(self._follow, "large", folder.stream_large_files, parse_lines),
                     partial(self._log_hidden_files, folder),
                 ],
             )
@@ -121,25 +120,24 @@ class HourlyApplications:
     def _log(self) -> str:
         return f"{self.output_dir}/_judged"
 
-    def _follow(self, folder: CsvFolder, name: str, open_files: Callable, parse: Step) -> None:
+    def _follow(self, name: str, open_stream: Callable[[int], DataFrame], parse: Step) -> None:
         def handle(text: DataFrame, batch_id: int) -> None:
             if not text.isEmpty():
-                self._log_batch(folder, parse(text), f"{name}-{batch_id}")
+                self._log_batch(parse(text), f"{name}-{batch_id}")
 
-        text = open_files(file_stream(self.spark, self.files_per_batch))
-        run_stream(text, handle, f"{self.output_dir}/_{name}_files")
+        run_stream(open_stream(self.files_per_batch), handle, f"{self.output_dir}/_{name}_files")
 
     def _log_hidden_files(self, folder: CsvFolder) -> None:
         """Log each file that no stream can deliver as a batch of its own, named after it."""
         for name in folder.hidden_names():
             batch = hashlib.sha256(name.encode()).hexdigest()
             if not self._batches_per_hour(batch):
-                self._log_batch(folder, parse_lines(folder.hidden_file_lines([name])), batch)
+                self._log_batch(parse_lines(folder.hidden_file_lines([name])), batch)
 
-    def _log_batch(self, folder: CsvFolder, csv_rows: DataFrame, batch: str) -> None:
+    def _log_batch(self, csv_rows: DataFrame, batch: str) -> None:
         """Log a batch's judged records in place of any earlier try at that batch."""
         raw = bind_applications(csv_rows, "file_path", "position")
-        landed = lookup(raw, sized(self._stamped_files(folder)), "file_path")
+        landed = lookup(raw, sized(self._stamped_files()), "file_path")
         columns = StructType.fromDDL(_JUDGED_SCHEMA).names
         judged = clean_applications(landed, self.rules).select(*columns)
         tagged = judged.withColumn("batch", F.lit(batch))
@@ -149,12 +147,12 @@ class HourlyApplications:
         logged = filesystem.matching(self.spark, self._log, f"run_stamp=*/batch={batch}")
         return Counter(path.split("/")[0].removeprefix("run_stamp=") for path in logged)
 
-    def _stamped_files(self, folder: CsvFolder) -> DataFrame:
-        hour = run_stamp(utc_hour("landed_at"))
-        return folder.landing_times(self.arrivals).withColumn("run_stamp", hour)
+    def _stamped_files(self) -> DataFrame:
+        landed = CsvFolder(self.spark, self.input_dir).landing_times(self.arrivals)
+        return landed.withColumn("run_stamp", run_stamp(utc_hour("landed_at")))
 
-    def _expected_hours(self, folder: CsvFolder, through: datetime | str | None) -> list[str]:
-        ends = self._stamped_files(folder).agg(F.min("run_stamp"), F.max("run_stamp")).first()
+    def _expected_hours(self, through: datetime | str | None) -> list[str]:
+        ends = self._stamped_files().agg(F.min("run_stamp"), F.max("run_stamp")).first()
         known = [moment_of(stamp) for stamp in (*ends, through and _hour_stamp(through)) if stamp]
         if not known:
             return []

@@ -28,7 +28,11 @@ def _upload_paths(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 def member_spend_stream(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:
-    """Each month's ten top spenders."""
+    """Each month's ten top spenders.
+
+    A purchase counts in the month of its sale however late it arrives, so a past month's board can
+    still change.
+    """
     job_dir, members = _job_dir(spark, job_dir), read_table(spark, data_dir, "members")
     sales.keep_leaderboard(stream_table(spark, data_dir, "purchases"), members, job_dir)
     return sales.LEADERBOARD.read(spark, job_dir)
@@ -37,7 +41,10 @@ def member_spend_stream(
 def trending_items_stream(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:
-    """The three most-ordered item names of every sliding six-hour window."""
+    """The three most-ordered item names of every sliding six-hour window.
+
+    A window starts every hour. Lines count by name as they were typed, before any basket is loaded.
+    """
     job_dir = _job_dir(spark, job_dir)
     sales.keep_trending_items(stream_table(spark, data_dir, "basket_lines"), job_dir)
     return sales.TRENDING_ITEMS.read(spark, job_dir)
@@ -46,7 +53,11 @@ def trending_items_stream(
 def basket_totals_stream(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:
-    """The lines, price and weight of every basket."""
+    """The lines, price and weight of every basket.
+
+    A basket's lines arrive apart and late, and its stored row grows with each. Lines that cannot be
+    priced are counted but add nothing.
+    """
     job_dir, catalog = _job_dir(spark, job_dir), read_table(spark, data_dir, "catalog_items")
     sales.keep_basket_totals(stream_table(spark, data_dir, "basket_lines"), catalog, job_dir)
     return sales.BASKET_TOTALS.read(spark, job_dir)
@@ -55,7 +66,10 @@ def basket_totals_stream(
 def fulfilment_status_stream(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:
-    """The latest status of every purchase that has an accepted update."""
+    """The latest status of every purchase that has an accepted update.
+
+    Updates come late, twice and out of order. The one issued last wins, whenever it arrives.
+    """
     job_dir, updates = _job_dir(spark, job_dir), stream_table(spark, data_dir, "purchase_updates")
     sales.keep_fulfilment_status(updates, read_table(spark, data_dir, "purchases"), job_dir)
     return sales.FULFILMENT_STATUS.read(spark, job_dir)
@@ -64,7 +78,11 @@ def fulfilment_status_stream(
 def denied_access_bursts_stream(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:
-    """The bursts of five or more denied requests by one user."""
+    """The bursts of five or more denied requests by one user.
+
+    A burst goes on while denials are at most ten minutes apart. A late request can join two bursts
+    into one.
+    """
     job_dir = _job_dir(spark, job_dir)
     changes = team_changes(read_table(spark, data_dir, "access_log"))
     access.keep_burst_alerts(stream_table(spark, data_dir, "access_log"), changes, job_dir)
@@ -74,7 +92,11 @@ def denied_access_bursts_stream(
 def merge_upload_streams(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:
-    """Every upload in the raw store, with its broker position and the checksum of its content."""
+    """Every upload in the raw store, with its broker position and the checksum of its content.
+
+    The API and the broker feed one store. A redelivered upload is kept once, and every version of
+    an object is kept.
+    """
     job_dir = _job_dir(spark, job_dir)
     images.merge_upload_streams(*_upload_paths(spark, data_dir), job_dir)
     stored = ImageStores(spark, job_dir).read("raw")
@@ -92,7 +114,11 @@ def merge_upload_streams(
 def image_ingest_stream(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:
-    """Every upload as processed, parked as a dead letter, or rejected."""
+    """Every upload as processed, parked as a dead letter, or rejected.
+
+    This is the whole image service: validate, land, process with retries and store by date. One row
+    per upload, as read back.
+    """
     job_dir = _job_dir(spark, job_dir)
     images.ingest_images(*_upload_paths(spark, data_dir), job_dir)
     return read_outcomes(ImageStores(spark, job_dir)).select(
@@ -110,7 +136,10 @@ def image_ingest_stream(
 def retained_image_aggregates(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:
-    """Daily upload totals per channel, from the reporting store."""
+    """Daily upload totals per channel, from the reporting store.
+
+    They hold nothing about single images, so they may outlive the purge.
+    """
     job_dir, uploads = _job_dir(spark, job_dir), stream_table(spark, data_dir, "image_uploads")
     images.keep_daily_uploads(uploads, f"{job_dir}/reporting", f"{job_dir}/progress")
     return images.DAILY_UPLOADS.read(spark, f"{job_dir}/reporting")
@@ -119,7 +148,10 @@ def retained_image_aggregates(
 def upload_latency_stream(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:
-    """Whether each upload was processed within a quarter of an hour, and how fast."""
+    """Whether each upload was processed within a quarter of an hour, and how fast.
+
+    Uploads and attempts are two streams, and either side may come first. One row per upload.
+    """
     job_dir, uploads = _job_dir(spark, job_dir), stream_table(spark, data_dir, "image_uploads")
     images.keep_upload_latency(uploads, stream_table(spark, data_dir, "image_attempts"), job_dir)
     return images.UPLOAD_LATENCY.read(spark, job_dir)

@@ -86,8 +86,10 @@ def test_binds_fields_by_the_last_column_of_that_name(spark, tmp_path):
     )
 
 
-def test_a_stray_quote_inside_a_field_is_ordinary_text(spark, tmp_path):
-    folder = CsvFolder(spark, write_files(tmp_path, {"a.csv": 'x,y\n5" disk,1\nplain,2\n'}))
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+def test_a_stray_quote_inside_a_field_is_ordinary_text(spark, tmp_path, whole_file_bytes):
+    files = write_files(tmp_path, {"a.csv": 'x,y\n5" disk,1\nplain,2\n'})
+    folder = CsvFolder(spark, files, whole_file_bytes)
     fields = data_records(folder.rows()).select("fields")
     assert_rows(fields, [(['5" disk', "1"],), (["plain", "2"],)])
 

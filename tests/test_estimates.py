@@ -115,13 +115,13 @@ def test_suggestions_are_new_ranked_and_beat_the_best_sellers(spark, data_dir):
 
 def test_a_member_who_owns_nearly_everything_is_offered_what_is_left(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "_RANKS_PER_BLOCK", 7)
-    owned = {1: range(30), 2: set(range(30)) - {3, 28}, 3: [0, 1, 5]}
+    owned = {1: range(30), 2: set(range(30)) - {3, 28}, 3: range(26)}
     pairs = [(member_id, item) for member_id, items in owned.items() for item in items]
     history = frame(spark, "member_id long, item_id long", pairs)
-    assert_rows(
-        recommendations.recommend_popular_items(history, k=3).drop("score"),
-        [(2, 1, 3), (2, 2, 28), (3, 1, 2), (3, 2, 4), (3, 3, 6)],
-    )
+    offers = recommendations.recommend_items(history, recommendations.item_popularity(history), k=4)
+    left = [(2, 3), (2, 28), (3, 26), (3, 27), (3, 28), (3, 29)]
+    assert_rows(offers.select("member_id", "item_id"), left)
+    assert_rows(offers.select("item_rank"), zip([1, 2, 1, 2, 3, 4]))
 
 
 def test_lapse_predictions_rank_well_are_calibrated_and_ignore_the_future(spark, data_dir):

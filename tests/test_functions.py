@@ -67,9 +67,9 @@ def test_only_ascii_letters_are_lowered(spark, samples):
 def test_birthdays_parse_in_four_formats_and_no_others(spark):
     unparsed = [
         *[None, "", "n/a", "19900405", "1990-02-30", "1900-02-29", "27/02/1974", "02-27-1974"],
-        *["0000-01-01", "90-04-05", "1990-001-05", "1990-04/05", "1990-04-05\n", "١٩٩٠-04-05"],
+        *["0000-01-01", "90-04-05", "1990-001-05", "1990-04/05", "1990-04-05\n1", "١٩٩٠-04-05"],
     ]
-    april_fifth = ["1990-04-05", "1990/4/5", "04/05/1990", "5-4-1990"]
+    april_fifth = ["1990-04-05", "1990/4/5", "04/05/1990", "5-4-1990", "\xa01990-04-05\n"]
     expected = {
         **dict.fromkeys(april_fifth, "19900405"),
         "29-02-2000": "20000229",
@@ -88,7 +88,7 @@ def test_birthdays_parse_in_four_formats_and_no_others(spark):
 def test_birthday_formats_can_be_replaced_but_must_be_complete(spark):
     dotted = evaluate(spark, lambda typed: birthdays.parse_birthday(typed, ["D.M.Y"]), ["5.4.1990"])
     assert dotted == {"5.4.1990": date(1990, 4, 5)}
-    with pytest.raises(ValueError, match="separator"):
+    with pytest.raises(ValueError, match="one D"):
         birthdays.parse_birthday(F.col("typed"), ["Y-M"])
 
 

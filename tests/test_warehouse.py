@@ -93,7 +93,8 @@ def test_baskets_load_once_with_frozen_lines_and_reasons(warehouse, stop_before_
         baskets.load_baskets(warehouse, staged).lines,
         [(71, 1, 1, "1.50", "0.010"), (72, 1, 2, "1.50", "0.010"), (72, 2, 1, *CATALOG[1][3:])],
     )
-    assert baskets.load_baskets(warehouse, staged).purchases.count() == 0
+    late_line = ("Li_1", "2026-07-01", "Safe", 1)
+    assert baskets.load_baskets(warehouse, [*staged, late_line]).purchases.count() == 0
     assert_rows(
         warehouse.read("purchases"),
         [
@@ -101,7 +102,7 @@ def test_baskets_load_once_with_frozen_lines_and_reasons(warehouse, stop_before_
             (72, 3, "2026-07-01", "10000000002.99", "80.020", "pending", None),
         ],
     )
-    reasons = ["missing_time", "unknown_member", "bad_quantity"]
+    reasons = ["missing_time", "unknown_member", "bad_quantity", "already_loaded"]
     reasons += ["ambiguous_item", "repeated_item", "total_overflow"]
     assert_rows(warehouse.read("quarantine/baskets").select("refusal"), zip(reasons))
     assert_rows(warehouse.read("quarantine/basket_lines"), [(*staged[2], "unknown_item")])
