@@ -12,19 +12,22 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
-def fill_gaps(series: DataFrame, period: str, step: timedelta) -> DataFrame:
-    """Add a row of nulls for each period that is missing between the first and the last."""
+def fill_gaps(series: DataFrame, period: str, step: timedelta, hold: bool = False) -> DataFrame:
+    """Add a row for each period that is missing between the first and the last.
+
+    Its values are null or, with ``hold``, those of the period before.
+    """
     following = F.lead(period).over(Window.orderBy(period))
     up_to_next = F.sequence(period, F.coalesce("_next", period), F.lit(step))
-    is_original = F.col("_period") == F.col(period)
+    has_values = F.lit(hold) | (F.col("_period") == F.col(period))
     measures = [name for name in series.columns if name != period]
     return (
         series.withColumn("_next", following)
         .withColumn("_period", F.explode(up_to_next))
-        .where(~F.col("_period").eqNullSafe(F.col("_next")))
+        .where("_period IS DISTINCT FROM _next")
         .select(
             F.col("_period").alias(period),
-            *(F.when(is_original, F.col(name)).alias(name) for name in measures),
+            *(F.when(has_values, F.col(name)).alias(name) for name in measures),
         )
     )
 

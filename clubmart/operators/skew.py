@@ -49,13 +49,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     min_probed = min(min_rows, _PROBED_ROWS_PER_HOT_KEY)
-    key_hash, probed = F.xxhash64(*keys), F.col("count")
+    key_hash, tasks = F.xxhash64(*keys), shuffle_partitions(spark)
 
-    probe = rows.select(*keys).sample(min_probed / min_rows, seed=0)
-    counts = probe.groupBy(key_hash.alias("key_hash")).count()
-    task_share = counts.agg(F.sum(probed) / shuffle_partitions(spark)).scalar()
-    hot = counts.where((probed >= min_probed) & (probed > task_share)).collect()
-    return key_hash.isin([key.key_hash for key in hot]) if hot else None
+    probe = rows.select(*keys).sample(min_probed / min_rows, seed=0).select(key_hash.alias("key"))
+    counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
+    task_share = counts.pop(None, 0) / tasks
+    hot = [key for key, count in counts.items() if count >= min_probed and count > task_share]
+    return key_hash.isin(hot) if hot else None
 
 
 def compacted(files: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ class QualityGateError(RuntimeError):
     """Batches were empty or had too few successes. ``failures`` holds their verdict rows."""
 
     def __init__(self, failures: list):
-        super().__init__(f"{len(failures)} batch(es) failed the quality gate: {failures}")
+        super().__init__(f"{len(failures)} batch(es) failed the gate. The latest: {failures[-3:]}")
         self.failures = failures
 
 

@@ -5,49 +5,45 @@ from pyspark.sql import functions as F
 
 from clubmart.functions.amounts import or_zero
 from clubmart.functions.times import hour_end, next_full_hour, seconds_between, utc_date, utc_hour
-from clubmart.operators.frames import fill_zeros
 from clubmart.operators.ordered import OrderedRows
 from clubmart.operators.periods import HOUR, fill_gaps, running_sum
-from clubmart.operators.ranking import top_per_group
 
 MAX_ATTEMPTS = 3
 ATTEMPT_ORDER = ["started_at", "attempt_id"]
 
 
-def _distinct_attempts(attempts: DataFrame, *columns: str) -> DataFrame:
+def _tries(attempts: DataFrame, max_attempts: int, *columns: str) -> DataFrame:
+    """Take each attempt once, and tell if it ``failed`` and if it ``parks`` its upload."""
     failed = (~F.col("outcome").eqNullSafe("ok")).alias("failed")
-    return attempts.select("upload_id", *ATTEMPT_ORDER, failed, *columns).distinct()
-
-
-def _parked(tries: DataFrame, max_attempts: int) -> DataFrame:
-    """Find the uploads whose first ``max_attempts`` tries all failed, and when the last began."""
+    tries = attempts.select("upload_id", *ATTEMPT_ORDER, failed, *columns).distinct()
+    parks = (F.col("attempt_no") == max_attempts) & (F.col("failure_no") == max_attempts)
     return (
-        top_per_group(tries, ["upload_id"], ATTEMPT_ORDER, max_attempts, "attempt_no")
-        .groupBy("upload_id")
-        .agg(F.count_if("failed").alias("failures"), F.max("started_at").alias("parked_at"))
-        .where(F.col("failures") == max_attempts)
-        .drop("failures")
+        OrderedRows.of(tries, ATTEMPT_ORDER, by=["upload_id"], probe=attempts)
+        .with_running_sums({"attempt_no": F.lit(1), "failure_no": F.col("failed").cast("int")})
+        .result()
+        .withColumn("parks", parks)
     )
 
 
 def upload_states(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Class each tried upload as 'processed', 'recovered', 'dead_letter' or 'retrying'."""
-    tries = _distinct_attempts(attempts, "error_text")
-    last_error = F.max_by("error_text", F.when(F.col("failed"), F.struct(*ATTEMPT_ORDER)))
-    totals = tries.groupBy("upload_id").agg(
-        F.count("*").alias("attempts"),
-        F.count_if("failed").alias("failures"),
-        last_error.alias("last_error"),
-    )
-    succeeded, parked = F.col("failures") < F.col("attempts"), F.isnotnull("parked_at")
+    succeeded, parked = ~F.bool_and("failed"), F.bool_or("parks")
     state = (
         F.when(succeeded & parked, "recovered")
         .when(succeeded, "processed")
         .when(parked, "dead_letter")
         .otherwise("retrying")
     )
-    return totals.join(_parked(tries, max_attempts), "upload_id", "left").select(
-        "upload_id", state.alias("state"), "attempts", "failures", "last_error"
+    last_error = F.max_by("error_text", F.when(F.col("failed"), F.col("attempt_no")))
+    return (
+        _tries(attempts, max_attempts, "error_text")
+        .groupBy("upload_id")
+        .agg(
+            state.alias("state"),
+            F.count("*").alias("attempts"),
+            F.count_if("failed").alias("failures"),
+            last_error.alias("last_error"),
+        )
     )
 
 
@@ -68,18 +64,16 @@ def dead_letter_split(
 
 def image_processing_health(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Give each hour's attempts, error rate and arrivals in the dead-letter store."""
-    tries = _distinct_attempts(attempts)
-    arrivals = (
-        _parked(tries, max_attempts)
-        .groupBy(utc_hour("parked_at").alias("hour_start"))
-        .agg(F.count("*").alias("dead_letter_arrivals"))
-    )
-    hours = tries.groupBy(utc_hour("started_at").alias("hour_start")).agg(
-        F.count("*").alias("attempts"),
-        F.count_if("failed").alias("failures"),
-        (F.count_if("failed") / F.count("*")).alias("error_rate"),
+    return (
+        _tries(attempts, max_attempts)
+        .groupBy(utc_hour("started_at").alias("hour_start"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if("failed").alias("failures"),
+            (F.count_if("failed") / F.count("*")).alias("error_rate"),
+            F.count_if("parks").alias("dead_letter_arrivals"),
+        )
     )
-    return fill_zeros(hours.join(arrivals, "hour_start", "left"), "dead_letter_arrivals")
 
 
 def image_queue_backlog(uploads: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -130,16 +124,12 @@ def _backlog_per_hour(spans: DataFrame) -> DataFrame:
     oldest = F.least(F.min("oldest_leaving").over(later), F.min("oldest_stuck").over(overall))
     waiting = running_sum(or_zero("entered") - or_zero("left"), "checked_at")
     first, last = hour_end(F.min("earliest").over(overall)), hour_end(F.max("latest").over(overall))
+    turns = hours.withColumns({"waiting": waiting, "oldest": oldest, "first": first, "last": last})
+    age = F.when(F.col("waiting") > 0, seconds_between("oldest", at))
     return (
-        fill_gaps(hours, "checked_at", HOUR)
-        .select(
-            at,
-            waiting.alias("waiting"),
-            F.when(waiting > 0, seconds_between(oldest, at)).alias("oldest_age_seconds"),
-            at.between(first, last).alias("in_range"),
-        )
-        .where("in_range")
-        .drop("in_range")
+        fill_gaps(turns.where(at <= F.col("last")), "checked_at", HOUR, hold=True)
+        .where(at >= F.col("first"))
+        .select(at, "waiting", age.alias("oldest_age_seconds"))
     )
 
 

@@ -90,7 +90,8 @@ class ImageStores:
         for name in routes:
             self._lay_out(name, {"key": key, "columns": columns})
         routed = placed.withColumn("store", first_reason(routes))
-        replace_partitions(routed, self.root, "store", "retained_date", "write")
+        has_images = "content" in records.columns
+        replace_partitions(routed, self.root, "store", "retained_date", "write", bulky=has_images)
 
     def _lay_out(self, name: str, layout: dict[str, str]) -> None:
         layout_file = f"{self.folder(name)}/{_LAYOUT_FILE}"

@@ -106,40 +106,28 @@ def manufacturer_sales_rollup(
 ) -> DataFrame:
     """Total sales by manufacturer and month, with manufacturer subtotals and a grand total.
 
-    Lines are first reduced to each purchase's share per manufacturer, plus one row for the purchase
-    as a whole. A purchase lies in one month, so from there on plain counts add up exactly.
+    The join already brings a purchase's lines together. Marking its first line, and its first of
+    each manufacturer, turns the distinct counts into plain ones that need no further shuffle.
     """
-    shares = (
-        lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id")
-        .groupingSets(
-            [["transaction_id", "manufacturer_name"], ["transaction_id"]],
-            "transaction_id",
-            "manufacturer_name",
-        )
-        .agg(F.sum("quantity").alias("units_sold"), F.sum(line_price()).alias("revenue"))
-    )
-    months = purchases.select("transaction_id", utc_month("transaction_ts").alias("sales_month"))
+    listed = lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id")
+    sales = with_purchase(listed, purchases, utc_month("transaction_ts").alias("sales_month"))
     monthly = (
-        lookup(shares, months, "transaction_id", probe=lines)
+        OrderedRows.of(sales, ["manufacturer_name"], by=["transaction_id"], probe=lines)
+        .with_last_before({"previous": F.col("manufacturer_name")})
+        .result()
         .groupBy("manufacturer_name", "sales_month")
         .agg(
-            F.sum("units_sold").alias("units_sold"),
-            F.count("*").alias("purchase_count"),
-            F.sum("revenue").alias("revenue"),
+            F.sum("quantity").alias("units_sold"),
+            F.expr("count_if(previous IS NULL)").alias("first_lines"),
+            F.expr("count_if(previous IS DISTINCT FROM manufacturer_name)").alias("purchases"),
+            F.sum(line_price()).alias("revenue"),
         )
     )
-    return (
-        monthly.groupingSets(
-            [["manufacturer_name", "sales_month"], ["manufacturer_name"]],
-            "manufacturer_name",
-            "sales_month",
-        )
-        .agg(
-            F.sum("units_sold").alias("units_sold"),
-            F.sum("purchase_count").alias("purchase_count"),
-            F.sum("revenue").cast("decimal(33,2)").alias("revenue"),
-        )
-        .where(F.isnotnull("manufacturer_name") | F.isnull("sales_month"))
+    overall = F.when(F.grouping("manufacturer_name") == 1, F.sum("first_lines"))
+    return monthly.rollup("manufacturer_name", "sales_month").agg(
+        F.sum("units_sold").alias("units_sold"),
+        overall.otherwise(F.sum("purchases")).alias("purchase_count"),
+        F.sum("revenue").cast("decimal(33,2)").alias("revenue"),
     )
 
 

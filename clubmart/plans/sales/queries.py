@@ -201,8 +201,9 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     months.
     """
     tables = read_tables(spark, data_dir, "purchase_lines", "purchases", "catalog_items")
-    stored = sketches.store_buyer_sketches(*tables, scratch_folder(spark, "buyer-sketches"))
-    return sketches.distinct_buyers(stored)
+    folder = scratch_folder(spark, "buyer-sketches")
+    sketches.store_buyer_sketches(*tables, folder)
+    return sketches.distinct_buyers(sketches.read_buyer_sketches(spark, folder))
 
 
 def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,27 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubmart.functions.times import utc_month
 from clubmart.operators.joins import lookup
 from clubmart.plans.sales.items import with_purchase
 from clubmart.scratch import materialize
+from clubmart.sources.tables import read_stored, replace_partitions
 
 # A sketch has 2 ** 14 registers, takes at most 16 kB and has a standard error of 0.8%.
 SKETCH_BITS = 14
+_SKETCH_SCHEMA = "manufacturer_name string, sales_month date, line_count long, sketch binary"
 
 
 def store_buyer_sketches(
     lines: DataFrame, purchases: DataFrame, catalog: DataFrame, folder: str
-) -> DataFrame:
-    """Write a HyperLogLog sketch of each manufacturer's monthly buyers to a new folder."""
+) -> None:
+    """Store a HyperLogLog sketch of each manufacturer's buyers for the months of ``purchases``.
+
+    Other months stay as they are, so a monthly run needs only that month's purchases.
+    """
     month = utc_month("transaction_ts").alias("sales_month")
     sales = lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id")
     sketches = (
@@ -28,8 +33,12 @@ def store_buyer_sketches(
             F.hll_sketch_agg("member_id", SKETCH_BITS).alias("sketch"),
         )
     )
-    sketches.sortWithinPartitions("sales_month").write.parquet(folder)
-    return lines.sparkSession.read.schema(sketches.schema).parquet(folder)
+    replace_partitions(sketches, folder, "sales_month")
+
+
+def read_buyer_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the sketches of all stored months."""
+    return read_stored(spark, folder, _SKETCH_SCHEMA)
 
 
 def distinct_buyers(

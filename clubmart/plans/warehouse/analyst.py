@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from clubmart.plans.catalog.changes import active_catalog
 from clubmart.sources import filesystem
 from clubmart.sources.warehouse import Warehouse
 
@@ -22,8 +23,11 @@ class NotAQueryError(ValueError):
 
 
 def open_to_sql(tables: Mapping[str, DataFrame]) -> None:
-    """Make each table a view of its session, under its name and its alias."""
-    for name, rows in tables.items():
+    """Make each table a view of its session, under its name and its alias.
+
+    The view ``active_items`` is the catalogue without its discontinued items.
+    """
+    for name, rows in {"active_items": active_catalog(tables["catalog_items"]), **tables}.items():
         rows.createOrReplaceTempView(name)
         if name in TABLE_ALIASES and TABLE_ALIASES[name] not in tables:
             rows.createOrReplaceTempView(TABLE_ALIASES[name])

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip their sort where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job of many steps, and a stream in every batch, would otherwise compile its code again.
@@ -56,7 +58,10 @@ def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(copy_context().run, in_same_job_group(one)) for one in actions]
+        # Every action gets its own copy of the caller's job group and scratch folder.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

@@ -28,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.getFileStatus(location).isFile()
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Return the length of a file."""
+    store, location = _locate(spark, path)
+    return store.getFileStatus(location).getLen()
+
+
 def modified_millis(spark: SparkSession, path: str) -> int:
     """Return when a file was last written, in milliseconds since 1970."""
     store, location = _locate(spark, path)

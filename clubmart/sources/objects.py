@@ -3,7 +3,6 @@
 import posixpath
 import sys
 from collections.abc import Iterator, Sequence
-from functools import partial
 from io import BufferedReader
 
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clubmart.operators.skew import spread
 from clubmart.sources import filesystem
-from clubmart.sources.tables import FILES_PER_BATCH, file_stream
+from clubmart.sources.tables import FILES_PER_BATCH, file_stream, literal_table
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -99,20 +98,34 @@ def write_objects(objects: DataFrame, root: str) -> int:
 def read_object_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """Read the lines of text files that Spark's own sources would pass over as hidden.
 
-    Gives object_path, block and text. The lines of a block come in file order.
+    Gives object_path, block and text. A block is the lines that start in one range of bytes. They
+    come in file order, and each block may be read by another task.
     """
-    folder = filesystem.qualified(spark, root)
+    folder, block_bytes = filesystem.qualified(spark, root), LINE_BLOCK_BYTES
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = _open_folder(folder)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with BufferedReader(store.open_input_stream(path, compression=None)) as file:
-                blocks = iter(partial(file.readlines, LINE_BLOCK_BYTES), [])
-                for block, lines in enumerate(blocks):
-                    texts = [line.removesuffix(b"\n").decode(errors="replace") for line in lines]
-                    row = {"object_path": path, "block": block, "lines": texts}
-                    yield pa.RecordBatch.from_pylist([row])
-
-    files = spark.createDataFrame([(path,) for path in paths], "path string")
-    blocks = files.mapInArrow(read, "object_path string, block long, lines array<string>")
-    return blocks.select("object_path", "block", F.explode("lines").alias("text"))
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            with BufferedReader(store.open_input_file(block["object_path"])) as file:
+                if lines := _lines_starting_in(file, block["block"], block_bytes):
+                    yield pa.RecordBatch.from_pylist([{**block, "lines": lines}])
+
+    sizes = {path: filesystem.size_bytes(spark, f"{folder}/{path}") for path in paths}
+    starts = [(path, start) for path in paths for start in range(0, sizes[path], block_bytes)]
+    return (
+        literal_table(spark, starts, "object_path string, block long")
+        .mapInArrow(read, "object_path string, block long, lines array<string>")
+        .select("object_path", "block", F.explode("lines").alias("text"))
+    )
+
+
+def _lines_starting_in(file: BufferedReader, start: int, length: int) -> list[str]:
+    if start:
+        file.seek(start - 1)
+        file.readline()
+    text = file.read(max(0, start + length - file.tell()))
+    if not text:
+        return []
+    if not text.endswith(b"\n"):
+        text += file.readline()
+    return text.removesuffix(b"\n").decode(errors="replace").split("\n")

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -77,34 +77,40 @@ class HourlyApplications:
     def run_scheduled(self, hour: datetime | str, warehouse: Warehouse | None = None) -> None:
         """Do the run for ``hour`` and, given a warehouse, make members of the passed hours.
 
-        Raises ``QualityGateError`` if that hour or another newly written one failed. The error
+        Raises ``QualityGateError`` if that hour or another newly gated one failed. The error
         comes after everything is written, so it holds no other hour back.
         """
-        written = onboard_members(self, warehouse, hour) if warehouse else self.catch_up(hour)
-        checked = F.col("run_stamp").isin(*written, _hour_stamp(hour))
-        quality.enforce_gate(self.verdicts().where(checked))
+        gated = onboard_members(self, warehouse, hour) if warehouse else self.catch_up(hour)
+        hours = literal_table(self.spark, zip(gated), "run_stamp string")
+        quality.enforce_gate(self.verdicts().join(hours, "run_stamp"))
 
-    def catch_up(self, through: datetime | str | None = None) -> list[str]:
-        """Process all new files, and return the stamps of the hours that were written.
+    def catch_up(self, hour: datetime | str | None = None) -> list[str]:
+        """Process all new files, and return the stamps of the hours that were gated.
 
-        Hours without files, up to the last file or to ``through``, get header-only outputs.
+        A given ``hour`` is written and gated even if it has no new file. Other hours without files
+        get a verdict only, so one file with an ancient time does not fill the disk with folders.
         """
         folder = CsvFolder(self.spark, self.input_dir, self.whole_file_bytes)
         with few_listing_tasks(self.spark):
-            hours, gated, *_ = run_together(
+            with_files, gated, *_ = run_together(
                 self.spark,
                 [
-                    partial(self._expected_hours, through),
+                    self._hours_with_files,
                     self._latest_verdicts().select("run_stamp", "batches").collect,
                     partial(self._follow, "small", folder.stream_small_files, parse_files),
                     partial(self._follow, "large", folder.stream_large_files, parse_lines),
                     partial(self._log_hidden_files, folder),
                 ],
             )
-        batches = dict.fromkeys(hours, 0) | self._batches_per_hour()
-        due = dict(sorted(batches.items() - set(gated)))
+        asked, batches = {_hour_stamp(hour)} if hour else set(), self._batches_per_hour()
+        with_outputs, gated_after = {*with_files, *batches, *asked}, dict(gated)
+        due = {
+            stamp: batches[stamp]
+            for stamp in _hours_spanned(with_outputs)
+            if stamp in asked or gated_after.get(stamp) != batches[stamp]
+        }
         if due:
-            self._publish(due)
+            self._publish(due, with_outputs.intersection(due))
         return list(due)
 
     def verdicts(self) -> DataFrame:
@@ -151,16 +157,12 @@ class HourlyApplications:
         landed = CsvFolder(self.spark, self.input_dir).landing_times(self.arrivals)
         return landed.withColumn("run_stamp", run_stamp(utc_hour("landed_at")))
 
-    def _expected_hours(self, through: datetime | str | None) -> list[str]:
-        ends = self._stamped_files().agg(F.min("run_stamp"), F.max("run_stamp")).first()
-        known = [moment_of(stamp) for stamp in (*ends, through and _hour_stamp(through)) if stamp]
-        if not known:
-            return []
-        count = (max(known) - min(known)) // HOUR + 1
-        return [stamp_of(min(known) + step * HOUR) for step in range(count)]
+    def _hours_with_files(self) -> list[str]:
+        hours = self._stamped_files().select("run_stamp").distinct()
+        return [stamp for (stamp,) in hours.collect()]
 
-    def _publish(self, batches: Mapping[str, int]) -> None:
-        """Write both outputs of each hour, and only then record its verdict."""
+    def _publish(self, batches: Mapping[str, int], with_outputs: Collection[str]) -> None:
+        """Write the due outputs first, and only then the verdicts of all hours in ``batches``."""
         records = self.judged_records([stamp for stamp, count in batches.items() if count])
         outputs = {outcome: as_written(records, outcome, "run_stamp") for outcome in OUTCOMES}
 
@@ -168,7 +170,7 @@ class HourlyApplications:
             rows = outputs[outcome].where(f"run_stamp = '{stamp}'").drop("run_stamp")
             write_csv(rows, outcome_folder(self.output_dir, outcome, stamp))
 
-        writes = [partial(write, stamp, outcome) for stamp in batches for outcome in OUTCOMES]
+        writes = [partial(write, stamp, outcome) for stamp in with_outputs for outcome in OUTCOMES]
         per_hour = quality.outcome_counts(records, "run_stamp")
         counted, *_ = run_together(self.spark, [per_hour.collect, *writes])
         counts = {stamp: both for stamp, *both in counted}
@@ -187,22 +189,29 @@ def _hour_stamp(moment: datetime | str) -> str:
     return stamp_of(utc(moment).replace(minute=0, second=0, microsecond=0))
 
 
+def _hours_spanned(stamps: Collection[str]) -> list[str]:
+    if not stamps:
+        return []
+    first, last = moment_of(min(stamps)), moment_of(max(stamps))
+    return [stamp_of(first + step * HOUR) for step in range((last - first) // HOUR + 1)]
+
+
 def onboard_members(
-    hourly: HourlyApplications, warehouse: Warehouse, through: datetime | str | None = None
+    hourly: HourlyApplications, warehouse: Warehouse, hour: datetime | str | None = None
 ) -> list[str]:
     """Catch up on the landing folder, then make members of the successes of every passed hour.
 
     The files behind the new members are recorded in the same release, so no hour is loaded twice,
-    and a late file adds only its own people. Returns the stamps that ``catch_up`` wrote.
+    and a late file adds only its own people. Returns the stamps that ``catch_up`` gated.
     """
-    written = hourly.catch_up(through)
+    gated = hourly.catch_up(hour)
     with warehouse.release() as release:
         ledger = release.read(ONBOARDED_FILES, _ONBOARDED_FILES_SCHEMA)
         loaded = ledger.groupBy("run_stamp").agg(F.sum("members").alias("successful"))
         passed = hourly.verdicts().where(F.col("verdict") == quality.PASSED)
         due = passed.join(loaded, ["run_stamp", "successful"], "left_anti").collect()
         if due:
-            successes = hourly.judged_records([hour.run_stamp for hour in due]).where("success")
+            successes = hourly.judged_records([row.run_stamp for row in due]).where("success")
             people = lookup(successes, ledger.select("file_path"), "file_path", "left_anti")
             typed = people.withColumns(
                 {
@@ -213,4 +222,4 @@ def onboard_members(
             added = append_members(release, typed, ["landed_at", "file_path", "position"])
             per_file = added.groupBy("run_stamp", "file_path").agg(F.count("*").alias("members"))
             release.append(ONBOARDED_FILES, per_file)
-    return written
+    return gated

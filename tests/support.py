@@ -1,8 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -104,9 +103,7 @@ def files_under(folder):
 
 def plan_of(result):
     """Return the physical plan of a DataFrame as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _plain(value):

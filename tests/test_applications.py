@@ -131,7 +131,7 @@ def test_hourly_runs_resume_take_late_files_and_report_failed_hours(spark, tmp_p
     with pytest.raises(quality.QualityGateError) as failed:
         job.run_scheduled("2026-07-05 04:00")
     assert [hour.verdict for hour in failed.value.failures] == ["empty", "low_ratio", "empty"]
-    assert written(out, "successful", "20260705_020000") == (cleaning.SUCCESSFUL_FIELDS, [])
+    assert written(out, "successful", "20260705_040000") == (cleaning.SUCCESSFUL_FIELDS, [])
 
     land(landing, "_late.csv", HEADER + ADA, "01:30")
     job.run_scheduled("2026-07-05 01:00")
@@ -148,6 +148,14 @@ def test_hourly_runs_resume_take_late_files_and_report_failed_hours(spark, tmp_p
     )
 
 
+def test_a_file_from_last_year_makes_verdicts_but_no_folders_for_the_gap(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    land(landing, "old.csv", HEADER + ADA, "00:00")
+    job = HourlyApplications(spark, landing, str(tmp_path))
+    assert len(job.catch_up("2027-07-04 23:00")) == job.verdicts().count() == 365 * 24
+    assert len(list(tmp_path.glob("successful/*"))) == 2
+
+
 def test_onboarding_loads_each_passed_hour_once(spark, tmp_path, warehouse, stop_before_publishing):
     landing = str(tmp_path / "in")
     land(landing, "a.csv", HEADER + ADA, "02:10")

@@ -9,6 +9,7 @@ import pytest
 from clubmart import cli
 from clubmart.functions.times import utc
 from clubmart.plans.images.stores import ImageStores
+from clubmart.queries import QUERIES
 from tests.support import run_sql, write_files
 
 
@@ -24,6 +25,14 @@ def run(spark, capsys, tmp_path, small_data_dir):
     return run_command
 
 
+def test_every_query_explains_itself(capsys):
+    parser = cli.build_parser()
+    for words in [[], ["query"], *(["query", name] for name in QUERIES)]:
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([*words, "--help"])
+        assert " ".join(["usage: clubmart", *words]) in capsys.readouterr().out
+
+
 def test_applications_become_members_and_an_empty_hour_fails(run, tmp_path):
     text = "name,email,date_of_birth,mobile_no\nAda Tan,ada@x.com,1990/01/05,01234567\n"
     write_files(tmp_path / "in", {"a.csv": text})

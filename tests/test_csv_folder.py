@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from clubmart.functions.times import utc
+from clubmart.sources import objects
 from clubmart.sources.csv_folder import (
     WHOLE_FILE_BYTES,
     CsvFolder,
@@ -38,7 +39,8 @@ def awkward_file(chance, records):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 300, 0])
-def test_reads_what_the_standard_parser_reads(spark, tmp_path, whole_file_bytes):
+def test_reads_what_the_standard_parser_reads(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(objects, "LINE_BLOCK_BYTES", 7)
     chance = random.Random(1)
     files = {f"{n}.csv": awkward_file(chance, chance.choice([1, 5, 200])) for n in range(12)}
     files["_underscore.csv"] = awkward_file(chance, 50)

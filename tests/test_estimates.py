@@ -43,9 +43,11 @@ def test_estimated_buyers_are_within_five_percent(spark, folder):
 
 
 def test_stored_sketches_combine_over_any_months(spark, data_dir, tmp_path):
-    tables = read_tables(spark, data_dir, "purchase_lines", "purchases", "catalog_items")
-    sketches.store_buyer_sketches(*tables, f"{tmp_path}/sketches")
-    stored = spark.read.parquet(f"{tmp_path}/sketches")
+    catalog, purchases, lines = read_tables(spark, data_dir, *WAREHOUSE_TABLES[1:])
+    is_old = F.col("transaction_ts") < utc("2026-03-01")
+    for months in (is_old, ~is_old, ~is_old):
+        sketches.store_buyer_sketches(lines, purchases.where(months), catalog, str(tmp_path))
+    stored = sketches.read_buyer_sketches(spark, str(tmp_path))
     quarter = sketches.distinct_buyers(stored, date(2026, 1, 1), date(2026, 3, 1))
     assert_close_to_true_buyers(quarter, data_dir, f"{MONTH} BETWEEN '2026-01-01' AND '2026-03-01'")
 

@@ -1,5 +1,6 @@
 """Releases of the warehouse, scratch space and binary objects."""
 
+import threading
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -10,6 +11,7 @@ from clubmart import scratch
 from clubmart.session import default_setting, run_together
 from clubmart.sources import filesystem
 from clubmart.sources.objects import read_objects, stream_objects, write_objects
+from clubmart.sources.tables import stream_table
 from clubmart.streaming.incremental import run_stream
 from tests.support import (
     Stopped,
@@ -106,6 +108,22 @@ def test_a_default_setting_yields_to_the_sessions_own(spark):
     assert spark.conf.get(name, None) is None
 
 
+def test_actions_side_by_side_keep_their_job_properties_apart(spark):
+    context, both_set = spark.sparkContext, threading.Barrier(2)
+
+    def label(name):
+        context.setLocalProperty("label", name)
+        both_set.wait(timeout=60)
+        return context.getLocalProperty("label")
+
+    assert run_together(spark, [lambda: label("a"), lambda: label("b")]) == ["a", "b"]
+
+
+def test_a_stream_on_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), "purchases")
+
+
 def test_objects_come_back_byte_for_byte(spark, tmp_path):
     objects = [("a.bin", b"\x00\xff"), ("x y/50%+é/b.gz", b"not zipped"), ("k=v/c", b"\n")]
     root = str(tmp_path / "my objects")

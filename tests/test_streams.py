@@ -1,5 +1,6 @@
 """Streams give the batch result however rows are batched, delayed, repeated or replayed."""
 
+import queue
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,8 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clubmart.sources.tables import stream_table
 from clubmart.streaming import duckdb_sql, incremental, queries, sales
-from tests.support import Stopped, assert_matches_sql, assert_rows, files_under, frame, stop
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    files_under,
+    frame,
+    purchase,
+    stop,
+)
 
 STREAMED_TABLES = {
     "member_spend_stream": ["purchases"],
@@ -75,6 +86,32 @@ def test_every_update_is_either_accepted_or_quarantined(spark, runs, awkward_dir
     assert accepted + sales.refused_updates(spark, job_dir).count() == len(update_ids)
 
 
+def test_with_an_interval_a_stream_keeps_running_and_takes_a_few_files_at_a_time(spark, tmp_path):
+    folder, seen = tmp_path / "purchases.parquet", queue.Queue()
+    folder.mkdir()
+
+    def land(number):
+        pq.write_table(arrow_table("purchases", [purchase(number)]), tmp_path / "draft")
+        (tmp_path / "draft").rename(folder / f"{number}.parquet")
+
+    def handle(batch, _):
+        seen.put(batch.count())
+
+    land(1)
+    land(2)
+    session = spark.newSession()
+    rows = stream_table(session, str(tmp_path), "purchases", files_per_batch=1)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(incremental.run_stream, rows, handle, f"{tmp_path}/job", "1 second")
+        try:
+            assert [seen.get(timeout=120), seen.get(timeout=120)] == [1, 1]
+            land(3)
+            assert seen.get(timeout=120) == 1 and not running.done()
+        finally:
+            for query in session.streams.active:
+                query.stop()
+
+
 def test_a_batch_that_stops_while_replacing_its_dates_is_mended_by_its_replay(
     spark, tmp_path, monkeypatch
 ):

@@ -139,7 +139,7 @@ def test_an_analysts_file_runs_on_the_tables_under_either_name(tmp_path, warehou
     fill(warehouse, members=[member(1)], purchases=[purchase(1), purchase(2, price="0.10")])
     sql = """-- Who has spent what?
         WITH spent AS (SELECT member_id, sum(total_price) AS total FROM transactions GROUP BY 1)
-        SELECT membership_id, total, (SELECT count(*) FROM items)
+        SELECT membership_id, total, (SELECT count(*) FROM active_items)
         FROM spent JOIN members USING (member_id);
         -- SELECT 'a variant';
     """
