@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from clubmart.functions.amounts import or_zero
 from clubmart.functions.times import utc
 from clubmart.operators.joins import flag_matches, lookup
-from clubmart.operators.skew import sized
+from clubmart.operators.sizes import sized
 
 # As a default value, this stands for the time of the load.
 LOAD_TIME = object()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.operators.constraints import repeated_keys
-from clubmart.operators.skew import fits_broadcast, reads_little, sized
+from clubmart.operators.sizes import fits_broadcast, reads_little, sized
 
 
 def without_copies(rows: DataFrame, key: str) -> DataFrame:

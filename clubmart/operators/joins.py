@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.operators.ordered import OrderedRows
-from clubmart.operators.skew import fits_broadcast, hot_keys
+from clubmart.operators.sizes import fits_broadcast
+from clubmart.operators.skew import hot_keys
 from clubmart.session import shuffle_partitions
 
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")

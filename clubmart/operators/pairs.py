@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clubmart.functions.amounts import or_zero
 from clubmart.operators.joins import lookup
 from clubmart.operators.ranking import top_per_group
-from clubmart.operators.skew import sized
+from clubmart.operators.sizes import sized
 from clubmart.scratch import materialize, scratch_table
 from clubmart.session import shuffle_partitions
 

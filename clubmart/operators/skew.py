@@ -1,11 +1,11 @@
-"""Checks of size and skew. They choose between plans and never change a result."""
+"""The probe that finds hot keys. It chooses between plans and never changes a result."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubmart.scratch import scratch_table
+from clubmart.operators.sizes import reads_little
 from clubmart.session import shuffle_partitions
 
 # A key with fewer rows than this setting is left to one task, whatever its share of the data.
@@ -15,29 +15,6 @@ HOT_KEY_ROWS = 100_000
 # The probe for hot keys sees about this many rows of a key that is just hot.
 _PROBED_ROWS_PER_HOT_KEY = 200
 
-_MIN_TASK_BYTES = 8 * 1024 * 1024
-_SMALL_WRITE_TASKS = 32
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Check Spark's size estimate of ``table`` against the session's broadcast threshold."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_threshold(table)
-
-
-def reads_little(rows: DataFrame) -> bool:
-    """Tell whether all the input of ``rows`` together is within the broadcast threshold."""
-    return _input_bytes(rows) <= _broadcast_threshold(rows)
-
-
-def sized(table: DataFrame) -> DataFrame:
-    """Let joins with a derived table be planned on its real size, by storing it if need be.
-
-    Spark estimates a filter or an aggregate to be as large as its input. For a table that is
-    usually small, knowing better spares the other side of the join a shuffle.
-    """
-    return table if fits_broadcast(table) else scratch_table(table.hint("rebalance"))
-
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Build a test for the keys that hold more than one task's share of the rows, if any do.
@@ -53,42 +30,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     probe = rows.select(*keys).sample(min_probed / min_rows, seed=0).select(key_hash.alias("key"))
     counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
+    # The rollup's total has a null key, which no hash is.
     task_share = counts.pop(None, 0) / tasks
     hot = [key for key, count in counts.items() if count >= min_probed and count > task_share]
     return key_hash.isin(hot) if hot else None
-
-
-def compacted(files: DataFrame) -> DataFrame:
-    """Even out a scan of tiny files, for which Spark makes a task of every few dozen.
-
-    All later steps then run in fewer, fuller tasks and write fewer files.
-    """
-    is_scattered = _input_bytes(files) < _MIN_TASK_BYTES * files.rdd.getNumPartitions()
-    return files.hint("rebalance") if is_scattered else files
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a small input, which few tasks would read, out for slow per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _input_bytes(rows) < _MIN_TASK_BYTES * cores else rows
-
-
-def clustered(rows: DataFrame, columns: Sequence[str], shuffle_large: bool = True) -> DataFrame:
-    """Arrange rows for a partitioned write: one file for a small partition, many for a large one.
-
-    Turn ``shuffle_large`` off for rows that are bulky or already come roughly in partition order.
-    """
-    if reads_little(rows):
-        # Opening the files takes longer than filling them, so several tasks share that work.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(min(cores, _SMALL_WRITE_TASKS), *columns)
-    return rows.hint("rebalance", *columns) if shuffle_large else rows
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))

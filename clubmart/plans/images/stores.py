@@ -16,7 +16,7 @@ from clubmart.functions.times import utc_date
 from clubmart.operators.constraints import first_reason
 from clubmart.operators.frames import union_all
 from clubmart.operators.joins import lookup
-from clubmart.operators.skew import sized
+from clubmart.operators.sizes import sized
 from clubmart.scratch import scratch_table
 from clubmart.sources import filesystem
 from clubmart.sources.tables import partitions_of, read_partitions, replace_partitions

@@ -15,6 +15,7 @@ from clubmart.functions.times import utc, utc_date
 from clubmart.operators.constraints import first_reason
 from clubmart.operators.copies import without_copies
 from clubmart.operators.per_object import ObjectCode, process_objects
+from clubmart.operators.tasks import compacted
 from clubmart.plans.images.formats import READ_METADATA, SIGNATURES
 from clubmart.plans.images.stores import RETENTION_DAYS
 from clubmart.sources.objects import read_objects, write_objects
@@ -102,7 +103,7 @@ def export_image_objects(uploads: DataFrame, root: str) -> int:
 def scan_image_objects(spark: SparkSession, root: str) -> DataFrame:
     """Read a tree of exported images as units of work, with the size and checksum of each."""
     path = F.col("object_path")
-    return read_objects(spark, root).select(
+    return compacted(read_objects(spark, root)).select(
         F.regexp_extract(path, r"(-?[0-9]+)\.bin\z", 1).try_cast("long").alias("upload_id"),
         path,
         F.substring_index(path, "/", 1).try_cast("date").alias("upload_date"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clubmart.operators.joins import lookup
 from clubmart.operators.pairs import pair_counts
-from clubmart.operators.skew import sized
+from clubmart.operators.sizes import sized
 from clubmart.scratch import materialize, scratch_table
 from clubmart.session import run_together, shuffle_partitions
 

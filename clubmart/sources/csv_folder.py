@@ -4,7 +4,7 @@ Spark's CSV source binds all files to one column order, rewrites line ends insid
 a file with quoted line breaks to a single task. So the files are read as text and taken apart by
 column expressions instead:
 
-* a small file is read whole, together with its header, and needs no shuffle;
+* a small file is read whole, so its records need no join to find their header;
 * a large file is read as lines by many tasks, and lines inside quotes are joined up again.
 
 A folder's files are those directly in it whose name ends in ``.csv``. They must appear whole, for
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from clubmart.functions.amounts import or_zero
 from clubmart.operators.frames import union_all
 from clubmart.operators.joins import lookup
-from clubmart.operators.skew import compacted, sized
+from clubmart.operators.sizes import sized
+from clubmart.operators.tasks import compacted
 from clubmart.scratch import scratch_table
 from clubmart.sources import filesystem
 from clubmart.sources.objects import path_below, read_object_lines, read_objects, stream_objects
@@ -32,6 +33,7 @@ WHOLE_FILE_BYTES = 8 * 1024 * 1024
 _NAMES = "*.csv"
 _LINES = {"format": "text", "pathGlobFilter": _NAMES, "recursiveFileLookup": True, "lineSep": "\n"}
 
+# Quoted text, a field, and a record with its line end. All are possessive, so matching is linear.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
@@ -155,7 +157,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     ``fields`` are arrays of unchanged text without the CSV quoting. Empty lines give no row.
     """
     return _with_fields(
-        compacted(files)
+        compacted(files, rebalance=True)
         .select("file_path", _records_in_text().alias("records"))
         .withColumn("header", _split_fields(F.get("records", 0)))
         .select("file_path", "header", F.posexplode_outer("records").alias("position", "record"))

@@ -54,6 +54,13 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def last_matching(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """Name the entry of ``folder`` that sorts last among those that match a glob, if any does."""
+    store, location = _locate(spark, f"{folder}/{pattern}")
+    found = store.globStatus(location)
+    return found[-1].getPath().getName() if found else None
+
+
 def input_files(rows: DataFrame) -> list[str]:
     """Return the URIs of ``rows.inputFiles()``, in one call to the JVM instead of two per file."""
     strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from clubmart.operators.skew import spread
+from clubmart.operators.tasks import spread
 from clubmart.sources import filesystem
 from clubmart.sources.tables import FILES_PER_BATCH, file_stream, literal_table
 

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from clubmart.operators.skew import clustered
+from clubmart.operators.tasks import clustered
 from clubmart.schemas import SCHEMAS
 from clubmart.sources import filesystem
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from clubmart.functions.times import utc_month
-from clubmart.operators.skew import clustered
+from clubmart.operators.tasks import clustered
 from clubmart.schemas import SCHEMAS, WAREHOUSE_TABLES
 from clubmart.scratch import scratch_folder
 from clubmart.sources import filesystem
@@ -182,11 +182,11 @@ class Warehouse:
             filesystem.create_text(self.spark, path, json.dumps(tables))
 
     def _newest(self) -> tuple[int, str]:
-        names = filesystem.matching(self.spark, self._releases, "*.json")
-        if not names:
+        name = filesystem.last_matching(self.spark, self._releases, "*.json")
+        if name is None:
             return 0, "{}"
-        listing = filesystem.read_text(self.spark, f"{self._releases}/{names[-1]}")
-        return int(names[-1].removesuffix(".json")), listing
+        listing = filesystem.read_text(self.spark, f"{self._releases}/{name}")
+        return int(name.removesuffix(".json")), listing
 
 
 def sandbox_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:

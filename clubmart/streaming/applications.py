@@ -15,7 +15,7 @@ from clubmart.functions.birthdays import parse_compact_date
 from clubmart.functions.times import hour_end, moment_of, run_stamp, stamp_of, utc, utc_hour
 from clubmart.operators.joins import lookup
 from clubmart.operators.periods import HOUR
-from clubmart.operators.skew import sized
+from clubmart.operators.sizes import sized
 from clubmart.plans.applications import quality
 from clubmart.plans.applications.cleaning import DEFAULT_RULES, ApplicationRules, clean_applications
 from clubmart.plans.applications.drops import (
@@ -87,8 +87,9 @@ class HourlyApplications:
     def catch_up(self, hour: datetime | str | None = None) -> list[str]:
         """Process all new files, and return the stamps of the hours that were gated.
 
-        A given ``hour`` is written and gated even if it has no new file. Other hours without files
-        get a verdict only, so one file with an ancient time does not fill the disk with folders.
+        A given ``hour`` is written and gated even if it has no new file, and later hours wait, as
+        they are not over. Other hours without files get a verdict only, so that one file with an
+        ancient time does not fill the disk with folders.
         """
         folder = CsvFolder(self.spark, self.input_dir, self.whole_file_bytes)
         with few_listing_tasks(self.spark):
@@ -102,12 +103,13 @@ class HourlyApplications:
                     partial(self._log_hidden_files, folder),
                 ],
             )
-        asked, batches = {_hour_stamp(hour)} if hour else set(), self._batches_per_hour()
-        with_outputs, gated_after = {*with_files, *batches, *asked}, dict(gated)
+        asked, batches = hour and _hour_stamp(hour), self._batches_per_hour()
+        with_outputs, batches_gated = set(filter(None, [*with_files, *batches, asked])), dict(gated)
+        closed = [stamp for stamp in _hours_spanned(with_outputs) if not asked or stamp <= asked]
         due = {
             stamp: batches[stamp]
-            for stamp in _hours_spanned(with_outputs)
-            if stamp in asked or gated_after.get(stamp) != batches[stamp]
+            for stamp in closed
+            if stamp == asked or batches[stamp] != batches_gated.get(stamp)
         }
         if due:
             self._publish(due, with_outputs.intersection(due))

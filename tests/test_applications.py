@@ -134,8 +134,9 @@ def test_hourly_runs_resume_take_late_files_and_report_failed_hours(spark, tmp_p
     assert written(out, "successful", "20260705_040000") == (cleaning.SUCCESSFUL_FIELDS, [])
 
     land(landing, "_late.csv", HEADER + ADA, "01:30")
+    land(landing, "not_over.csv", HEADER + MINOR, "05:00")
     job.run_scheduled("2026-07-05 01:00")
-    assert job.catch_up() == []
+    assert job.catch_up() == ["20260705_050000"]
     assert len(written(out, "successful", "20260705_010000")[1]) == 22
     assert_rows(
         job.verdicts(),
@@ -144,6 +145,7 @@ def test_hourly_runs_resume_take_late_files_and_report_failed_hours(spark, tmp_p
             ("20260705_020000", 0, 0, "empty"),
             ("20260705_030000", 0, 1, "low_ratio"),
             ("20260705_040000", 0, 0, "empty"),
+            ("20260705_050000", 0, 1, "low_ratio"),
         ],
     )
 

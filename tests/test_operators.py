@@ -16,7 +16,8 @@ from clubmart.operators.pairs import pair_counts
 from clubmart.operators.per_object import ObjectCode, process_objects
 from clubmart.operators.periods import HOUR, fill_gaps
 from clubmart.operators.ranking import top_per_group, top_with_ties
-from clubmart.operators.skew import fits_broadcast, hot_keys, sized
+from clubmart.operators.sizes import fits_broadcast, sized
+from clubmart.operators.skew import hot_keys
 from tests.support import assert_rows, bag_of, frame, plan_of, rows_of, settings
 
 ROWS = 24_000
