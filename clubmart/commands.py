@@ -154,7 +154,7 @@ def ingest_images(
 def transform_images(spark: SparkSession, stores: str, code: str = DEFAULT_IMAGE_CODE) -> DataFrame:
     """Run per-image code, named as module:attribute, on the raw images that are still waiting."""
     opened = ImageStores(spark, stores)
-    processing.transform_images(opened, _image_code(code))
+    processing.transform_images(processing.waiting_images(opened), opened, _image_code(code))
     outcomes = processing.read_outcomes(opened, processing.PROCESSING_OUTCOMES)
     return outcomes.groupBy("outcome").count()
 

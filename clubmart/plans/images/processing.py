@@ -20,24 +20,43 @@ OUTCOMES = (*PROCESSING_OUTCOMES, "rejected")
 
 def land_valid_uploads(
     uploads: DataFrame, stores: ImageStores, max_bytes: int = MAX_UPLOAD_BYTES
-) -> None:
-    """Add new uploads to the store 'raw' if valid, and else without content to 'rejected'."""
+) -> DataFrame:
+    """Add the new valid uploads to the store 'raw', and return them as stored.
+
+    The other new uploads go to the store 'rejected', with their verdict but without their content.
+    """
     is_valid = F.col("verdict") == VALID
     new = stores.unseen(upload_records(uploads, max_bytes), "raw", "rejected")
     records = new.withColumn("content", F.when(is_valid, F.col("content")))
-    stores.write(records, {"raw": is_valid, "rejected": ~is_valid})
+    write_id = stores.write(records, {"raw": is_valid, "rejected": ~is_valid})
+    return stores.read("raw", stores.writes("raw", write_id=write_id))
+
+
+def waiting_images(stores: ImageStores) -> DataFrame:
+    """Read the images in the store 'raw' that have no outcome yet.
+
+    The folders with work left are found by their keys alone, so no finished image is read for it.
+    """
+    folders = stores.days("raw")
+    if any(stores.days(name) for name in PROCESSING_OUTCOMES):
+        waiting = stores.unseen(stores.read("raw", folders), *PROCESSING_OUTCOMES)
+        folders = sorted(partitions_of(waiting, "retained_date", "write"))
+    return stores.unseen(stores.read("raw", folders), *PROCESSING_OUTCOMES)
 
 
 def transform_images(
-    stores: ImageStores, code: ObjectCode = PREPARE_FOR_SHARING, max_attempts: int = MAX_ATTEMPTS
+    waiting: DataFrame,
+    stores: ImageStores,
+    code: ObjectCode = PREPARE_FOR_SHARING,
+    max_attempts: int = MAX_ATTEMPTS,
 ) -> None:
-    """Run ``code`` on every image in the store 'raw' that has no outcome yet.
+    """Run ``code`` on raw images that have no outcome yet.
 
     The store 'processed' takes what the code returned: the new image in ``content``, next to its
     metadata. Images on which every try fails go to 'dead_letter' with their error. Both are written
     in one pass, so an image's fate is decided once, even if the code is flaky or the job stops.
     """
-    images = _waiting_images(stores).select(
+    images = waiting.select(
         "upload_id", "object_key", "channel", "retained_from", "uploaded_bytes", "content"
     )
     failed = F.isnotnull("error")
@@ -49,12 +68,3 @@ def read_outcomes(stores: ImageStores, outcomes: Collection[str] = OUTCOMES) ->
     """Read the uploads with the given outcomes, with their ``outcome`` and ``upload_date``."""
     stored = union_all(stores.read(name).withColumn("outcome", F.lit(name)) for name in outcomes)
     return stored.withColumnRenamed("retained_date", "upload_date").drop("write")
-
-
-def _waiting_images(stores: ImageStores) -> DataFrame:
-    """Find the folders with work left by their keys alone, and read the images of these only."""
-    folders = stores.days("raw")
-    if any(stores.days(name) for name in PROCESSING_OUTCOMES):
-        waiting = stores.unseen(stores.read("raw", folders), *PROCESSING_OUTCOMES)
-        folders = sorted(partitions_of(waiting, "retained_date", "write"))
-    return stores.unseen(stores.read("raw", folders), *PROCESSING_OUTCOMES)

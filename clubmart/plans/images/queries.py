@@ -43,7 +43,7 @@ def transform_images_with_user_code(spark: SparkSession, data_dir: str) -> DataF
     """
     stores = ImageStores(spark, scratch_folder(spark, "images"))
     stores.add("raw", uploads.upload_records(_uploads(spark, data_dir)))
-    processing.transform_images(stores)
+    processing.transform_images(processing.waiting_images(stores), stores)
     return processing.read_outcomes(stores, processing.PROCESSING_OUTCOMES).select(
         "upload_id",
         "upload_date",

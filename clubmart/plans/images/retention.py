@@ -92,7 +92,7 @@ def _purge_store(stores: ImageStores, name: str, cutoff: datetime, delete: Delet
     in_folder = partition_folder("retained_date", "write")
     removed = dict(stores.read(name, old_days).where(expired).groupBy(in_folder).count().collect())
 
-    boundary = filesystem.matching(stores.spark, stores.folder(name), f"{boundary_day}/write=*")
+    boundary = stores.writes(name, boundary_day)
     mixed = [folder for folder in boundary if folder in removed]
     if mixed:
         # An interrupted purge may have saved some of the survivors already.

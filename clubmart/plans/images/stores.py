@@ -17,6 +17,7 @@ from clubmart.operators.constraints import first_reason
 from clubmart.operators.frames import union_all
 from clubmart.operators.joins import lookup
 from clubmart.operators.sizes import sized
+from clubmart.operators.tasks import clustered
 from clubmart.scratch import scratch_table
 from clubmart.sources import filesystem
 from clubmart.sources.tables import partitions_of, read_partitions, replace_partitions
@@ -50,6 +51,10 @@ class ImageStores:
         """Name a store's day folders, oldest first."""
         return filesystem.matching(self.spark, self.folder(name), "retained_date=*")
 
+    def writes(self, name: str, day: str = "retained_date=*", write_id: str = "*") -> list[str]:
+        """Name a store's write folders, or those of one day or one write."""
+        return filesystem.matching(self.spark, self.folder(name), f"{day}/write={write_id}")
+
     def read(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
         """Read a whole store, or some of its day or write folders."""
         schema = StructType.fromDDL(self._layout(name)["columns"])
@@ -78,20 +83,23 @@ class ImageStores:
 
     def write(
         self, records: DataFrame, routes: Mapping[str, Column], key: str = "upload_id"
-    ) -> None:
-        """Put each record, known to be new, in the first store whose condition it meets.
+    ) -> str:
+        """Put each new record in the first store whose condition it meets; return the write's id.
 
         All stores are filled in one pass. Each day's share appears whole or not at all.
         """
+        write_id = uuid.uuid4().hex
         placed = records.withColumns(
-            {"retained_date": utc_date("retained_from"), "write": F.lit(uuid.uuid4().hex)}
+            {"retained_date": utc_date("retained_from"), "write": F.lit(write_id)}
         )
         columns = ", ".join(f"`{name}` {kind}" for name, kind in placed.dtypes)
         for name in routes:
             self._lay_out(name, {"key": key, "columns": columns})
-        routed = placed.withColumn("store", first_reason(routes))
-        has_images = "content" in records.columns
-        replace_partitions(routed, self.root, "store", "retained_date", "write", bulky=has_images)
+        # Records are placed by day alone: were a lost task run again, their routes might differ.
+        by_day = clustered(placed, ["retained_date"], shuffle_large="content" not in placed.columns)
+        routed = by_day.withColumn("store", first_reason(routes))
+        replace_partitions(routed, self.root, "store", "retained_date", "write", cluster=False)
+        return write_id
 
     def _lay_out(self, name: str, layout: dict[str, str]) -> None:
         layout_file = f"{self.folder(name)}/{_LAYOUT_FILE}"

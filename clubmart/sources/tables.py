@@ -92,12 +92,9 @@ def read_partitions(
     return reader.parquet(*(f"{folder}/{name}" for name in partitions)).select(*schema.names)
 
 
-def replace_partitions(rows: DataFrame, folder: str, *columns: str, bulky: bool = False) -> None:
-    """Write ``rows`` in place of the partitions they fall into, leaving all others alone.
-
-    Rows are shuffled into few files, unless they are too ``bulky`` for that to pay.
-    """
-    writer = clustered(rows, columns, shuffle_large=not bulky).write.partitionBy(*columns)
+def replace_partitions(rows: DataFrame, folder: str, *columns: str, cluster: bool = True) -> None:
+    """Write ``rows`` in place of the partitions they fall into, leaving all others alone."""
+    writer = (clustered(rows, columns) if cluster else rows).write.partitionBy(*columns)
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 

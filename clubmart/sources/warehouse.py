@@ -40,9 +40,11 @@ class Snapshot:
 
     def read(self, name: str, schema_if_new: StructType | str | None = None) -> DataFrame:
         """Read a table. One that was never written is empty, provided that its schema is known."""
-        if name not in self:
-            return empty_table(self.spark, schema_if_new or SCHEMAS[name])
-        return self._read_folders(name, self.folders(name))
+        if name in self:
+            return self._read_folders(name, self.folders(name))
+        if schema_if_new is None and name not in WAREHOUSE_TABLES:
+            raise KeyError(f"There is no table {name}, only {sorted(self._tables)}")
+        return empty_table(self.spark, schema_if_new or SCHEMAS[name])
 
     def tables(self) -> dict[str, DataFrame]:
         """Read all business tables, by name."""

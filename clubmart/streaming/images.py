@@ -10,7 +10,7 @@ from clubmart.functions.times import seconds_between, shifted, utc_date
 from clubmart.operators.joins import lookup
 from clubmart.operators.per_object import ObjectCode
 from clubmart.plans.images.formats import PREPARE_FOR_SHARING
-from clubmart.plans.images.processing import land_valid_uploads, transform_images
+from clubmart.plans.images.processing import land_valid_uploads, transform_images, waiting_images
 from clubmart.plans.images.stores import ImageStores
 from clubmart.plans.images.uploads import MAX_UPLOAD_BYTES, VALID, upload_records, with_verdict
 from clubmart.sources.tables import empty_table
@@ -97,10 +97,14 @@ def ingest_images(
     Each upload ends up in exactly one of 'rejected', 'processed' and 'dead_letter'. Every step
     skips what its stores already hold, which makes redeliveries and replayed batches harmless.
     """
+    is_caught_up = False
 
     def handle(uploads: DataFrame, stores: ImageStores) -> None:
-        land_valid_uploads(uploads, stores, max_bytes)
-        transform_images(stores, code)
+        nonlocal is_caught_up
+        landed = land_valid_uploads(uploads, stores, max_bytes)
+        # Only the first batch after a start has to look for images that a stop left behind.
+        transform_images(landed if is_caught_up else waiting_images(stores), stores, code)
+        is_caught_up = True
 
     _run_into_stores(api.unionByName(broker), handle, root, every)
 

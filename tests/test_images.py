@@ -7,14 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import StreamingQueryException
 
 from clubmart.operators.per_object import ObjectCode
 from clubmart.plans.images import attempts, formats, processing, queries, retention, uploads
 from clubmart.plans.images.duckdb_sql import PROCESS_IMAGES
 from clubmart.plans.images.stores import ImageStores
-from clubmart.streaming.images import uploads_from_broker
+from clubmart.sources.tables import stream_table
+from clubmart.streaming import images as image_streams
 from tests.awkward_tables import jpeg, jpeg_segment, png
-from tests.support import Stopped, assert_matches_sql, assert_rows, frame, stop, upload
+from tests.support import Stopped, arrow_table, assert_matches_sql, assert_rows, frame, stop, upload
 
 THUMBNAIL = jpeg_segment(0xE1, b"Exif\0\0" + jpeg(3, 2))
 PNG_COMMENT = struct.pack(">I4s5s4x", 5, b"tEXt", b"hello")
@@ -25,6 +27,10 @@ def stores(spark, tmp_path):
     return ImageStores(spark, str(tmp_path))
 
 
+def transform_waiting(stores, *code):
+    processing.transform_images(processing.waiting_images(stores), stores, *code)
+
+
 def remove(folder):
     shutil.rmtree(folder.removeprefix("file:"))
 
@@ -62,9 +68,9 @@ def test_a_callers_code_decides_each_stored_image_once(spark, stores):
         return ObjectCode(lambda content: {"content": content + tag}, "content binary")
 
     land(upload(1, b"a"), upload(2, None))
-    processing.transform_images(stores, tagging(b" first"))
+    transform_waiting(stores, tagging(b" first"))
     land(upload(1, b"a"), upload(3, b"c"))
-    processing.transform_images(stores, tagging(b" second"))
+    transform_waiting(stores, tagging(b" second"))
 
     outcomes = processing.read_outcomes(stores, processing.PROCESSING_OUTCOMES)
     assert_rows(
@@ -76,7 +82,28 @@ def test_a_callers_code_decides_each_stored_image_once(spark, stores):
         ],
     )
     with pytest.raises(ValueError, match="has the layout"):
-        processing.transform_images(stores, formats.PREPARE_FOR_SHARING)
+        transform_waiting(stores, formats.PREPARE_FOR_SHARING)
+
+
+def test_images_that_landed_before_a_stop_are_processed_after_it(spark, tmp_path, monkeypatch):
+    folder, root = tmp_path / "image_uploads.parquet", str(tmp_path / "stores")
+    folder.mkdir()
+    sound, broken, empty = upload(1, png(2, 2)), upload(2, png(2, 2)[:-1]), upload(3, b"")
+    for number, rows in enumerate([[sound, broken], [sound, empty, upload(4, png(3, 3))]]):
+        pq.write_table(arrow_table("image_uploads", rows), folder / f"{number}.parquet")
+
+    def ingest():
+        arriving = stream_table(spark, str(tmp_path), "image_uploads", files_per_batch=1)
+        image_streams.ingest_images(arriving, arriving.where("channel = 'broker'"), root)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
+        patch.setattr(image_streams, "transform_images", stop)
+        ingest()
+    ingest()
+    assert_rows(
+        processing.read_outcomes(ImageStores(spark, root)).select("upload_id", "outcome"),
+        [(1, "processed"), (2, "dead_letter"), (3, "rejected"), (4, "processed")],
+    )
 
 
 def test_a_purge_leaves_no_expired_byte_and_survives_an_interruption(spark, tmp_path, stores):
@@ -85,7 +112,7 @@ def test_a_purge_leaves_no_expired_byte_and_survives_an_interruption(spark, tmp_
     tries = [(10, 2, "2026-07-06"), (11, 3, "2026-06-01"), (12, 98, times[0]), (13, 99, times[4])]
     log = frame(spark, "image_attempts", [(*attempt, None, None, None) for attempt in tries])
     retention.store_images(images, log, stores)
-    processing.transform_images(stores)
+    transform_waiting(stores)
 
     with pytest.raises(Stopped):
         retention.purge(stores, "2026-07-07 11:30", delete=stop)
@@ -128,7 +155,7 @@ def test_broker_messages_become_uploads(spark):
         timestamp timestamp, headers array<struct<key string, value binary>>"""
     headers = [{"key": "upload_id", "value": b"7"}, {"key": "content_type", "value": b"image/png"}]
     messages = frame(spark, columns, [(b"a.png", b"x", "images", 2, 40, "2026-07-01", headers)])
-    converted = uploads_from_broker(messages)
+    converted = image_streams.uploads_from_broker(messages)
     assert converted.dtypes == frame(spark, "image_uploads", []).dtypes
     assert_rows(
         converted.select("upload_id", "object_key", "uploader_id", "content_type", "broker.*"),
