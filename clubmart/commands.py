@@ -55,6 +55,11 @@ def hourly(
     job.run_scheduled(hour or datetime.now(timezone.utc) - HOUR, members_to)
 
 
+def header_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show the header layouts in a folder, the columns they lack and how their records fare."""
+    return drops.header_drift(spark, input_dir).orderBy("records", ascending=False)
+
+
 def backfill_hours(
     spark: SparkSession, applications: str, store_dir: str, start: str, end: str
 ) -> None:
@@ -103,7 +108,7 @@ def maintain_catalog(spark: SparkSession, warehouse: str, item_changes: str) ->
 
 
 def publish_teams(spark: SparkSession, warehouse: str, output_dir: str) -> DataFrame:
-    """Give each team a copy of the tables that it may read."""
+    """Bring each team's copy of the tables that it may read up to date."""
     datasets.publish_team_datasets(Warehouse(spark, warehouse), output_dir)
     for folder in datasets.forbidden_copies(spark, output_dir):
         log.warning("Its team has no right to this table, so it should be deleted: %s", folder)
@@ -182,6 +187,7 @@ def query(
 COMMANDS = (
     process_drop,
     hourly,
+    header_drift,
     backfill_hours,
     build_warehouse,
     load_members,

@@ -19,8 +19,9 @@ def compacted(files: DataFrame, rebalance: bool = False) -> DataFrame:
     tasks = files.rdd.getNumPartitions()
     if input_bytes(files) * _MERGED_TASKS >= _FULL_TASK_BYTES * tasks:
         return files
-    merged = files.coalesce(max(_cores(files), tasks // _MERGED_TASKS))
-    return merged.hint("rebalance") if rebalance else merged
+    if rebalance:
+        return files.hint("rebalance")
+    return files.coalesce(max(_cores(files), tasks // _MERGED_TASKS))
 
 
 def spread(rows: DataFrame) -> DataFrame:

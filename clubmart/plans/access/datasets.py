@@ -1,4 +1,7 @@
-"""One dataset per team, so that a single folder permission gives a team exactly its tables."""
+"""One dataset per team, so that a single folder permission gives a team exactly its tables.
+
+A dataset is a warehouse of its own. The team opens it with ``Warehouse`` or the ``sql`` command.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -22,21 +25,25 @@ def publish_team_datasets(
     teams: Sequence[str] | None = None,
     policy: Policy = TEAM_POLICY,
 ) -> None:
-    """Copy the tables that each team may read, all from one release, to ``<team>/<table>``."""
-    tables = warehouse.snapshot().tables()
-    copies = [
-        partial(tables[name].write.parquet, f"{output_dir}/{team}/{name}", mode="overwrite")
-        for team in (policy.roles if teams is None else teams)
-        for name in policy.readable_tables(team, tables)
-    ]
-    run_together(warehouse.spark, copies)
+    """Bring each team's dataset, ``<output_dir>/<team>``, up to the warehouse's newest release.
+
+    Only what was written since the last time is copied, and a team's tables change all at once.
+    """
+    source = warehouse.snapshot()
+
+    def publish(team: str) -> None:
+        with Warehouse(warehouse.spark, f"{output_dir}/{team}").release() as dataset:
+            dataset.mirror(source, policy.readable_tables(team, source.table_names()))
+
+    chosen = policy.roles if teams is None else teams
+    run_together(warehouse.spark, [partial(publish, team) for team in chosen])
 
 
 def forbidden_copies(
     spark: SparkSession, output_dir: str, policy: Policy = TEAM_POLICY
 ) -> list[str]:
-    """List the tables that lie in a team's folder although it may not, or no longer, read them."""
-    found = (path.split("/") for path in filesystem.matching(spark, output_dir, "*/*"))
+    """List the table folders that still lie with a team although it may no longer read them."""
+    found = (path.split("/") for path in filesystem.matching(spark, output_dir, "*/[^_]*"))
     return [
         f"{output_dir}/{team}/{name}"
         for team, name in found
@@ -45,18 +52,12 @@ def forbidden_copies(
 
 
 def dataset_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Report the rows and columns of every table that is found in the teams' folders."""
-
-    def describe(path: str) -> DataFrame:
-        team, name = path.split("/")
-        table = spark.read.parquet(f"{output_dir}/{path}")
-        return table.agg(
-            F.lit(team).alias("team"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(",".join(table.columns)).alias("column_names"),
-        )
-
-    paths = filesystem.matching(spark, output_dir, "*/*")
-    described = run_together(spark, [partial(describe, path) for path in paths])
-    return union_all([empty_table(spark, _INVENTORY_SCHEMA), *described])
+    """Report the rows and columns of every table that the teams find in their datasets."""
+    described = [empty_table(spark, _INVENTORY_SCHEMA)]
+    for team in filesystem.matching(spark, output_dir, "*"):
+        dataset = Warehouse(spark, f"{output_dir}/{team}").snapshot()
+        for name in dataset.table_names():
+            table = dataset.read(name)
+            values = F.lit(team), F.lit(name), F.count("*"), F.lit(",".join(table.columns))
+            described.append(table.agg(*values).toDF(*described[0].columns))
+    return union_all(described)

@@ -107,9 +107,10 @@ def rejection_reason_mix(cleaned: DataFrame) -> DataFrame:
 def reapplication_funnel(cleaned: DataFrame, members: DataFrame) -> DataFrame:
     """Follow each email address over its tries, and tell whether it belongs to a member."""
     email_key = ascii_lower("email").alias("email_key")
-    tries = cleaned.where("email != ''").select(email_key, "drop_hour", "application_id", "success")
+    in_turn = ["drop_hour", "application_id"]
+    tries = cleaned.where("email != ''").select(email_key, *in_turn, "success")
     applicants = (
-        OrderedRows.of(tries, ["drop_hour", "application_id"], by=["email_key"])
+        OrderedRows.of(tries, in_turn, by=["email_key"], probe=cleaned.select(email_key))
         .with_running_sums({"try_no": F.lit(1)})
         .result()
         .groupBy("email_key")

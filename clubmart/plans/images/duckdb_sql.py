@@ -104,7 +104,8 @@ BROKER_CONSUMER_LAG = f"""
 WITH positioned AS (
     SELECT broker.topic, broker.partition_no, broker.offset_no,
         timezone('UTC', received_at)::date AS received_date,
-        floor((epoch_us(received_at) - epoch_us(uploaded_at)) / 1000000)::bigint AS lag_seconds
+        epoch_us(received_at) - epoch_us(uploaded_at) AS micros,
+        micros // 1000000 - (micros % 1000000 < 0)::int AS lag_seconds
     FROM {UPLOADS}
 ), gaps AS (
     SELECT *, offset_no - 1 - max(offset_no) OVER (

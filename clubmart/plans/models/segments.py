@@ -26,8 +26,8 @@ def segment_members(
     buyers = materialize(activity.select("member_id", *MEASURES))
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     spreads = [F.struct(F.avg(value), F.stddev_pop(value)) for value in logs]
-    count, *scales = buyers.agg(F.count("*"), *spreads).first()
-    if count == 0:
+    different, *scales = buyers.agg(F.approx_count_distinct(F.array(*logs)), *spreads).first()
+    if (segments := min(segments, different)) < 2:
         return buyers.withColumn("segment", F.lit(0))
 
     standardised = [
@@ -36,7 +36,7 @@ def segment_members(
     ]
     points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
     learners = [
-        KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
+        KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="segment")
         for seed in SEEDS
     ]
     models = run_together(buyers.sparkSession, [partial(one.fit, points) for one in learners])

@@ -7,6 +7,7 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from clubmart.plans.catalog.changes import active_catalog
+from clubmart.schemas import WAREHOUSE_TABLES
 from clubmart.sources import filesystem
 from clubmart.sources.warehouse import Warehouse
 
@@ -22,15 +23,20 @@ class NotAQueryError(ValueError):
     """The SQL is something other than one query that only reads."""
 
 
-def open_to_sql(tables: Mapping[str, DataFrame]) -> None:
+def open_to_sql(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     """Make each table a view of its session, under its name and its alias.
 
-    The view ``active_items`` is the catalogue without its discontinued items.
+    The view ``active_items`` is the catalogue without its discontinued items. Standard tables that
+    are not among ``tables``, as in a team's dataset, lose any view that an earlier call gave them.
     """
-    for name, rows in {"active_items": active_catalog(tables["catalog_items"]), **tables}.items():
+    views = {alias: tables[name] for name, alias in TABLE_ALIASES.items() if name in tables}
+    if "catalog_items" in tables:
+        views["active_items"] = active_catalog(tables["catalog_items"])
+    views.update(tables)
+    for name in {*WAREHOUSE_TABLES, *TABLE_ALIASES.values(), "active_items"}.difference(views):
+        spark.catalog.dropTempView(name)
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-        if name in TABLE_ALIASES and TABLE_ALIASES[name] not in tables:
-            rows.createOrReplaceTempView(TABLE_ALIASES[name])
 
 
 def read_only_sql(spark: SparkSession, sql: str) -> DataFrame:
@@ -52,7 +58,7 @@ def read_only_sql(spark: SparkSession, sql: str) -> DataFrame:
 def run_analyst_sql(warehouse: Warehouse, sql_file: str, output_dir: str) -> DataFrame:
     """Run the query in a file on the newest release and write its result to a new folder."""
     spark = warehouse.spark
-    open_to_sql(warehouse.snapshot().tables())
+    open_to_sql(spark, warehouse.snapshot().tables())
     result = read_only_sql(spark, filesystem.read_text(spark, sql_file))
     result.write.parquet(output_dir)
     return spark.read.schema(result.schema).parquet(output_dir)

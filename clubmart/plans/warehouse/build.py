@@ -47,7 +47,7 @@ def build_warehouse(
             run_together(spark, [partial(load, name) for name in step if name in new])
 
     published = warehouse.snapshot().tables()
-    open_to_sql(published)
+    open_to_sql(spark, published)
     return (
         table_row_counts(inputs, "input_rows")
         .join(table_row_counts(published, "loaded_rows"), "table_name")

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from clubmart.functions.times import utc_month
 from clubmart.operators.tasks import clustered
 from clubmart.schemas import SCHEMAS, WAREHOUSE_TABLES
 from clubmart.scratch import scratch_folder
+from clubmart.session import run_together
 from clubmart.sources import filesystem
 from clubmart.sources.tables import empty_table, table_path
 
@@ -46,10 +48,15 @@ class Snapshot:
             raise KeyError(f"There is no table {name}, only {sorted(self._tables)}")
         return empty_table(self.spark, schema_if_new or SCHEMAS[name])
 
+    def table_names(self) -> list[str]:
+        """Name the business tables that have been written."""
+        return [name for name in self._tables if "/" not in name]
+
     def tables(self) -> dict[str, DataFrame]:
-        """Read all business tables, by name."""
-        names = dict.fromkeys([*WAREHOUSE_TABLES, *self._tables])
-        return {name: self.read(name) for name in names if "/" not in name}
+        """Read all business tables. Unless this is a mirror, the standard ones always exist."""
+        is_mirror = any(table.get("mirrored") for table in self._tables.values())
+        names = dict.fromkeys([*(() if is_mirror else WAREHOUSE_TABLES), *self.table_names()])
+        return {name: self.read(name) for name in names}
 
     def folders(self, name: str) -> list[str]:
         """List the folders that make up a table."""
@@ -111,6 +118,21 @@ class Release(Snapshot):
         table = f"quarantine/{name}"
         self.append(table, refused.exceptAll(self.read(table)) if table in self else refused)
 
+    def mirror(self, source: Snapshot, names: Sequence[str]) -> None:
+        """Hold just these tables of another warehouse, copying only the folders not held yet."""
+        held = {folder for name in self._tables for folder in self.folders(name)}
+        self._tables.clear()
+        copies = []
+        for name in names:
+            self._tables[name] = {**source._tables[name], "folders": [], "mirrored": True}
+            for original in source.folders(name):
+                folder = f"{self._root}/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, original).hex}"
+                self._tables[name]["folders"].append(folder)
+                if folder not in held:
+                    rows = source._read_folders(name, [original])
+                    copies.append(partial(rows.write.parquet, folder, mode="overwrite"))
+        run_together(self.spark, copies)
+
     def add_column(self, name: str, column: StructField, default_sql: str | None = None) -> None:
         """Add a column unless it is there. No file is rewritten: old rows read as the default."""
         schema = self._schema(name)

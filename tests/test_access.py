@@ -1,8 +1,13 @@
 """The teams' rights and datasets."""
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from clubmart.plans.access import datasets, requests
 from clubmart.plans.access.policy import TEAM_POLICY, Policy
-from tests.support import assert_rows, fill, frame, member, purchase
+from clubmart.plans.warehouse.analyst import open_to_sql
+from clubmart.sources.warehouse import Warehouse
+from tests.support import assert_rows, files_under, fill, frame, member, purchase
 
 
 def test_requests_are_denied_unless_a_role_covers_every_target(spark):
@@ -45,6 +50,7 @@ def test_requests_are_denied_unless_a_role_covers_every_target(spark):
 
 def test_each_team_gets_its_own_tables_and_later_ones_go_to_analytics(spark, tmp_path, warehouse):
     fill(warehouse, members=[member(1)], purchases=[purchase(1), purchase(2)])
+    fill(warehouse, catalog_items=[], purchase_lines=[])
     with warehouse.release() as release:
         release.replace("returns", spark.range(3))
         release.quarantine("members", release.read("members"))
@@ -60,6 +66,28 @@ def test_each_team_gets_its_own_tables_and_later_ones_go_to_analytics(spark, tmp
             ("sales", "catalog_items", 0),
         ],
     )
+    assert not (tmp_path / "teams" / "marketing").exists()
     assert datasets.forbidden_copies(spark, out) == []
     without_sales = Policy([grant for grant in TEAM_POLICY.grants if grant.role != "sales"])
     assert datasets.forbidden_copies(spark, out, without_sales) == [f"{out}/sales/catalog_items"]
+
+
+def test_publishing_again_copies_only_what_is_new_and_never_the_members(spark, tmp_path, warehouse):
+    stored = [purchase(1), purchase(2, at="2026-02-01")]
+    fill(warehouse, members=[member(1)], purchases=stored)
+    datasets.publish_team_datasets(warehouse, str(tmp_path), ["logistics"])
+    copied = files_under(tmp_path / "logistics")
+
+    with warehouse.release() as release:
+        keys = frame(spark, "transaction_id long", [(2,)])
+        release.update("purchases", keys, lambda rows: rows.replace("pending", "completed"))
+    datasets.publish_team_datasets(warehouse, str(tmp_path), ["logistics"])
+    assert copied.items() <= files_under(tmp_path / "logistics").items()
+    assert len(list(tmp_path.glob("logistics/purchases/*"))) == 3
+
+    open_to_sql(spark, warehouse.snapshot().tables())
+    open_to_sql(spark, Warehouse(spark, f"{tmp_path}/logistics").snapshot().tables())
+    completed = purchase(2, at="2026-02-01", status="completed")
+    assert_rows(spark.table("purchases"), [stored[0], completed])
+    with pytest.raises(AnalysisException):
+        spark.table("members")

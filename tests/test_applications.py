@@ -69,6 +69,21 @@ def test_a_run_writes_both_outcomes_and_replaces_only_its_own_stamp(spark, tmp_p
     assert written(out, "successful", by_the_clock) == (cleaning.SUCCESSFUL_FIELDS, accepted)
 
 
+def test_files_are_bound_by_their_own_headers_and_drift_is_reported(spark, tmp_path):
+    renamed = "name,mail,date_of_birth,mobile_no"
+    files = {"a.csv": HEADER + ADA + MINOR, "b.csv": HEADER, "c.csv": f"{renamed}\r\n{ADA}"}
+    folder = write_files(tmp_path / "in", files | {"d.csv": ""})
+    assert_rows(
+        drops.consolidate_drops(spark, folder).select("file_path", "email"),
+        [("in/a.csv", "ada@x.com"), ("in/a.csv", "bo@x.net"), ("in/c.csv", None)],
+    )
+    usual = HEADER.strip()
+    assert_rows(
+        drops.header_drift(spark, folder),
+        [(usual, 2, 2, 1, ""), (renamed, 1, 1, 0, "email"), ("", 1, 0, 0, usual)],
+    )
+
+
 def test_a_stamp_cannot_point_outside_the_output_folder():
     with pytest.raises(ValueError, match="run stamp"):
         drops.outcome_folder("out", "successful", "/../..")

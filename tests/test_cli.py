@@ -38,6 +38,7 @@ def test_applications_become_members_and_an_empty_hour_fails(run, tmp_path):
     write_files(tmp_path / "in", {"a.csv": text})
     os.utime(tmp_path / "in" / "a.csv", (0, utc("2026-07-05 01:30").timestamp()))
 
+    assert "name,email,date_of_birth,mobile_no" in run("header-drift --input-dir {tmp}/in")
     run("process-drop --input-dir {tmp}/in --output-dir {tmp}/out --stamp x")
     accepted = "{tmp}/out/successful/applications_successful_x"
     assert "loaded" in run(f"load-members --warehouse {{tmp}}/w --input-dir {accepted}")
@@ -47,6 +48,14 @@ def test_applications_become_members_and_an_empty_hour_fails(run, tmp_path):
     assert run("show --warehouse {tmp}/w --table members").count("ada@x.com") == 2
 
 
+def test_a_backfill_stores_the_hours_of_its_range(spark, run, tmp_path, small_data_dir):
+    start, end = "2026-07-02T06:00:00", "2026-07-02T09:00:00"
+    paths = "--applications {data}/applications.parquet --store-dir {tmp}/hours"
+    run(f"backfill-hours {paths} --start {start} --end {end}")
+    sql = f"FROM applications WHERE drop_hour >= '{start}' AND drop_hour < '{end}'"
+    assert spark.read.parquet(f"{tmp_path}/hours").count() == len(run_sql(small_data_dir, sql))
+
+
 def test_a_warehouse_is_built_changed_queried_and_published(run, tmp_path):
     def on_warehouse(line, status=0):
         return run(f"{line} --warehouse {{tmp}}/w", status)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from clubmart.functions.times import utc
 from clubmart.plans.fulfilment.queries import approx_shipment_quantiles
-from clubmart.plans.models import demand, lapse, queries, recommendations
+from clubmart.plans.models import demand, lapse, queries, recommendations, segments
 from clubmart.plans.sales import sketches
 from clubmart.plans.sales.queries import approx_distinct_buyers, approx_frequent_items
 from clubmart.schemas import WAREHOUSE_TABLES
 from clubmart.sources.tables import read_tables
-from tests.support import assert_rows, bag_of, frame, rows_of, run_sql
+from tests.support import assert_rows, bag_of, frame, member, purchase, rows_of, run_sql
 
 SALES = "purchase_lines JOIN purchases USING (transaction_id) JOIN catalog_items USING (item_id)"
 MONTH = "date_trunc('month', transaction_ts)::date"
@@ -152,6 +152,15 @@ def test_segments_are_tight_clusters(spark, data_dir):
     assert ((points - means[segment]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
+@pytest.mark.parametrize("prices", [["1.00"], ["0.00", "-1.00"], ["1.00", "1.00", "9.00"]])
+def test_with_few_different_buyers_each_kind_is_a_segment(spark, prices):
+    members = frame(spark, "members", map(member, range(len(prices))))
+    purchases = frame(spark, "purchases", [purchase(n, n, price=p) for n, p in enumerate(prices)])
+    found = rows_of(segments.segment_members(purchases, members, "2026-07-01"))
+    kinds = {(max(spent, 0), segment) for *_, spent, segment in found}
+    assert len(kinds) == len(dict(kinds)) == len(set(dict(kinds).values()))
+
+
 def test_forecasts_beat_the_previous_period_and_ignore_the_future(spark, large_data_dir):
     start = f"TIMESTAMPTZ '{queries.FORECAST_START}'"
     sql = f"""SELECT item_id, coalesce(sum(quantity) FILTER (period = -1), 0)::bigint,

@@ -1,5 +1,6 @@
 """Per-image code, the image stores and their purge. The broken images are made up for the tests."""
 
+import hashlib
 import shutil
 import struct
 
@@ -60,6 +61,16 @@ def test_exactly_the_readable_uploads_are_transformed(spark, awkward_dir):
     assert_matches_sql(result, awkward_dir, sql)
 
 
+def test_exported_images_are_found_again_from_their_root_alone(spark, tmp_path):
+    image, at = png(2, 2), "2026-07-01 00:30"
+    rows = [upload(-1, image, at), upload(-1, image, at), upload(2, b""), upload(3, None)]
+    assert uploads.export_image_objects(frame(spark, "image_uploads", rows), str(tmp_path)) == 1
+    assert_rows(
+        uploads.scan_image_objects(spark, str(tmp_path)),
+        [(-1, "2026-07-01/-1.bin", "2026-07-01", len(image), hashlib.sha256(image).hexdigest())],
+    )
+
+
 def test_a_callers_code_decides_each_stored_image_once(spark, stores):
     def land(*rows):
         stores.add("raw", uploads.upload_records(frame(spark, "image_uploads", rows)))

@@ -107,6 +107,11 @@ def test_baskets_load_once_with_frozen_lines_and_reasons(warehouse, stop_before_
     assert_rows(warehouse.read("quarantine/baskets").select("refusal"), zip(reasons))
     assert_rows(warehouse.read("quarantine/basket_lines"), [(*staged[2], "unknown_item")])
 
+    with warehouse.release() as release:
+        release.append("purchases", frame(warehouse.spark, "purchases", [purchase(90)]))
+    mended = baskets.load_baskets(warehouse, [("Li_1", "2026-07-02", "Pen", 1)])
+    assert_rows(mended.lines, [(91, 1, 1, "1.50", "0.010")])
+
 
 def test_reconciling_finds_a_gram_and_passes_over_purchases_without_lines(spark):
     purchases = frame(spark, "purchases", [purchase(number) for number in (1, 2, 3)])
