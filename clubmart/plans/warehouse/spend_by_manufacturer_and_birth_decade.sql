@@ -8,4 +8,4 @@ FROM purchase_lines AS l
 JOIN purchases AS p ON p.transaction_id = l.transaction_id
 JOIN members AS m ON m.member_id = p.member_id
 JOIN catalog_items AS i ON i.item_id = l.item_id
-GROUP BY i.manufacturer_name, birth_decade;
+GROUP BY i.manufacturer_name, birth_decade

@@ -147,7 +147,9 @@ class Release(Snapshot):
         if part is None:
             rows.write.parquet(folder)
             return [folder]
-        parted = clustered(rows.withColumn("part", part), ["part"], shuffle_large=False)
+        parted = rows.withColumn("part", part)
+        if name in MONTHLY_TABLES:
+            parted = clustered(parted, ["part"], shuffle_large=False)
         parted.write.partitionBy("part").parquet(folder)
         return [f"{folder}/{made}" for made in filesystem.matching(self.spark, folder, "part=*")]
 

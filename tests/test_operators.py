@@ -91,6 +91,14 @@ class TestWithHotKeys:
         keyed = assign_surrogate_keys(skewed(spark), "number", [F.desc("id")], after=2**40)
         assert_rows(keyed.select("id", "number"), [(n, 2**40 + ROWS - n) for n in range(ROWS)])
 
+    def test_rows_keep_their_keys_when_all_shuffle_output_is_lost(self, spark):
+        keyed = assign_surrogate_keys(skewed(spark), "number", ["value"])
+        before = bag_of(keyed)
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert "Exchange" not in plan_of(keyed)
+        assert bag_of(keyed.select("*")) == before
+
     def test_equal_rows_get_different_keys_and_no_rows_get_none(self, spark):
         copies = spark.range(5).selectExpr("'same' AS name")
         assert_rows(assign_surrogate_keys(copies, "n", ["name"]).select("n"), zip(range(1, 6)))

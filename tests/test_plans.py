@@ -6,9 +6,12 @@ import pytest
 
 from clubmart.operators.skew import HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from clubmart.plans.images.attempts import upload_states
+from clubmart.plans.sales import items
+from clubmart.plans.warehouse import bucketing, duckdb_sql, integrity
 from clubmart.queries import QUERIES
 from clubmart.sources.tables import read_table
-from tests.support import plan_of, settings
+from clubmart.sources.warehouse import sandbox_warehouse
+from tests.support import assert_matches_sql, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("large_scale_plans")
 
@@ -64,3 +67,12 @@ def test_a_salted_join_still_prunes_columns_and_pushes_its_period_down(spark, aw
 def test_monitoring_never_reads_the_images(spark, data_dir, name):
     read = columns_read(plan_of(QUERIES[name](spark, data_dir)))
     assert "received_at" in read and "content" not in read
+
+
+def test_bucketed_lines_meet_their_purchases_without_a_shuffle(spark, data_dir, tmp_path):
+    tables = sandbox_warehouse(spark, data_dir, *bucketing.FACT_TABLES).snapshot()
+    purchases, lines = bucketing.bucket_sales(tables, str(tmp_path), "bucketed_")
+    drifted = integrity.reconcile_totals(purchases, lines)
+    assert not shuffles(plan_of(drifted))
+    assert not shuffles(plan_of(items.with_purchase(lines, purchases, "member_id")))
+    assert_matches_sql(drifted, data_dir, duckdb_sql.RECONCILE_TOTALS)
