@@ -3,15 +3,15 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubmart.operators.itemsets import frequent_sets
 from clubmart.operators.joins import lookup
 from clubmart.operators.pairs import pair_counts
 from clubmart.operators.sizes import sized
-from clubmart.scratch import materialize, scratch_table
-from clubmart.session import run_together, shuffle_partitions
+from clubmart.scratch import scratch_table
+from clubmart.session import run_together
 
 
 def _count_baskets(lines: DataFrame, min_baskets: int) -> tuple[int, DataFrame]:
@@ -49,26 +49,10 @@ def frequent_itemsets(
     """List the item sets of any size that both ``min_share`` and ``min_baskets`` of baskets hold.
 
     Baskets are reduced to their frequent items first. That bounds a basket's length by the mean
-    length over ``min_share``, however large the data is. Only those with two or more are mined.
+    length over ``min_share``, however large the data is.
     """
     all_baskets, items = _count_baskets(lines, min_baskets)
     needed = max(min_baskets, math.ceil(min_share * all_baskets))
-    frequent = sized(items.where(F.col("baskets") >= needed))
-    baskets = materialize(
-        lookup(lines, frequent, "item_id", "left_semi")
-        .groupBy("transaction_id")
-        .agg(F.collect_list("item_id").alias("items"))
-        .where("size(items) > 1")
-        .select("items")
-    )
-    sets = frequent.select(F.array("item_id").alias("items"), "baskets")
-    if (mined_baskets := baskets.count()) >= needed:
-        # The miner takes the ceiling of share times baskets; half a basket absorbs float error.
-        share, tasks = (needed - 0.5) / mined_baskets, shuffle_partitions(lines.sparkSession)
-        mined = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-        sets = sets.union(mined.where("size(items) > 1"))
-    return sets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_ids"),
-        F.size("items").alias("set_size"),
-        "baskets",
-    )
+    frequent = sized(items.where(F.col("baskets") >= needed).toDF("item", "baskets"))
+    contents = lines.select("transaction_id", "item_id").toDF("basket", "item")
+    return frequent_sets(contents, frequent, needed)

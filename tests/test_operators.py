@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clubmart.operators.components import connected_components
 from clubmart.operators.copies import without_copies
+from clubmart.operators.itemsets import frequent_sets
 from clubmart.operators.joins import LOOKUP_JOINS, as_of_join, lookup
 from clubmart.operators.ordered import OrderedRows, assign_surrogate_keys, greatest_key
 from clubmart.operators.pairs import pair_counts
@@ -148,6 +149,24 @@ def test_one_giant_basket_does_not_have_its_pairs_listed(spark):
     assert_rows(pair_counts(giant.union(others), 3), [(5, 9, 3)])
 
 
+def test_frequent_sets_are_exact_beside_a_basket_of_all_frequent_items(spark):
+    chance, catalogue = random.Random(4), range(-3, 1200)
+    small = [sorted(chance.sample(catalogue[:14], chance.randrange(1, 8))) for _ in range(80)]
+    small += [[item] for item in catalogue] * 2
+    counts = Counter(
+        subset
+        for basket in small
+        for size in range(1, len(basket) + 1)
+        for subset in itertools.combinations(basket, size)
+    )
+    contents = [(number, item) for number, one in enumerate([*small, catalogue]) for item in one]
+    lines = frame(spark, "basket long, item long", contents)
+    assert_rows(
+        frequent_sets(lines, lines.groupBy("item").count().toDF("item", "baskets"), 3),
+        [(",".join(map(str, items)), len(items), n + 1) for items, n in counts.items() if n >= 2],
+    )
+
+
 def test_only_the_copies_are_shuffled_to_drop_them(spark):
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS id").selectExpr("unhex(id)", "id")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
