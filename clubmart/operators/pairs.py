@@ -17,7 +17,7 @@ from clubmart.scratch import materialize, scratch_table
 from clubmart.session import shuffle_partitions
 
 # No array of items grows much beyond this. Larger baskets are pruned, then cut into blocks.
-BLOCK_ITEMS = 256
+BLOCK_ITEMS = 512
 
 
 def pair_counts(lines: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
