@@ -4,7 +4,8 @@ In each pass, every task merges the links it was given into local components. A
 tasks saw ties their components together, and these ties are the next, smaller graph. Links are
 placed with one of their two ends, chosen afresh in every pass, so a chain loses about a third of
 its length each time. The result does not depend on where links are placed, which leaves Spark free
-to split the links of a hub over many tasks.
+to split the links of a hub over many tasks. The passes end when the links that are left are counted
+to be few enough for one task.
 """
 
 import sys
@@ -17,29 +18,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.operators.joins import lookup
-from clubmart.scratch import materialize
+from clubmart.scratch import materialize, scratch_table
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINKS_PER_TASK = 500_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label each node with the lowest node it can reach, as (node, component).
 
     ``links`` has two non-null bigint columns.
     """
-    links, contractions = links.toDF("a", "b"), []
-    while not contractions or not links.isEmpty():
+    links, contractions = materialize(links.toDF("a", "b")), []
+    while links.count() > links_per_task:
         roots = materialize(_roots_per_node(links, seed=len(contractions)))
         lowest = F.array_min("roots")
         contractions.append(roots.select("node", lowest.alias("component")))
         ties = roots.select(lowest.alias("a"), "roots").select("a", F.explode("roots").alias("b"))
         links = ties.where(F.col("a") != F.col("b"))
 
-    labels = contractions.pop()
+    merged = links.repartition(1).mapInArrow(_merge_locally, "node long, root long")
+    labels = scratch_table(merged.toDF("node", "component"))
     for contraction in reversed(contractions):
         merged = lookup(contraction, labels.toDF("component", "final"), "component", "left")
-        labels = materialize(
+        labels = scratch_table(
             merged.select("node", F.coalesce("final", "component").alias("component"))
         )
     return labels

@@ -3,14 +3,17 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clubmart.session import default_setting
 from clubmart.sources import filesystem
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 _choosing_folder = threading.Lock()
 
@@ -81,6 +84,16 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove(folder.path)
 
 
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer a function that stages the steps of a job until the block ends.
+
+    A stored step no longer needs its shuffle files, so Spark is told to drop them at once.
+    """
+    with ExitStack() as tables, default_setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        yield lambda rows: tables.enter_context(staged(rows))
+
+
 def _scratch_root(spark: SparkSession) -> str:
     return _temporary_root.get() or shared_folder(spark)
 

@@ -105,14 +105,16 @@ class TestWithHotKeys:
         assert_rows(assign_surrogate_keys(copies, "n", ["name"]).select("n"), zip(range(1, 6)))
         assert assign_surrogate_keys(copies.limit(0), "n", ["name"]).count() == 0
 
-    @pytest.mark.parametrize("adaptive", ["true", "false"])
-    def test_components_span_long_chains_and_hubs(self, spark, adaptive):
+    @pytest.mark.parametrize(
+        ("adaptive", "per_task"), [("true", 1000), ("true", 50), ("false", 50)]
+    )
+    def test_components_span_long_chains_and_hubs(self, spark, adaptive, per_task):
         nodes = random.Random(2).sample(range(-500, 5000), 700)
         chain, star, pairs = nodes[:200], nodes[200:600], nodes[600:]
         groups = [chain, star, *zip(pairs[::2], pairs[1::2])]
         links = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), *groups[2:]]
         with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
-            found = connected_components(frame(spark, "a long, b long", links))
+            found = connected_components(frame(spark, "a long, b long", links), per_task)
         assert_rows(found, [(node, min(group)) for group in groups for node in group])
 
 
