@@ -50,7 +50,7 @@ _GRAM_MULTIPLIERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D], [0x27D4E
 _BYTES_AT_A_TIME = 1 << 16
 _EXCERPT_CHARACTERS = 40
 _COST = 1.0
-_EPOCHS = 12
+_EPOCHS = 5
 
 
 class Machine(NamedTuple):
@@ -191,7 +191,7 @@ def fit_machine(examples: list[tuple[np.ndarray, np.ndarray]], is_positive: np.n
         for index in random.permutation(len(examples)).tolist():
             (features, values), sign = examples[index], signs[index]
             # The decision without this example's own part. With the bias, its squared length is 2.
-            decision = float(weights[features] @ values) + bias - 2 * sign * duals[index]
+            decision = float(weights.take(features) @ values) + bias - 2 * sign * duals[index]
             unseen[index] = decision
             dual = min(max((1 - sign * decision) / 2, 0), _COST)
             if change := sign * (dual - duals[index]):
