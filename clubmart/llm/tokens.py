@@ -2,24 +2,30 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from clubmart.llm.batches import binary_array, bounds_of, chunk_bounds, owners, ranges, text_bytes
 from clubmart.llm.columns import valid_text
+from clubmart.llm.words import byte_class
 
 SEQUENCE_TOKENS = 2048
 TOKEN = np.dtype("<u4")
 
 _CHUNK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 64 << 20
+_WORDS_PER_CALL = 512
+_MARKS = b".,;:!?"
+_ASCII_LETTERS = byte_class(string.ascii_letters.encode())
 # The bytes with which no white-space character starts in UTF-8.
 _VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -116,40 +122,54 @@ class _WordEncoder(_Encoder):
         vocabulary = self.tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        # White space in front of an added token stays whole, so no cut may fall there.
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self._opens_word = _VISIBLE.copy()
-        self._opens_word[[ord(token.content[0]) for token in added]] = False
-        self._known: dict[bytes, bytes] = {}
+        # Added tokens stay whole, and so does the white space in front of them.
+        added = [one.content.encode() for one in self.tokenizer.get_added_tokens_decoder().values()]
+        self._opens_word = _VISIBLE & ~byte_class(bytes(token[0] for token in added))
+        self._marks = [mark for mark in _MARKS if mark not in b"".join(added)]
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = text_bytes(texts)
-        # The last space or line feed before a visible character of its text starts a token.
-        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        is_cut[gaps[self._opens_word[data[gaps + 1]] & ~is_cut[gaps + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = text_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        encoded = text_bytes(self._ids_of(words.dictionary).take(words.indices))
         text_bounds = encoded.bounds[np.searchsorted(cuts, bounds)]
         return encoded.data.view(TOKEN), text_bounds // TOKEN.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), 1024):
-            self._learn(new[first : first + 1024])
-        return pa.array([self._known[word] for word in words], pa.binary())
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Find places at which a token starts whatever else the text holds.
 
-    def _learn(self, words: list[bytes]) -> None:
+        These are the last space or line feed before a visible character, and a mark after a letter.
+        """
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        is_cut[gaps[self._opens_word.take(data[1:].take(gaps)) & ~is_cut[1:].take(gaps)]] = True
+        for mark in self._marks:
+            before = np.flatnonzero(data[1:] == mark)
+            is_cut[before[_ASCII_LETTERS[data[before]]] + 1] = True
+        return np.flatnonzero(is_cut)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        learned = (self._tokenised(new[first : first + _WORDS_PER_CALL]) for first in calls)
+        ids = pa.concat_arrays([self._ids, *learned])
+        # Common words turn up early, so the first ones are those worth remembering.
+        self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
+        self._ids = ids[:_REMEMBERED_WORDS]
+        if self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        return ids.take(places)
+
+    def _tokenised(self, words: pa.Array) -> pa.Array:
         (encoding,) = self.tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
+            [words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()],
+            is_pretokenized=True,
+            add_special_tokens=False,
         )
         ids = np.array(encoding.ids, TOKEN)
-        word_bounds = bounds_of([len(word) for word in words])
-        cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * TOKEN.itemsize
-        packed = ids.tobytes()
-        for word, (start, end) in zip(words, pairwise(cuts.tolist()), strict=True):
-            self._known[word] = packed[start:end]
+        cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), text_bytes(words).bounds)
+        return binary_array(ids, cuts * TOKEN.itemsize)
