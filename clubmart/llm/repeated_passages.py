@@ -124,7 +124,9 @@ def _runs_with_shared_anchors(texts: DataFrame, width: int) -> DataFrame:
     schema = f"{_PLACE}, size int, anchor long, copy_no int, is_shared boolean"
     rivals = F.count("*").over(Window.partitionBy("anchor", "copy_no"))
     return (
-        texts.mapInArrow(anchor, schema)
+        # In a fixed order, a task that is run again numbers the copies as it did before.
+        texts.sortWithinPartitions(*_TEXT_KEY)
+        .mapInArrow(anchor, schema)
         .withColumn("is_shared", F.col("is_shared") | (rivals > 1))
         .where("is_shared")
         .groupBy(*_TEXT_KEY)
