@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubmart.functions.amounts import or_zero
@@ -24,6 +24,7 @@ from clubmart.plans.applications.cleaning import (
 from clubmart.plans.applications.quality import outcome_counts
 from clubmart.scratch import materialize
 from clubmart.session import run_together
+from clubmart.sources import filesystem
 from clubmart.sources.csv_folder import CsvFolder, data_records, field_named, read_csv, write_csv
 
 OUTCOMES = {"successful": successful_applications, "unsuccessful": unsuccessful_applications}
@@ -43,9 +44,9 @@ def bind_applications(csv_rows: DataFrame, *keep: str) -> DataFrame:
     return data_records(csv_rows).select(*keep, *fields)
 
 
-def consolidate_drops(spark: SparkSession, input_dir: str) -> DataFrame:
+def consolidate_drops(spark: SparkSession, input_dir: str, multi_line: bool = True) -> DataFrame:
     """Read all application files of a folder into one raw table, repeats included."""
-    return bind_applications(CsvFolder(spark, input_dir).rows(), "file_path")
+    return bind_applications(CsvFolder(spark, input_dir, multi_line).rows(), "file_path")
 
 
 def outcome_folder(output_dir: str, outcome: str, stamp: str) -> str:
@@ -61,12 +62,26 @@ def as_written(cleaned: DataFrame, outcome: str, *keys: str) -> DataFrame:
     return OUTCOMES[outcome](cleaned, *keys).withColumn("above_18", flag)
 
 
-def read_outcomes(spark: SparkSession, output_dir: str, stamp: str) -> DataFrame:
-    """Read both outputs of a run into one table with an ``outcome`` column."""
+def written_stamps(spark: SparkSession, output_dir: str, outcome: str) -> list[str]:
+    """List the stamps whose output of one outcome is completely written."""
+    pattern = f"applications_{outcome}_*/_SUCCESS"
+    markers = filesystem.matching(spark, f"{output_dir}/{outcome}", pattern)
+    return [marker.split("/")[0].split("_", 2)[2] for marker in markers]
+
+
+def stamp_in(path: Column | str) -> Column:
+    """Take the run stamp from the path of an output file."""
+    return F.regexp_extract(path, r"applications_(?:un)?successful_([^/]+)/[^/]+\z", 1)
+
+
+def read_outcomes(spark: SparkSession, output_dir: str, stamp: str | None = None) -> DataFrame:
+    """Read both outputs of a run, or with their ``run_stamp`` of all runs, with an ``outcome``."""
 
     def read(outcome: str, columns: Sequence[str]) -> DataFrame:
-        written = read_csv(spark, outcome_folder(output_dir, outcome, stamp), columns)
-        return written.select(F.lit(outcome).alias("outcome"), *columns)
+        stamps = [stamp] if stamp else written_stamps(spark, output_dir, outcome)
+        folders = [outcome_folder(output_dir, outcome, one) for one in stamps]
+        runs = [] if stamp else [stamp_in("_metadata.file_path").alias("run_stamp")]
+        return read_csv(spark, folders, columns).select(*runs, F.lit(outcome).alias("outcome"), "*")
 
     both = [read("successful", SUCCESSFUL_FIELDS), read("unsuccessful", UNSUCCESSFUL_FIELDS)]
     return union_all(both).withColumn("above_18", F.col("above_18").cast("boolean"))
@@ -78,6 +93,7 @@ def process_drop(
     output_dir: str,
     stamp: str | None = None,
     rules: ApplicationRules = DEFAULT_RULES,
+    multi_line: bool = True,
 ) -> RunSummary:
     """Judge every application in a folder and write both outcomes under one stamp.
 
@@ -86,7 +102,7 @@ def process_drop(
     """
     stamp = stamp or stamp_of()
     folders = {outcome: outcome_folder(output_dir, outcome, stamp) for outcome in OUTCOMES}
-    cleaned = clean_applications(consolidate_drops(spark, input_dir), rules)
+    cleaned = clean_applications(consolidate_drops(spark, input_dir, multi_line), rules)
     cleaned = materialize(cleaned.select(*SUCCESSFUL_FIELDS, "success"))
     writes = [partial(write_csv, as_written(cleaned, name), folders[name]) for name in OUTCOMES]
     counts, *_ = run_together(spark, [outcome_counts(cleaned).first, *writes])

@@ -1,42 +1,50 @@
 """Folders of CSV files in which every file has a header of its own.
 
-Spark's CSV source binds all files to one column order, rewrites line ends inside quotes, and gives
-a file with quoted line breaks to a single task. So the files are read as text and taken apart by
-column expressions instead:
-
-* a small file is read whole, so its records need no join to find their header;
-* a large file is read as lines by many tasks, and lines inside quotes are joined up again.
+Spark's CSV source would bind all files to one column order. So its parser is used in two steps, the
+same for every file: the source cuts files into records, and ``from_csv`` cuts those into fields
+once the headers are known. Line ends inside quotes stay as they are, and a leading byte-order mark
+goes.
 
 A folder's files are those directly in it whose name ends in ``.csv``. They must appear whole, for
 example by a rename, and stay unchanged afterwards.
 """
 
 import posixpath
+import re
 from collections.abc import Sequence
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from clubmart.functions.amounts import or_zero
 from clubmart.operators.frames import union_all
 from clubmart.operators.joins import lookup
-from clubmart.operators.sizes import sized
 from clubmart.operators.tasks import compacted
-from clubmart.scratch import scratch_table
+from clubmart.scratch import scratch_folder, scratch_table
 from clubmart.sources import filesystem
-from clubmart.sources.objects import path_below, read_object_lines, read_objects, stream_objects
+from clubmart.sources.objects import path_below, read_objects
 from clubmart.sources.tables import file_stream, literal_table
 
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
-
 _NAMES = "*.csv"
-_LINES = {"format": "text", "pathGlobFilter": _NAMES, "recursiveFileLookup": True, "lineSep": "\n"}
-
-# Quoted text, a field, and a record with its line end. All are possessive, so matching is linear.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
+# Recursive lookup stops Spark from mistaking a subfolder for a partition of the data.
+_FILES = {"pathGlobFilter": _NAMES, "recursiveFileLookup": True, "lineSep": "\n"}
+# Without the last option, the parser would take a NUL inside quotes for an escape and drop it.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# No text fits this date format, so the source hands every record over whole, as one it cannot bind.
+_WHOLE_RECORDS = {
+    "format": "csv",
+    "schema": "unfit date, record string",
+    "columnNameOfCorruptRecord": "record",
+    "dateFormat": "'\uffff'",
+    "nullValue": "\uffff",
+    "enableDateTimeParsingFallback": False,
+    "multiLine": True,
+    **_QUOTING,
+}
+# Records are split at least this far, and always beyond the end of their header.
+_MIN_FIELDS = 8
 
 # The dialect of the files written here. Spark would otherwise trim values and escape by backslash.
 _DIALECT = {
@@ -52,146 +60,137 @@ _DIALECT = {
 class CsvFolder:
     """The CSV files of one folder, each known by its file_path: ``<folder name>/<file name>``.
 
-    Files whose name starts with a dot count only with ``dot_files``. The folder is listed when it
-    is first read, so open it anew to see files that land later.
+    Files whose name starts with a dot count only with ``dot_files``. With ``multi_line``, quoted
+    values may hold line breaks, and each file is read by one task. Turn it off for files that have
+    none, and many tasks share a large file. The folder is listed when it is first read, so open it
+    anew to see files that land later.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-        dot_files: bool = False,
+        self, spark: SparkSession, folder: str, multi_line: bool = True, dot_files: bool = False
     ):
         self.spark = spark
         self.folder = filesystem.qualified(spark, folder)
+        self._parent, self._name = posixpath.split(self.folder)
+        self._multi_line = multi_line
         self._hidden_pattern = f"[_.]{_NAMES}" if dot_files else f"_{_NAMES}"
-        self._is_small = F.col("size_bytes") <= whole_file_bytes
 
     def rows(self) -> DataFrame:
-        """Read every header and data record, in the layout of ``parse_files``."""
-        parts = [parse_files(self._small_files(self._listed))]
-        if not self._listed.where(~self._is_small).isEmpty():
-            text = self.spark.read.load(self.folder, **_LINES)
-            parts.append(parse_lines(self._large_files(text)))
+        """Read every header and data record, in the layout of ``parse_records``."""
+        parts = [read_subfolders(self.spark, self._parent, [self._name], self._multi_line)]
         if hidden := self.hidden_names():
-            parts.append(parse_lines(self.hidden_file_lines(hidden)))
+            parts.append(self.hidden_rows(hidden))
         return union_all(parts)
 
-    def stream_small_files(self, files_per_batch: int) -> DataFrame:
-        """Stream the small files, each batch as input for ``parse_files``."""
-        files = stream_objects(self.spark, self.folder, _NAMES, files_per_batch)
-        return self._small_files(self._with_file_path(_visible(files)))
-
-    def stream_large_files(self, files_per_batch: int) -> DataFrame:
-        """Stream the large files, each batch as input for ``parse_lines``."""
-        text = file_stream(self.spark, files_per_batch).load(self.folder, **_LINES)
-        return self._large_files(text)
+    def stream_records(self, files_per_batch: int) -> DataFrame:
+        """Stream the files, each batch as input for ``parse_records``."""
+        reader = file_stream(self.spark, files_per_batch)
+        return _records(reader, self._parent, self.folder, self._multi_line)
 
     def hidden_names(self) -> list[str]:
         """Name the files that Spark's sources never deliver, because of their first character."""
         names = filesystem.matching(self.spark, self.folder, self._hidden_pattern)
         return [name for name in names if filesystem.is_file(self.spark, f"{self.folder}/{name}")]
 
-    def hidden_file_lines(self, names: Sequence[str]) -> DataFrame:
-        """Read some of the ``hidden_names``, as input for ``parse_lines``."""
-        lines = self._with_file_path(read_object_lines(self.spark, self.folder, names))
-        return lines.select("file_path", "block", "text")
+    def hidden_rows(self, names: Sequence[str]) -> DataFrame:
+        """Read some of the ``hidden_names`` like ``rows``, from copies in scratch space."""
+        scratch = scratch_folder(self.spark, "unhidden")
+        for name in names:
+            filesystem.copy(self.spark, f"{self.folder}/{name}", f"{scratch}/files/-{name}")
+        copies = read_subfolders(self.spark, scratch, ["files"], self._multi_line)
+        name = F.regexp_replace("file_path", r"\Afiles/-", "/")
+        return copies.withColumn("file_path", F.concat(F.lit(self._name), name))
 
     def files(self) -> DataFrame:
         """List the file_path of every file, empty ones included."""
-        uris = literal_table(self.spark, zip(filesystem.input_files(self._listed)), "uri string")
-        names = uris.select(path_below(self.spark, self.folder, F.col("uri")).alias("object_path"))
-        hidden = literal_table(self.spark, zip(self.hidden_names()), names.schema)
-        return self._with_file_path(_visible(names).union(hidden))
+        path = path_below(self.spark, self._parent, F.col("uri")).alias("file_path")
+        listed = filesystem.input_files(self._listed).select(path).where(_is_visible())
+        hidden = ((f"{self._name}/{name}",) for name in self.hidden_names())
+        return listed.union(literal_table(self.spark, hidden, listed.schema))
 
     def landing_times(self, arrivals: DataFrame | None = None) -> DataFrame:
-        """List file_path and landed_at of every file.
-
-        The time comes from ``arrivals``, a log with these two columns that must name every file
-        once. Without a log it is the file's modification time.
-        """
-        if arrivals is None:
-            return self._modification_times()
-        logged = self.files().join(arrivals.select("file_path", "landed_at"), "file_path", "left")
-        unlogged = F.raise_error(F.concat(F.lit("No arrival is logged for "), "file_path"))
-        return logged.withColumn("landed_at", F.coalesce("landed_at", unlogged))
+        """List file_path and landed_at of every file, as ``with_landing_time`` gives them."""
+        files = self._modification_times() if arrivals is None else self.files()
+        return with_landing_time(files, arrivals)
 
     def _modification_times(self) -> DataFrame:
-        scanned = self._listed.select("file_path", F.unix_millis("modified_at").alias("millis"))
+        path = F.concat(F.lit(f"{self._name}/"), "object_path").alias("file_path")
+        scanned = self._listed.select(path, F.unix_millis("modified_at").alias("millis"))
         # A scan passes over empty and hidden files, so these few are asked for one by one.
-        parent = posixpath.dirname(self.folder)
         passed_over = [
-            (path, filesystem.modified_millis(self.spark, f"{parent}/{path}"))
+            (path, filesystem.modified_millis(self.spark, f"{self._parent}/{path}"))
             for (path,) in self.files().join(scanned, "file_path", "left_anti").collect()
         ]
-        times = scanned.union(literal_table(self.spark, passed_over, scanned.schema))
-        return times.select("file_path", F.timestamp_millis("millis").alias("landed_at"))
+        others = literal_table(self.spark, passed_over, scanned.schema)
+        times = scanned.where(_is_visible()).union(others)
+        return times.select("file_path", F.timestamp_millis("millis").alias("modified_at"))
 
     @cached_property
     def _listed(self) -> DataFrame:
-        return self._with_file_path(_visible(read_objects(self.spark, self.folder, _NAMES)))
-
-    def _with_file_path(self, files: DataFrame) -> DataFrame:
-        file_path = F.concat(F.lit(f"{posixpath.basename(self.folder)}/"), "object_path")
-        return files.withColumn("file_path", file_path).drop("object_path")
+        return read_objects(self.spark, self.folder, _NAMES)
 
-    def _small_files(self, files: DataFrame) -> DataFrame:
-        return files.where(self._is_small).selectExpr("file_path", "string(content) AS text")
 
-    def _large_files(self, text: DataFrame) -> DataFrame:
-        lines = text.select(
-            path_below(self.spark, self.folder, F.col("_metadata.file_path")).alias("object_path"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("text"),
-        )
-        large = self._with_file_path(_visible(lines).where(~self._is_small))
-        return large.select("file_path", "block", "text")
+def read_subfolders(
+    spark: SparkSession, parent: str, names: Sequence[str], multi_line: bool = True
+) -> DataFrame:
+    """Read the files of several subfolders together, in the layout of ``parse_records``."""
+    folders = [f"{parent}/{name}" for name in names]
+    return parse_records(_records(spark.read, parent, folders, multi_line), folders)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Turn the whole text of each file into rows of file_path, position, header and fields.
+def parse_records(records: DataFrame, folders: list[str] | None = None) -> DataFrame:
+    """Turn all records of each file into file_path, position, header, fields and modified_at.
 
-    A file's header is its row at position 0, and positions rise through the file. ``header`` and
-    ``fields`` are arrays of unchanged text without the CSV quoting. Empty lines give no row.
+    A file's header is its first line, at position 0, and positions rise through the file.
+    ``header`` and ``fields`` are arrays of unchanged text without the CSV quoting; of fields beyond
+    the header, not all may be there. Empty lines give no row. Unless the records are one batch of a
+    stream, and so from a bounded number of files, name the ``folders`` that they were read from.
     """
-    return _with_fields(
-        compacted(files, rebalance=True)
-        .select("file_path", _records_in_text().alias("records"))
-        .withColumn("header", _split_fields(F.get("records", 0)))
-        .select("file_path", "header", F.posexplode_outer("records").alias("position", "record"))
+    # The records are cut just once, as another scan might number them differently.
+    records = scratch_table(
+        compacted(records).where("record != ''").withColumn("no", F.monotonically_increasing_id())
+    )
+    paths = folders or [_as_path(uri) for (uri,) in records.select("uri").distinct().collect()]
+    first_record = F.first("first.record").over(Window.partitionBy("uri").orderBy("block"))
+    blocks = scratch_table(
+        records.groupBy("uri", "block")
+        .agg(F.min(F.struct("no", "record")).alias("first"))
+        .join(_first_lines(records.sparkSession, paths), "uri")
+        .select(
+            "uri",
+            "block",
+            F.expr("block - first.no + int(is_blank)").alias("shift"),
+            F.when(F.col("is_blank"), "").otherwise(first_record).alias("header"),
+        )
+    )
+    (commas,) = blocks.agg(F.max(F.regexp_count("header", F.lit(",")))).first()
+    width = max(_MIN_FIELDS, (commas or 0) + 2)
+    blocks = blocks.withColumn("header", _split_fields("header", width))
+    return lookup(records, blocks, ["uri", "block"]).select(
+        "file_path",
+        F.expr("no + shift").alias("position"),
+        "header",
+        # As a generator, the split is done once for each record, however often its fields are used.
+        F.explode(F.array(_split_fields("record", width))).alias("fields"),
+        "modified_at",
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Turn all the lines of each file into the rows of ``parse_files``.
+def with_landing_time(rows: DataFrame, arrivals: DataFrame | None) -> DataFrame:
+    """Give the rows of each file its ``landed_at``.
 
-    A toggle is a line that opens or closes a quoted line break, so the lines from each odd toggle
-    to the next one are joined up. A stray quote in an unquoted field is harmless by itself, but a
-    quoted line break after it would be taken for the end of a record.
+    The time comes from ``arrivals``, a log with file_path and landed_at that must name every file
+    once. Without a log it is the file's ``modified_at``.
     """
-    lines = _with_running_toggles(lines)
-    stands_alone = F.expr("toggle = 0 AND toggles % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
-    joined_up = (
-        lines.where(~stands_alone)
-        .groupBy("file_path", F.expr("ceil(toggles / 2)"))
-        .agg(F.min("position").alias("start"), F.array_join(in_order, "\n").alias("text"))
-        .select("file_path", "start", F.posexplode(_records_in_text()).alias("index", "record"))
-        .selectExpr("file_path", "start + index AS position", "record")
-    )
-    without_line_end = F.regexp_replace("text", r"\r\z", "").alias("record")
-    records = lines.where(stands_alone).select("file_path", "position", without_line_end)
-    records = records.union(scratch_table(joined_up))
-    headers = records.where("position = 0").select(
-        "file_path", _split_fields(F.col("record")).alias("header")
-    )
-    return _with_fields(lookup(records, sized(headers), "file_path", probe=lines))
+    if arrivals is None:
+        return rows.withColumnRenamed("modified_at", "landed_at")
+    logged = lookup(rows, arrivals.select("file_path", "landed_at"), "file_path", "left")
+    unlogged = F.raise_error(F.concat(F.lit("No arrival is logged for "), "file_path"))
+    return logged.withColumn("landed_at", F.coalesce("landed_at", unlogged)).drop("modified_at")
 
 
 def data_records(rows: DataFrame) -> DataFrame:
-    """Leave out the header rows of ``parse_files``."""
+    """Leave out the header rows of ``parse_records``."""
     return rows.where("position > 0")
 
 
@@ -207,75 +206,71 @@ def field_named(name: str) -> Column:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows as the folder's contents, with a header even if there are none."""
-    rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
-
+    """Write the rows as the folder's contents, with a header even if there are none.
 
-def read_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read what ``write_csv`` wrote, as text. A file with other columns fails the read."""
-    # Without the last option, the parser would take a NUL inside quotes for an escape and drop it.
-    options = {"multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
-    reader = spark.read.options(**_DIALECT, **options)
-    return reader.csv(folder, ", ".join(f"{name} string" for name in columns)).fillna("")
+    The file ``_SUCCESS`` appears in the folder once it is complete.
+    """
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marked.options(**_DIALECT).csv(folder, mode="overwrite")
 
 
-def _visible(files: DataFrame) -> DataFrame:
+def read_csv(spark: SparkSession, folders: str | list[str], columns: Sequence[str]) -> DataFrame:
+    """Read what ``write_csv`` wrote, as text. A file with other columns fails the read."""
+    reader = spark.read.options(**_DIALECT | _QUOTING, multiLine=True, enforceSchema=False)
+    return reader.csv(folders, ", ".join(f"{name} string" for name in columns)).fillna("")
+
+
+def _records(
+    reader: DataFrameReader | DataStreamReader,
+    parent: str,
+    folders: str | list[str],
+    multi_line: bool,
+) -> DataFrame:
+    if multi_line:
+        records = reader.load(folders, **_FILES, **_WHOLE_RECORDS).where("unfit IS NULL")
+    else:
+        lines = reader.load(folders, format="text", **_FILES)
+        records = lines.withColumn("record", F.regexp_replace("value", r"\r\z", ""))
+    return records.select(
+        path_below(records.sparkSession, parent, F.col("_metadata.file_path")).alias("file_path"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        "record",
+    ).where(_is_visible())
+
+
+def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Tell for each file if its first line ``is_blank``, as the CSV source passes over those."""
+    lines = spark.read.load(paths, format="text", **_FILES).where("_metadata.file_block_start = 0")
+    lines = lines.select(F.col("_metadata.file_path").alias("uri"), "value")
+    numbered = compacted(lines).withColumn("no", F.monotonically_increasing_id())
+    is_blank = F.min_by(F.col("value").isin("", "\r"), "no").alias("is_blank")
+    return numbered.groupBy("uri").agg(is_blank)
+
+
+def _as_path(uri: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _is_visible() -> Column:
     """Leave out files in subfolders, and the hidden files that are read separately."""
-    return files.where("NOT contains(object_path, '/') AND NOT startswith(object_path, '_')")
-
-
-def _records_in_text() -> Column:
-    return F.regexp_extract_all("text", F.lit(_RECORD))
-
-
-def _split_fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"', "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.col("file_path").rlike(r"\A[^/]*/[^_/][^/]*\z")
 
-    raw_fields = F.regexp_extract_all(
-        F.concat(F.lit(","), record), F.lit(rf"\G,((?:{_QUOTED})?+[^,]*+)")
-    )
-    return F.when(record.contains('"'), F.transform(raw_fields, unquoted)).otherwise(
-        F.split(record, ",")
-    )
 
+def _split_fields(record: str, width: int) -> Column:
+    """Split a record into at most ``width`` fields.
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.where("position = 0 OR record != ''").select(
-        "file_path",
-        F.col("position").cast("long"),
-        "header",
-        _split_fields(F.col("record")).alias("fields"),
-    )
+    The parser gives null for empty and for missing fields alike. So one more field is appended, and
+    the record's own are those before the last that is not null.
+    """
+    schema = ", ".join(f"c{number} string" for number in range(width + 1))
+    parsed = F.from_csv(F.concat(record, F.lit(",end")), schema, _QUOTING)
 
+    def own_fields(values: Column) -> Column:
+        fields = [values[f"c{number}"] for number in range(width + 1)]
+        count = F.greatest(*(F.when(field.isNotNull(), at) for at, field in enumerate(fields)))
+        filled = F.array(*(F.coalesce(field, F.lit("")) for field in fields))
+        return F.slice(filled, 1, F.when(F.get(filled, count) == "end", count).otherwise(width))
 
-def _with_running_toggles(lines: DataFrame) -> DataFrame:
-    """Number a file's lines and count its toggles so far, with one window per input block."""
-    in_block = Window.partitionBy("file_path", "block").orderBy("line")
-    toggle = F.regexp_count("text", F.lit('"')) % 2
-    # The files are scanned just once, as another scan might cut them into other blocks.
-    lines = scratch_table(
-        lines.withColumns({"line": F.monotonically_increasing_id(), "toggle": toggle}).withColumns(
-            {"line": F.row_number().over(in_block), "toggles": F.sum("toggle").over(in_block)}
-        )
-    )
-    blocks = Window.partitionBy("file_path").orderBy("block")
-    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    block_starts = (
-        lines.groupBy("file_path", "block")
-        .agg(F.count("*").alias("lines"), F.sum("toggle").alias("toggles"))
-        .select(
-            "file_path",
-            "block",
-            or_zero(F.sum("lines").over(earlier_blocks)).alias("lines_before"),
-            or_zero(F.sum("toggles").over(earlier_blocks)).alias("toggles_before"),
-        )
-    )
-    return lookup(lines, sized(block_starts), ["file_path", "block"]).selectExpr(
-        "file_path",
-        "text",
-        "toggle",
-        "lines_before + line - 1 AS position",
-        "toggles_before + toggles AS toggles",
-    )
+    return F.transform(F.array(parsed), own_fields)[0]

@@ -28,12 +28,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.getFileStatus(location).isFile()
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Return the length of a file."""
-    store, location = _locate(spark, path)
-    return store.getFileStatus(location).getLen()
-
-
 def modified_millis(spark: SparkSession, path: str) -> int:
     """Return when a file was last written, in milliseconds since 1970."""
     store, location = _locate(spark, path)
@@ -61,11 +55,20 @@ def last_matching(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return found[-1].getPath().getName() if found else None
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """Return the URIs of ``rows.inputFiles()``, in one call to the JVM instead of two per file."""
-    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    uris = strings.join("\n", rows._jdf.inputFiles())
-    return uris.split("\n") if uris else []
+def input_files(rows: DataFrame) -> DataFrame:
+    """Return Spark's listing of the files of ``rows`` as a table of ``uri``, bypassing Python."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, with its modification time, to a path that does not exist yet."""
+    (store, location), (target_store, copied) = _locate(spark, source), _locate(spark, target)
+    files = spark._jvm.org.apache.hadoop.fs.FileUtil
+    files.copy(store, location, target_store, copied, False, False, store.getConf())
+    target_store.setTimes(copied, modified_millis(spark, source), -1)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

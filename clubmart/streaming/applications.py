@@ -1,11 +1,13 @@
 """The hourly run: from files in the landing folder to stamped outputs, verdicts and new members."""
 
 import hashlib
-from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+import json
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,8 @@ from pyspark.sql.types import StructType
 
 from clubmart.functions.birthdays import parse_compact_date
 from clubmart.functions.times import hour_end, moment_of, run_stamp, stamp_of, utc, utc_hour
-from clubmart.operators.joins import lookup
+from clubmart.operators.frames import union_all
 from clubmart.operators.periods import HOUR
-from clubmart.operators.sizes import sized
 from clubmart.plans.applications import quality
 from clubmart.plans.applications.cleaning import DEFAULT_RULES, ApplicationRules, clean_applications
 from clubmart.plans.applications.drops import (
@@ -23,17 +24,13 @@ from clubmart.plans.applications.drops import (
     as_written,
     bind_applications,
     outcome_folder,
+    read_outcomes,
 )
 from clubmart.plans.members.loading import append_members
+from clubmart.scratch import staged
 from clubmart.session import run_together
 from clubmart.sources import filesystem
-from clubmart.sources.csv_folder import (
-    WHOLE_FILE_BYTES,
-    CsvFolder,
-    parse_files,
-    parse_lines,
-    write_csv,
-)
+from clubmart.sources.csv_folder import CsvFolder, parse_records, with_landing_time, write_csv
 from clubmart.sources.tables import (
     FILES_PER_BATCH,
     literal_table,
@@ -42,27 +39,41 @@ from clubmart.sources.tables import (
     replace_partitions,
 )
 from clubmart.sources.warehouse import Warehouse
-from clubmart.streaming.incremental import Step, few_listing_tasks, run_stream
+from clubmart.streaming.incremental import few_listing_tasks, run_stream
 
-ONBOARDED_FILES = "ledger/application_files"
-_ONBOARDED_FILES_SCHEMA = "run_stamp string, file_path string, members long"
+ONBOARDED_HOURS = "ledger/application_hours"
+ONBOARDED_RECORDS = "ledger/applications"
 
-_JUDGED_SCHEMA = """
-    run_stamp string, landed_at timestamp, file_path string, position long, success boolean,
-    membership_id string, first_name string, last_name string, email string, date_of_birth string,
-    mobile_no string, above_18 boolean
+_RECORD_SCHEMA = "run_stamp string, file_path string, position long"
+_RECEIVED_SCHEMA = f"""
+    {_RECORD_SCHEMA}, landed_at timestamp,
+    name string, email string, date_of_birth string, mobile_no string
 """
-_COUNTS_SCHEMA = "run_stamp string, batches int, successful long, unsuccessful long"
+_VERSION = ["run_stamp", "version"]
+_VERSION_SCHEMA = "run_stamp string, version int"
+_COUNTS_SCHEMA = f"{_VERSION_SCHEMA}, successful long, unsuccessful long"
 _VERDICT_SCHEMA = f"{_COUNTS_SCHEMA}, verdict string"
 
 
+class _Correction(NamedTuple):
+    """The rules that hold for the hours from one stamp up to, but not including, another."""
+
+    first: str
+    end: str
+    rules: ApplicationRules
+
+    def covers(self, stamp: str) -> bool:
+        return self.first <= stamp < self.end
+
+
 @dataclass(frozen=True)
 class HourlyApplications:
     """Processes application files by the UTC hour in which they landed.
 
-    Streams read each file once and log its judged records under that hour. Then every hour whose
-    log has grown since its last verdict is written out and gated. A stop at any point leaves such
-    hours still due, so the next run finishes them. ``arrivals`` is as in ``landing_times``.
+    One stream reads each file once and logs its raw records under that hour. An hour's version
+    counts its logged batches and the corrections of its rules. Every hour whose version is ahead of
+    its last verdict is judged, written out and gated. A stop at any point leaves such hours still
+    due, so the next run finishes them. ``arrivals`` and ``multi_line`` are as in ``csv_folder``.
     """
 
     spark: SparkSession
@@ -72,17 +83,18 @@ class HourlyApplications:
     rules: ApplicationRules = DEFAULT_RULES
     min_ratio: float = quality.MIN_SUCCESS_RATIO
     files_per_batch: int = FILES_PER_BATCH
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    multi_line: bool = True
 
     def run_scheduled(self, hour: datetime | str, warehouse: Warehouse | None = None) -> None:
         """Do the run for ``hour`` and, given a warehouse, make members of the passed hours.
 
-        Raises ``QualityGateError`` if that hour or another newly gated one failed. The error
-        comes after everything is written, so it holds no other hour back.
+        Failures are signalled after everything is written, so they hold no other hour back.
         """
-        gated = onboard_members(self, warehouse, hour) if warehouse else self.catch_up(hour)
-        hours = literal_table(self.spark, zip(gated), "run_stamp string")
-        quality.enforce_gate(self.verdicts().join(hours, "run_stamp"))
+        if warehouse:
+            onboard_members(self, warehouse, hour)
+        else:
+            self.catch_up(hour)
+        self.signal_failures(hour)
 
     def catch_up(self, hour: datetime | str | None = None) -> list[str]:
         """Process all new files, and return the stamps of the hours that were gated.
@@ -91,100 +103,159 @@ class HourlyApplications:
         they are not over. Other hours without files get a verdict only, so that one file with an
         ancient time does not fill the disk with folders.
         """
-        folder = CsvFolder(self.spark, self.input_dir, self.whole_file_bytes)
+        folder = CsvFolder(self.spark, self.input_dir, self.multi_line)
+        steps = self._hours_with_files, self._log_new_files, self._log_hidden_files
         with few_listing_tasks(self.spark):
-            with_files, gated, *_ = run_together(
-                self.spark,
-                [
-                    self._hours_with_files,
-                    self._latest_verdicts().select("run_stamp", "batches").collect,
-                    partial(self._follow, "small", folder.stream_small_files, parse_files),
-                    partial(self._follow, "large", folder.stream_large_files, parse_lines),
-                    partial(self._log_hidden_files, folder),
-                ],
-            )
-        asked, batches = hour and _hour_stamp(hour), self._batches_per_hour()
-        with_outputs, batches_gated = set(filter(None, [*with_files, *batches, asked])), dict(gated)
+            with_files, *_ = run_together(self.spark, [partial(step, folder) for step in steps])
+        asked = hour and _hour_stamp(hour)
+        with_outputs = set(filter(None, [*with_files, *self._batches_per_hour(), asked]))
         closed = [stamp for stamp in _hours_spanned(with_outputs) if not asked or stamp <= asked]
-        due = {
-            stamp: batches[stamp]
-            for stamp in closed
-            if stamp == asked or batches[stamp] != batches_gated.get(stamp)
-        }
-        if due:
-            self._publish(due, with_outputs.intersection(due))
-        return list(due)
+        return self._publish_due(closed, with_outputs, asked)
+
+    def rejudge(
+        self, start: datetime | str, end: datetime | str, rules: ApplicationRules
+    ) -> list[str]:
+        """Judge the gated hours from ``start`` up to ``end`` again, and return their stamps.
+
+        The corrected rules are recorded first and then hold for these hours in every later run, for
+        late files too. People who have already become members stay members.
+        """
+        fields = {"first": stamp_of(start), "end": stamp_of(end), "rules": asdict(rules)}
+        text, earlier = json.dumps(fields, default=date.isoformat), self._corrections()
+        correction = _parse_correction(text)
+        if earlier[-1:] != [correction]:
+            path = f"{self.output_dir}/_corrections/{len(earlier):06d}.json"
+            filesystem.create_text(self.spark, path, text)
+        gated = [stamp for stamp in sorted(self._gated_versions()) if correction.covers(stamp)]
+        return self._publish_due(gated, self._batches_per_hour())
+
+    def signal_failures(self, hour: datetime | str | None = None) -> None:
+        """Raise ``QualityGateError`` if ``hour`` failed, or another that is not signalled yet."""
+        log = f"{self.output_dir}/_signalled"
+        signalled = read_stored(self.spark, log, _VERSION_SCHEMA)
+        if hour:
+            signalled = signalled.where(F.col("run_stamp") != _hour_stamp(hour))
+        news = self.versioned_verdicts().join(signalled, _VERSION, "left_anti")
+        try:
+            quality.enforce_gate(news)
+        except quality.QualityGateError as error:
+            versions = (failure[: len(_VERSION)] for failure in error.failures)
+            failed = literal_table(self.spark, versions, _VERSION_SCHEMA)
+            failed.coalesce(1).write.parquet(log, mode="append")
+            raise
 
     def verdicts(self) -> DataFrame:
         """Read every hour's counts and verdict."""
-        return self._latest_verdicts().drop("batches")
+        return self.versioned_verdicts().drop("version")
+
+    def versioned_verdicts(self) -> DataFrame:
+        """Read the ``verdicts``, each with the ``version`` of the hour that it was given for."""
+        schema = f"gated_at timestamp, {_VERDICT_SCHEMA}"
+        recorded = read_stored(self.spark, f"{self.output_dir}/verdicts", schema)
+        latest = F.max_by(F.struct(*recorded.columns[2:]), F.struct("version", "gated_at"))
+        return recorded.groupBy("run_stamp").agg(latest.alias("last")).select("run_stamp", "last.*")
+
+    def published(self) -> DataFrame:
+        """Read both outputs of all hours back, each row with its hour's stamp and verdict."""
+        verdicts = self.verdicts().select("run_stamp", "verdict")
+        return verdicts.join(read_outcomes(self.spark, self.output_dir), "run_stamp")
 
     def judged_records(self, stamps: Sequence[str]) -> DataFrame:
-        """Read the judged records of hours that have some."""
-        hours = [f"run_stamp={stamp}" for stamp in stamps]
-        return read_partitions(self.spark, self._log, hours, StructType.fromDDL(_JUDGED_SCHEMA))
+        """Judge the logged records of hours that have some, each hour by the rules that it has."""
+        corrections, hours = self._corrections(), defaultdict(list, {0: []})
+        choices = [self.rules, *(correction.rules for correction in corrections)]
+        for stamp in stamps:
+            numbers = (number for number, one in enumerate(corrections, 1) if one.covers(stamp))
+            hours[max(numbers, default=0)].append(f"run_stamp={stamp}")
+        schema = StructType.fromDDL(_RECEIVED_SCHEMA)
+        return union_all(
+            clean_applications(read_partitions(self.spark, self._log, own, schema), choices[number])
+            for number, own in hours.items()
+        )
 
     @property
     def _log(self) -> str:
-        return f"{self.output_dir}/_judged"
+        return f"{self.output_dir}/_received"
 
-    def _follow(self, name: str, open_stream: Callable[[int], DataFrame], parse: Step) -> None:
-        def handle(text: DataFrame, batch_id: int) -> None:
-            if not text.isEmpty():
-                self._log_batch(parse(text), f"{name}-{batch_id}")
-
-        run_stream(open_stream(self.files_per_batch), handle, f"{self.output_dir}/_{name}_files")
+    def _log_new_files(self, folder: CsvFolder) -> None:
+        run_stream(
+            folder.stream_records(self.files_per_batch),
+            lambda records, batch_id: self._log_batch(parse_records(records), str(batch_id)),
+            f"{self.output_dir}/_files",
+        )
 
     def _log_hidden_files(self, folder: CsvFolder) -> None:
         """Log each file that no stream can deliver as a batch of its own, named after it."""
-        for name in folder.hidden_names():
-            batch = hashlib.sha256(name.encode()).hexdigest()
-            if not self._batches_per_hour(batch):
-                self._log_batch(parse_lines(folder.hidden_file_lines([name])), batch)
+        names = folder.hidden_names()
+        logged = filesystem.matching(self.spark, self._log, "*/batch=hidden-*") if names else []
+        done = {path.rpartition("=")[2] for path in logged}
+        for name in names:
+            if (batch := f"hidden-{hashlib.sha256(name.encode()).hexdigest()}") not in done:
+                self._log_batch(folder.hidden_rows([name]), batch)
 
     def _log_batch(self, csv_rows: DataFrame, batch: str) -> None:
-        """Log a batch's judged records in place of any earlier try at that batch."""
-        raw = bind_applications(csv_rows, "file_path", "position")
-        landed = lookup(raw, sized(self._stamped_files()), "file_path")
-        columns = StructType.fromDDL(_JUDGED_SCHEMA).names
-        judged = clean_applications(landed, self.rules).select(*columns)
-        tagged = judged.withColumn("batch", F.lit(batch))
+        """Log a batch's raw records in place of any earlier try at that batch."""
+        raw = bind_applications(csv_rows, "file_path", "position", "modified_at")
+        tagged = with_landing_time(raw, self.arrivals).withColumns(
+            {"run_stamp": run_stamp(utc_hour("landed_at")), "batch": F.lit(batch)}
+        )
         replace_partitions(tagged, self._log, "run_stamp", "batch")
 
-    def _batches_per_hour(self, batch: str = "*") -> Counter[str]:
-        logged = filesystem.matching(self.spark, self._log, f"run_stamp=*/batch={batch}")
+    def _batches_per_hour(self) -> Counter[str]:
+        logged = filesystem.matching(self.spark, self._log, "run_stamp=*/batch=*")
         return Counter(path.split("/")[0].removeprefix("run_stamp=") for path in logged)
 
-    def _stamped_files(self) -> DataFrame:
-        landed = CsvFolder(self.spark, self.input_dir).landing_times(self.arrivals)
-        return landed.withColumn("run_stamp", run_stamp(utc_hour("landed_at")))
-
-    def _hours_with_files(self) -> list[str]:
-        hours = self._stamped_files().select("run_stamp").distinct()
-        return [stamp for (stamp,) in hours.collect()]
+    def _hours_with_files(self, folder: CsvFolder) -> list[str]:
+        """Name the hours of all files, as no stream delivers the empty ones."""
+        hours = folder.landing_times(self.arrivals).select(run_stamp(utc_hour("landed_at")))
+        return [stamp for (stamp,) in hours.distinct().collect()]
+
+    def _corrections(self) -> list[_Correction]:
+        folder = f"{self.output_dir}/_corrections"
+        paths = (f"{folder}/{name}" for name in filesystem.matching(self.spark, folder, "*.json"))
+        return [_parse_correction(filesystem.read_text(self.spark, path)) for path in paths]
+
+    def _publish_due(
+        self, stamps: Sequence[str], with_outputs: Collection[str], asked: str | None = None
+    ) -> list[str]:
+        batches, corrections = self._batches_per_hour(), self._corrections()
+        gated, due = self._gated_versions(), {}
+        for stamp in stamps:
+            version = batches[stamp] + sum(one.covers(stamp) for one in corrections)
+            if stamp == asked or version != gated.get(stamp):
+                due[stamp] = version
+        if due:
+            with staged(self.judged_records([stamp for stamp in due if batches[stamp]])) as judged:
+                self._publish(judged, due, [stamp for stamp in due if stamp in with_outputs])
+        return list(due)
 
-    def _publish(self, batches: Mapping[str, int], with_outputs: Collection[str]) -> None:
-        """Write the due outputs first, and only then the verdicts of all hours in ``batches``."""
-        records = self.judged_records([stamp for stamp, count in batches.items() if count])
-        outputs = {outcome: as_written(records, outcome, "run_stamp") for outcome in OUTCOMES}
+    def _publish(
+        self, judged: DataFrame, versions: Mapping[str, int], with_outputs: Collection[str]
+    ) -> None:
+        """Write the due outputs first, and only then the verdicts of all hours in ``versions``."""
+        outputs = {outcome: as_written(judged, outcome, "run_stamp") for outcome in OUTCOMES}
 
         def write(stamp: str, outcome: str) -> None:
             rows = outputs[outcome].where(f"run_stamp = '{stamp}'").drop("run_stamp")
             write_csv(rows, outcome_folder(self.output_dir, outcome, stamp))
 
         writes = [partial(write, stamp, outcome) for stamp in with_outputs for outcome in OUTCOMES]
-        per_hour = quality.outcome_counts(records, "run_stamp")
+        per_hour = quality.outcome_counts(judged, "run_stamp")
         counted, *_ = run_together(self.spark, [per_hour.collect, *writes])
         counts = {stamp: both for stamp, *both in counted}
-        rows = [(stamp, count, *counts.get(stamp, (0, 0))) for stamp, count in batches.items()]
+        rows = [(stamp, version, *counts.get(stamp, (0, 0))) for stamp, version in versions.items()]
         hours = literal_table(self.spark, rows, _COUNTS_SCHEMA)
-        gated = quality.quality_gate(hours, self.min_ratio)
-        gated.hint("rebalance").write.parquet(f"{self.output_dir}/verdicts", mode="append")
+        gated = quality.quality_gate(hours, self.min_ratio).withColumn("gated_at", F.now())
+        gated.coalesce(1).write.parquet(f"{self.output_dir}/verdicts", mode="append")
+
+    def _gated_versions(self) -> dict[str, int]:
+        return dict(self.versioned_verdicts().select(*_VERSION).collect())
 
-    def _latest_verdicts(self) -> DataFrame:
-        recorded = read_stored(self.spark, f"{self.output_dir}/verdicts", _VERDICT_SCHEMA)
-        latest = F.max(F.struct(*recorded.columns[1:])).alias("latest")
-        return recorded.groupBy("run_stamp").agg(latest).select("run_stamp", "latest.*")
+
+def _parse_correction(text: str) -> _Correction:
+    fields = json.loads(text)
+    rules = fields["rules"] | {"age_cutoff": date.fromisoformat(fields["rules"]["age_cutoff"])}
+    return _Correction(fields["first"], fields["end"], ApplicationRules(**rules))
 
 
 def _hour_stamp(moment: datetime | str) -> str:
@@ -203,25 +274,25 @@ def onboard_members(
 ) -> list[str]:
     """Catch up on the landing folder, then make members of the successes of every passed hour.
 
-    The files behind the new members are recorded in the same release, so no hour is loaded twice,
-    and a late file adds only its own people. Returns the stamps that ``catch_up`` gated.
+    The records behind the new members are noted in the same release, so none is loaded twice, and a
+    late file or a corrected rule adds only its own people. Returns the stamps that were gated.
     """
     gated = hourly.catch_up(hour)
     with warehouse.release() as release:
-        ledger = release.read(ONBOARDED_FILES, _ONBOARDED_FILES_SCHEMA)
-        loaded = ledger.groupBy("run_stamp").agg(F.sum("members").alias("successful"))
-        passed = hourly.verdicts().where(F.col("verdict") == quality.PASSED)
-        due = passed.join(loaded, ["run_stamp", "successful"], "left_anti").collect()
-        if due:
-            successes = hourly.judged_records([row.run_stamp for row in due]).where("success")
-            people = lookup(successes, ledger.select("file_path"), "file_path", "left_anti")
-            typed = people.withColumns(
+        passed = hourly.versioned_verdicts().where(F.col("verdict") == quality.PASSED)
+        done = release.read(ONBOARDED_HOURS, _VERSION_SCHEMA)
+        if due := passed.select(*_VERSION).join(done, _VERSION, "left_anti").collect():
+            stamps = [row.run_stamp for row in due]
+            loaded = release.read(ONBOARDED_RECORDS, _RECORD_SCHEMA)
+            loaded = loaded.where(F.col("run_stamp") >= min(stamps))
+            successes = hourly.judged_records(stamps).where("success")
+            people = successes.join(loaded, loaded.columns, "left_anti").withColumns(
                 {
                     "date_of_birth": parse_compact_date(F.col("date_of_birth")),
                     "loaded_at": hour_end("landed_at"),
                 }
             )
-            added = append_members(release, typed, ["landed_at", "file_path", "position"])
-            per_file = added.groupBy("run_stamp", "file_path").agg(F.count("*").alias("members"))
-            release.append(ONBOARDED_FILES, per_file)
+            added = append_members(release, people, ["landed_at", "file_path", "position"])
+            release.append(ONBOARDED_RECORDS, added.select(*loaded.columns))
+            release.append(ONBOARDED_HOURS, literal_table(hourly.spark, due, _VERSION_SCHEMA))
     return gated

@@ -135,9 +135,9 @@ def test_a_backfill_replaces_both_outcomes_of_its_hours_and_no_others(spark, tmp
 def test_hourly_runs_resume_take_late_files_and_report_failed_hours(spark, tmp_path, monkeypatch):
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
     land(landing, "a.csv", HEADER + ADA + MINOR, "01:10")
-    land(landing, "large.csv", HEADER + ADA * 20, "01:59")
+    land(landing, "[large] 50%+é.csv", HEADER + ADA * 20, "01:59")
     land(landing, "renamed.csv", HEADER.replace("email", "mail") + ADA, "03:00")
-    job = HourlyApplications(spark, landing, out, files_per_batch=2, whole_file_bytes=500)
+    job = HourlyApplications(spark, landing, out, files_per_batch=2)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(hourly_run, "write_csv", stop)
@@ -195,3 +195,42 @@ def test_onboarding_loads_each_passed_hour_once(spark, tmp_path, warehouse, stop
             (10, ADA_ID, "2026-07-05 02:00"),
         ],
     )
+
+
+def test_a_failed_hour_is_signalled_once_even_after_a_stop(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    land(landing, "a.csv", HEADER + MINOR, "01:10")
+    land(landing, "b.csv", HEADER + ADA, "02:10")
+    job = HourlyApplications(spark, landing, str(tmp_path / "out"))
+    job.catch_up()
+    with pytest.raises(quality.QualityGateError, match="20260705_010000"):
+        job.run_scheduled("2026-07-05 02:00")
+    job.signal_failures()
+
+
+def test_corrected_rules_replace_their_hours_for_good(spark, tmp_path, warehouse, monkeypatch):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    land(landing, "a.csv", HEADER + ADA + MINOR, "01:10")
+    land(landing, "b.csv", HEADER + MINOR, "02:10")
+    job, lenient = HourlyApplications(spark, landing, out), cleaning.ApplicationRules(minimum_age=1)
+    onboard_members(job, warehouse)
+    other_hour = files_under(drops.outcome_folder(out, "unsuccessful", "20260705_020000"))
+
+    def rejudge():
+        return job.rejudge("2026-07-05 01:00", "2026-07-05 02:00", lenient)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(hourly_run, "write_csv", stop)
+        rejudge()
+    assert (rejudge(), rejudge()) == (["20260705_010000"], [])
+    assert written(out, "unsuccessful", "20260705_010000") == (cleaning.UNSUCCESSFUL_FIELDS, [])
+
+    land(landing, "late.csv", HEADER + MINOR, "01:20")
+    onboard_members(job, warehouse)
+    first_hour = [("20260705_010000", "passed", "successful", name) for name in ("Ada", "Bo", "Bo")]
+    assert_rows(
+        job.published().select("run_stamp", "verdict", "outcome", "first_name"),
+        [*first_hour, ("20260705_020000", "low_ratio", "unsuccessful", "Bo")],
+    )
+    assert files_under(drops.outcome_folder(out, "unsuccessful", "20260705_020000")) == other_hour
+    assert_rows(warehouse.read("members").select("first_name"), zip(["Ada", "Bo", "Bo"]))

@@ -9,15 +9,7 @@ from pathlib import Path
 import pytest
 
 from clubmart.functions.times import utc
-from clubmart.sources import objects
-from clubmart.sources.csv_folder import (
-    WHOLE_FILE_BYTES,
-    CsvFolder,
-    data_records,
-    field_named,
-    read_csv,
-    write_csv,
-)
+from clubmart.sources.csv_folder import CsvFolder, data_records, field_named, read_csv, write_csv
 from tests.support import assert_rows, frame, rows_of, settings, write_files
 
 # Pieces of deliberately garbled text, made up for these tests.
@@ -38,17 +30,19 @@ def awkward_file(chance, records):
     return text.getvalue() + chance.choice(["", "no,line,end"])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 300, 0])
-def test_reads_what_the_standard_parser_reads(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(objects, "LINE_BLOCK_BYTES", 7)
-    chance = random.Random(1)
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_reads_what_the_standard_parser_reads(spark, tmp_path, seed):
+    chance = random.Random(seed)
     files = {f"{n}.csv": awkward_file(chance, chance.choice([1, 5, 200])) for n in range(12)}
     files["_underscore.csv"] = awkward_file(chance, 50)
     files["long break.csv"] = 'a,"b\nb"\n1,"' + "line\n" * 900 + '"\n2,3\n'
-    folder = CsvFolder(spark, write_files(tmp_path / "in", files), whole_file_bytes)
+    files |= {
+        "blank.csv": "\na,b\n1,2\n", "blank crlf.csv": "\r\na,b\r\n", "day.csv": "a\n2026-01-01"
+    }
+    folder = CsvFolder(spark, write_files(tmp_path / "in", files))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
-        found = sorted(rows_of(data_records(folder.rows())))
+        found = sorted(rows_of(data_records(folder.rows()).drop("modified_at")))
 
     expected = []
     for name, text in sorted(files.items()):
@@ -88,14 +82,33 @@ def test_binds_fields_by_the_last_column_of_that_name(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
-def test_a_stray_quote_inside_a_field_is_ordinary_text(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_stray_quote_inside_a_field_is_ordinary_text(spark, tmp_path, multi_line):
     files = write_files(tmp_path, {"a.csv": 'x,y\n5" disk,1\nplain,2\n'})
-    folder = CsvFolder(spark, files, whole_file_bytes)
+    folder = CsvFolder(spark, files, multi_line)
     fields = data_records(folder.rows()).select("fields")
     assert_rows(fields, [(['5" disk', "1"],), (["plain", "2"],)])
 
 
+@pytest.mark.parametrize("size_bytes", [1_000, 9_000_000])
+def test_a_byte_order_mark_and_a_stray_quote_read_alike_at_any_size(spark, tmp_path, size_bytes):
+    filler, fillers = "x" * 97, size_bytes // 100
+    text = '\N{BYTE ORDER MARK}"a",b\n5" disk,1\n' + f"{filler},2\n" * fillers + '"two\nlines",3\n'
+    records = data_records(CsvFolder(spark, write_files(tmp_path, {"a.csv": text})).rows())
+    assert_rows(
+        records.groupBy(field_named("a").alias("a"), field_named("b").alias("b")).count(),
+        [('5" disk', "1", 1), (filler, "2", fillers), ("two\nlines", "3", 1)],
+    )
+
+
+def test_a_file_of_single_lines_is_shared_by_many_tasks(spark, tmp_path):
+    text = "\N{BYTE ORDER MARK}n\r\n" + "".join(f"{number}\r\n" for number in range(2000))
+    folder = CsvFolder(spark, write_files(tmp_path, {"a.csv": text}), multi_line=False)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        records = data_records(folder.rows()).orderBy("position")
+    assert rows_of(records, field_named("n")) == [(str(number),) for number in range(2000)]
+
+
 def test_landing_times_default_to_modification_times(spark, tmp_path):
     landed = {"a.csv": "2026-01-01 10:00", "empty.csv": "2026-01-01 11:00", "_b.csv": "2026-01-02"}
     root = write_files(tmp_path / "in", {"a.csv": "x\n", "empty.csv": "", "_b.csv": "x\n"})
