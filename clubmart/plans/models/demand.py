@@ -1,7 +1,7 @@
 """Forecasting how many units of each item will sell in the coming weeks.
 
-An item's share of all sales is smoothed exponentially over past periods and applied to the latest
-period's total. How fast the past fades is learned by forecasting the last few known periods.
+An item's share of all sales is smoothed exponentially over all past periods and applied to the
+latest period's total. How fast the past fades is learned by forecasting the last few known periods.
 """
 
 from collections.abc import Mapping
@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.functions.amounts import or_zero
-from clubmart.functions.times import in_period, seconds_between, utc
+from clubmart.functions.times import seconds_between, utc
 from clubmart.plans.sales.items import with_purchase
-from clubmart.scratch import materialize
+from clubmart.scratch import scratch_table
 
 PERIOD = timedelta(days=28)
-SMOOTHED_PERIODS = 12
 BACKTEST_PERIODS = 3
 
 # The candidates for the weight of a period relative to the one after it.
@@ -41,18 +40,20 @@ def forecast_item_demand(
     period: timedelta = PERIOD,
 ) -> DataFrame:
     """Forecast each item's units in the period from ``start``, beside previous and actual ones."""
-    series = materialize(_units_per_period(catalog, purchases, lines, utc(start), period))
-    known = range(1, BACKTEST_PERIODS + SMOOTHED_PERIODS + 1)
-    totals = dict(zip(known, series.agg(*(or_zero(F.sum(_units(ago))) for ago in known)).first()))
+    sold = scratch_table(_units_per_period(catalog, purchases, lines, utc(start), period))
+    # There is one total for each period, so the calendar bounds their number.
+    totals = dict(sold.groupBy("periods_ago").sum("units").collect())
 
     def backtest_error(decay: float) -> Column:
         tried = range(1, BACKTEST_PERIODS + 1)
-        misses = (F.abs(_units(ago) - _forecast(ago, decay, totals)) for ago in tried)
-        return or_zero(F.sum(reduce(add, misses)))
+        return reduce(add, (F.abs(_units(ago) - _forecast(ago, decay, totals)) for ago in tried))
 
-    errors = series.agg(*map(backtest_error, DECAYS)).first()
+    series = sold.groupBy("item_id").agg(
+        F.array_sort(F.collect_list(F.struct("periods_ago", "units"))).alias("sales")
+    )
+    errors = series.agg(*(or_zero(F.sum(backtest_error(decay))) for decay in DECAYS)).first()
     best_decay = DECAYS[errors.index(min(errors))]
-    return series.select(
+    return catalog.join(series, "item_id", "left").select(
         "item_id",
         _units(1).alias("previous_units"),
         _units(0).alias("actual_units"),
@@ -68,31 +69,31 @@ def forecast_error(forecasts: DataFrame) -> ForecastError:
 
 
 def _units(periods_ago: int) -> Column:
-    return F.col("units")[periods_ago]
+    return or_zero(F.map_from_entries("sales")[periods_ago])
 
 
 def _units_per_period(
     catalog: DataFrame, purchases: DataFrame, lines: DataFrame, start: datetime, period: timedelta
 ) -> DataFrame:
-    """Give each item the array ``units``: the period from ``start`` first, then ever older ones."""
-    past = BACKTEST_PERIODS + SMOOTHED_PERIODS
+    """Sum each item's ``units`` in the period from ``start`` and in every period before it."""
     sold_at = F.col("transaction_ts")
-    recent = purchases.where(in_period(sold_at, start - past * period, start + period))
     periods_ago = -F.floor(seconds_between(F.lit(start), sold_at) / period.total_seconds())
+    so_far = purchases.where(sold_at < start + period)
     sold = (
-        with_purchase(lines, recent, periods_ago.alias("periods_ago"))
-        .groupBy("item_id")
-        .pivot("periods_ago", list(range(past + 1)))
-        .sum("quantity")
+        with_purchase(lines, so_far, periods_ago.alias("periods_ago"))
+        .groupBy("item_id", "periods_ago")
+        .agg(F.sum("quantity").alias("units"))
     )
-    units = F.array(*map(or_zero, sold.columns[1:]))
-    return catalog.join(sold, "item_id", "left").select("item_id", units.alias("units"))
+    return sold.join(catalog, "item_id", "left_semi")
 
 
 def _forecast(periods_ago: int, decay: float, totals: Mapping[int, int]) -> Column:
-    """Forecast one period from the ``SMOOTHED_PERIODS`` before it."""
-    weights = {periods_ago + 1 + age: decay**age for age in range(SMOOTHED_PERIODS)}
-    smoothed_total = sum(weight * totals[ago] for ago, weight in weights.items())
-    scale = totals[periods_ago + 1] / smoothed_total if smoothed_total > 0 else 0.0
-    level = " + ".join(f"units[{ago}] * {weight * scale!r}D" for ago, weight in weights.items())
-    return F.greatest(F.expr(level), F.lit(0.0))
+    """Forecast one period from all the periods before it."""
+    latest = periods_ago + 1
+    smoothed_total = sum(
+        totals[ago] * decay ** (ago - latest) for ago in sorted(totals) if ago >= latest
+    )
+    scale = totals.get(latest, 0) / smoothed_total if smoothed_total > 0 else 0.0
+    weighted = f"sale.units * pow({decay!r}D, sale.periods_ago - {latest})"
+    step = f"(level, sale) -> level + if(sale.periods_ago >= {latest}, {weighted}, 0)"
+    return F.greatest(F.expr(f"aggregate(sales, 0D, {step})") * scale, F.lit(0.0))

@@ -27,8 +27,8 @@ SUGGESTIONS = 10
 TASTE_GROUPS = 32
 LEARNING_STEPS = 4
 
-# Tastes are learned from this many of the most popular items, which bounds the size of the model.
-TELLING_ITEMS = 4096
+# Every item is hashed into a vector of at most this width, which bounds the size of the model.
+MAX_FEATURES = 1 << 17
 
 # A member with more items than this, such as a reseller, weighs no more than one with this many.
 FULL_WEIGHT_ITEMS = 30
@@ -55,7 +55,7 @@ def split_history(
     of_members = lookup(purchases, members.select("member_id"), "member_id", "left_semi")
     listed = lookup(lines, catalog.select("item_id"), "item_id", "left_semi")
     known = scratch_table(
-        with_purchase(listed, of_members, "member_id", "transaction_ts")
+        with_purchase(listed, of_members, "member_id", "transaction_ts", probe=lines)
         .groupBy("member_id", "item_id")
         .agg((F.min("transaction_ts") < utc(cutoff)).alias("in_history"))
     )
@@ -89,29 +89,32 @@ def recommend_items(history: DataFrame, popularity: DataFrame, k: int = SUGGESTI
     return _best_new_items(groups, owned, scores, k)
 
 
-def learn_taste_groups(history: DataFrame, popularity: DataFrame) -> DataFrame:
+def learn_taste_groups(
+    history: DataFrame, popularity: DataFrame, max_features: int = MAX_FEATURES
+) -> DataFrame:
     """Give each member a taste_group, and count the items they have ``owned``.
 
     Each step fits a naive Bayes model to the present groups and moves every member to the group
     that makes their items most likely. The start is a hash of the member, so runs repeat exactly.
     """
-    telling = popularity.where(F.col("overall_rank") <= TELLING_ITEMS)
-    owners = (
-        history.join(F.broadcast(telling), "item_id", "left")
-        .groupBy("member_id")
-        .agg(F.count("*").alias("owned"), F.collect_list("overall_rank").alias("terms"))
+    items = popularity.count()
+    width = min(max_features, 2 << items.bit_length())
+    # Terms from a few times the width bound a member's list, and add hardly a collision.
+    term = F.pmod(F.xxhash64("item_id"), F.lit(16 * width))
+    owners = history.groupBy("member_id").agg(
+        F.count("*").alias("owned"), F.collect_set(term).alias("terms")
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2 * TELLING_ITEMS)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=width)
     weight = F.least(F.lit(1.0), FULL_WEIGHT_ITEMS / F.col("owned"))
     vectors = materialize(hashing.transform(owners).drop("terms").withColumn("weight", weight))
 
     start = F.pmod(F.xxhash64("member_id"), F.lit(TASTE_GROUPS))
     grouped = vectors.withColumn("taste_group", start)
-    if terms := telling.count():
+    if items:
         learner = NaiveBayes(
             labelCol="taste_group",
             weightCol="weight",
-            smoothing=terms / hashing.getNumFeatures(),
+            smoothing=min(items / width, 0.5),
             probabilityCol="",
             rawPredictionCol="",
         )
@@ -163,11 +166,8 @@ def _buyers(pairs: DataFrame, *by: str) -> DataFrame:
 
 def _best_new_items(groups: DataFrame, owned: DataFrame, scores: DataFrame, k: int) -> DataFrame:
     """Offer each member the items at the first ``k`` ranks of their group that they do not own."""
-    by_score = OrderedRows.of(
-        materialize(scores.withColumn("place", -F.col("score"))),
-        order=["place", "item_id"],
-        by=["taste_group"],
-    )
+    placed = materialize(scores.withColumn("place", -F.col("score")))
+    by_score = OrderedRows.of(placed, order=["place", "item_id"], by=["taste_group"])
     ranking = scratch_table(by_score.with_running_sums({"rank": F.lit(1)}).result().drop("place"))
     free = _first_free_ranks(groups, lookup(owned, ranking, ["taste_group", "item_id"]), k)
     offers = free.select("member_id", "taste_group", F.posexplode("free").alias("index", "rank"))

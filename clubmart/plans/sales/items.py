@@ -32,9 +32,15 @@ def line_item_details(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def with_purchase(lines: DataFrame, purchases: DataFrame, *columns: Column | str) -> DataFrame:
-    """Add columns of its purchase to each line. Lines of unknown purchases drop out."""
-    return lookup(lines, purchases.select("transaction_id", *columns), "transaction_id")
+def with_purchase(
+    lines: DataFrame, purchases: DataFrame, *columns: Column | str, probe: DataFrame | None = None
+) -> DataFrame:
+    """Add columns of its purchase to each line. Lines of unknown purchases drop out.
+
+    If the lines come from a join, ``probe`` should be the table that they were read from.
+    """
+    sales = purchases.select("transaction_id", *columns)
+    return lookup(lines, sales, "transaction_id", probe=probe)
 
 
 def sold_items(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -110,7 +116,8 @@ def manufacturer_sales_rollup(
     each manufacturer, turns the distinct counts into plain ones that need no further shuffle.
     """
     listed = lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id")
-    sales = with_purchase(listed, purchases, utc_month("transaction_ts").alias("sales_month"))
+    month = utc_month("transaction_ts").alias("sales_month")
+    sales = with_purchase(listed, purchases, month, probe=lines)
     monthly = (
         OrderedRows.of(sales, ["manufacturer_name"], by=["transaction_id"], probe=lines)
         .with_last_before({"previous": F.col("manufacturer_name")})

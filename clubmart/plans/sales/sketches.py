@@ -26,7 +26,7 @@ def store_buyer_sketches(
     month = utc_month("transaction_ts").alias("sales_month")
     sales = lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id")
     sketches = (
-        with_purchase(sales, purchases, "member_id", month)
+        with_purchase(sales, purchases, "member_id", month, probe=lines)
         .groupBy("manufacturer_name", "sales_month")
         .agg(
             F.count("*").alias("line_count"),

@@ -179,3 +179,27 @@ def test_forecasts_beat_the_previous_period_and_ignore_the_future(spark, large_d
     past = purchases.where(F.col("transaction_ts") < utc(queries.FORECAST_START))
     blind = demand.forecast_item_demand(catalog, past, lines, queries.FORECAST_START)
     assert bag_of(blind.drop("actual_units")) == bag_of(forecasts.drop("actual_units"))
+
+
+def test_tastes_are_learned_far_down_the_list_of_popular_items(spark):
+    crowd = [(100 + buyer, 1000 + item) for buyer in range(20) for item in range(4200)]
+    niches = [
+        (buyer, 20 * (buyer % 2) + item)
+        for buyer in range(36)
+        for item in range(18)
+        if item != buyer // 2
+    ]
+    history = frame(spark, "member_id long, item_id long", crowd + niches)
+    groups = recommendations.learn_taste_groups(history, recommendations.item_popularity(history))
+    tastes = groups.where("member_id < 100").groupBy("taste_group")
+    assert {n for _, n in tastes.agg(F.expr("count(DISTINCT member_id % 2)")).collect()} == {1}
+
+
+def test_a_sale_from_years_ago_still_reaches_the_forecast(spark):
+    catalog = frame(spark, "item_id long", [(1,), (2,), (3,)])
+    purchases = frame(
+        spark, "purchases", [purchase(1, at="2024-01-01"), purchase(2, at="2026-06-01")]
+    )
+    lines = frame(spark, "transaction_id long, item_id long, quantity int", [(1, 1, 5), (2, 2, 5)])
+    forecasts = demand.forecast_item_demand(catalog, purchases, lines, "2026-06-03")
+    assert_rows(forecasts.where("forecast_units > 0").select("item_id"), [(1,), (2,)])
