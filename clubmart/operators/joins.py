@@ -61,7 +61,11 @@ def flag_matches(
 
 
 def as_of_join(
-    rows: DataFrame, changes: DataFrame, by: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    changes: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the values that its key's changes had set at or before its place in ``order``.
 
@@ -73,6 +77,6 @@ def as_of_join(
     timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
         changes.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
-    ordered = OrderedRows.of(timeline, [*order, "_is_row"], by)
+    ordered = OrderedRows.of(timeline, [*order, "_is_row"], by, probe)
     filled = ordered.with_last_before({name: F.col(name) for name in values}).result()
     return filled.where("_is_row").select(*rows.columns, *values)

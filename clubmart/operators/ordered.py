@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clubmart.functions.amounts import or_zero
 from clubmart.operators.frames import union_all
 from clubmart.operators.skew import hot_keys
-from clubmart.scratch import materialize
+from clubmart.scratch import materialize, scratch_table
 
 _SLICE = "_slice"
 
@@ -60,6 +60,9 @@ class OrderedRows:
             is_hot = hot_keys(rows if probe is None else probe, by)
             if is_hot is None:
                 return cls(order, by, rows, None)
+        # The sample for the ranges and both kinds of group would each compute the rows again.
+        rows = scratch_table(rows)
+        if by:
             ordinary, rows = rows.where(~is_hot), rows.where(is_hot)
         # The input partition breaks ties, so that even rows equal in order can be cut apart.
         task = F.spark_partition_id()

@@ -53,7 +53,7 @@ def audit_access(log: DataFrame, changes: DataFrame, policy: Policy = TEAM_POLIC
     covered = F.forall("needs", lambda roles: roles.bitwiseAND(held) != 0)
     allowed = F.coalesce((F.array_size("needs") > 0) & covered, F.lit(False))
     return (
-        as_of_join(requests, holdings, by=["user_name"], order=LOG_ORDER)
+        as_of_join(requests, holdings, by=["user_name"], order=LOG_ORDER, probe=log)
         .select("log_id", "logged_at", "user_name", "verb", allowed.alias("allowed"))
         .distinct()
     )
