@@ -131,13 +131,12 @@ def missing_parents(rows: DataFrame, parent_keys: DataFrame) -> DataFrame:
 
 
 def row_refusal(rows: DataFrame, rules: TableRules) -> Column:
-    """Name the first required value, type or value rule that a row breaks by itself."""
-    reasons = {}
+    """Name the first missing value of a row, or else the first type or value rule it breaks."""
+    required = (column.name for column in rules.schema if not column.nullable)
+    reasons = {f"missing {name}": F.isnull(name) for name in required}
     for column in rules.schema:
         name = column.name
         typed = F.col(name).try_cast(column.dataType)
-        if not column.nullable:
-            reasons[f"missing {name}"] = F.isnull(name)
         if rows.schema[name].dataType != column.dataType:
             reasons[f"{name} does not fit its type"] = F.isnotnull(name) & F.isnull(typed)
         if rule := rules.values.get(name):
@@ -156,21 +155,32 @@ def judge(rows: DataFrame, rules: TableRules, now: datetime | str | None = None)
         *(F.col(column.name).try_cast(column.dataType) for column in rules.schema),
         row_refusal(complete, rules).alias("refusal"),
     )
-    sound = judged.where("refusal IS NULL")
+    offered, sound = judged, judged.where("refusal IS NULL")
     for key in rules.unique:
-        flagged = flag_matches(judged, sized(repeated_keys(sound, key)), key, "_found")
+        flagged = flag_matches(judged, sized(repeated_keys(sound, key)), key, "_found", offered)
+        judged = _refuse(flagged, "_found", f"repeated {' and '.join(key)}")
+    return judged
+
+
+def refuse_stored_keys(
+    judged: DataFrame, rules: TableRules, stored: DataFrame, offered: DataFrame
+) -> DataFrame:
+    """Also refuse the rows, judged from ``offered``, whose key the ``stored`` table holds."""
+    for key in rules.unique:
+        flagged = _with_found(judged, stored, key, _typed(offered, rules))
         judged = _refuse(flagged, "_found", f"repeated {' and '.join(key)}")
     return judged
 
 
 def refuse_orphans(
-    judged: DataFrame, rules: TableRules, read_parent: Callable[[str], DataFrame]
+    judged: DataFrame,
+    rules: TableRules,
+    read_parent: Callable[[str], DataFrame],
+    offered: DataFrame,
 ) -> DataFrame:
-    """Also refuse the judged rows that point at a row which their parent table lacks."""
+    """Also refuse the rows, judged from ``offered``, that point at a row their parent lacks."""
     for key, parent in rules.parents.items():
-        # A parent's key is unique, so it needs no pass to make it so.
-        known = read_parent(parent).select(key, F.lit(True).alias("_found"))
-        flagged = lookup(judged, known, key, "left").select(*judged.columns, "_found")
+        flagged = _with_found(judged, read_parent(parent), [key], _typed(offered, rules))
         judged = _refuse(flagged, "_found IS NULL", f"unknown {key}")
     return judged
 
@@ -181,6 +191,19 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise ConstraintError(f"{problem}, for example {examples}")
 
 
+def _typed(offered: DataFrame, rules: TableRules) -> DataFrame:
+    casts = (F.col(column.name).try_cast(column.dataType) for column in rules.schema)
+    return apply_defaults(offered, rules).select(*casts)
+
+
+def _with_found(
+    judged: DataFrame, table: DataFrame, key: Sequence[str], probe: DataFrame
+) -> DataFrame:
+    # A stored key is unique, so it needs no pass to make it so.
+    known = table.select(*key, F.lit(True).alias("_found"))
+    return lookup(judged, known, key, "left", probe).select(*judged.columns, "_found")
+
+
 def _refuse(flagged: DataFrame, condition: str, reason: str) -> DataFrame:
     refusal = F.coalesce("refusal", F.when(F.expr(condition), reason))
     return flagged.withColumn("refusal", refusal).drop("_found")

@@ -71,3 +71,18 @@ UNION ALL
 SELECT DISTINCT added.item_id, item_name, manufacturer_name, cost, weight_kg, NULL::timestamptz
 FROM ({INSERT_ITEMS}) added JOIN item_changes USING (change_id) WHERE verdict = 'inserted'
 """
+
+REFUSED_CATALOG_CHANGES = f"""
+SELECT DISTINCT c.*,
+    CASE WHEN op NOT IN ('insert', 'update', 'delete', 'discontinue') THEN 'unknown_op'
+         WHEN op = 'insert' THEN nullif(added.verdict, 'inserted')
+         WHEN listed.item_id IS NULL THEN if(op = 'update', 'unknown_item', NULL)
+         WHEN op = 'update' AND (c.cost < 0 OR c.weight_kg <= 0) THEN 'out_of_range'
+         WHEN op = 'delete' AND sold.item_id IS NOT NULL THEN 'sold_item'
+         WHEN op = 'delete' AND removed.verdict = 'blocked' THEN 'blocked_statement' END AS reason
+FROM item_changes c LEFT JOIN catalog_items listed ON listed.item_id = c.item_id
+LEFT JOIN (SELECT DISTINCT item_id FROM purchase_lines) sold ON sold.item_id = c.item_id
+LEFT JOIN ({INSERT_ITEMS}) added ON added.change_id = c.change_id
+LEFT JOIN ({DELETE_ITEMS}) removed ON removed.statement_id = c.statement_id
+WHERE reason IS NOT NULL
+"""

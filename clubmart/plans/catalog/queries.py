@@ -71,3 +71,13 @@ def discontinue_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog, _ = _maintain(spark, data_dir, "discontinue")
     return changes.with_active_flag(catalog)
+
+
+def refused_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that maintaining the catalogue quarantines, with its reason.
+
+    Each change appears once, however often it was delivered.
+    """
+    warehouse = sandbox_warehouse(spark, data_dir, "catalog_items", "purchase_lines")
+    upkeep.maintain_catalog(warehouse, read_table(spark, data_dir, "item_changes"))
+    return warehouse.read("quarantine/item_changes").withColumnRenamed("refusal", "reason")

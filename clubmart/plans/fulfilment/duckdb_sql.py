@@ -55,3 +55,13 @@ SELECT backlog_date,
         AS waiting_weight_kg
 FROM days JOIN spans ON opens <= backlog_date GROUP BY backlog_date
 """
+
+REFUSED_PURCHASE_UPDATES = """
+SELECT DISTINCT u.*,
+    CASE WHEN new_member_id IS NOT NULL OR new_total_price IS NOT NULL
+             OR new_total_weight_kg IS NOT NULL THEN 'protected_column'
+         WHEN coalesce(new_status, '') NOT IN ('pending', 'completed') THEN 'bad_status'
+         WHEN p.transaction_id IS NULL THEN 'unknown_purchase' END AS reason
+FROM purchase_updates u LEFT JOIN purchases p ON p.transaction_id = u.transaction_id
+WHERE reason IS NOT NULL
+"""

@@ -52,3 +52,13 @@ def approx_shipment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     count towards the hours.
     """
     return shipments.approx_shipment_quantiles(read_table(spark, data_dir, "purchases"))
+
+
+def refused_purchase_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every update that completing the purchases quarantines, with its reason.
+
+    An update may set nothing but a known status, on a known purchase. Nothing is written here.
+    """
+    judged = updates.judge_updates(*read_tables(spark, data_dir, "purchase_updates", "purchases"))
+    refused = judged.dropna(subset="refusal").drop("transaction_ts")
+    return refused.withColumnRenamed("refusal", "reason")

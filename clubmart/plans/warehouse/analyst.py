@@ -55,10 +55,14 @@ def read_only_sql(spark: SparkSession, sql: str) -> DataFrame:
     return result
 
 
-def run_analyst_sql(warehouse: Warehouse, sql_file: str, output_dir: str) -> DataFrame:
-    """Run the query in a file on the newest release and write its result to a new folder."""
-    spark = warehouse.spark
-    open_to_sql(spark, warehouse.snapshot().tables())
+def run_sql_file(spark: SparkSession, sql_file: str, output_dir: str) -> DataFrame:
+    """Run the read-only query in a file, write its result to a new folder and read it back."""
     result = read_only_sql(spark, filesystem.read_text(spark, sql_file))
     result.write.parquet(output_dir)
     return spark.read.schema(result.schema).parquet(output_dir)
+
+
+def run_analyst_sql(warehouse: Warehouse, sql_file: str, output_dir: str) -> DataFrame:
+    """Run the query in a file on the newest release and write its result to a new folder."""
+    open_to_sql(warehouse.spark, warehouse.snapshot().tables())
+    return run_sql_file(warehouse.spark, sql_file, output_dir)

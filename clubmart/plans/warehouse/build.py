@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubmart.operators.constraints import judge, refuse_orphans
+from clubmart.operators.constraints import ConstraintError, judge, refuse_orphans
 from clubmart.operators.frames import union_all
 from clubmart.plans.warehouse.analyst import open_to_sql
 from clubmart.plans.warehouse.rules import RULES
 from clubmart.session import run_together
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Release, Warehouse
+
+BUILD_REPORT = "ledger/build"
 
 # Each step's tables point only at those of earlier steps.
 LOAD_STEPS = (("members", "catalog_items"), ("purchases",), ("purchase_lines",))
@@ -32,24 +34,37 @@ def build_warehouse(
     """Load the four tables from ``inputs``, open them to SQL and report their row counts.
 
     A row that breaks a rule, or points at a row that was not loaded, goes to the table's quarantine
-    with its reason. A table that the warehouse already has is left as it is.
+    with its reason. The report is published with the tables, so a second start loads nothing and
+    repeats it. A warehouse that has rows from other jobs raises ``ConstraintError``, as the keys of
+    the inputs would mean other rows there.
     """
-    spark = warehouse.spark
     with warehouse.release() as release:
-        new = [name for name in RULES if name not in release]
-        checks = [partial(judge, inputs[name], RULES[name], now) for name in new]
-        judged = dict(zip(new, run_together(spark, checks)))
-
-        def load(name: str) -> None:
-            release.append_judged(name, refuse_orphans(judged[name], RULES[name], release.read))
-
-        for step in LOAD_STEPS:
-            run_together(spark, [partial(load, name) for name in step if name in new])
-
-    published = warehouse.snapshot().tables()
-    open_to_sql(spark, published)
-    return (
-        table_row_counts(inputs, "input_rows")
-        .join(table_row_counts(published, "loaded_rows"), "table_name")
-        .withColumn("refused_rows", F.col("input_rows") - F.col("loaded_rows"))
+        if BUILD_REPORT not in release:
+            _load(release, inputs, now)
+    published = warehouse.snapshot()
+    open_to_sql(warehouse.spark, published.tables())
+    return published.read(BUILD_REPORT)
+
+
+def _load(release: Release, inputs: Mapping[str, DataFrame], now: datetime | str | None) -> None:
+    if filled := [name for name in RULES if name in release and not release.read(name).isEmpty()]:
+        raise ConstraintError(f"A warehouse is built first, but this one has rows in {filled}")
+    checks = [partial(judge, inputs[name], rules, now) for name, rules in RULES.items()]
+    judged = dict(zip(RULES, run_together(release.spark, checks)))
+
+    def load(name: str) -> None:
+        checked = refuse_orphans(judged[name], RULES[name], release.read, inputs[name])
+        release.append_judged(name, checked)
+
+    for step in LOAD_STEPS:
+        run_together(release.spark, [partial(load, name) for name in step])
+
+    # These counts come from the footers of the files just written.
+    counts = (
+        release.read(table).agg(F.lit(name).alias("table_name"), F.count("*").alias(column))
+        for name in RULES
+        for table, column in ((name, "loaded"), (f"quarantine/{name}", "refused"))
     )
+    loaded, refused = F.sum("loaded").alias("loaded_rows"), F.sum("refused").alias("refused_rows")
+    both = (F.sum("loaded") + F.sum("refused")).alias("input_rows")
+    release.append(BUILD_REPORT, union_all(counts).groupBy("table_name").agg(both, loaded, refused))

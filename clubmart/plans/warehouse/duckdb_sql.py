@@ -73,8 +73,8 @@ SELECT membership_id, basket_ts,
          WHEN NOT EXISTS (FROM members m WHERE m.membership_id = b.membership_id)
              THEN 'unknown_member'
          WHEN bool_or(quantity IS NULL OR quantity < 1) THEN 'bad_quantity'
-         WHEN bool_or(item_id IS NULL) THEN 'ambiguous_item'
          WHEN count(DISTINCT item_name) < count(*) THEN 'repeated_item'
+         WHEN bool_or(item_id IS NULL) THEN 'ambiguous_item'
          WHEN total_price IS NULL OR total_weight_kg IS NULL THEN 'total_overflow' END AS refusal
 FROM basket_lines b LEFT JOIN unambiguous USING (item_name)
 WHERE item_name IN (SELECT item_name FROM catalog_items)
@@ -189,3 +189,37 @@ FROM purchases JOIN purchase_lines USING (transaction_id)
 GROUP BY transaction_id, total_price, total_weight_kg
 HAVING total_price <> lines_price OR total_weight_kg <> lines_weight_kg
 """
+
+REFUSED_BASKET_LINES = f"""
+SELECT l.*,
+    if(item_name IN (SELECT item_name FROM catalog_items), refusal, 'unknown_item') AS reason
+FROM basket_lines l LEFT JOIN ({BUILD_TRANSACTIONS}) b
+    ON b.membership_id IS NOT DISTINCT FROM l.membership_id
+    AND b.basket_ts IS NOT DISTINCT FROM l.basket_ts
+WHERE reason IS NOT NULL
+"""
+
+APPEND_CHECKED_PURCHASES = """
+WITH p AS (
+    SELECT *,
+        total_price >= 0 AND total_weight_kg >= 0 AND status IN ('pending', 'completed') AS ok,
+        coalesce(regexp_full_match(mobile_no, '[0-9]{8}'), false) AS has_member,
+        ok AND has_member AND transaction_ts < '2026-01-01 00:00:00+00' AS stored,
+        transaction_ts >= '2025-12-01 00:00:00+00' AS offered
+    FROM purchases LEFT JOIN members USING (member_id)
+), l AS (
+    SELECT *, quantity > 0 AND unit_price >= 0 AND unit_weight_kg > 0 AS ok,
+        item_id IN (SELECT item_id FROM catalog_items WHERE cost >= 0 AND weight_kg > 0) AS has_item
+    FROM purchase_lines
+)
+SELECT 'purchases' AS table_name, transaction_id, NULL::bigint AS item_id,
+    CASE WHEN NOT ok THEN 'bad_value' WHEN stored THEN 'repeated_key'
+         WHEN NOT has_member THEN 'unknown_member' ELSE 'appended' END AS verdict
+FROM p WHERE offered
+UNION ALL
+SELECT 'purchase_lines', transaction_id, item_id,
+    CASE WHEN NOT l.ok THEN 'bad_value' WHEN stored AND has_item THEN 'repeated_key'
+         WHEN (p.ok AND has_member) IS NOT TRUE THEN 'unknown_purchase'
+         WHEN NOT has_item THEN 'unknown_item' ELSE 'appended' END
+FROM l LEFT JOIN p USING (transaction_id) WHERE offered IS NOT FALSE
+"""

@@ -3,10 +3,13 @@
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clubmart.plans.warehouse import analyst, baskets, build, integrity
+from clubmart.functions.times import utc
+from clubmart.operators.joins import lookup
+from clubmart.plans.warehouse import analyst, baskets, build, daily, deliveries, integrity
 from clubmart.schemas import WAREHOUSE_TABLES
-from clubmart.scratch import scratch_folder
+from clubmart.scratch import scratch_folder, scratch_table, staged
 from clubmart.sources.tables import read_table, read_tables
 from clubmart.sources.warehouse import Warehouse, sandbox_warehouse
 
@@ -176,3 +179,49 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Purchases without lines are not seen.
     """
     return integrity.reconcile_totals(*read_tables(spark, data_dir, "purchases", "purchase_lines"))
+
+
+def refused_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged line that the basket load leaves out, with the reason.
+
+    A line of an unknown item is dropped by itself. All other lines share their basket's fate.
+    """
+    lines, catalog, members = read_tables(
+        spark, data_dir, "basket_lines", "catalog_items", "members"
+    )
+    matched = scratch_table(baskets.match_items(lines, catalog))
+    refused = baskets.refused_lines(matched, baskets.build_transactions(matched, members))
+    return refused.select(*lines.columns, F.col("refusal").alias("reason"))
+
+
+def append_checked_purchases(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_until: str = "2026-01-01",
+    delivered_from: str = "2025-12-01",
+) -> DataFrame:
+    """The verdict on every row of a later, overlapping delivery of purchases and lines.
+
+    The warehouse is built from the earlier purchases. The later ones are then offered with their
+    lines, and with the lines that have no purchase at all.
+    """
+    tables, sold_at = _by_name(spark, data_dir, WAREHOUSE_TABLES), F.col("transaction_ts")
+    purchases, warehouse = tables["purchases"], Warehouse(spark, scratch_folder(spark, "warehouse"))
+    times = purchases.select("transaction_id", "transaction_ts")
+    is_early, is_later = sold_at < utc(loaded_until), sold_at >= utc(delivered_from)
+    with staged(lookup(tables["purchase_lines"], times, "transaction_id", "left")) as lines:
+        early = {"purchases": purchases.where(is_early), "purchase_lines": lines.where(is_early)}
+        build.build_warehouse(warehouse, tables | early)
+        offered = purchases.where(is_later), lines.where(is_later | sold_at.isNull())
+        return deliveries.append_checked_purchases(warehouse, *offered)
+
+
+def run_daily_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases after applying the waiting changes, baskets and updates day by day.
+
+    Each day builds on the last: its catalogue changes come first, then its baskets at the new
+    prices, then its fulfilment updates.
+    """
+    warehouse = sandbox_warehouse(spark, data_dir, *WAREHOUSE_TABLES)
+    daily.run_all_dates(warehouse, **_by_name(spark, data_dir, tuple(daily.DELIVERED_AT)))
+    return warehouse.read("purchases")

@@ -8,9 +8,11 @@ A name with a slash, such as ``ledger/member_files`` or ``quarantine/purchases``
 bookkeeping. Such tables are neither opened to SQL nor published to teams.
 """
 
+import hashlib
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -24,11 +26,14 @@ from clubmart.schemas import SCHEMAS, WAREHOUSE_TABLES
 from clubmart.scratch import scratch_folder
 from clubmart.session import run_together
 from clubmart.sources import filesystem
-from clubmart.sources.tables import empty_table, table_path
+from clubmart.sources.tables import empty_table, replace_partitions, table_path
 
 # A write to these tables makes a folder for each month of the column, as updates favour new rows.
 MONTHLY_TABLES = {"purchases": "transaction_ts"}
 
+# The end of the path of a folder that a release wrote, as opposed to one that it attached.
+_WRITTEN_FOLDER = r"/([0-9a-f]{32}(?:/part=[^/]+)?)"
+
 
 class Snapshot:
     """The tables of one release."""
@@ -79,6 +84,11 @@ class Release(Snapshot):
         super().__init__(spark, tables)
         self._root = root
 
+    @contextmanager
+    def release(self) -> Iterator["Release"]:
+        """Stand in for the warehouse, so that several jobs are published as one."""
+        yield self
+
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing unpartitioned Parquet data, which is only ever read."""
         self._tables.pop(name, None)
@@ -104,14 +114,18 @@ class Release(Snapshot):
             self._tables[name]["folders"] = [f for f in self.folders(name) if f not in touched]
             self.append(name, changed)
 
-    def append_judged(self, name: str, judged: DataFrame) -> None:
-        """In one pass, add rows with a null ``refusal`` to the table and quarantine the rest."""
+    def append_judged(self, name: str, judged: DataFrame) -> DataFrame:
+        """In one pass, add rows with a null ``refusal`` to the table and quarantine the rest.
+
+        Returns all of them as stored.
+        """
         schema, month = self._in_table_layout(name, judged.drop("refusal")).schema, _month_of(name)
         part = F.when(F.isnull("refusal"), "sound" if month is None else month).otherwise("refused")
         folders = self._write(name, judged, part)
         refused = [folder for folder in folders if folder.endswith("=refused")]
         self._extend(name, schema, [folder for folder in folders if folder not in refused])
         self._extend(f"quarantine/{name}", judged.schema, refused)
+        return self._read_folders(f"quarantine/{name}", folders)
 
     def quarantine(self, name: str, refused: DataFrame) -> None:
         """Add refused rows to ``quarantine/<name>``, except those that a past run put there."""
@@ -124,13 +138,14 @@ class Release(Snapshot):
         self._tables.clear()
         copies = []
         for name in names:
-            self._tables[name] = {**source._tables[name], "folders": [], "mirrored": True}
-            for original in source.folders(name):
-                folder = f"{self._root}/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, original).hex}"
-                self._tables[name]["folders"].append(folder)
-                if folder not in held:
-                    rows = source._read_folders(name, [original])
-                    copies.append(partial(rows.write.parquet, folder, mode="overwrite"))
+            copy_of = {
+                original: f"{self._root}/{name}/copy={_copy_id(original)}"
+                for original in source.folders(name)
+            }
+            folders = list(copy_of.values())
+            self._tables[name] = {**source._tables[name], "folders": folders, "mirrored": True}
+            new = {original: copy for original, copy in copy_of.items() if copy not in held}
+            copies.append(partial(self._copy, source, name, new))
         run_together(self.spark, copies)
 
     def add_column(self, name: str, column: StructField, default_sql: str | None = None) -> None:
@@ -142,6 +157,20 @@ class Release(Snapshot):
             schema.add(column.name, column.dataType, metadata=metadata)
             self._tables[name]["schema"] = schema.jsonValue()
 
+    def _copy(self, source: Snapshot, name: str, copy_of: Mapping[str, str]) -> None:
+        """Copy any number of written folders in one write, and attached data by itself."""
+        written = [original for original in copy_of if re.search(f"{_WRITTEN_FOLDER}$", original)]
+        if written:
+            folder = F.regexp_extract("_metadata.file_path", rf"{_WRITTEN_FOLDER}/[^/]+\z", 1)
+            rows = source._read_folders(name, written).withColumn("copy", F.sha1(folder))
+            replace_partitions(rows, f"{self._root}/{name}", "copy", cluster=False)
+        for attached in copy_of.keys() - written:
+            rows = source._read_folders(name, [attached])
+            rows.write.parquet(copy_of[attached], mode="overwrite")
+        # An original without rows has made no folder.
+        for copy in copy_of.values():
+            filesystem.make_folder(self.spark, copy)
+
     def _write(self, name: str, rows: DataFrame, part: Column | None) -> list[str]:
         folder = f"{self._root}/{name}/{uuid.uuid4().hex}"
         if part is None:
@@ -149,7 +178,7 @@ class Release(Snapshot):
             return [folder]
         parted = rows.withColumn("part", part)
         if name in MONTHLY_TABLES:
-            parted = clustered(parted, ["part"], shuffle_large=False)
+            parted = clustered(parted, ["part"]).sortWithinPartitions("part", MONTHLY_TABLES[name])
         parted.write.partitionBy("part").parquet(folder)
         return [f"{folder}/{made}" for made in filesystem.matching(self.spark, folder, "part=*")]
 
@@ -226,3 +255,8 @@ def sandbox_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Wareho
 
 def _month_of(name: str) -> Column | None:
     return utc_month(MONTHLY_TABLES[name]).cast("string") if name in MONTHLY_TABLES else None
+
+
+def _copy_id(folder: str) -> str:
+    written = re.search(f"{_WRITTEN_FOLDER}$", folder)
+    return hashlib.sha1((written[1] if written else folder).encode()).hexdigest()

@@ -12,6 +12,7 @@ from clubmart.session import default_setting, run_together
 from clubmart.sources import filesystem
 from clubmart.sources.objects import read_objects, stream_objects, write_objects
 from clubmart.sources.tables import stream_table
+from clubmart.sources.warehouse import Warehouse
 from clubmart.streaming.incremental import run_stream
 from tests.support import (
     Stopped,
@@ -72,6 +73,26 @@ def test_an_update_rewrites_only_the_months_that_it_touches(spark, warehouse):
     assert_rows(statuses, [(1, "pending"), (2, "completed"), (3, "pending")])
 
 
+@pytest.mark.usefixtures("large_scale_plans")
+def test_the_number_of_files_follows_the_months_and_not_the_tasks(spark, warehouse):
+    rows = [purchase(number, at=f"2026-0{1 + number % 3}-01") for number in range(300)]
+    with warehouse.release() as release:
+        release.append("purchases", frame(spark, "purchases", rows).repartition(20))
+    assert len(warehouse.read("purchases").inputFiles()) == 3
+
+
+def test_a_mirror_copies_all_new_folders_of_a_table_in_one_write(spark, warehouse, tmp_path):
+    rows = [purchase(number, at=f"2026-0{number}-01") for number in range(1, 10)]
+    fill(warehouse, purchases=rows)
+    copy, context = Warehouse(spark, f"{tmp_path}/copy"), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "mirror")
+    with copy.release() as release:
+        release.mirror(warehouse.snapshot(), ["purchases"])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(copy.read("purchases"), rows)
+    assert len(context.statusTracker().getJobIdsForGroup("mirror")) == 1
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     files = scratch.scratch_table(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -58,11 +58,22 @@ def test_catalogue_changes_apply_once_and_spare_sales_history(
     )
     assert_rows(
         warehouse.read("quarantine/item_changes").select("change_id", "refusal"),
-        [(2, "duplicate"), (5, "sold_item"), (6, "statement_blocked"), (9, "unknown_op")],
+        [(2, "duplicate"), (5, "sold_item"), (6, "blocked_statement"), (9, "unknown_op")],
     )
     assert_rows(warehouse.read("purchase_lines"), sold)
 
 
+def test_a_delete_statement_stays_blocked_for_targets_that_come_later(spark, warehouse):
+    catalog = [(n, f"Item {n}", "Acme", "1.00", "1.000") for n in (1, 2)]
+    fill(warehouse, catalog_items=catalog, purchase_lines=[(1, 1, 1, "1.00", "1.000")])
+    for item_id in (1, 2):
+        part = [change(item_id, "delete", item_id, statement=50), change(9, "delete", 99)]
+        upkeep.maintain_catalog(warehouse, frame(spark, "item_changes", part), ["delete"])
+    assert warehouse.read("catalog_items").count() == 2
+    refused = warehouse.read("quarantine/item_changes").select("item_id", "refusal")
+    assert_rows(refused, [(1, "sold_item"), (2, "blocked_statement")])
+
+
 def test_the_latest_update_wins_across_runs(spark, warehouse, stop_before_publishing):
     stored = [purchase(1), purchase(2), purchase(3, at="2026-02-01")]
     fill(warehouse, purchases=stored)

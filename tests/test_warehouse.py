@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from clubmart.plans.warehouse import analyst, baskets, build, integrity, queries
+from clubmart.operators.constraints import ConstraintError
+from clubmart.plans.warehouse import analyst, baskets, build, daily, deliveries, integrity, queries
 from tests.support import (
     assert_rows,
     bag_of,
@@ -64,6 +65,81 @@ def test_a_build_fills_defaults_quarantines_by_reason_and_runs_once(spark, wareh
     stored = files_under(warehouse.root)
     assert_rows(build.build_warehouse(warehouse, inputs), report)
     assert files_under(warehouse.root) == stored
+    baskets.load_baskets(warehouse, [("Tan_1", "2026-07-01", "Pen", 2)])
+    assert_rows(build.build_warehouse(warehouse, inputs), report)
+
+
+def test_a_build_refuses_a_warehouse_that_other_jobs_have_filled(spark, warehouse):
+    fill(warehouse, members=[member(1)])
+    stored = files_under(warehouse.root)
+    with pytest.raises(ConstraintError, match="members"):
+        build.build_warehouse(warehouse, {name: frame(spark, name, []) for name in build.RULES})
+    assert files_under(warehouse.root) == stored
+
+
+def test_a_later_delivery_is_checked_against_what_is_stored(
+    spark, warehouse, stop_before_publishing
+):
+    fill(warehouse, members=[member(1)], catalog_items=CATALOG, purchases=[purchase(1)])
+    purchases = {
+        purchase(1): "repeated_key",
+        purchase(2): "appended",
+        purchase(3, status="bogus"): "bad_value",
+        purchase(4, None, price="-1.00"): "missing_value",
+        purchase(5, 9): "unknown_member",
+        purchase(6): "repeated_key",
+        purchase(6, 9): "repeated_key",
+        purchase(7, price="-1.00", status=None): "missing_value",
+    }
+    lines = {
+        (1, 1): "appended", (2, 1): "appended", (2, 9): "unknown_item", (3, 9): "unknown_purchase"
+    }
+    offered = (
+        frame(spark, "purchases", purchases),
+        frame(spark, "purchase_lines", [(*key, 1, "1.00", "1.000") for key in lines]),
+    )
+    with stop_before_publishing():
+        deliveries.append_checked_purchases(warehouse, *offered)
+    assert_rows(
+        deliveries.append_checked_purchases(warehouse, *offered),
+        [("purchases", row[0], None, verdict) for row, verdict in purchases.items()]
+        + [("purchase_lines", *key, verdict) for key, verdict in lines.items()],
+    )
+    assert_rows(warehouse.read("purchases"), [purchase(1), purchase(2)])
+    assert warehouse.read("purchase_lines").count() == 2
+
+
+def test_each_day_builds_on_the_last_and_judges_a_basket_once(spark, warehouse):
+    def line(basket_day, item, received_day):
+        return "Tan_1", f"2026-07-0{basket_day}", item, 2, f"2026-07-0{received_day} 23:59"
+
+    fill(warehouse, members=[member(1)], catalog_items=CATALOG)
+    item_changes = [
+        (1, 1, "2026-07-02", "update", 1, None, None, "4.00", None),
+        (2, 2, "2026-07-02", "delete", 1, None, None, None, None),
+    ]
+    lines = [line(1, "Pen", 1), line(2, "Nothing", 1), line(2, "Pen", 2), line(3, "Pen", 2)]
+    updates = [(n, f"2026-07-0{n}", 2, "completed", None, None, None) for n in (1, 2)]
+    rows = zip(daily.DELIVERED_AT, (item_changes, [*lines, line(1, "Safe", 2)], updates))
+    tables = {name: frame(spark, name, own) for name, own in rows}
+    daily.run_all_dates(warehouse, **tables)
+    stored = files_under(warehouse.root)
+    daily.run_all_dates(warehouse, **tables)
+
+    assert files_under(warehouse.root) == stored
+    assert_rows(
+        warehouse.read("purchases"),
+        [
+            (1, 1, "2026-07-01", "3.00", "0.020", "pending", None),
+            (2, 1, "2026-07-03", "8.00", "0.020", "completed", "2026-07-02"),
+        ],
+    )
+    for name, reasons in {
+        "item_changes": ["sold_item"],
+        "late_basket_lines": ["late_line", "late_line"],
+        "purchase_updates": ["unknown_purchase"],
+    }.items():
+        assert_rows(warehouse.read(f"quarantine/{name}").select("refusal"), zip(reasons))
 
 
 def test_baskets_load_once_with_frozen_lines_and_reasons(warehouse, stop_before_publishing):
@@ -105,7 +181,10 @@ def test_baskets_load_once_with_frozen_lines_and_reasons(warehouse, stop_before_
     reasons = ["missing_time", "unknown_member", "bad_quantity", "already_loaded"]
     reasons += ["ambiguous_item", "repeated_item", "total_overflow"]
     assert_rows(warehouse.read("quarantine/baskets").select("refusal"), zip(reasons))
-    assert_rows(warehouse.read("quarantine/basket_lines"), [(*staged[2], "unknown_item")])
+    of_lines = [*reasons, "already_loaded", "repeated_item", "unknown_item"]
+    assert_rows(warehouse.read("quarantine/basket_lines").select("refusal"), zip(of_lines))
+    dropped = warehouse.read("quarantine/basket_lines").where("refusal = 'unknown_item'")
+    assert_rows(dropped, [(*staged[2], "unknown_item")])
 
     with warehouse.release() as release:
         release.append("purchases", frame(warehouse.spark, "purchases", [purchase(90)]))
