@@ -38,3 +38,17 @@ SELECT member_id, year(date_of_birth)::int AS birth_year, above_18,
     '******' || right(mobile_no, 2) AS mobile_masked, loaded_at
 FROM members
 """
+
+MERGE_DUPLICATE_MEMBERS = """
+WITH mapping AS (
+    SELECT member_id, if(email = '', member_id, min(member_id) OVER (
+        PARTITION BY membership_id, date_of_birth,
+            translate(email, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+    )) AS kept FROM members
+)
+SELECT m.member_id, membership_id, email, count(DISTINCT mapping.member_id) - 1 AS merged_records,
+    count(transaction_id) AS purchase_count, coalesce(sum(total_price), 0) AS total_spent
+FROM members m JOIN mapping ON kept = m.member_id
+LEFT JOIN purchases p ON p.member_id = mapping.member_id
+GROUP BY m.member_id, membership_id, email
+"""

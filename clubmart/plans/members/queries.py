@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubmart.plans.members import identity
+from clubmart.plans.members import identity, merging
 from clubmart.sources.tables import read_table, read_tables
+from clubmart.sources.warehouse import sandbox_warehouse
 
 
 def member_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +49,14 @@ def masked_members(spark: SparkSession, data_dir: str) -> DataFrame:
     Analysts can still join this to sales and group by birth year or email domain.
     """
     return identity.masked_members(read_table(spark, data_dir, "members"))
+
+
+def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that remain after merging the records of one person, with their purchases.
+
+    Records with the same membership ID, birthday and email are one person. The lowest member_id
+    stays and takes over the purchases of the others.
+    """
+    warehouse = sandbox_warehouse(spark, data_dir, "members", "purchases")
+    merging.merge_duplicate_members(warehouse)
+    return merging.merged_member_totals(warehouse.snapshot())

@@ -5,8 +5,17 @@ import functools
 import pytest
 
 from clubmart.operators.constraints import ConstraintError
-from clubmart.plans.members import identity, loading, queries
-from tests.support import assert_rows, fill, frame, member, run_sql, write_files
+from clubmart.plans.members import identity, loading, merging, queries, stamped
+from tests.support import (
+    assert_rows,
+    files_under,
+    fill,
+    frame,
+    member,
+    purchase,
+    run_sql,
+    write_files,
+)
 
 
 def member_file(*names, birthday="19900105", mobile="01234567", flag="True"):
@@ -62,6 +71,49 @@ def test_files_load_whole_once_and_in_order_of_arrival(
     assert_rows(warehouse.read("quarantine/member_files").select("problem"), zip(problems))
 
 
+def test_stamps_load_whole_once_and_only_when_complete(tmp_path, warehouse, stop_before_publishing):
+    def write(stamp, **files):
+        folder = tmp_path / "out" / "successful" / f"applications_successful_2026070{stamp}_000000"
+        write_files(folder, {name.replace("_csv", ".csv"): text for name, text in files.items()})
+
+    def load():
+        report = stamped.load_stamped_outputs(warehouse, f"{tmp_path}/out")
+        return [row.status for row in report.collect()]
+
+    assert load() == []
+    write(2, a_csv=member_file("Bo"), _SUCCESS="")
+    write(1, z_csv=member_file("Al"), _SUCCESS="")
+    write(3, a_csv=member_file("Cy"), b_csv=member_file("Di", mobile="1"), _SUCCESS="")
+    write(4, a_csv=member_file("Ed"))
+    with stop_before_publishing():
+        load()
+    assert load() == ["loaded", "loaded", "refused"]
+    write(1, again_csv=member_file("Al"))
+    assert load() == ["skipped", "skipped", "refused"]
+    assert_rows(
+        warehouse.read("members").select("member_id", "first_name", "loaded_at"),
+        [(1, "Al", "2026-07-01"), (2, "Bo", "2026-07-02")],
+    )
+    assert_rows(warehouse.read("quarantine/member_files").select("problem"), [("mobile_no",)])
+
+
+def test_merging_moves_purchases_to_the_first_record(warehouse, stop_before_publishing):
+    emails = ["a@x.com", "A@X.com", "a@x.com ", "", "", "é@x.com", "É@x.com"]
+    members = [member(number, email=email) for number, email in enumerate(emails, 1)]
+    fill(warehouse, members=members, purchases=[purchase(1, 2), purchase(2, 3), purchase(3, 99)])
+    with stop_before_publishing():
+        merging.merge_duplicate_members(warehouse)
+    assert_rows(warehouse.read("members"), members)
+
+    merging.merge_duplicate_members(warehouse)
+    assert_rows(warehouse.read("members"), members[:1] + members[2:])
+    assert_rows(warehouse.read("purchases"), [purchase(1, 1), purchase(2, 3), purchase(3, 99)])
+    assert_rows(warehouse.read(merging.MERGED_MEMBERS), [(2, 1)])
+    stored = files_under(warehouse.root)
+    merging.merge_duplicate_members(warehouse)
+    assert files_under(warehouse.root) == stored
+
+
 def test_one_member_who_breaks_a_rule_stops_the_whole_append(spark, warehouse):
     people = frame(spark, "members", [member(0), member(0, mobile_no="1234567")]).drop("member_id")
     with pytest.raises(ConstraintError, match="mobile_no"), warehouse.release() as release:
