@@ -118,3 +118,31 @@ SELECT topic, partition_no, received_date, count(*) AS messages,
     max(offset_no) AS last_offset, coalesce(sum(gap), 0)::bigint AS skipped_offsets
 FROM gaps GROUP BY ALL
 """
+
+_LIVE_PROCESSED = f"""(
+    SELECT upload_id, object_key, uploaded_at, image_format, width, height, p.size_bytes
+    FROM {UPLOADS} JOIN ({VALIDATE_UPLOADS}) USING (upload_id)
+    JOIN ({PROCESS_IMAGES}) p USING (upload_id)
+    WHERE verdict = 'valid' AND readable AND uploaded_at > '2026-06-30 12:00:00+00'
+)"""
+
+QUERY_LIVE_IMAGE_METADATA = f"""
+SELECT object_key, upload_id, uploaded_at, image_format, width, height,
+    count(*) OVER versions AS live_versions, (sum(size_bytes) OVER versions)::bigint AS live_bytes
+FROM {_LIVE_PROCESSED} WHERE uploaded_at <= '2026-07-07 12:00:00+00'
+WINDOW versions AS (PARTITION BY object_key)
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1
+"""
+
+REDRIVE_DEAD_LETTERS = f"""
+SELECT upload_id,
+    CASE WHEN verdict IS NULL THEN 'missing'
+         WHEN u.uploaded_at <= '2026-06-30 12:00:00+00' THEN 'expired'
+         WHEN verdict <> 'valid' THEN 'rejected'
+         WHEN p.uploaded_at IS NULL THEN 'dead_letter' ELSE 'processed' END AS outcome,
+    attempts AS earlier_attempts, timezone('UTC', p.uploaded_at)::date AS upload_date,
+    image_format, width, height
+FROM ({DEAD_LETTER_SPLIT}) LEFT JOIN {UPLOADS} u USING (upload_id)
+LEFT JOIN ({VALIDATE_UPLOADS}) USING (upload_id) LEFT JOIN {_LIVE_PROCESSED} p USING (upload_id)
+WHERE state = 'dead_letter'
+"""

@@ -17,6 +17,11 @@ from clubmart.sources.tables import partitions_of
 PROCESSING_OUTCOMES = ("processed", "dead_letter")
 OUTCOMES = (*PROCESSING_OUTCOMES, "rejected")
 
+# What is stored of an upload beside the result of the code.
+UPLOAD_COLUMNS = (
+    "upload_id", "object_key", "uploader_id", "channel", "retained_from", "uploaded_bytes"
+)
+
 
 def land_valid_uploads(
     uploads: DataFrame, stores: ImageStores, max_bytes: int = MAX_UPLOAD_BYTES
@@ -56,15 +61,22 @@ def transform_images(
     metadata. Images on which every try fails go to 'dead_letter' with their error. Both are written
     in one pass, so an image's fate is decided once, even if the code is flaky or the job stops.
     """
-    images = waiting.select(
-        "upload_id", "object_key", "channel", "retained_from", "uploaded_bytes", "content"
-    )
+    images = waiting.select(*UPLOAD_COLUMNS, "content")
     failed = F.isnotnull("error")
     results = process_objects(images, code, max_attempts)
     stores.write(results, {"processed": ~failed, "dead_letter": failed})
 
 
+def parked_uploads(stores: ImageStores) -> DataFrame:
+    """Read the dead letters that have not been processed since."""
+    return stores.unseen(stores.read("dead_letter"), "processed")
+
+
 def read_outcomes(stores: ImageStores, outcomes: Collection[str] = OUTCOMES) -> DataFrame:
     """Read the uploads with the given outcomes, with their ``outcome`` and ``upload_date``."""
-    stored = union_all(stores.read(name).withColumn("outcome", F.lit(name)) for name in outcomes)
+
+    def read(name: str) -> DataFrame:
+        return parked_uploads(stores) if name == "dead_letter" else stores.read(name)
+
+    stored = union_all(read(name).withColumn("outcome", F.lit(name)) for name in outcomes)
     return stored.withColumnRenamed("retained_date", "upload_date").drop("write")

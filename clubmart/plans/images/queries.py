@@ -1,15 +1,17 @@
 """The image jobs and reports, run on a folder of input tables."""
 
 import logging
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubmart.plans.images import attempts, processing, retention, uploads
+from clubmart.plans.images import analyst, attempts, processing, redrive, retention, uploads
 from clubmart.plans.images.stores import ImageStores
 from clubmart.scratch import own_scratch_folder, scratch_folder
 from clubmart.sources.tables import read_table, read_tables
 
 AS_OF = "2026-07-07 12:00"
+EXAMPLE_SQL = Path(__file__).with_name("current_object_versions.sql")
 
 log = logging.getLogger(__name__)
 
@@ -114,3 +116,32 @@ def broker_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     Lag shows a slow consumer. Gaps in the offsets show messages that never reached the store.
     """
     return attempts.broker_consumer_lag(_uploads(spark, data_dir))
+
+
+def query_live_image_metadata(
+    spark: SparkSession, data_dir: str, sql_file: str | None = None, as_of: str = AS_OF
+) -> DataFrame:
+    """The result of an analyst's SQL on the stored metadata of the live seven days.
+
+    The uploads are validated, processed and stored first. The SQL sees the view image_metadata. By
+    default it asks for the current version of each object.
+    """
+    stores = ImageStores(spark, scratch_folder(spark, "images"))
+    landed = processing.land_valid_uploads(_uploads(spark, data_dir), stores)
+    processing.transform_images(landed, stores)
+    output_dir = scratch_folder(spark, "analyst-result")
+    return analyst.run_metadata_sql(stores, sql_file or f"file:{EXAMPLE_SQL}", output_dir, as_of)
+
+
+def redrive_dead_letters(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """What becomes of each upload that the workers parked when it is sent back to processing.
+
+    Only live and valid uploads are run again, and only those that now succeed stop being parked.
+    """
+    stores = ImageStores(spark, scratch_folder(spark, "images"))
+    images, log_rows = read_tables(spark, data_dir, "image_uploads", "image_attempts")
+    stores.add("raw", uploads.upload_records(images))
+    redrive.park_failed_uploads(log_rows, images, stores)
+    return redrive.redrive_dead_letters(stores, as_of).select(
+        "upload_id", "outcome", "earlier_attempts", "upload_date", "image_format", "width", "height"
+    )

@@ -1,18 +1,17 @@
 """The purge that ends the life of images, their metadata and their processing records."""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubmart.functions.times import utc
 from clubmart.operators.copies import without_copies
 from clubmart.operators.frames import union_all
 from clubmart.operators.joins import lookup
-from clubmart.plans.images.stores import RETENTION_DAYS, ImageStores
+from clubmart.plans.images.stores import RETENTION_DAYS, ImageStores, expiry
 from clubmart.plans.images.uploads import upload_records
 from clubmart.session import run_together
 from clubmart.sources import filesystem
@@ -65,6 +64,17 @@ def retained_records(stores: ImageStores) -> DataFrame:
     )
 
 
+def expired_records(
+    stores: ImageStores, as_of: datetime | str, days: int = RETENTION_DAYS
+) -> dict[str, int]:
+    """Count the records that ``purge`` would remove from each folder, without writing anything."""
+    return {
+        f"{stores.folder(name)}/{folder}": count
+        for name in stores.names()
+        for folder, count in sorted(_expired_per_folder(stores, name, expiry(as_of, days)).items())
+    }
+
+
 def purge(
     stores: ImageStores, as_of: datetime | str, days: int = RETENTION_DAYS, *, delete: Delete
 ) -> list[PurgeCount]:
@@ -74,9 +84,7 @@ def purge(
     that must go, and only after the live records in it have been written elsewhere. An interrupted
     purge therefore loses nothing, and running it again finishes it. No job may write meanwhile.
     """
-    if days < 1:
-        raise ValueError("Records are kept for at least one day")
-    cutoff = utc(as_of) - timedelta(days)
+    cutoff = expiry(as_of, days)
     purges = [partial(_purge_store, stores, name, cutoff, delete) for name in stores.names()]
     counts = run_together(stores.spark, purges)
     if counts:
@@ -85,12 +93,16 @@ def purge(
     return counts
 
 
+def _expired_per_folder(stores: ImageStores, name: str, cutoff: datetime) -> dict[str, int]:
+    old_days = [day for day in stores.days(name) if day <= f"retained_date={cutoff.date()}"]
+    expired = stores.read(name, old_days).where(F.col("retained_from") <= cutoff)
+    return dict(expired.groupBy(partition_folder("retained_date", "write")).count().collect())
+
+
 def _purge_store(stores: ImageStores, name: str, cutoff: datetime, delete: Delete) -> PurgeCount:
     key, expired = stores.key(name), F.col("retained_from") <= cutoff
     boundary_day = f"retained_date={cutoff.date()}"
-    old_days = [day for day in stores.days(name) if day <= boundary_day]
-    in_folder = partition_folder("retained_date", "write")
-    removed = dict(stores.read(name, old_days).where(expired).groupBy(in_folder).count().collect())
+    removed = _expired_per_folder(stores, name, cutoff)
 
     boundary = stores.writes(name, boundary_day)
     mixed = [folder for folder in boundary if folder in removed]
@@ -101,7 +113,7 @@ def _purge_store(stores: ImageStores, name: str, cutoff: datetime, delete: Delet
         unsaved = lookup(survivors, saved.select(key), key, "left_anti").select(*saved.columns)
         stores.write(unsaved, {name: F.lit(True)}, key)
 
-    for folder in (*(day for day in old_days if day != boundary_day), *mixed):
+    for folder in (*(day for day in stores.days(name) if day < boundary_day), *mixed):
         delete(f"{stores.folder(name)}/{folder}")
     kept = stores.read(name).where(~expired).select(key).distinct().count()
     return PurgeCount(name, sum(removed.values()), kept)

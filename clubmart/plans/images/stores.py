@@ -7,12 +7,13 @@ Every record has a ``retained_from`` time, from which its retention is counted.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clubmart.functions.times import utc_date
+from clubmart.functions.times import utc, utc_date
 from clubmart.operators.constraints import first_reason
 from clubmart.operators.frames import union_all
 from clubmart.operators.joins import lookup
@@ -27,6 +28,13 @@ RETENTION_DAYS = 7
 _LAYOUT_FILE = "_layout.json"
 
 
+def expiry(as_of: datetime | str, days: int = RETENTION_DAYS) -> datetime:
+    """Return the latest ``retained_from`` that has expired at a moment."""
+    if days < 1:
+        raise ValueError("Records are kept for at least one day")
+    return utc(as_of) - timedelta(days)
+
+
 class ImageStores:
     """The stores below one folder. In each, a value of its key column occurs once."""
 

@@ -11,13 +11,31 @@ from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
 from clubmart.operators.per_object import ObjectCode
-from clubmart.plans.images import attempts, formats, processing, queries, retention, uploads
+from clubmart.plans.images import (
+    analyst,
+    attempts,
+    formats,
+    processing,
+    queries,
+    redrive,
+    retention,
+    uploads,
+)
 from clubmart.plans.images.duckdb_sql import PROCESS_IMAGES
 from clubmart.plans.images.stores import ImageStores
 from clubmart.sources.tables import stream_table
 from clubmart.streaming import images as image_streams
 from tests.awkward_tables import jpeg, jpeg_segment, png
-from tests.support import Stopped, arrow_table, assert_matches_sql, assert_rows, frame, stop, upload
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    plan_of,
+    stop,
+    upload,
+)
 
 THUMBNAIL = jpeg_segment(0xE1, b"Exif\0\0" + jpeg(3, 2))
 PNG_COMMENT = struct.pack(">I4s5s4x", 5, b"tEXt", b"hello")
@@ -141,6 +159,36 @@ def test_a_purge_leaves_no_expired_byte_and_survives_an_interruption(spark, tmp_
     assert again == [count._replace(removed=0) for count in counts]
 
 
+def test_a_redrive_frees_only_live_uploads_that_now_succeed(spark, stores):
+    day, image = "2026-07-02", png(2, 3)
+    rows = [upload(1, image, day), upload(2, image[:-1], day), upload(3, b"", day)]
+    rows.append(upload(4, image, "2026-06-30 12:00"))
+    stores.add("raw", uploads.upload_records(frame(spark, "image_uploads", rows)))
+    transform_waiting(stores, ObjectCode(lambda content: 1 / 0, formats.PREPARE_FOR_SHARING.schema))
+
+    stay = [(2, "dead_letter", None), (3, "rejected", None), (4, "expired", None)]
+    for expected in ([(1, "processed", day), *stay], stay):
+        outcomes = redrive.redrive_dead_letters(stores, "2026-07-07 12:00")
+        assert_rows(outcomes.select("upload_id", "outcome", "upload_date"), expected)
+    assert_rows(processing.parked_uploads(stores).select("upload_id"), zip([2, 3, 4]))
+    assert_rows(
+        stores.read("redrives").selectExpr("upload_id", "error IS NOT NULL AS failed"),
+        [(2, True), (3, False), (4, False)],
+    )
+    assert stores.read("processed").count() == 1
+
+
+def test_live_metadata_reads_only_its_days_and_no_image(spark, stores):
+    times = ["2026-06-29", "2026-06-30 12:00", "2026-06-30 12:01", "2026-07-07 12:00", "2026-07-08"]
+    rows = [upload(number, png(2, 2), at) for number, at in enumerate(times)]
+    stores.add("raw", uploads.upload_records(frame(spark, "image_uploads", rows)))
+    transform_waiting(stores)
+    live = analyst.live_metadata(stores, "2026-07-07 12:00")
+    assert_rows(live.select("upload_id", "uploaded_at"), [(2, times[2]), (3, times[3])])
+    assert not any(day in file for day in (times[0], times[4]) for file in live.inputFiles())
+    assert "content" not in plan_of(live)
+
+
 def test_a_purge_asks_to_delete_nothing_outside_the_stores(tmp_path, stores):
     (tmp_path / "store=other" / "retained_date=2000-01-01").mkdir(parents=True)
     (tmp_path / ".spark-staging-other").mkdir()
