@@ -1,14 +1,17 @@
 """Alerts on bursts of denied requests, the sign of a faulty or compromised client."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clubmart.functions.times import period_number, shifted, utc_date
 from clubmart.plans.access.policy import TEAM_POLICY, Policy
 from clubmart.plans.access.requests import audit_access
-from clubmart.sources.tables import read_stored
+from clubmart.scratch import materialize
+from clubmart.sources import filesystem
+from clubmart.sources.tables import partitions_of, read_partitions
 from clubmart.streaming.incremental import IncrementalTable, each_row_once, run_stream
 
 MAX_PAUSE = timedelta(minutes=10)
@@ -16,6 +19,8 @@ MIN_REQUESTS = 5
 
 _BURST_SCHEMA = "user_name string, first_at timestamp, last_at timestamp, denied_requests long"
 _DAILY_BURSTS = IncrementalTable("_daily_bursts", _BURST_SCHEMA, partition="log_date")
+# An alert is filed under every day of its burst, where it supersedes those that it has swallowed.
+_ALERTS = IncrementalTable("alerts", f"{_BURST_SCHEMA}, log_date date", partition="log_date")
 
 
 def _merged(runs: DataFrame, *by: Column | str) -> DataFrame:
@@ -36,6 +41,36 @@ def _chain(runs: DataFrame, by: list[str], max_pause: timedelta) -> DataFrame:
     return _merged(numbered, *by, "burst_no").drop("burst_no")
 
 
+def _bursts_reaching(
+    spark: SparkSession, job_dir: str, days: list[date], max_pause: timedelta
+) -> DataFrame:
+    """Chain the bursts that reach into some days, reading no further out than they go."""
+    folder, margin = f"{job_dir}/{_DAILY_BURSTS.name}", 1
+    stored = set(filesystem.matching(spark, folder, "log_date=*"))
+    own_days = F.sequence(utc_date("first_at"), utc_date("last_at"))
+    reach = utc_date(shifted("first_at", -max_pause)), utc_date(shifted("last_at", max_pause))
+    while True:
+        steps = range(-margin, margin + 1)
+        read = stored & {f"log_date={day + timedelta(step)}" for day in days for step in steps}
+        daily = read_partitions(spark, folder, sorted(read), StructType.fromDDL(_BURST_SCHEMA))
+        chained = _chain(daily, ["user_name"], max_pause)
+        bursts = materialize(chained.where(F.exists(own_days, lambda day: day.isin(days))))
+        reached = bursts.select(F.explode(F.sequence(*reach)).alias("log_date"))
+        if read == stored or partitions_of(reached, "log_date") & stored <= read:
+            return bursts.withColumn("log_date", F.explode(own_days))
+        margin *= 2
+
+
+def _outermost(alerts: DataFrame) -> DataFrame:
+    """Drop the alerts that lie within another. Bursts only ever grow, so those are out of date."""
+    widest_first = Window.partitionBy("log_date", "user_name").orderBy(
+        "first_at", F.desc("last_at"), F.desc("denied_requests")
+    )
+    covered = F.max("last_at").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    is_outermost = F.isnull("covered") | (F.col("last_at") > F.col("covered"))
+    return alerts.withColumn("covered", covered).where(is_outermost).drop("covered")
+
+
 def keep_burst_alerts(
     log: DataFrame,
     team_changes: DataFrame,
@@ -49,6 +84,7 @@ def keep_burst_alerts(
 
     Requests within one slot of ``max_pause`` always belong together, so they are counted per slot
     before anything is sorted. However busy a user is, a day then holds only a few rows for them.
+    A batch rewrites the alerts of just those days that its bursts cover.
     """
     is_alert = F.col("denied_requests") >= min_requests
 
@@ -63,14 +99,16 @@ def keep_burst_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         denied = audit_access(batch, team_changes, policy).where("NOT allowed")
         log_date = utc_date("logged_at").alias("log_date")
-        dated = denied.select(log_date, "user_name", "log_id", "logged_at")
-        _DAILY_BURSTS.upsert(job_dir, dated, batch_id, each_row_once, daily_bursts)
-        bursts = _chain(_DAILY_BURSTS.read(batch.sparkSession, job_dir), ["user_name"], max_pause)
-        bursts.where(is_alert).write.parquet(f"{job_dir}/alerts", mode="overwrite")
+        dated = materialize(denied.select(log_date, "user_name", "log_id", "logged_at"))
+        if days := [day for (day,) in dated.select("log_date").distinct().collect()]:
+            _DAILY_BURSTS.upsert(job_dir, dated, batch_id, each_row_once, daily_bursts)
+            alerts = _bursts_reaching(batch.sparkSession, job_dir, days, max_pause).where(is_alert)
+            _ALERTS.upsert(f"{job_dir}/_alerts", alerts, batch_id, _outermost, report_dir=job_dir)
 
     run_stream(log, handle, job_dir, every)
 
 
 def read_burst_alerts(spark: SparkSession, job_dir: str) -> DataFrame:
     """Read the alerts as they stand."""
-    return read_stored(spark, f"{job_dir}/alerts", _BURST_SCHEMA)
+    filed = _ALERTS.read(spark, job_dir)
+    return filed.where(F.col("log_date") == utc_date("first_at")).drop("log_date")

@@ -86,3 +86,24 @@ FROM image_uploads u LEFT JOIN image_attempts a ON a.upload_id = u.upload_id AND
     AND finished_at BETWEEN received_at AND received_at + INTERVAL 15 MINUTES
 GROUP BY u.upload_id
 """
+
+CATALOG_HISTORY_STREAM = """
+WITH steps AS (
+    SELECT item_id, NULL AS valid_from, NULL AS change_id, cost, weight_kg FROM catalog_items
+    UNION
+    SELECT item_id, changed_at, change_id, cost, weight_kg
+    FROM item_changes SEMI JOIN catalog_items USING (item_id)
+    WHERE op = 'update' AND coalesce(cost >= 0, true) AND coalesce(weight_kg > 0, true)
+), states AS (
+    SELECT item_id, valid_from, last_value(cost IGNORE NULLS) OVER so_far AS cost,
+        last_value(weight_kg IGNORE NULLS) OVER so_far AS weight_kg
+    FROM steps WINDOW so_far AS (PARTITION BY item_id ORDER BY valid_from NULLS FIRST, change_id)
+    QUALIFY row_number() OVER (PARTITION BY item_id, valid_from ORDER BY change_id DESC) = 1
+), starts AS (
+    FROM states QUALIFY (cost, weight_kg) IS DISTINCT FROM
+        lag((cost, weight_kg)) OVER (PARTITION BY item_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT item_id, row_number() OVER in_turn AS version_no, cost, weight_kg, valid_from,
+    lead(valid_from) OVER in_turn AS valid_to
+FROM starts WINDOW in_turn AS (PARTITION BY item_id ORDER BY valid_from NULLS FIRST)
+"""

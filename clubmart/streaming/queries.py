@@ -8,7 +8,7 @@ from clubmart.plans.images.processing import read_outcomes
 from clubmart.plans.images.stores import ImageStores
 from clubmart.scratch import scratch_folder
 from clubmart.sources.tables import read_table, stream_table
-from clubmart.streaming import access, images, sales
+from clubmart.streaming import access, catalog, images, sales
 
 
 def _job_dir(spark: SparkSession, given: str | None) -> str:
@@ -58,8 +58,8 @@ def basket_totals_stream(
     A basket's lines arrive apart and late, and its stored row grows with each. Lines that cannot be
     priced are counted but add nothing.
     """
-    job_dir, catalog = _job_dir(spark, job_dir), read_table(spark, data_dir, "catalog_items")
-    sales.keep_basket_totals(stream_table(spark, data_dir, "basket_lines"), catalog, job_dir)
+    job_dir, items = _job_dir(spark, job_dir), read_table(spark, data_dir, "catalog_items")
+    sales.keep_basket_totals(stream_table(spark, data_dir, "basket_lines"), items, job_dir)
     return sales.BASKET_TOTALS.read(spark, job_dir)
 
 
@@ -155,3 +155,15 @@ def upload_latency_stream(
     job_dir, uploads = _job_dir(spark, job_dir), stream_table(spark, data_dir, "image_uploads")
     images.keep_upload_latency(uploads, stream_table(spark, data_dir, "image_attempts"), job_dir)
     return images.UPLOAD_LATENCY.read(spark, job_dir)
+
+
+def catalog_history_stream(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
+    """The periods during which each item had one cost and weight.
+
+    A correction that alters nothing starts no period, and a late one mends the stored past.
+    """
+    job_dir, items = _job_dir(spark, job_dir), read_table(spark, data_dir, "catalog_items")
+    catalog.keep_catalog_history(stream_table(spark, data_dir, "item_changes"), items, job_dir)
+    return catalog.CATALOG_HISTORY.read(spark, job_dir)

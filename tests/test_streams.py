@@ -3,6 +3,7 @@
 import queue
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -10,8 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clubmart.functions.times import utc
+from clubmart.plans.access.requests import team_changes
 from clubmart.sources.tables import stream_table
-from clubmart.streaming import duckdb_sql, incremental, queries, sales
+from clubmart.streaming import access, duckdb_sql, incremental, queries, sales
 from tests.support import (
     Stopped,
     arrow_table,
@@ -29,6 +32,7 @@ STREAMED_TABLES = {
     "basket_totals_stream": ["basket_lines"],
     "fulfilment_status_stream": ["purchase_updates"],
     "denied_access_bursts_stream": ["access_log"],
+    "catalog_history_stream": ["item_changes"],
     "merge_upload_streams": ["image_uploads"],
     "image_ingest_stream": ["image_uploads"],
     "retained_image_aggregates": ["image_uploads"],
@@ -133,3 +137,27 @@ def test_a_batch_that_stops_while_replacing_its_dates_is_mended_by_its_replay(
     add(2, [])
     assert_rows(TOTALS.read(spark, str(tmp_path)), [("2026-07-01", 3), ("2026-07-02", 10)])
     assert files_under(tmp_path / "totals" / "day=2026-07-02") == other_day
+
+
+def test_a_late_request_joins_long_bursts_and_leaves_other_days_alone(spark, tmp_path):
+    folder, job_dir = tmp_path / "access_log.parquet", f"{tmp_path}/job"
+    folder.mkdir()
+
+    def at(hour):
+        return utc("2026-06-01") + timedelta(hours=hour)
+
+    def deliver(*hours):
+        rows = [(hour, at(hour), "eve", "select", None, None) for hour in hours]
+        pq.write_table(arrow_table("access_log", rows), folder / f"{hours[0]}.parquet")
+        log, no_teams = stream_table(
+            spark, str(tmp_path), "access_log"
+        ), frame(spark, "access_log", [])
+        access.keep_burst_alerts(
+            log, team_changes(no_teams), job_dir, max_pause=timedelta(hours=10)
+        )
+        return access.read_burst_alerts(spark, job_dir)
+
+    assert deliver(*range(0, 100, 10), *range(110, 200, 10), *range(500, 505)).count() == 3
+    other_day = files_under(f"{job_dir}/alerts/log_date=2026-06-21")
+    assert_rows(deliver(100), [("eve", at(0), at(190), 20), ("eve", at(500), at(504), 5)])
+    assert other_day and files_under(f"{job_dir}/alerts/log_date=2026-06-21") == other_day
