@@ -2,7 +2,9 @@
 
 import logging
 import pkgutil
-from datetime import datetime, timezone
+import re
+from collections.abc import Callable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +12,19 @@ from clubmart.operators.per_object import ObjectCode
 from clubmart.operators.periods import HOUR
 from clubmart.plans.access import datasets
 from clubmart.plans.applications import backfill, drops, quality
+from clubmart.plans.applications.cleaning import ApplicationRules
 from clubmart.plans.catalog import upkeep
 from clubmart.plans.fulfilment import updates
-from clubmart.plans.images import processing, retention
+from clubmart.plans.images import processing, redrive, retention
+from clubmart.plans.images.analyst import run_metadata_sql
 from clubmart.plans.images.stores import RETENTION_DAYS, ImageStores
 from clubmart.plans.images.uploads import MAX_UPLOAD_BYTES
-from clubmart.plans.members import loading
+from clubmart.plans.members import loading, merging, stamped
 from clubmart.plans.sales import items, spending
-from clubmart.plans.warehouse import analyst, baskets, build
+from clubmart.plans.warehouse import analyst, baskets, build, daily, deliveries
 from clubmart.queries import QUERIES
 from clubmart.schemas import IMAGE_UPLOADS, SCHEMAS, WAREHOUSE_TABLES
+from clubmart.sources import filesystem
 from clubmart.sources.tables import file_stream, table_path
 from clubmart.sources.warehouse import Warehouse
 from clubmart.streaming import images
@@ -30,9 +35,14 @@ DEFAULT_IMAGE_CODE = "clubmart.plans.images.formats:PREPARE_FOR_SHARING"
 log = logging.getLogger(__name__)
 
 
-def process_drop(spark: SparkSession, input_dir: str, output_dir: str, stamp: str = "") -> None:
-    """Judge every application file in a folder, and write the two outcome folders."""
-    summary = drops.process_drop(spark, input_dir, output_dir, stamp)
+def process_drop(
+    spark: SparkSession, input_dir: str, output_dir: str, stamp: str = "", single_line: bool = False
+) -> None:
+    """Judge every application file in a folder, and write the two outcome folders.
+
+    With --single-line no value may hold a line break, and many tasks can share a large file.
+    """
+    summary = drops.process_drop(spark, input_dir, output_dir, stamp, multi_line=not single_line)
     log.info("Run %s: %d successful and %d unsuccessful applications", *summary)
 
 
@@ -55,6 +65,21 @@ def hourly(
     job.run_scheduled(hour or datetime.now(timezone.utc) - HOUR, members_to)
 
 
+def rejudge_hours(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    start: str,
+    end: str,
+    rules: str,
+    min_ratio: float = quality.MIN_SUCCESS_RATIO,
+) -> None:
+    """Judge published hours of the hourly job again, by rules named as module:attribute."""
+    job = HourlyApplications(spark, input_dir, output_dir, min_ratio=min_ratio)
+    log.info("Judged %d hours again", len(job.rejudge(start, end, _named(rules, ApplicationRules))))
+    job.signal_failures()
+
+
 def header_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the header layouts in a folder, the columns they lack and how their records fare."""
     return drops.header_drift(spark, input_dir).orderBy("records", ascending=False)
@@ -76,9 +101,45 @@ def build_warehouse(spark: SparkSession, warehouse: str, data_dir: str) -> DataF
 def load_members(
     spark: SparkSession, warehouse: str, input_dir: str, arrivals: str = ""
 ) -> DataFrame:
-    """Append files of accepted applications to the members, each file whole or not at all."""
+    """Append files of accepted applications to the members, each file whole or not at all.
+
+    Given the output folder of process-drop, or a folder within it, this loads each stamp once.
+    """
+    output_dir = re.sub(r"/successful(/applications_successful_[^/]+)?/*$", "", input_dir)
+    if filesystem.matching(spark, output_dir, "successful/applications_successful_*/_*"):
+        return stamped.load_stamped_outputs(Warehouse(spark, warehouse), output_dir)
     arrival_log = _read(spark, arrivals, "drop_files") if arrivals else None
-    return loading.load_member_files(Warehouse(spark, warehouse), input_dir, arrival_log)
+    report = loading.load_member_files(Warehouse(spark, warehouse), input_dir, arrival_log)
+    if report.isEmpty():
+        log.warning("There is no new file and no stamped output in %s", input_dir)
+    return report
+
+
+def merge_members(spark: SparkSession, warehouse: str) -> None:
+    """Merge the member records of one person, and move their purchases to the one that stays."""
+    merging.merge_duplicate_members(Warehouse(spark, warehouse))
+
+
+def append_purchases(spark: SparkSession, warehouse: str, purchases: str, lines: str) -> DataFrame:
+    """Append a delivery of purchases and their lines under all rules of the warehouse."""
+    offered = spark.read.parquet(purchases), spark.read.parquet(lines)
+    verdicts = deliveries.append_checked_purchases(Warehouse(spark, warehouse), *offered)
+    return verdicts.groupBy("table_name", "verdict").count().orderBy("table_name", "verdict")
+
+
+def daily_cycle(
+    spark: SparkSession,
+    warehouse: str,
+    day: str,
+    item_changes: str = "",
+    basket_lines: str = "",
+    purchase_updates: str = "",
+) -> None:
+    """Apply one date's catalogue changes, baskets and fulfilment updates, all or nothing."""
+    paths = dict(zip(daily.DELIVERED_AT, (item_changes, basket_lines, purchase_updates)))
+    tables = {name: _read(spark, path, name) for name, path in paths.items() if path}
+    if not daily.run_daily_cycle(Warehouse(spark, warehouse), date.fromisoformat(day), **tables):
+        log.info("The cycle of %s was already finished", day)
 
 
 def load_baskets(spark: SparkSession, warehouse: str, basket_lines: str) -> DataFrame:
@@ -153,27 +214,59 @@ def ingest_images(
 ) -> None:
     """Validate, land and process the uploads that appear in two folders of Parquet files."""
     paths = [file_stream(spark).schema(IMAGE_UPLOADS).parquet(one) for one in (api_dir, broker_dir)]
-    images.ingest_images(*paths, stores, _image_code(code), max_bytes, every)
+    images.ingest_images(*paths, stores, _named(code, ObjectCode), max_bytes, every)
 
 
 def transform_images(spark: SparkSession, stores: str, code: str = DEFAULT_IMAGE_CODE) -> DataFrame:
     """Run per-image code, named as module:attribute, on the raw images that are still waiting."""
     opened = ImageStores(spark, stores)
-    processing.transform_images(processing.waiting_images(opened), opened, _image_code(code))
+    processing.transform_images(processing.waiting_images(opened), opened, _named(code, ObjectCode))
     outcomes = processing.read_outcomes(opened, processing.PROCESSING_OUTCOMES)
     return outcomes.groupBy("outcome").count()
 
 
+def redrive_images(
+    spark: SparkSession,
+    stores: str,
+    code: str = DEFAULT_IMAGE_CODE,
+    as_of: str = "",
+    days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Send the parked images that are still retained through per-image code again."""
+    opened, moment = ImageStores(spark, stores), as_of or datetime.now(timezone.utc)
+    outcomes = redrive.redrive_dead_letters(opened, moment, _named(code, ObjectCode), days)
+    return outcomes.groupBy("outcome").count()
+
+
+def image_sql(
+    spark: SparkSession,
+    stores: str,
+    file: str,
+    output_dir: str,
+    as_of: str = "",
+    days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Run the query in a SQL file on the view image_metadata, which has the live images' data."""
+    moment = as_of or datetime.now(timezone.utc)
+    return run_metadata_sql(ImageStores(spark, stores), file, output_dir, moment, days)
+
+
 def purge_images(
-    spark: SparkSession, stores: str, as_of: str = "", days: int = RETENTION_DAYS
+    spark: SparkSession, stores: str, as_of: str = "", days: int = RETENTION_DAYS, delete: str = ""
 ) -> None:
-    """Move the live records out of expiring folders, and print the folders for you to delete."""
-    moment = as_of or datetime.now(timezone.utc)
-    doomed: list[str] = []
-    for count in retention.purge(ImageStores(spark, stores), moment, days, delete=doomed.append):
-        log.info("Store %s: %d records go and %d stay", *count)
-    for folder in sorted(doomed):
-        print(folder)
+    """Remove the expired records from the image stores.
+
+    --delete names, as module:attribute, your function that deletes a folder given its URI. Without
+    it nothing is written or removed, and the folders with expired records are only listed.
+    """
+    opened, moment = ImageStores(spark, stores), as_of or datetime.now(timezone.utc)
+    if delete:
+        for count in retention.purge(opened, moment, days, delete=_named(delete, Callable)):
+            log.info("Store %s: removed %d records and kept %d", *count)
+        return
+    for folder, count in retention.expired_records(opened, moment, days).items():
+        print(f"{count} expired in {folder}")
+    log.warning("Nothing was changed. Give --delete to purge.")
 
 
 def query(
@@ -187,10 +280,14 @@ def query(
 COMMANDS = (
     process_drop,
     hourly,
+    rejudge_hours,
     header_drift,
     backfill_hours,
     build_warehouse,
     load_members,
+    merge_members,
+    append_purchases,
+    daily_cycle,
     load_baskets,
     add_fulfilment_columns,
     complete_purchases,
@@ -202,6 +299,8 @@ COMMANDS = (
     top_items,
     ingest_images,
     transform_images,
+    redrive_images,
+    image_sql,
     purge_images,
 )
 
@@ -210,8 +309,8 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def _image_code(name: str) -> ObjectCode:
-    code = pkgutil.resolve_name(name)
-    if not isinstance(code, ObjectCode):
-        raise TypeError(f"{name} is not an ObjectCode")
-    return code
+def _named(name: str, kind: type):
+    found = pkgutil.resolve_name(name)
+    if not isinstance(found, kind):
+        raise TypeError(f"{name} is no {kind.__name__}")
+    return found

@@ -10,7 +10,7 @@ from clubmart import cli
 from clubmart.functions.times import utc
 from clubmart.plans.images.stores import ImageStores
 from clubmart.queries import QUERIES
-from tests.support import run_sql, write_files
+from tests.support import files_under, run_sql, write_files
 
 
 @pytest.fixture
@@ -39,9 +39,11 @@ def test_applications_become_members_and_an_empty_hour_fails(run, tmp_path):
     os.utime(tmp_path / "in" / "a.csv", (0, utc("2026-07-05 01:30").timestamp()))
 
     assert "name,email,date_of_birth,mobile_no" in run("header-drift --input-dir {tmp}/in")
-    run("process-drop --input-dir {tmp}/in --output-dir {tmp}/out --stamp x")
-    accepted = "{tmp}/out/successful/applications_successful_x"
-    assert "loaded" in run(f"load-members --warehouse {{tmp}}/w --input-dir {accepted}")
+    for folder, status in (
+        ("out/successful/applications_successful_x", "loaded"), ("out", "skipped")
+    ):
+        run("process-drop --input-dir {tmp}/in --output-dir {tmp}/out --stamp x")
+        assert status in run("load-members --warehouse {tmp}/w --input-dir {tmp}/" + folder)
     hourly = "hourly --input-dir {tmp}/in --output-dir {tmp}/hours --warehouse {tmp}/w --hour"
     run(f"{hourly} 2026-07-05T01:00")
     run(f"{hourly} 2026-07-05T10:00+08:00", status=cli.BAD_INPUT)
@@ -66,6 +68,10 @@ def test_a_warehouse_is_built_changed_queried_and_published(run, tmp_path):
     assert "unknown_item" in verdicts and "out_of_range" in verdicts
     assert "added_rows" in on_warehouse("load-baskets --basket-lines {data}/basket_lines.parquet")
     on_warehouse("complete-purchases --purchase-updates {data}/purchase_updates.parquet")
+    on_warehouse("merge-members")
+    on_warehouse("daily-cycle --day 2026-07-08 --purchase-updates {data}/purchase_updates.parquet")
+    delivery = "--purchases {data}/purchases.parquet --lines {data}/purchase_lines.parquet"
+    assert "appended" not in on_warehouse(f"append-purchases {delivery}")
     assert "spend_rank" in on_warehouse("top-members --k 2 --ties")
     assert "transactions_containing_item" in on_warehouse("top-items --by-baskets")
     assert on_warehouse("publish-teams --output-dir {tmp}/teams").count("|members") == 1
@@ -75,15 +81,22 @@ def test_a_warehouse_is_built_changed_queried_and_published(run, tmp_path):
     on_warehouse("sql --file {tmp}/write.sql --output-dir {tmp}/b", status=cli.BAD_INPUT)
 
 
-def test_images_are_ingested_and_the_purge_names_what_must_go(spark, run, tmp_path, small_data_dir):
+def test_images_are_ingested_queried_and_purged_on_request(spark, run, tmp_path, small_data_dir):
     for path in ("api", "broker"):
         shutil.copy(f"{small_data_dir}/image_uploads.parquet", write_files(tmp_path / path, {}))
     run("ingest-images --api-dir {tmp}/api --broker-dir {tmp}/broker --stores {tmp}/s")
     assert "processed" in run("transform-images --stores {tmp}/s")
 
     purge = "purge-images --stores {tmp}/s --as-of 2026-07-07T12:00 --days 3"
-    for folder in run(purge).splitlines():
-        shutil.rmtree(folder.removeprefix("file:"))
+    assert "expired" in run("redrive-images --stores {tmp}/s --as-of 2026-07-07T12:00")
+    write_files(tmp_path, {"a.sql": "SELECT DISTINCT image_format FROM image_metadata"})
+    sql = "image-sql --stores {tmp}/s --file {tmp}/a.sql --output-dir {tmp}/a --as-of 2026-07-07"
+    assert "png" in run(sql)
+
+    before = files_under(tmp_path / "s")
+    assert "expired in" in run(purge)
+    assert files_under(tmp_path / "s") == before
+    run(f"{purge} --delete tests.test_images:remove")
     assert run(purge) == ""
     stores = ImageStores(spark, f"{tmp_path}/s")
     live = "SELECT DISTINCT upload_id FROM image_uploads WHERE uploaded_at > '2026-07-04 12:00:00'"
