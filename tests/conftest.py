@@ -13,6 +13,12 @@ from tests.awkward_tables import AwkwardRows, write_tables
 from tests.support import LARGE_SCALE_PLANS, Stopped, settings, stop
 
 
+def tables_of_size(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -34,17 +40,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return tables_of_size("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return tables_of_size("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return tables_of_size("sf0.1")
 
 
 @pytest.fixture(scope="session")
