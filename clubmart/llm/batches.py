@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from clubmart.llm.workers import release_memory
+
 # Array code needs several times the memory of its text, and is fastest while that stays in cache.
 CHUNK_BYTES = 1 << 18
 
@@ -85,5 +87,6 @@ def text_function(schema: str, apply: Callable[[pa.Array], dict | list]) -> Call
             chunks = chunk_bounds(text_bytes(texts).bounds[:-1], CHUNK_BYTES)
             results = [as_struct(apply(texts[first:end])) for first, end in chunks]
             yield pa.concat_arrays(results or [as_struct([])])
+        release_memory()
 
     return F.arrow_udf(over_texts, fields)

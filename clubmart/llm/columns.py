@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clubmart.llm.workers import use_small_batches
+
 
 def utf8(text: Column | str) -> Column:
     """Return the bytes of a text, none for null."""
@@ -19,6 +21,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
     The struct is computed once for each row, whatever is later selected or filtered.
     """
+    use_small_batches(rows.sparkSession)
     fields = F.inline(F.array(struct))
     others = rows.drop(*rows.select(fields).columns).columns
     return rows.select(*("`" + name.replace("`", "``") + "`" for name in others), fields)

@@ -21,6 +21,7 @@ from clubmart.llm.batches import bounds_of, text_function
 from clubmart.llm.columns import valid_text, with_fields
 from clubmart.llm.learning import fit_logistic, sigmoid
 from clubmart.llm.words import LETTERS, loads, lower_unicode
+from clubmart.llm.workers import use_small_batches
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 6_000
@@ -111,8 +112,11 @@ def train_language_model(
     labelled = documents.select("lang", valid_text("text").alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = _training_rows(labelled.withColumn("text_hash", F.xxhash64("text")), max_rows)
-    examples = [*_sparse_rows(rows["whole"]), *_sparse_rows(rows["excerpt"])]
-    spoken = np.array(2 * rows["lang"].to_pylist(), object)
+    examples = [
+        (features.values.to_numpy(), values.values.to_numpy())
+        for features, values in zip(rows["features"], rows["values"], strict=True)
+    ]
+    spoken = np.array(rows["lang"].to_pylist(), object)
 
     family_of = {language: name for name, members in families.items() for language in members}
     members: dict[str, list[str]] = {}
@@ -159,6 +163,7 @@ def keep_identified(
         is_listed = name != UNDETERMINED if languages is None else name.isin(*languages)
         return is_listed & (found.lang_score >= min_score)
 
+    use_small_batches(documents.sparkSession)
     return documents.where(F.exists(F.array(_prediction(model)), is_wanted))
 
 
@@ -233,17 +238,6 @@ def _training_rows(labelled: DataFrame, max_rows: int) -> pa.Table:
     profile = text_function("features array<short>, values array<float>", sparse)
     last_start = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))
     start = F.pmod(F.hash("text_hash"), last_start) + 1
-    return (
-        drawn.orderBy("text_hash", "lang")
-        .limit(max_rows)
-        .select(
-            "lang",
-            profile("text").alias("whole"),
-            profile(F.substring("text", start, _EXCERPT_CHARACTERS)).alias("excerpt"),
-        )
-        .toArrow()
-    )
-
-
-def _sparse_rows(column: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [(row["features"].values.to_numpy(), row["values"].values.to_numpy()) for row in column]
+    both = F.explode(F.array("text", F.substring("text", start, _EXCERPT_CHARACTERS)))
+    sample = drawn.orderBy("text_hash", "lang").limit(max_rows).select("lang", both.alias("text"))
+    return with_fields(sample, profile("text")).drop("text").toArrow()

@@ -31,6 +31,7 @@ from clubmart.llm.batches import (
 )
 from clubmart.llm.columns import free_name, restored, set_aside, utf8, with_fields
 from clubmart.llm.suffixes import Runs, anchored_runs, first_windows
+from clubmart.llm.workers import map_batches
 from clubmart.operators.joins import lookup
 from clubmart.scratch import scratch_table, staging_area
 
@@ -126,7 +127,7 @@ def _runs_with_shared_anchors(texts: DataFrame, width: int) -> DataFrame:
     return (
         # In a fixed order, a task that is run again numbers the copies as it did before.
         texts.sortWithinPartitions(*_TEXT_KEY)
-        .mapInArrow(anchor, schema)
+        .transform(map_batches, anchor, schema)
         .withColumn("is_shared", F.col("is_shared") | (rivals > 1))
         .where("is_shared")
         .groupBy(*_TEXT_KEY)
@@ -161,7 +162,7 @@ def _with_bytes(texts: DataFrame, width: int) -> DataFrame:
                 fetched = {"bucket": anchors[first:end], "bytes": content}
                 yield pa.record_batch(_place(batch, row, start) | fetched)
 
-    return texts.mapInArrow(fetch, f"{_PLACE}, bucket long, bytes binary")
+    return map_batches(texts, fetch, f"{_PLACE}, bucket long, bytes binary")
 
 
 def _earliest_of_each(runs: DataFrame) -> DataFrame:
@@ -200,7 +201,7 @@ def _first_windows(runs: DataFrame, width: int, bucket_windows: int) -> DataFram
     return (
         runs.repartition("bucket")
         .sortWithinPartitions("bucket", *_TEXT_KEY, "start")
-        .mapInArrow(sort, f"{_PLACE}, size int")
+        .transform(map_batches, sort, f"{_PLACE}, size int")
         .groupBy(*_TEXT_KEY)
         .agg(F.collect_list(F.struct("start", "size")).alias("firsts"))
     )

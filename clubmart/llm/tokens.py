@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from clubmart.llm.batches import binary_array, bounds_of, chunk_bounds, owners, ranges, text_bytes
 from clubmart.llm.columns import valid_text
 from clubmart.llm.words import byte_class
+from clubmart.llm.workers import map_batches
 
 SEQUENCE_TOKENS = 2048
 TOKEN = np.dtype("<u4")
@@ -62,7 +63,7 @@ def token_pieces(
                 yield _pieces(batch["doc_id"][first:end], ended, np.diff(bounds) + 1, max_tokens)
 
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
-    return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *added]))
+    return map_batches(texts, cut, StructType([texts.schema["doc_id"], *added]))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, most: int) -> pa.RecordBatch:

@@ -40,6 +40,7 @@ from clubmart.llm.words import (
     mix,
     split_words,
 )
+from clubmart.llm.workers import map_batches
 from clubmart.scratch import staged
 
 MAX_TRAINING_ROWS = 100_000
@@ -185,7 +186,7 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
 
     cells = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
     sums = [F.expr(f"sum(if(cell = {n}, holders, 0)) AS {name}") for n, name in enumerate(cells)]
-    counted = sample.mapInArrow(count, "term long, cell long, holders long")
+    counted = map_batches(sample, count, "term long, cell long, holders long")
     with staged(counted.groupBy("term").agg(*sums)) as counts:
         totals = np.reshape([total or 0 for total in counts.groupBy().sum(*cells).first()], (-1, 2))
         all_clean, all_toxic = totals.sum(axis=0).tolist()
@@ -224,5 +225,5 @@ def _unseen_segments(sample: DataFrame, fold_lexicons: list[Lexicon]) -> pa.Tabl
                 {"label": labels, "tokens": np.diff(words.bounds), "scores": scores}
             )
 
-    scanned = sample.mapInArrow(scan, "label long, tokens long, scores array<double>")
+    scanned = map_batches(sample, scan, "label long, tokens long, scores array<double>")
     return scanned.withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")

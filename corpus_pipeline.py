@@ -15,6 +15,7 @@ from clubmart.llm.packing import pack_pieces
 from clubmart.llm.queries import read_corpus_table
 from clubmart.llm.repeated_passages import without_repeated_passages
 from clubmart.llm.tokens import token_pieces, tokenizer_file
+from clubmart.llm.workers import shrink_heaps
 from clubmart.scratch import scratch_table, staging_area
 
 
@@ -25,11 +26,13 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles."""
+    shrink_heaps(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every 100-byte string only where it first occurs, and drop the texts that it empties."""
+    shrink_heaps(spark)
     return without_repeated_passages(docs)
 
 
@@ -40,6 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each piece's token ids, their checksum and their place in a 2,048-token sequence."""
+    shrink_heaps(spark)
     pieces = token_pieces(docs, tokenizer_file())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
