@@ -5,9 +5,10 @@ import re
 import pytest
 
 from clubmart.operators.skew import HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
+from clubmart.plans.access import requests
 from clubmart.plans.images.attempts import upload_states
 from clubmart.plans.sales import items
-from clubmart.plans.warehouse import bucketing, duckdb_sql, integrity
+from clubmart.plans.warehouse import baskets, bucketing, duckdb_sql, integrity
 from clubmart.queries import QUERIES
 from clubmart.sources.tables import read_table
 from clubmart.sources.warehouse import sandbox_warehouse
@@ -76,3 +77,33 @@ def test_bucketed_lines_meet_their_purchases_without_a_shuffle(spark, data_dir,
     assert not shuffles(plan_of(drifted))
     assert not shuffles(plan_of(items.with_purchase(lines, purchases, "member_id")))
     assert_matches_sql(drifted, data_dir, duckdb_sql.RECONCILE_TOTALS)
+
+
+@pytest.mark.parametrize(
+    ("report", "names"),
+    [
+        (items.item_price_history, ["purchase_lines", "purchases"]),
+        (baskets.price_baskets_at_sale_time, ["basket_lines", "catalog_items", "item_changes"]),
+        (
+            lambda log, own: requests.audit_access(
+                log, requests.team_changes(own)
+            ), 2 * ["access_log"]
+        ),
+    ],
+)
+def test_with_hot_keys_the_largest_input_is_read_once_besides_the_probe(
+    spark, awkward_dir, report, names
+):
+    largest, *others = (read_table(spark, awkward_dir, name) for name in names)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        result = report(largest.mapInArrow(count, largest.schema), *others)
+        assert "_slice" in plan_of(result)
+        result.toArrow()
+    assert rows_read.value <= 2 * largest.count()
