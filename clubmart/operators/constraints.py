@@ -16,6 +16,7 @@ from clubmart.functions.amounts import or_zero
 from clubmart.functions.times import utc
 from clubmart.operators.joins import flag_matches, lookup
 from clubmart.operators.sizes import sized
+from clubmart.operators.skew import Probe
 
 # As a default value, this stands for the time of the load.
 LOAD_TIME = object()
@@ -179,8 +180,9 @@ def refuse_orphans(
     offered: DataFrame,
 ) -> DataFrame:
     """Also refuse the rows, judged from ``offered``, that point at a row their parent lacks."""
+    probe = Probe(_typed(offered, rules), *rules.parents)
     for key, parent in rules.parents.items():
-        flagged = _with_found(judged, read_parent(parent), [key], _typed(offered, rules))
+        flagged = _with_found(judged, read_parent(parent), [key], probe)
         judged = _refuse(flagged, "_found IS NULL", f"unknown {key}")
     return judged
 
@@ -197,7 +199,7 @@ def _typed(offered: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def _with_found(
-    judged: DataFrame, table: DataFrame, key: Sequence[str], probe: DataFrame
+    judged: DataFrame, table: DataFrame, key: Sequence[str], probe: DataFrame | Probe
 ) -> DataFrame:
     # A stored key is unique, so it needs no pass to make it so.
     known = table.select(*key, F.lit(True).alias("_found"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clubmart.operators.ordered import OrderedRows
 from clubmart.operators.sizes import fits_broadcast
-from clubmart.operators.skew import hot_keys
+from clubmart.operators.skew import Probe, hot_keys
 from clubmart.session import shuffle_partitions
 
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -22,7 +22,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    probe: DataFrame | None = None,
+    probe: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, where any one key may hold a large share of ``rows``.
 
@@ -51,7 +51,7 @@ def flag_matches(
     table: DataFrame,
     on: str | Sequence[str],
     flag: str,
-    probe: DataFrame | None = None,
+    probe: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """Add a boolean column that tells whether ``table`` holds the row's key; false for null."""
     keys = [on] if isinstance(on, str) else list(on)
@@ -65,7 +65,7 @@ def as_of_join(
     changes: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    probe: DataFrame | None = None,
+    probe: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """Give each row the values that its key's changes had set at or before its place in ``order``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clubmart.functions.amounts import or_zero
 from clubmart.operators.frames import union_all
-from clubmart.operators.skew import hot_keys
+from clubmart.operators.skew import Probe, hot_keys
 from clubmart.scratch import materialize, scratch_table
 
 _SLICE = "_slice"
@@ -49,7 +49,7 @@ class OrderedRows:
         rows: DataFrame,
         order: Sequence[str],
         by: Sequence[str] = (),
-        probe: DataFrame | None = None,
+        probe: DataFrame | Probe | None = None,
     ) -> OrderedRows:
         """Slice the groups that are hot in ``probe``, by default in ``rows`` themselves.
 

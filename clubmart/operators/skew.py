@@ -1,11 +1,13 @@
 """The probe that finds hot keys. It chooses between plans and never changes a result."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.operators.sizes import reads_little
+from clubmart.scratch import materialize
 from clubmart.session import shuffle_partitions
 
 # A key with fewer rows than this setting is left to one task, whatever its share of the data.
@@ -16,21 +18,41 @@ HOT_KEY_ROWS = 100_000
 _PROBED_ROWS_PER_HOT_KEY = 200
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+class Probe:
+    """Lets several keys of one table be probed with one narrow scan, made when first needed."""
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        self.rows = rows.select(*columns)
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """The sampled rows, as stored."""
+        return materialize(_sample(self.rows))
+
+
+def hot_keys(source: DataFrame | Probe, keys: Sequence[str]) -> Column | None:
     """Build a test for the keys that hold more than one task's share of the rows, if any do.
 
     There are fewer such keys than shuffle partitions, and only their hashes are collected.
     """
+    is_shared = isinstance(source, Probe)
+    rows = source.rows if is_shared else source.select(*keys)
     if reads_little(rows):
         return None
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    min_probed = min(min_rows, _PROBED_ROWS_PER_HOT_KEY)
-    key_hash, tasks = F.xxhash64(*keys), shuffle_partitions(spark)
+    min_probed = min(_hot_key_rows(rows), _PROBED_ROWS_PER_HOT_KEY)
+    key_hash, tasks = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
 
-    probe = rows.select(*keys).sample(min_probed / min_rows, seed=0).select(key_hash.alias("key"))
+    probe = (source.sample if is_shared else _sample(rows)).select(key_hash.alias("key"))
     counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
     # The rollup's total has a null key, which no hash is.
     task_share = counts.pop(None, 0) / tasks
     hot = [key for key, count in counts.items() if count >= min_probed and count > task_share]
     return key_hash.isin(hot) if hot else None
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(min(1.0, _PROBED_ROWS_PER_HOT_KEY / _hot_key_rows(rows)), seed=0)

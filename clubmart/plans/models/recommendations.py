@@ -17,6 +17,7 @@ from clubmart.functions.amounts import or_zero
 from clubmart.functions.times import utc
 from clubmart.operators.joins import lookup
 from clubmart.operators.ordered import OrderedRows, assign_surrogate_keys
+from clubmart.operators.skew import Probe
 from clubmart.plans.sales.items import with_purchase
 from clubmart.scratch import materialize, scratch_table
 from clubmart.session import run_together
@@ -53,9 +54,10 @@ def split_history(
 ) -> tuple[DataFrame, DataFrame]:
     """Split the known (member_id, item_id) pairs by whether they were bought before a time."""
     of_members = lookup(purchases, members.select("member_id"), "member_id", "left_semi")
-    listed = lookup(lines, catalog.select("item_id"), "item_id", "left_semi")
+    probe = Probe(lines, "transaction_id", "item_id")
+    listed = lookup(lines, catalog.select("item_id"), "item_id", "left_semi", probe)
     known = scratch_table(
-        with_purchase(listed, of_members, "member_id", "transaction_ts", probe=lines)
+        with_purchase(listed, of_members, "member_id", "transaction_ts", probe=probe)
         .groupBy("member_id", "item_id")
         .agg((F.min("transaction_ts") < utc(cutoff)).alias("in_history"))
     )

@@ -11,6 +11,7 @@ from clubmart.functions.times import utc_month
 from clubmart.operators.joins import lookup
 from clubmart.operators.ordered import OrderedRows
 from clubmart.operators.ranking import top_per_group
+from clubmart.operators.skew import Probe
 
 ITEM_NAMES = ("item_id", "item_name", "manufacturer_name")
 
@@ -33,7 +34,10 @@ def line_item_details(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def with_purchase(
-    lines: DataFrame, purchases: DataFrame, *columns: Column | str, probe: DataFrame | None = None
+    lines: DataFrame,
+    purchases: DataFrame,
+    *columns: Column | str,
+    probe: DataFrame | Probe | None = None,
 ) -> DataFrame:
     """Add columns of its purchase to each line. Lines of unknown purchases drop out.
 
@@ -115,11 +119,12 @@ def manufacturer_sales_rollup(
     The join already brings a purchase's lines together. Marking its first line, and its first of
     each manufacturer, turns the distinct counts into plain ones that need no further shuffle.
     """
-    listed = lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id")
+    probe = Probe(lines, "transaction_id", "item_id")
+    listed = lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id", probe=probe)
     month = utc_month("transaction_ts").alias("sales_month")
-    sales = with_purchase(listed, purchases, month, probe=lines)
+    sales = with_purchase(listed, purchases, month, probe=probe)
     monthly = (
-        OrderedRows.of(sales, ["manufacturer_name"], by=["transaction_id"], probe=lines)
+        OrderedRows.of(sales, ["manufacturer_name"], by=["transaction_id"], probe=probe)
         .with_last_before({"previous": F.col("manufacturer_name")})
         .result()
         .groupBy("manufacturer_name", "sales_month")
@@ -158,10 +163,11 @@ def item_revenue_classes(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def item_price_history(lines: DataFrame, purchases: DataFrame) -> DataFrame:
     """Rebuild each item's price periods: the runs of consecutive sales at one unit price."""
-    sales = with_purchase(lines.drop("unit_weight_kg"), purchases, "transaction_ts")
+    probe = Probe(lines, "transaction_id", "item_id")
+    sales = with_purchase(lines.drop("unit_weight_kg"), purchases, "transaction_ts", probe=probe)
     price_changed = ~F.col("unit_price").eqNullSafe(F.col("previous_price"))
     return (
-        OrderedRows.of(sales, ["transaction_ts", "transaction_id"], by=["item_id"], probe=lines)
+        OrderedRows.of(sales, ["transaction_ts", "transaction_id"], by=["item_id"], probe=probe)
         .with_last_before({"previous_price": F.col("unit_price")})
         .with_running_sums({"period_no": price_changed.cast("int")})
         .result()

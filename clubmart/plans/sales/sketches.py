@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clubmart.functions.times import utc_month
 from clubmart.operators.joins import lookup
+from clubmart.operators.skew import Probe
 from clubmart.plans.sales.items import with_purchase
 from clubmart.scratch import materialize
 from clubmart.sources.tables import read_stored, replace_partitions
@@ -24,9 +25,10 @@ def store_buyer_sketches(
     Other months stay as they are, so a monthly run needs only that month's purchases.
     """
     month = utc_month("transaction_ts").alias("sales_month")
-    sales = lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id")
+    probe = Probe(lines, "transaction_id", "item_id")
+    sales = lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id", probe=probe)
     sketches = (
-        with_purchase(sales, purchases, "member_id", month, probe=lines)
+        with_purchase(sales, purchases, "member_id", month, probe=probe)
         .groupBy("manufacturer_name", "sales_month")
         .agg(
             F.count("*").alias("line_count"),

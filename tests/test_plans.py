@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from clubmart.operators import ordered
 from clubmart.operators.skew import HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from clubmart.plans.access import requests
 from clubmart.plans.images.attempts import upload_states
@@ -65,8 +66,16 @@ def test_a_salted_join_still_prunes_columns_and_pushes_its_period_down(spark, aw
 
 
 @pytest.mark.parametrize("name", ["image_queue_backlog", "broker_consumer_lag"])
-def test_monitoring_never_reads_the_images(spark, data_dir, name):
-    read = columns_read(plan_of(QUERIES[name](spark, data_dir)))
+def test_monitoring_never_reads_the_images(spark, data_dir, name, monkeypatch):
+    plans, store = [], ordered.scratch_table
+
+    def noted_and_stored(rows):
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(ordered, "scratch_table", noted_and_stored)
+    plans.append(plan_of(QUERIES[name](spark, data_dir)))
+    read = columns_read("".join(plans))
     assert "received_at" in read and "content" not in read
 
 
