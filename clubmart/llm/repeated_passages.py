@@ -34,6 +34,7 @@ from clubmart.llm.suffixes import Runs, anchored_runs, first_windows
 from clubmart.llm.workers import map_batches
 from clubmart.operators.joins import lookup
 from clubmart.scratch import scratch_table, staging_area
+from clubmart.session import default_setting
 
 MIN_BYTES = 100
 # A task sorts about so many windows at a time, and a bucket with more is split.
@@ -43,6 +44,7 @@ BUCKET_WINDOWS = 1 << 17
 _TEXT_KEY = ("doc_id", "variant")
 _PLACE = "doc_id long, variant int, start int"
 _ANCHORED_BYTES = 16 << 20
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 
 def remove_repeated_passages(
@@ -67,7 +69,8 @@ def remove_repeated_passages(
     key = _text_key()
     texts = documents.select(key.alias("key"), utf8("text").alias("bytes")).select("key.*", "bytes")
     texts = texts.where(F.col("doc_id").isNotNull())
-    with staging_area(documents.sparkSession) as stage:
+    spark = documents.sparkSession
+    with staging_area(spark) as stage, default_setting(spark, _PARQUET_CODEC, "zstd"):
         shared = stage(_runs_with_shared_anchors(texts, min_bytes))
         runs = stage(_earliest_of_each(_with_bytes(texts.join(shared, [*_TEXT_KEY]), min_bytes)))
         crowded = stage(_crowded_buckets(runs, min_bytes, bucket_windows))
