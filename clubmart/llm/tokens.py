@@ -3,7 +3,7 @@
 import json
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from clubmart.llm.batches import binary_array, bounds_of, chunk_bounds, owners, ranges, text_bytes
 from clubmart.llm.columns import valid_text
@@ -24,7 +25,10 @@ TOKEN = np.dtype("<u4")
 _CHUNK_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 2048
+_WORDS_PER_LINE = 64
+# Latin, Greek or Cyrillic letters after at most one space: no Unicode version splits such a word.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+\z"
 _MARKS = b".,;:!?"
 _ASCII_LETTERS = byte_class(string.ascii_letters.encode())
 # The bytes with which no white-space character starts in UTF-8.
@@ -115,6 +119,43 @@ class _Encoder:
         return np.concatenate(ids), bounds_of([len(own) for own in ids])
 
 
+class _PlainWords:
+    """Takes words that need no splitting straight to the merges, many to a line.
+
+    Splitting costs a tokenizer more than merging does. In a line, the words are kept apart by a
+    control byte that no merge involves. A vocabulary without such a byte has no plain words.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, vocabulary: dict[str, int]):
+        self._merger = Tokenizer(tokenizer.model)
+        self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        # A byte-level vocabulary spells the control byte n as the character 256 + n.
+        merged = set("".join(token for token in vocabulary if len(token) > 1))
+        self._gap = next((byte for byte in range(32) if chr(256 + byte) not in merged), None)
+        added = tokenizer.get_added_tokens_decoder().values()
+        if tokenizer.model.ignore_merges or any(token.content.isalpha() for token in added):
+            self._gap = None
+
+    def among(self, words: pa.Array) -> np.ndarray:
+        """Flag the words that ``tokenised`` can take."""
+        if self._gap is None:
+            return np.zeros(len(words), bool)
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)
+        return is_plain.to_numpy(zero_copy_only=False)
+
+    def tokenised(self, words: pa.Array) -> pa.Array:
+        """Return the ids of each word."""
+        data, bounds = text_bytes(words)
+        data, gaps_before = np.insert(data, bounds[1:], self._gap), np.arange(len(words))
+        starts = (bounds[:-1] + gaps_before)[::_WORDS_PER_LINE]
+        lines = binary_array(data, np.append(starts, len(data))).cast(pa.string())
+        encoded = self._merger.encode_batch_fast(lines.to_pylist(), add_special_tokens=False)
+        ids = np.concatenate([np.array(encoding.ids, TOKEN) for encoding in encoded])
+        is_gap = ids == ids[-1]
+        ends = np.flatnonzero(is_gap) - gaps_before
+        return binary_array(ids[~is_gap], np.append(0, ends) * TOKEN.itemsize)
+
+
 class _WordEncoder(_Encoder):
     """Gives the same ids several times faster, by sending each distinct word through only once."""
 
@@ -127,6 +168,7 @@ class _WordEncoder(_Encoder):
         added = [one.content.encode() for one in self.tokenizer.get_added_tokens_decoder().values()]
         self._opens_word = _VISIBLE & ~byte_class(bytes(token[0] for token in added))
         self._marks = [mark for mark in _MARKS if mark not in b"".join(added)]
+        self._plain = _PlainWords(self.tokenizer, vocabulary)
         self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,14 +194,17 @@ class _WordEncoder(_Encoder):
         return np.flatnonzero(is_cut)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        learned = (self._tokenised(new[first : first + _WORDS_PER_CALL]) for first in calls)
+        # The words of a chunk make a smaller hash table than the remembered ones would.
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        is_plain = self._plain.among(words.take(new))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        learned = *_in_calls(self._plain.tokenised, plain), *_in_calls(self._tokenised, others)
         ids = pa.concat_arrays([self._ids, *learned])
         # Common words turn up early, so the first ones are those worth remembering.
-        self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
+        self._words = pa.concat_arrays([self._words, plain, others])[:_REMEMBERED_WORDS]
         self._ids = ids[:_REMEMBERED_WORDS]
         if self._ids.nbytes > _REMEMBERED_BYTES:
             self._words = self._ids = pa.array([], pa.binary())
@@ -174,3 +219,8 @@ class _WordEncoder(_Encoder):
         ids = np.array(encoding.ids, TOKEN)
         cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), text_bytes(words).bounds)
         return binary_array(ids, cuts * TOKEN.itemsize)
+
+
+def _in_calls(tokenise: Callable[[pa.Array], pa.Array], words: pa.Array) -> Iterator[pa.Array]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        yield tokenise(words[first : first + _WORDS_PER_CALL])

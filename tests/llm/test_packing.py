@@ -87,6 +87,18 @@ def test_sequences_give_back_the_ids_of_every_document(spark, name):
         assert sum(own, []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7]
 
 
+@pytest.mark.parametrize("variant", ["as given", "an added word", "whole words unmerged"])
+def test_words_of_any_alphabet_get_the_ids_of_the_tokenizer(spark, tmp_path, variant):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file()), str(tmp_path / "tokenizer.json")
+    tokenizer.add_tokens(["ana"] if variant == "an added word" else [])
+    tokenizer.model.ignore_merges = variant == "whole words unmerged"
+    tokenizer.save(path)
+    texts = [f"{sign}ana ban{sign}ana {sign}{sign} the banana" for sign in map(chr, range(0x530))]
+    pieces = token_pieces(documents(spark, texts).coalesce(1), path).orderBy("doc_id").collect()
+    expected = [[*own.ids, 0] for own in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces] == expected
+
+
 @pytest.mark.usefixtures("large_scale_plans")
 def test_odd_rows_and_other_columns(spark):
     rows = 50 * [(1, "three small words")] + [(None, None), (None, "")]
