@@ -11,8 +11,8 @@ example by a rename, and stay unchanged afterwards.
 
 import posixpath
 import re
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -23,6 +23,7 @@ from clubmart.operators.frames import union_all
 from clubmart.operators.joins import lookup
 from clubmart.operators.tasks import compacted
 from clubmart.scratch import scratch_folder, scratch_table
+from clubmart.session import run_together
 from clubmart.sources import filesystem
 from clubmart.sources.objects import path_below, read_objects
 from clubmart.sources.tables import file_stream, literal_table
@@ -214,12 +215,46 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     marked.options(**_DIALECT).csv(folder, mode="overwrite")
 
 
+def write_csv_folders(rows: DataFrame, key: str, folders: Mapping[str, str]) -> None:
+    """Write the rows of each plain name in ``key`` to its own folder, as ``write_csv`` would.
+
+    The folders must lie side by side. One job fills all the new ones, however many they are. Only a
+    folder that is replaced, or that gets no rows, takes a job of its own.
+    """
+    spark = rows.sparkSession
+    new = {name: folder for name, folder in folders.items() if not filesystem.exists(spark, folder)}
+    filled = _fill_new_folders(rows, key, new) if len(new) > 1 else set()
+
+    def write(name: str) -> None:
+        write_csv(rows.where(F.col(key) == name).drop(key), folders[name])
+
+    run_together(spark, [partial(write, name) for name in folders if name not in filled])
+
+
 def read_csv(spark: SparkSession, folders: str | list[str], columns: Sequence[str]) -> DataFrame:
     """Read what ``write_csv`` wrote, as text. A file with other columns fails the read."""
     reader = spark.read.options(**_DIALECT | _QUOTING, multiLine=True, enforceSchema=False)
     return reader.csv(folders, ", ".join(f"{name} string" for name in columns)).fillna("")
 
 
+def _fill_new_folders(rows: DataFrame, key: str, folders: Mapping[str, str]) -> set[str]:
+    """Write a hidden draft beside the folders and move its parts into place. Return their names."""
+    spark, parent = rows.sparkSession, posixpath.dirname(next(iter(folders.values())))
+    draft = filesystem.OwnFolder(spark, parent, "_draft")
+    try:
+        writer = rows.where(F.col(key).isin(*folders)).write.partitionBy(key)
+        writer.options(**_DIALECT).csv(draft.path, mode="append")
+        parts = filesystem.matching(spark, draft.path, f"{key}=*")
+        names = {part.removeprefix(f"{key}=") for part in parts}
+        for name in sorted(names):
+            draft.hand_over(f"{draft.path}/{key}={name}", folders[name])
+            # An object store moves a folder file by file, so the marker must come afterwards.
+            filesystem.create_text(spark, f"{folders[name]}/_SUCCESS", "")
+        return names
+    finally:
+        draft.remove(draft.path)
+
+
 def _records(
     reader: DataFrameReader | DataStreamReader,
     parent: str,

@@ -104,8 +104,19 @@ class OwnFolder:
 
     def remove(self, path: str) -> None:
         """Delete this folder, or something that the run has put into it."""
-        if not f"{qualified(self._spark, path)}/".startswith(f"{self.path}/"):
-            raise ValueError(f"{path} was not made by this run")
-        store, location = _locate(self._spark, path)
+        store, location = self._own(path)
         if not store.delete(location, True) and store.exists(location):
             raise OSError(f"Could not delete {path}")
+
+    def hand_over(self, path: str, target: str) -> None:
+        """Move something that the run has put here to a new path on the same file system."""
+        (store, location), (_, moved) = self._own(path), _locate(self._spark, target)
+        if store.exists(moved):
+            raise FileExistsError(target)
+        if not store.rename(location, moved):
+            raise OSError(f"Could not move {path} to {target}")
+
+    def _own(self, path: str):
+        if not f"{qualified(self._spark, path)}/".startswith(f"{self.path}/"):
+            raise ValueError(f"{path} was not made by this run")
+        return _locate(self._spark, path)

@@ -30,7 +30,12 @@ from clubmart.plans.members.loading import append_members
 from clubmart.scratch import staged
 from clubmart.session import run_together
 from clubmart.sources import filesystem
-from clubmart.sources.csv_folder import CsvFolder, parse_records, with_landing_time, write_csv
+from clubmart.sources.csv_folder import (
+    CsvFolder,
+    parse_records,
+    with_landing_time,
+    write_csv_folders,
+)
 from clubmart.sources.tables import (
     FILES_PER_BATCH,
     literal_table,
@@ -233,13 +238,12 @@ class HourlyApplications:
         self, judged: DataFrame, versions: Mapping[str, int], with_outputs: Collection[str]
     ) -> None:
         """Write the due outputs first, and only then the verdicts of all hours in ``versions``."""
-        outputs = {outcome: as_written(judged, outcome, "run_stamp") for outcome in OUTCOMES}
 
-        def write(stamp: str, outcome: str) -> None:
-            rows = outputs[outcome].where(f"run_stamp = '{stamp}'").drop("run_stamp")
-            write_csv(rows, outcome_folder(self.output_dir, outcome, stamp))
+        def write(outcome: str) -> None:
+            folders = {one: outcome_folder(self.output_dir, outcome, one) for one in with_outputs}
+            write_csv_folders(as_written(judged, outcome, "run_stamp"), "run_stamp", folders)
 
-        writes = [partial(write, stamp, outcome) for stamp in with_outputs for outcome in OUTCOMES]
+        writes = [partial(write, outcome) for outcome in OUTCOMES]
         per_hour = quality.outcome_counts(judged, "run_stamp")
         counted, *_ = run_together(self.spark, [per_hour.collect, *writes])
         counts = {stamp: both for stamp, *both in counted}

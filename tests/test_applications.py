@@ -9,6 +9,7 @@ import pytest
 
 from clubmart.functions.times import utc
 from clubmart.plans.applications import backfill, cleaning, drops, quality
+from clubmart.sources import csv_folder, filesystem
 from clubmart.streaming import applications as hourly_run
 from clubmart.streaming.applications import HourlyApplications, onboard_members
 from tests.support import (
@@ -140,7 +141,7 @@ def test_hourly_runs_resume_take_late_files_and_report_failed_hours(spark, tmp_p
     job = HourlyApplications(spark, landing, out, files_per_batch=2)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(hourly_run, "write_csv", stop)
+        patch.setattr(hourly_run, "write_csv_folders", stop)
         job.catch_up()
     assert job.verdicts().count() == 0
     with pytest.raises(quality.QualityGateError) as failed:
@@ -165,6 +166,36 @@ def test_hourly_runs_resume_take_late_files_and_report_failed_hours(spark, tmp_p
     )
 
 
+def test_a_backlog_is_written_together_and_finished_after_a_stop(spark, tmp_path, monkeypatch):
+    landing, out, alone = str(tmp_path / "in"), str(tmp_path / "out"), []
+    stamps = [f"20260705_0{hour}0000" for hour in range(5)]
+    for hour in range(5):
+        land(landing, f"{hour}.csv", HEADER + ADA * (hour + 1) + MINOR * (4 - hour), f"0{hour}:30")
+    job = HourlyApplications(spark, landing, out)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(filesystem, "create_text", stop)
+        job.catch_up()
+    assert drops.written_stamps(spark, out, "successful") == []
+
+    def noted_and_written(rows, folder):
+        alone.append(Path(folder).name)
+        drops.write_csv(rows, folder)
+
+    monkeypatch.setattr(csv_folder, "write_csv", noted_and_written)
+    assert job.catch_up() == stamps
+    interrupted = [f"applications_{outcome}_{stamps[0]}" for outcome in drops.OUTCOMES]
+    assert sorted(alone) == [*interrupted, f"applications_unsuccessful_{stamps[4]}"]
+    for outcome, header, counts in [
+        ("successful", cleaning.SUCCESSFUL_FIELDS, [1, 2, 3, 4, 5]),
+        ("unsuccessful", cleaning.UNSUCCESSFUL_FIELDS, [4, 3, 2, 1, 0]),
+    ]:
+        found = [written(out, outcome, stamp) for stamp in stamps]
+        assert [(own, len(rows)) for own, rows in found] == [(header, count) for count in counts]
+        assert drops.written_stamps(spark, out, outcome) == stamps
+        assert len(os.listdir(f"{out}/{outcome}")) == len(stamps)
+
+
 def test_a_file_from_last_year_makes_verdicts_but_no_folders_for_the_gap(spark, tmp_path):
     landing = str(tmp_path / "in")
     land(landing, "old.csv", HEADER + ADA, "00:00")
@@ -220,7 +251,7 @@ def test_corrected_rules_replace_their_hours_for_good(spark, tmp_path, warehouse
         return job.rejudge("2026-07-05 01:00", "2026-07-05 02:00", lenient)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(hourly_run, "write_csv", stop)
+        patch.setattr(hourly_run, "write_csv_folders", stop)
         rejudge()
     assert (rejudge(), rejudge()) == (["20260705_010000"], [])
     assert written(out, "unsuccessful", "20260705_010000") == (cleaning.UNSUCCESSFUL_FIELDS, [])
