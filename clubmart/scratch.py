@@ -1,5 +1,7 @@
 """Intermediate data, kept in shared storage so that it outlives any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data, which every executor can reach.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session may fall back to a
-    temporary folder.
+    temporary folder, which goes when the program ends.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -32,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="clubmart-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
