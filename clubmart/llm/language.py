@@ -22,6 +22,7 @@ from clubmart.llm.columns import valid_text, with_fields
 from clubmart.llm.learning import fit_logistic, sigmoid
 from clubmart.llm.words import LETTERS, loads, lower_unicode
 from clubmart.llm.workers import use_small_batches
+from clubmart.scratch import staged
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 6_000
@@ -112,11 +113,14 @@ def train_language_model(
     labelled = documents.select("lang", valid_text("text").alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = _training_rows(labelled.withColumn("text_hash", F.xxhash64("text")), max_rows)
+    # In a fixed order, the model does not depend on how the rows were spread over tasks.
+    order = pc.sort_indices(rows, [(name, "ascending") for name in ("text_hash", "lang", "part")])
+    features, values = rows["features"], rows["values"]
     examples = [
-        (features.values.to_numpy(), values.values.to_numpy())
-        for features, values in zip(rows["features"], rows["values"], strict=True)
+        (features[row].values.to_numpy(), values[row].values.to_numpy())
+        for row in order.to_pylist()
     ]
-    spoken = np.array(rows["lang"].to_pylist(), object)
+    spoken = np.array(rows["lang"].take(order).to_pylist(), object)
 
     family_of = {language: name for name, members in families.items() for language in members}
     members: dict[str, list[str]] = {}
@@ -219,6 +223,7 @@ def _prediction(model: LanguageModel) -> Column:
 
 
 def _training_rows(labelled: DataFrame, max_rows: int) -> pa.Table:
+    """Collect the profiles of the drawn texts. Unlike a text, a profile has a bounded size."""
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text_hash")).take(max_rows + 1)
     if len(sizes) > max_rows:
         raise ValueError(f"There are more languages than the {max_rows} rows to learn them from")
@@ -238,6 +243,9 @@ def _training_rows(labelled: DataFrame, max_rows: int) -> pa.Table:
     profile = text_function("features array<short>, values array<float>", sparse)
     last_start = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))
     start = F.pmod(F.hash("text_hash"), last_start) + 1
-    both = F.explode(F.array("text", F.substring("text", start, _EXCERPT_CHARACTERS)))
-    sample = drawn.orderBy("text_hash", "lang").limit(max_rows).select("lang", both.alias("text"))
-    return with_fields(sample, profile("text")).drop("text").toArrow()
+    both = F.posexplode(F.array("text", F.substring("text", start, _EXCERPT_CHARACTERS)))
+    parts = drawn.select("text_hash", "lang", both.alias("part", "text"))
+    with staged(with_fields(parts, profile("text")).drop("text")) as profiled:
+        keys = profiled.where("part = 0").select("text_hash", "lang")
+        picked = keys.orderBy(*keys.columns).limit(max_rows)
+        return profiled.join(F.broadcast(picked), keys.columns, "left_semi").toArrow()

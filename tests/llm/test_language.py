@@ -3,7 +3,7 @@
 from clubmart.llm import queries
 from clubmart.llm.language import identify_languages, keep_identified, train_language_model
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import assert_rows, bag_of, frame, plan_of
+from tests.support import LARGE_SCALE_PLANS, assert_rows, bag_of, frame, plan_of, settings
 
 LABELLED = "doc_id long, text string, lang string"
 # Made-up languages. The first three differ in one letter only.
@@ -33,6 +33,19 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     assert_rows(russian.select("doc_id"), [(3,), (5,)])
 
 
+def test_the_model_is_the_same_however_the_rows_are_spread(spark):
+    rows = [(0, prose(20, n, ALPHABETS[lang]), lang) for lang in ("da", "nb") for n in range(60)]
+    table = frame(spark, LABELLED, rows)
+
+    def weights(spread):
+        (family,) = train_language_model(spread, max_rows=50).families
+        return family.duels[0, 1].weights.tolist()
+
+    in_one_task = weights(table.coalesce(1))
+    with settings(spark, LARGE_SCALE_PLANS):
+        assert weights(table.repartition(5)) == in_one_task
+
+
 def test_odd_rows_with_one_language_or_none(spark):
     rows = [
         (None, "a", "en"), *2 * [(1, "語", None)], (2, None, "fr"), (3, "", "fr"), (4, "1 €😀", "de")
