@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubmart.scratch import materialize
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str
@@ -21,8 +23,12 @@ def top_per_group(
 def top_with_ties(rows: DataFrame, value: str, k: int, rank: str) -> DataFrame:
     """Keep every row that holds one of the ``k`` greatest values, with that value's dense rank.
 
-    Only the ``k`` values are ranked and broadcast, so any number of rows may tie.
+    The rows are computed once, and each task keeps those with its own ``k`` greatest values. Only
+    the final ``k`` values are ranked and broadcast, so any number of rows may tie.
     """
-    leading = rows.select(value).distinct().orderBy(F.desc(value)).limit(k)
+    in_task = F.dense_rank().over(Window.partitionBy("_task").orderBy(F.desc(value)))
+    placed = rows.withColumn("_task", F.spark_partition_id()).withColumn(rank, in_task)
+    contenders = materialize(placed.where(F.col(rank) <= k).select(*rows.columns))
+    leading = contenders.select(value).distinct().orderBy(F.desc(value)).limit(k)
     ranked = leading.withColumn(rank, F.row_number().over(Window.orderBy(F.desc(value))))
-    return rows.join(F.broadcast(ranked), value).select(*rows.columns, rank)
+    return contenders.join(F.broadcast(ranked), value).select(*rows.columns, rank)
