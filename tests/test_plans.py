@@ -13,6 +13,7 @@ from clubmart.plans.warehouse import baskets, bucketing, duckdb_sql, integrity
 from clubmart.queries import QUERIES
 from clubmart.sources.tables import read_table
 from clubmart.sources.warehouse import sandbox_warehouse
+from tests.event_log import event_log
 from tests.support import assert_matches_sql, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("large_scale_plans")
@@ -116,3 +117,24 @@ def test_with_hot_keys_the_largest_input_is_read_once_besides_the_probe(
         assert "_slice" in plan_of(result)
         result.toArrow()
     assert rows_read.value <= 2 * largest.count()
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    {
+        "top_members_with_ties": {"purchases": 1, "members": 1},
+        "item_price_history": {"purchase_lines": 2, "purchases": 1},
+        "manufacturer_sales_rollup": {"purchase_lines": 2, "purchases": 1, "catalog_items": 1},
+        # The log is both sides of this join: the requests and the team changes.
+        "audit_access": {"access_log": 3},
+    }.items(),
+)
+def test_all_jobs_of_a_query_scan_each_side_once_besides_a_probe(
+    spark, small_data_dir, tmp_path, name, scans
+):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}), event_log(spark, tmp_path) as log:
+        QUERIES[name](spark, small_data_dir).toArrow()
+    read = log.rows_read()
+    assert read.keys() == scans.keys()
+    for table, most in scans.items():
+        assert 0 < read[table] <= most * read_table(spark, small_data_dir, table).count()
