@@ -70,11 +70,22 @@ def drop_near_duplicates(
     similarity: Similarity = DEFAULT_SIMILARITY,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Keep, unchanged, one document of each group, and one of rows equal in id and text."""
+    """Keep, unchanged, one document of each group, and one of rows equal in id and text.
+
+    Only rows that share an id, or the lack of one, can be equal. So just these are grouped by their
+    text, and all others are kept or dropped by their id.
+    """
+
+    def by_id(ids: DataFrame, how: str) -> DataFrame:
+        return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
     groups = near_duplicate_groups(documents, similarity, block_bytes)
-    dropped = groups.where(~F.col("kept")).select("doc_id")
-    kept = documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    rows_per_id = groups.groupBy("doc_id", "kept").count()
+    dropped_or_shared = scratch_table(rows_per_id.where("NOT kept OR count > 1"))
+    alone, shared = by_id(dropped_or_shared, "left_anti"), dropped_or_shared.where("kept")
+    if shared.isEmpty():
+        return alone
+    return alone.union(by_id(shared, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(similarity: Similarity) -> Column:

@@ -12,7 +12,7 @@ from clubmart.llm import minhash, queries
 from clubmart.llm.minhash import Similarity
 from clubmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 
 def brute_force(rows, width, threshold):
@@ -111,6 +111,21 @@ def test_odd_rows_and_other_columns(spark):
     assert near_duplicate_groups(table.limit(0)).count() == 0
 
 
+@pytest.mark.usefixtures("large_scale_plans")
+def test_rows_that_share_an_id_lose_only_their_equals(spark):
+    one, two, three = (prose(50, seed) for seed in (6, 7, 8))
+    distinct = [(None, one), (None, two), (None, None), (1, one), (1, two), (2, None), (3, three)]
+    rows = [*distinct, *40 * distinct[:-1], (4, three), (4, three)]
+    assert_rows(drop_near_duplicates(frame(spark, DOCUMENTS, rows).repartition(3)), distinct)
+
+
+def test_texts_with_ids_of_their_own_are_not_grouped_again(spark):
+    one, two = prose(50, 9), prose(50, 10)
+    kept = drop_near_duplicates(documents(spark, [one, two, one]))
+    assert "Aggregate" not in plan_of(kept)
+    assert_rows(kept, [(0, one), (1, two)])
+
+
 def test_the_report_on_the_given_table(spark, small_data_dir):
     given = spark.read.parquet(f"{small_data_dir}/documents.parquet").select("doc_id", "text")
     found = queries.near_duplicate_components(spark, small_data_dir)
