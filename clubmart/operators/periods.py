@@ -7,26 +7,36 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_MICROSECOND = timedelta(microseconds=1)
+_PERIODS_AT_A_TIME = 1000
+
 
 def fill_gaps(series: DataFrame, period: str, step: timedelta, hold: bool = False) -> DataFrame:
     """Add a row for each period that is missing between the first and the last.
 
-    Its values are null or, with ``hold``, those of the period before.
+    ``period`` is a date or a timestamp. The new row's values are null or, with ``hold``, those of
+    the period before. A gap of any length, as after one wrongly dated row, is listed in stretches.
     """
-    following = F.lead(period).over(Window.orderBy(period))
-    up_to_next = F.sequence(period, F.coalesce("_next", period), F.lit(step))
-    has_values = F.lit(hold) | (F.col("_period") == F.col(period))
+    if isinstance(series.schema[period].dataType, DateType):
+        start, as_period, stride = F.unix_date(period), F.date_from_unix_date, step // DAY
+    else:
+        start, as_period, stride = F.unix_micros(period), F.timestamp_micros, step // _MICROSECOND
+    stretch = _PERIODS_AT_A_TIME * stride
+    gap_end = F.coalesce(F.lead(start).over(Window.orderBy(period)) - 1, start)
+    stretch_end = F.least("_gap_end", F.col("_stretch") + stretch - 1)
+    has_values = F.lit(hold) | (F.col("_period") == start)
     measures = [name for name in series.columns if name != period]
     return (
-        series.withColumn("_next", following)
-        .withColumn("_period", F.explode(up_to_next))
-        .where("_period IS DISTINCT FROM _next")
+        series.withColumn("_gap_end", gap_end)
+        .withColumn("_stretch", F.explode(F.sequence(start, "_gap_end", F.lit(stretch))))
+        .withColumn("_period", F.explode(F.sequence("_stretch", stretch_end, F.lit(stride))))
         .select(
-            F.col("_period").alias(period),
+            as_period("_period").alias(period),
             *(F.when(has_values, F.col(name)).alias(name) for name in measures),
         )
     )
