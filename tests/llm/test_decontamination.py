@@ -45,21 +45,16 @@ def test_overlapping_windows_of_one_or_several_automata(spark, max_states):
     items = [(number, babble(draw.randint(2, 7))) for number in range(5, 14)]
     items += [items[0], (None, babble(5)), (20, None), (21, " ... "), (22, "ONE")]
     texts = [*ODD_TEXTS, *(babble(draw.randint(0, 90)) for _ in range(60)), babble(5_000)]
-    result = find_contamination(
-        documents(spark, texts), frame(
-            spark, BENCHMARK, items
-        ), window_words=4, max_states=max_states
-    )
-    found = by_id(result)
+    table, benchmark = documents(spark, texts), frame(spark, BENCHMARK, items)
+    found = by_id(find_contamination(table, benchmark, window_words=4, max_states=max_states))
     for number, expected in enumerate(brute_force(texts, items, 4)):
         row = found[number]
         assert (row.n_words, row.n_hit, row.item_ids) == expected
         assert row.contaminated == (row.n_hit > 0)
         words = words_of(row.text)
         for span, following in zip(row.spans, [*row.spans[1:], None]):
-            assert words_of(
-                row.text[span.start : span.end]
-            ) == words[span.first_word : span.end_word]
+            passage = row.text[span.start : span.end]
+            assert words_of(passage) == words[span.first_word : span.end_word]
             assert following is None or span.end_word < following.first_word
 
 

@@ -124,9 +124,8 @@ class TestIsolationForest:
 
     def test_odd_rows_without_labels(self, spark):
         rows = [*enumerate(ODD_TEXTS), *2 * [(None, prose(60_000, 1))], (9, prose(19, 2))]
-        table, labels = with_clashing_columns(
-            frame(spark, DOCUMENTS, rows)
-        ), frame(spark, LABELS, [])
+        table = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+        labels = frame(spark, LABELS, [])
         judged = apply_quality_rules(table, labels).select("doc_id", "kept", "anomaly_threshold")
         assert_rows(judged, [(doc_id, doc_id is None, DEFAULT_THRESHOLD) for doc_id, _ in rows])
         assert apply_quality_rules(table.limit(0), labels).count() == 0

@@ -35,9 +35,8 @@ def brute_force(texts, width):
 def assert_like_brute_force(spark, texts, width, **options):
     found = by_id(remove_repeated_passages(documents(spark, texts), width, **options))
     for number, (spans, kept) in enumerate(brute_force(texts, width)):
-        assert (
-            list(map(tuple, found[number].removed_spans)), found[number].kept_bytes
-        ) == (spans, kept)
+        assert list(map(tuple, found[number].removed_spans)) == spans
+        assert found[number].kept_bytes == kept
 
 
 @given(st.lists(st.text("ab\0é", max_size=120), max_size=5), st.integers(1, 40))
@@ -63,9 +62,10 @@ def test_the_radix_sort_leaves_the_repeated_windows_in_order(text, depth):
     content = (2 * text).encode()
     windows = [content[at : at + depth] for at in range(len(content) - depth + 1)]
     suffixes, groups = equal_suffixes(
-        np.frombuffer(content, np.uint8), np.arange(len(windows)), np.zeros(
-            len(windows), "u8"
-        ), depth
+        np.frombuffer(content, np.uint8),
+        np.arange(len(windows)),
+        np.zeros(len(windows), "u8"),
+        depth,
     )
     expected = sorted(
         (window, at) for at, window in enumerate(windows) if windows.count(window) > 1
