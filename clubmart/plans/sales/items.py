@@ -11,6 +11,7 @@ from clubmart.functions.times import utc_month
 from clubmart.operators.joins import lookup
 from clubmart.operators.ordered import OrderedRows
 from clubmart.operators.ranking import top_per_group
+from clubmart.operators.sizes import needs_shuffle
 from clubmart.operators.skew import Probe
 
 ITEM_NAMES = ("item_id", "item_name", "manufacturer_name")
@@ -44,7 +45,8 @@ def with_purchase(
     If the lines come from a join, ``probe`` should be the table that they were read from.
     """
     sales = purchases.select("transaction_id", *columns)
-    return lookup(lines, sales, "transaction_id", probe=probe)
+    is_shuffled = needs_shuffle(lines, "transaction_id")
+    return lookup(lines, sales, "transaction_id", probe=probe, small_tasks=is_shuffled)
 
 
 def sold_items(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -120,7 +122,8 @@ def manufacturer_sales_rollup(
     each manufacturer, turns the distinct counts into plain ones that need no further shuffle.
     """
     probe = Probe(lines, "transaction_id", "item_id")
-    listed = lookup(lines, catalog.select("item_id", "manufacturer_name"), "item_id", probe=probe)
+    makers = catalog.select("item_id", "manufacturer_name")
+    listed = lookup(lines, makers, "item_id", probe=probe, small_tasks=True)
     month = utc_month("transaction_ts").alias("sales_month")
     sales = with_purchase(listed, purchases, month, probe=probe)
     monthly = (

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from clubmart.operators import constraints
 from clubmart.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
+from clubmart.plans.sales import items
+from clubmart.plans.warehouse import bucketing
 from tests.event_log import event_log
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, fill, plan_of, purchase, settings
 
 ROWS, TASK_ROWS = 60_000, 1_000
 
@@ -37,3 +39,37 @@ def test_no_task_counts_more_than_its_share_of_the_keys(spark, tmp_path, copies)
         assert_rows(repeated, [(0, 2), (7, copies + 1)])
     assert most_rows_dealt(log) < 2 * TASK_ROWS
     assert_rows(constraints.count_keys(rows, ["id"]), [(ROWS, 2, copies + 3)])
+
+
+@pytest.mark.parametrize("first_purchase", [0, ROWS // 8])
+def test_no_task_of_the_rollup_sorts_more_than_its_share(spark, tmp_path, first_purchase):
+    """A purchase has four lines, and the first one also those of all lower numbers."""
+    lines = spark.range(ROWS).selectExpr(
+        f"greatest(id div 4, {first_purchase}) AS transaction_id",
+        "id AS item_id",
+        "1 AS quantity",
+        "2::decimal(12,2) AS unit_price",
+    )
+    purchases = spark.range(ROWS // 4).selectExpr(
+        "id AS transaction_id", "timestamp'2026-01-15' AS transaction_ts"
+    )
+    catalog = spark.range(ROWS).selectExpr(
+        "id AS item_id", "IF(id % 2 = 0, 'Acme', 'Zed') AS manufacturer_name"
+    )
+    count = ROWS // 4 - first_purchase
+    expected = [
+        (name, month, ROWS // 2, count, str(ROWS))
+        for name in ("Acme", "Zed")
+        for month in ("2026-01-01", None)
+    ]
+    rollup = items.manufacturer_sales_rollup(lines, purchases, catalog)
+    with event_log(spark, tmp_path) as log:
+        assert_rows(rollup, [*expected, (None, None, ROWS, count, str(2 * ROWS))])
+    assert most_rows_dealt(log) <= max(3 * TASK_ROWS, 4 * (first_purchase + 1))
+
+
+def test_many_bucketed_lines_are_not_dealt_out_again(spark, tmp_path, warehouse):
+    lines = [(number, 1, 1, "1.00", "1.000") for number in range(20 * TASK_ROWS)]
+    fill(warehouse, purchases=[purchase(1)], purchase_lines=lines)
+    purchases, lines = bucketing.bucket_sales(warehouse.snapshot(), f"{tmp_path}/copy", "many_")
+    assert "Exchange" not in plan_of(items.with_purchase(lines, purchases, "member_id"))
