append_checked_purchases: probe each table once for all its keys

Symptom: A delivery's purchases and lines were each scanned six times, and four times by the warehouse build before it.
Evidence: On 3.1 million lines: 51.1 million rows read, 46 Parquet scans, 95 stages. The checks for repeated, stored and foreign keys each looked for hot keys with a scan of their own, and the lowest transaction_id took one more.
Fix: The checks share one narrow probe per table, which counts all its keys in one job and also finds a delivery's lowest id. Purchases and lines are now scanned three times, in the build too.
Effect: at 1 GB of input CPU 666 -> 673 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.73 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 449 -> 449 MB; at 6 GB of input CPU 2338 -> 2357 s, shuffle 20.05 -> 20.05 GB, spill 0.00 -> 0.00 GB, read 33.63 -> 23.25 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 916 -> 916 MB; with hot keys, at 1 GB of input CPU 698 -> 650 s, shuffle 3.25 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 3.73 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 449 -> 449 MB.

@@ -2,6 +2,7 @@
 
 Each check comes as a summary that counts violations and as a listing of the violations themselves.
 ``judge`` and ``refuse_orphans`` apply all rules of a table and give every refused row its reason.
+They and ``refuse_stored_keys`` can share one ``key_probe``, so that one scan finds all hot keys.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,7 +17,7 @@ from clubmart.functions.amounts import or_zero
 from clubmart.functions.times import utc
 from clubmart.operators.joins import flag_matches, lookup
 from clubmart.operators.sizes import sized
-from clubmart.operators.skew import Probe, key_spread
+from clubmart.operators.skew import Probe, TableProbe, key_spread
 
 # As a default value, this stands for the time of the load.
 LOAD_TIME = object()
@@ -120,9 +121,9 @@ def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def repeated_keys(rows: DataFrame, key: Sequence[str], probe: Probe | None = None) -> DataFrame:
     """List the key values that several rows hold, with their ``row_count``."""
-    return _rows_per_key(rows, key).where(F.col("row_count") > 1)
+    return _rows_per_key(rows, key, probe).where(F.col("row_count") > 1)
 
 
 def missing_parents(rows: DataFrame, parent_keys: DataFrame) -> DataFrame:
@@ -145,7 +146,21 @@ def row_refusal(rows: DataFrame, rules: TableRules) -> Column:
     return first_reason(reasons)
 
 
-def judge(rows: DataFrame, rules: TableRules, now: datetime | str | None = None) -> DataFrame:
+def key_probe(
+    offered: DataFrame | Probe, rules: TableRules, kind: type[TableProbe] = TableProbe
+) -> Probe:
+    """Make one probe for all unique and foreign keys of the offered rows, unless given one."""
+    if isinstance(offered, Probe):
+        return offered
+    return kind(_typed(offered, rules), [*rules.unique, *([key] for key in rules.parents)])
+
+
+def judge(
+    rows: DataFrame,
+    rules: TableRules,
+    now: datetime | str | None = None,
+    probe: Probe | None = None,
+) -> DataFrame:
     """Bring rows into the table's schema and add ``refusal``: the first broken rule, or null.
 
     All holders of a repeated key are refused, as nothing says which of them is right. Foreign keys
@@ -156,19 +171,21 @@ def judge(rows: DataFrame, rules: TableRules, now: datetime | str | None = None)
         *(F.col(column.name).try_cast(column.dataType) for column in rules.schema),
         row_refusal(complete, rules).alias("refusal"),
     )
-    offered, sound = judged, judged.where("refusal IS NULL")
+    probe, sound = probe or key_probe(rows, rules), judged.where("refusal IS NULL")
     for key in rules.unique:
-        flagged = flag_matches(judged, sized(repeated_keys(sound, key)), key, "_found", offered)
+        repeated = sized(repeated_keys(sound, key, probe))
+        flagged = flag_matches(judged, repeated, key, "_found", probe)
         judged = _refuse(flagged, "_found", f"repeated {' and '.join(key)}")
     return judged
 
 
 def refuse_stored_keys(
-    judged: DataFrame, rules: TableRules, stored: DataFrame, offered: DataFrame
+    judged: DataFrame, rules: TableRules, stored: DataFrame, offered: DataFrame | Probe
 ) -> DataFrame:
     """Also refuse the rows, judged from ``offered``, whose key the ``stored`` table holds."""
+    probe = key_probe(offered, rules)
     for key in rules.unique:
-        flagged = _with_found(judged, stored, key, _typed(offered, rules))
+        flagged = _with_found(judged, stored, key, probe)
         judged = _refuse(flagged, "_found", f"repeated {' and '.join(key)}")
     return judged
 
@@ -177,10 +194,10 @@ def refuse_orphans(
     judged: DataFrame,
     rules: TableRules,
     read_parent: Callable[[str], DataFrame],
-    offered: DataFrame,
+    offered: DataFrame | Probe,
 ) -> DataFrame:
     """Also refuse the rows, judged from ``offered``, that point at a row their parent lacks."""
-    probe = Probe(_typed(offered, rules), *rules.parents)
+    probe = key_probe(offered, rules)
     for key, parent in rules.parents.items():
         flagged = _with_found(judged, read_parent(parent), [key], probe)
         judged = _refuse(flagged, "_found IS NULL", f"unknown {key}")
@@ -198,9 +215,7 @@ def _typed(offered: DataFrame, rules: TableRules) -> DataFrame:
     return apply_defaults(offered, rules).select(*casts)
 
 
-def _with_found(
-    judged: DataFrame, table: DataFrame, key: Sequence[str], probe: DataFrame | Probe
-) -> DataFrame:
+def _with_found(judged: DataFrame, table: DataFrame, key: Sequence[str], probe: Probe) -> DataFrame:
     # A stored key is unique, so it needs no pass to make it so.
     known = table.select(*key, F.lit(True).alias("_found"))
     return lookup(judged, known, key, "left", probe).select(*judged.columns, "_found")
@@ -211,7 +226,7 @@ def _refuse(flagged: DataFrame, condition: str, reason: str) -> DataFrame:
     return flagged.withColumn("refusal", refusal).drop("_found")
 
 
-def _rows_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _rows_per_key(rows: DataFrame, key: Sequence[str], probe: Probe | None = None) -> DataFrame:
     """Count the rows of each non-null key, in tasks that each hold a bounded number of keys.
 
     A large table is dealt out first, as counting before the shuffle would hold all the keys of a
@@ -222,7 +237,7 @@ def _rows_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return part.groupBy(*key).agg(F.count("*").alias("row_count"))
 
     keys = rows.select(*key).dropna()
-    spread = key_spread(keys, key)
+    spread = key_spread(keys if probe is None else probe, key)
     if spread.tasks is None or spread.is_hot is None:
         return counted(spread.deal(keys, key))
     ordinary, hot = keys.where(~spread.is_hot), keys.where(spread.is_hot)

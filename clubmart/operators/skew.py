@@ -3,9 +3,10 @@
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clubmart.operators.sizes import reads_little
@@ -35,6 +36,53 @@ class Probe:
         """The sampled rows, as stored."""
         return materialize(_sample(self.rows))
 
+    def top_counts(self, keys: Sequence[str]) -> dict[int | None, int]:
+        """Count the sampled rows of a key's most frequent hashes and, under None, all of them."""
+        return _top_counts(self.sample, keys)
+
+
+class TableProbe(Probe):
+    """A probe that knows all its keys beforehand, and so counts them in a single job."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[Sequence[str]]):
+        super().__init__(rows, *dict.fromkeys(chain(*keys)))
+        self._keys = [list(key) for key in keys]
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """The sampled rows, which are read only once and need no storing."""
+        return _sample(self.rows)
+
+    def top_counts(self, keys: Sequence[str]) -> dict[int | None, int]:
+        """Give the counts of one of the probe's keys."""
+        wanted = self._keys.index(list(keys))
+        return {key: count for index, key, count in self._counts if index == wanted}
+
+    @cached_property
+    def _counts(self) -> list[Row]:
+        hashes = F.array(*(F.xxhash64(*key) for key in self._keys))
+        probe = self.sample.select(F.posexplode(hashes).alias("index", "key"))
+        # All keys have the same total, so every hot value ranks above every ordinary one.
+        most = len(self._keys) * (shuffle_partitions(probe.sparkSession) + 1)
+        return probe.rollup("index", "key").count().orderBy(F.desc("count")).take(most)
+
+
+class LowerBoundProbe(TableProbe):
+    """A probe of numeric keys whose one scan also finds the lowest value of each."""
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """The sampled rows, and one row with the lowest values of all the others, as stored."""
+        own_group = F.when(F.rand(0) < _sampled_share(self.rows), F.monotonically_increasing_id())
+        lowest = (F.min(name).alias(name) for name in self.rows.columns)
+        grouped = self.rows.withColumn("_group", own_group).groupBy("_group")
+        return materialize(grouped.agg(*lowest).drop("_group"))
+
+    def lowest(self, column: str) -> int | None:
+        """Return a column's exact minimum over all rows, or None if it has no value."""
+        rows = self.rows if reads_little(self.rows) else self.sample
+        return rows.agg(F.min(column)).first()[0]
+
 
 class KeySpread(NamedTuple):
     """A test for the hot keys, if any, and the number of tasks needed, if Spark's are too few."""
@@ -68,8 +116,7 @@ def key_spread(source: DataFrame | Probe, keys: Sequence[str]) -> KeySpread:
     min_probed = min(_hot_key_rows(rows), _PROBED_ROWS_PER_HOT_KEY)
     key_hash, tasks = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
 
-    probe = (source.sample if is_shared else _sample(rows)).select(key_hash.alias("key"))
-    counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
+    counts = source.top_counts(keys) if is_shared else _top_counts(_sample(rows), keys)
     # The rollup's total has a null key, which no hash is.
     probed = counts.pop(None, 0)
     task_share = probed / tasks
@@ -77,6 +124,11 @@ def key_spread(source: DataFrame | Probe, keys: Sequence[str]) -> KeySpread:
     return KeySpread(key_hash.isin(hot) if hot else None, _tasks_needed(rows, probed))
 
 
+def _top_counts(sample: DataFrame, keys: Sequence[str]) -> dict[int | None, int]:
+    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    return dict(counts.orderBy(F.desc("count")).take(shuffle_partitions(sample.sparkSession) + 1))
+
+
 def _tasks_needed(rows: DataFrame, probed: int) -> int | None:
     spark = rows.sparkSession
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))

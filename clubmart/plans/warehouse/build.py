@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubmart.operators.constraints import ConstraintError, judge, refuse_orphans
+from clubmart.operators.constraints import ConstraintError, judge, key_probe, refuse_orphans
 from clubmart.operators.frames import union_all
 from clubmart.plans.warehouse.analyst import open_to_sql
 from clubmart.plans.warehouse.rules import RULES
@@ -49,11 +49,12 @@ def build_warehouse(
 def _load(release: Release, inputs: Mapping[str, DataFrame], now: datetime | str | None) -> None:
     if filled := [name for name in RULES if name in release and not release.read(name).isEmpty()]:
         raise ConstraintError(f"A warehouse is built first, but this one has rows in {filled}")
-    checks = [partial(judge, inputs[name], rules, now) for name, rules in RULES.items()]
+    probes = {name: key_probe(inputs[name], rules) for name, rules in RULES.items()}
+    checks = [partial(judge, inputs[name], RULES[name], now, probes[name]) for name in RULES]
     judged = dict(zip(RULES, run_together(release.spark, checks)))
 
     def load(name: str) -> None:
-        checked = refuse_orphans(judged[name], RULES[name], release.read, inputs[name])
+        checked = refuse_orphans(judged[name], RULES[name], release.read, probes[name])
         release.append_judged(name, checked)
 
     for step in LOAD_STEPS:

@@ -5,8 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubmart.operators.constraints import first_reason, judge, refuse_orphans, refuse_stored_keys
+from clubmart.operators.constraints import (
+    first_reason,
+    judge,
+    key_probe,
+    refuse_orphans,
+    refuse_stored_keys,
+)
 from clubmart.operators.frames import union_all
+from clubmart.operators.skew import LowerBoundProbe
 from clubmart.plans.warehouse.rules import RULES
 from clubmart.sources.warehouse import Release, Warehouse
 
@@ -41,7 +48,9 @@ def append_checked_purchases(
 def _append(
     release: Release, name: str, offered: DataFrame, now: datetime | str | None
 ) -> DataFrame:
-    (lowest,) = offered.agg(F.min(F.col("transaction_id").try_cast("long"))).first()
+    rules = RULES[name]
+    probe = key_probe(offered, rules, LowerBoundProbe)
+    lowest = probe.lowest("transaction_id")
 
     def read(table: str) -> DataFrame:
         # With a lower bound, Parquet's statistics let the scan skip all older rows.
@@ -49,7 +58,6 @@ def _append(
         is_sale = "transaction_id" in stored.columns
         return stored.where(F.col("transaction_id") >= F.lit(lowest)) if is_sale else stored
 
-    rules = RULES[name]
-    judged = refuse_stored_keys(judge(offered, rules, now), rules, read(name), offered)
-    stored = release.append_judged(name, refuse_orphans(judged, rules, read, offered))
+    judged = refuse_stored_keys(judge(offered, rules, now, probe), rules, read(name), probe)
+    stored = release.append_judged(name, refuse_orphans(judged, rules, read, probe))
     return stored.withColumn("table_name", F.lit(name))
