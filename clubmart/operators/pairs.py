@@ -20,12 +20,23 @@ from clubmart.session import shuffle_partitions
 BLOCK_ITEMS = 512
 
 
-def pair_counts(lines: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def basket_sizes(lines: DataFrame) -> DataFrame:
+    """List every basket with its ``size`` in lines."""
+    return lines.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def pair_counts(
+    lines: DataFrame,
+    min_baskets: int,
+    block_items: int = BLOCK_ITEMS,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """List item_a < item_b and ``baskets_both`` for the pairs in at least ``min_baskets`` baskets.
 
-    ``lines`` has the columns basket and item, and no row twice.
+    ``lines`` has the columns basket and item, and no row twice. A caller that knows the ``sizes``
+    of the baskets above ``block_items`` saves a shuffle of all baskets by passing them.
     """
-    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes = basket_sizes(lines) if sizes is None else sizes
     oversized = materialize(sizes.where(F.col("size") > block_items))
     if oversized.count() == 0:
         counts = _count(_pairs_of_baskets(lines))

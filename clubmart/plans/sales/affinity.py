@@ -1,37 +1,82 @@
 """Items that are bought together. A basket is the set of items in one purchase."""
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubmart.functions.amounts import or_zero
 from clubmart.operators.itemsets import frequent_sets
 from clubmart.operators.joins import lookup
-from clubmart.operators.pairs import pair_counts
-from clubmart.operators.sizes import sized
-from clubmart.scratch import scratch_table
+from clubmart.operators.pairs import BLOCK_ITEMS, basket_sizes, pair_counts
+from clubmart.operators.sizes import fits_broadcast, sized
+from clubmart.scratch import materialize, scratch_table
 from clubmart.session import run_together
 
+Count = TypeVar("Count")
 
-def _count_baskets(lines: DataFrame, min_baskets: int) -> tuple[int, DataFrame]:
+
+def _count_baskets(
+    lines: DataFrame, min_baskets: int, count: Callable[[DataFrame], Count] = DataFrame.count
+) -> tuple[Count, DataFrame]:
     """Count all baskets, and those of each item in enough of them. No rarer item can matter."""
+    sizes = basket_sizes(lines.select(F.col("transaction_id").alias("basket")))
     per_item = lines.groupBy("item_id").agg(F.count("*").alias("baskets"))
     all_baskets, items = run_together(
         lines.sparkSession,
         [
-            lines.select("transaction_id").distinct().count,
+            lambda: count(sizes),
             lambda: scratch_table(per_item.where(F.col("baskets") >= min_baskets)),
         ],
     )
     return all_baskets, items
 
 
+def _count_per_task(sizes: DataFrame) -> DataFrame:
+    """Sum up the baskets of each task in one stored row, which also lists the oversized ones."""
+    if_oversized = F.when(F.col("size") > BLOCK_ITEMS, F.struct("basket", "size"))
+    counts = sizes.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("baskets"),
+        F.sum("size").alias("lines"),
+        F.max("size").alias("largest"),
+        F.collect_list(if_oversized).alias("oversized"),
+    )
+    return materialize(counts)
+
+
+def _is_worth_filtering(items: DataFrame, all_lines: int, largest_basket: int) -> bool:
+    """Tell whether to drop the lines of all but the frequent ``items`` before pairs are listed.
+
+    Without a broadcast that shuffles every line, so it cannot pay if it spares fewer pairs.
+    """
+    if fits_broadcast(items):
+        return True
+    (frequent_lines,) = items.agg(or_zero(F.sum("baskets"))).first()
+    return (all_lines - frequent_lines) * largest_basket > all_lines
+
+
 def items_bought_together(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """List the item pairs that share at least ``min_baskets`` baskets, with their lift."""
-    all_baskets, items = _count_baskets(lines, min_baskets)
-    contents = lookup(lines, items, "item_id", "left_semi").select("transaction_id", "item_id")
-    pairs = pair_counts(contents.toDF("basket", "item"), min_baskets)
+    counts, items = _count_baskets(lines, min_baskets, _count_per_task)
+    totals = F.sum("baskets"), F.sum("lines"), F.max("largest")
+    all_baskets, all_lines, largest_basket = counts.agg(*map(or_zero, totals)).first()
+
+    def of_frequent_items(rows: DataFrame) -> DataFrame:
+        return lookup(rows, items.toDF("item", "baskets"), "item", "left_semi")
+
+    contents = lines.select("transaction_id", "item_id").toDF("basket", "item")
+    oversized = counts.select(F.inline("oversized"))
+    if largest_basket > BLOCK_ITEMS:
+        # Only frequent items count towards the size at which a basket is pruned and cut.
+        large = lookup(contents, sized(oversized), "basket", "left_semi")
+        oversized = basket_sizes(of_frequent_items(large))
+    if _is_worth_filtering(items, all_lines, largest_basket):
+        contents = of_frequent_items(contents)
+
+    pairs = pair_counts(contents, min_baskets, sizes=oversized)
     for item, baskets in (("item_a", "baskets_a"), ("item_b", "baskets_b")):
         sales = lines.withColumnRenamed("item_id", item)
         pairs = lookup(pairs, items.toDF(item, baskets), item, probe=sales)

@@ -31,6 +31,11 @@ class EventLog:
                         rows[tables[counter["ID"]]] += int(counter["Update"])
         return rows
 
+    def rows_shuffled(self):
+        """Count the rows that all tasks wrote to shuffles."""
+        tasks = (event["Task Metrics"] for event in self.events() if "Task Metrics" in event)
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
 
 @contextmanager
 def event_log(spark, folder):
