@@ -12,7 +12,8 @@ from clubmart.operators.joins import lookup
 from clubmart.operators.ordered import OrderedRows
 from clubmart.operators.ranking import top_per_group
 from clubmart.operators.sizes import needs_shuffle
-from clubmart.operators.skew import Probe
+from clubmart.operators.skew import Probe, TableProbe
+from clubmart.scratch import materialize
 
 ITEM_NAMES = ("item_id", "item_name", "manufacturer_name")
 
@@ -96,21 +97,35 @@ def top_items_by_age_band(
     on: date,
     k: int = 3,
 ) -> DataFrame:
-    """Return the ``k`` best sellers for each ten-year band of the members' ages on a day."""
+    """Return the ``k`` best sellers for each ten-year band of the members' ages on a day.
+
+    Units alone decide the ranking, so the costly count of distinct buyers is made afterwards and
+    only for the winners. With ``k`` rows to a band, those can be broadcast however much is sold.
+    """
     age_band = (F.floor(age_on("date_of_birth", on) / 10) * 10).cast("int").alias("age_band")
-    banded = lookup(
-        purchases.select("transaction_id", "member_id"),
-        members.select("member_id", age_band),
-        "member_id",
-    )
+    bands, probe = members.select("member_id", age_band), TableProbe(lines, [["transaction_id"]])
+    banded = lookup(purchases.select("transaction_id", "member_id"), bands, "member_id")
     sales = (
-        with_purchase(lines, banded, "member_id", "age_band")
+        with_purchase(lines, banded, "age_band", probe=probe)
         .groupBy("age_band", "item_id")
-        .agg(F.sum("quantity").alias("units_sold"), F.count_distinct("member_id").alias("buyers"))
+        .agg(F.sum("quantity").alias("units_sold"))
         .join(catalog.select("item_id", "item_name"), "item_id")
     )
     best = top_per_group(sales, ["age_band"], [F.desc("units_sold"), "item_id"], k, "item_rank")
-    return best.select("age_band", "item_rank", "item_id", "item_name", "units_sold", "buyers")
+    best = materialize(best.select("age_band", "item_rank", "item_id", "item_name", "units_sold"))
+
+    best_lines = lines.join(F.broadcast(best), "item_id", "left_semi")
+    # Once distinct, even the busiest member has one row to an item, so no key of the join is hot.
+    buyers = (
+        with_purchase(best_lines, purchases, "member_id", probe=probe)
+        .select("item_id", "member_id")
+        .distinct()
+        .join(bands.distinct(), "member_id")
+        .groupBy(F.col("age_band").alias("band"), F.col("item_id").alias("item"))
+        .agg(F.count("*").alias("buyers"))
+    )
+    is_winner = F.expr("age_band <=> band AND item_id = item")
+    return F.broadcast(best).join(buyers, is_winner).select(*best.columns, "buyers")
 
 
 def manufacturer_sales_rollup(
